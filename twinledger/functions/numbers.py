@@ -44,8 +44,8 @@ def ratio(numerator: str, denominator: str) -> str:
 
 def rounded_ratio(numerator: str, denominator: str, decimals: int) -> str:
     """The exact quotient of two integers, rounded half away from zero; null when dividing by 0."""
-    scale = 10 ** (decimals + 1)
-    return f"(round((({numerator}) * {scale}L) div nullif({denominator}, 0), -1) / {scale}D)"
+    one_digit_more = f"(({numerator}) * {10 ** (decimals + 1)}L) div nullif({denominator}, 0)"
+    return f"((round({one_digit_more}, -1) div 10) / {10**decimals}D)"
 
 
 def percent(part: str, whole: str, decimals: int) -> str:

@@ -19,7 +19,7 @@ def judged_lines(file_filter: str, schema: StructType) -> str:
             wrong.append(f"{value} IS NOT NULL AND try_cast({value} AS {kind}) IS NULL")
     return rf"""
     SELECT *, CASE WHEN text IS NULL THEN 'invalid_utf8'
-        WHEN NOT regexp_full_match(text || ',', '(("([^"]|"")*"|[^",][^,]*)?,)*') THEN 'unclosed_quote'
+        WHEN NOT regexp_full_match(text || ',', '(("([^"]|"")*")?([^",][^,]*)?,)*') THEN 'unclosed_quote'
         WHEN len(fields) <> len(names) THEN 'field_count'
         WHEN {" OR ".join(wrong)} THEN 'bad_number' END AS reason
     FROM (

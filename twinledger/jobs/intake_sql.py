@@ -5,9 +5,9 @@ from twinledger.jobs.common_sql import half_up
 
 
 def csv_fields(text: str) -> str:
-    """The unquoted fields of a well-formed CSV line."""
-    return f"""list_transform(regexp_extract_all({text} || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-        lambda f: CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END)"""
+    """The unquoted fields of a CSV line whose quotes are all closed."""
+    return rf"""list_transform(regexp_extract_all({text} || ',', '((?:"(?:[^"]|"")*")?[^,]*),', 1),
+        lambda f: if(f LIKE '"%', replace(regexp_replace(f, '^"((?:[^"]|"")*)"', '\1'), '""', '"'), f))"""
 
 
 FILES = rf"""(
