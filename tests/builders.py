@@ -129,7 +129,9 @@ def landed(deliveries: dict[tuple[str, str], dict[str, list[bytes]]]) -> dict[st
 _IDS = [*(f"B{number:02d}" for number in range(25)), "b01", "B01 ", "ZZ1", "ZZ2", "zz3", "", 'Bé,"\r\n', "😀", "ｚ", None]
 _DATES = [20080229, 20081231, 20090229, 20090615, 20090615, 20100101, 20101301, 19000229, 20300101, 0, -20090101, None]
 _AMOUNTS = [0.0, -0.0, 0.01, 0.07, 1.0, 9.0, 10.0, 100.01, 181.0, 200.0, -35.5, 2621.44, 9_999_999_999.99, None]
-_CODES = ["4011", "V55", "E6601", " 4011 ", "401.1", "4011\n", "", " ", "é11", "0123456789", "012345678", "X" * 3000, None]
+_CODES = ["4011", "V55", "E6601", "0123456789", "012345678", None]
+_CODES += [" 4011 ", "401.1", "4011\n", "", " ", "é11", "X" * 3000]
+_INTEGERS = [1, 1, 2, 0, -1, 12, 13, 56, 57, None]
 
 
 def _awkward_value(rng: random.Random, field: pa.Field):
@@ -139,7 +141,7 @@ def _awkward_value(rng: random.Random, field: pa.Field):
         return rng.choice(_DATES)
     if field.name.startswith(("line_prcsg_ind_cd", "bene_esrd_ind")):
         return rng.choice(["A", "A", "R", "S", "a", "Y", "Y", "y", "0", None])
-    return rng.choice({"double": _AMOUNTS, "string": _CODES, "int32": [1, 1, 2, 0, -1, 12, 13, 56, 57, None]}[str(field.type)])
+    return rng.choice({"double": _AMOUNTS, "string": _CODES, "int32": _INTEGERS}[str(field.type)])
 
 
 def _damaged(rng: random.Random, table: str, row: dict, share: float) -> dict:
@@ -185,6 +187,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ("garbled", "old"): few,
         ("garbled", "new"): {"Carrier_0.csv": [*few["Carrier_0.csv"], b"caf\xe9"], "Carrier_1.csv.bak": [b"\xff"]},
     }
+    prefixes = {"401": "sp_chf", "4011": "sp_chf", "401.": "sp_copd", "": "sp_cncr", "V": "no_such_flag"}
     return {
         "beneficiary_summary": summaries,
         "new_beneficiary_summary": new_summaries,
@@ -197,8 +200,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"check_name": "keys_missing_in_new", "table_prefix": "carrier", "impact": "Claims go unpaid."},
             {"check_name": "keys_extra_in_new", "table_prefix": "carrier", "impact": "Claims are paid twice."},
         ],
-        "condition_codes": [
-            {"flag_column": flag, "code_prefix": prefix}
-            for flag, prefix in [("sp_chf", "401"), ("sp_chf", "4011"), ("sp_copd", "401."), ("sp_cncr", ""), ("x", "V")]
-        ],
+        "condition_codes": [{"flag_column": flag, "code_prefix": prefix} for prefix, flag in prefixes.items()],
     }

@@ -43,7 +43,9 @@ def tables(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(("rows", "truncated"), [(0, False), (50, False), (51, True)])
 def test_a_preview_keeps_the_order_and_flags_what_it_cuts(spark, rows, truncated):
-    preview = preview_sql(spark, f"WITH n AS (SELECT * FROM range({rows})) SELECT id, id FROM n ORDER BY 1 DESC -- last\n;")
+    preview = preview_sql(
+        spark, f"WITH n AS (SELECT * FROM range({rows})) SELECT id, id FROM n ORDER BY 1 DESC -- last\n;"
+    )
     assert rows_of(preview.rows) == [(place, *[rows - place] * 2, truncated) for place in range(1, min(rows, 50) + 1)]
 
 
@@ -65,7 +67,9 @@ def test_statements_that_write_are_refused(spark, tables, tmp_path, statement):
     assert spark.catalog.tableExists("carrier_claims") and not (tmp_path / "target").exists()
 
 
-@pytest.mark.parametrize("statement", ["SELECT nothing FROM carrier_claims", "SELECT 1 / (clm_id - 1) FROM carrier_claims"])
+@pytest.mark.parametrize(
+    "statement", ["SELECT nothing FROM carrier_claims", "SELECT 1 / (clm_id - 1) FROM carrier_claims"]
+)
 def test_a_failing_statement_gives_a_message(spark, tables, statement):
     assert analyst.adhoc_sql_preview(spark, tables, statement).first().error.startswith("Query failed")
 

@@ -29,7 +29,10 @@ REJECTED = {
     b'1,1,x,"open""': "unclosed_quote",
     b"": "field_count",
     b"1,1,x,,": "field_count",
-    **{f"{amount},1,x,".encode(): "bad_number" for amount in ["1.234", "1.", ".5", "1e3", "NaN", "-", '"1,0"', "9" * 400]},
+    **{
+        f"{amount},1,x,".encode(): "bad_number"
+        for amount in ["1.234", "1.", ".5", "1e3", "NaN", "-", '"1,0"', "9" * 400]
+    },
     **{f"1,{count},x,".encode(): "bad_number" for count in ["2147483648", "1.0", " 1", "+1", "١", "COUNT"]},
 }
 
@@ -51,7 +54,14 @@ def test_fields_are_split_as_the_csv_module_does(spark):
 
 
 def test_header_names(spark):
-    headers = {b'\xef\xbb\xbf"A",b\r': ["A", "b"], b"A;B": ["A;B"], b"\xff\xfeA": [], b"\xef\xbb\xbf\r": [], b"": [], None: []}
+    headers = {
+        b'\xef\xbb\xbf"A",b\r': ["A", "b"],
+        b"A;B": ["A;B"],
+        b"\xff\xfeA": [],
+        b"\xef\xbb\xbf\r": [],
+        b"": [],
+        None: [],
+    }
     names = literal_table(spark, "raw binary", [[header] for header in headers]).selectExpr(header_names("raw"))
     assert [row[0] for row in names.collect()] == list(headers.values())
 

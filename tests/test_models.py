@@ -111,4 +111,6 @@ def test_components_of_a_long_chain_a_star_and_couples(spark, max_links_per_task
     chain, star, couples = nodes[:200], nodes[200:380], list(zip(nodes[380::2], nodes[381::2]))
     links = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *couples, *couples, (None, "n1")]
     labels = connected_components(literal_table(spark, "a string, b string", links), max_links_per_task).toPandas()
-    assert sorted(map(sorted, labels.groupby("component").node.agg(list))) == sorted(map(sorted, [chain, star, *couples]))
+    assert sorted(map(sorted, labels.groupby("component").node.agg(list))) == sorted(
+        map(sorted, [chain, star, *couples])
+    )

@@ -8,9 +8,9 @@ from tests.comparing import rows_of
 from twinledger import PairSpec, Store, Tables
 from twinledger.jobs.comparison import compare_systems, record_findings
 from twinledger.operators import pairing as pairing_module
-from twinledger.operators.frames import literal_table, sum_by
+from twinledger.operators.frames import literal_table, sum_by, top_rows, top_weighted_rows
 from twinledger.operators.matching import match_records, match_totals
-from twinledger.operators.pairing import Pairing
+from twinledger.operators.pairing import Pairing, farthest_pairs
 from twinledger.operators.tally import each, tally_pairs
 from twinledger.sources.store import MissingTableError
 
@@ -85,3 +85,13 @@ def test_forty_billion_pairs_are_tallied_without_forming_them(monkeypatch, spark
     assert totals.raised_amount == totals.lowered_amount == n * (n - 1) // 2
     assert totals.gain_amount == totals.loss_amount == 100_000 * (n**3 - n) // 6
     assert totals.old_amount == totals.new_amount == 100_000 * n * n * (n - 1) // 2
+
+
+def test_the_extremes_of_a_crowded_key_hold_its_farthest_pairs(spark):
+    old = spark.range(300).selectExpr("0 AS key", "nullif(id * id % 211, 0) AS x")
+    new = spark.range(200).selectExpr("0 AS key", "id * 7 % 223 - 5 AS x")
+    order = "abs(new_x - old_x) DESC, old_x, new_x"
+    candidates = farthest_pairs(Pairing(old, new, ["key"]), "x", 20)
+    everything = old.toDF("key", "old_x").join(new.toDF("key", "new_x"), "key")
+    assert rows_of(top_weighted_rows(candidates, 20, order, "pairs")) == rows_of(top_rows(everything, 20, order))
+    assert candidates.count() == 40 * 40

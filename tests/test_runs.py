@@ -70,7 +70,8 @@ def test_a_stored_run_can_be_queried(finished, capsys):
 
 def test_reusing_tables_leaves_them_alone_and_ignores_earlier_results(spark, tmp_path):
     old = write_files(tmp_path / "old", delivery(SUMMARIES, CLAIMS))
-    first = Run.start(spark, tmp_path, RunSettings(old_dir=old, new_dir=old, checksums=False)).execute(stop_after="load")
+    first = Run.start(spark, tmp_path, RunSettings(old_dir=old, new_dir=old, checksums=False))
+    first.execute(stop_after="load")
     loaded = first.store.folder("carrier_claims").location
     first.store.write("comparisons", spark.range(1))
 
@@ -84,7 +85,9 @@ def test_reusing_tables_leaves_them_alone_and_ignores_earlier_results(spark, tmp
 
 def test_a_pair_without_new_table_is_skipped_and_long_sections_are_written_aside(monkeypatch, spark, tmp_path):
     monkeypatch.setattr(report_module, "MAX_EMBEDDED_ROWS", 100)
-    tables = write_tables(tmp_path / "in", beneficiary_summary=SUMMARIES, carrier_claims=CLAIMS, new_carrier_claims=NEW_CLAIMS)
+    tables = write_tables(
+        tmp_path / "in", beneficiary_summary=SUMMARIES, carrier_claims=CLAIMS, new_carrier_claims=NEW_CLAIMS
+    )
     run = Run.start(spark, tmp_path, RunSettings(tables_dir=tables)).execute().raise_if_failed()
     report = read_report(run.store)
     assert {row["table_pair"] for row in report["comparisons"]} == {"carrier_claims"}

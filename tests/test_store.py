@@ -32,7 +32,9 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 def test_csv_gives_back_every_value(spark, tmp_path):
     texts = [None, "", " ", " a ", 'q"q', '"', "a,b", "a\nb", "a\r\nb", "a\r", "\\", "#a", "\ta", "null", "😀", "text"]
-    table = literal_table(spark, "text string, amount double", [(text, 9_999_999_999.99) for text in texts] + [(None, None)])
+    table = literal_table(
+        spark, "text string, amount double", [(text, 9_999_999_999.99) for text in texts] + [(None, None)]
+    )
     assert rows_of(Store(spark, tmp_path).write("texts", table, "csv")) == rows_of(table)
 
 

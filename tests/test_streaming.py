@@ -52,5 +52,7 @@ def test_a_replayed_batch_counts_once(monkeypatch, spark, awkward_dir, tmp_path,
     assert_matches_sql(result, connect(awkward_dir), getattr(results_sql, job.__name__.upper()))
     if job is stream_claim_ingest:
         store = Store(spark, output)
-        stored = [BatchTable(store, name).read().count() for name in ("carrier_claims", "new_carrier_claims", "quarantine")]
+        stored = [
+            BatchTable(store, name).read().count() for name in ("carrier_claims", "new_carrier_claims", "quarantine")
+        ]
         assert (sum(stored[:2]), stored[2]) == result.selectExpr("sum(accepted_lines)", "sum(rejected_lines)").first()

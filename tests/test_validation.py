@@ -10,7 +10,11 @@ from twinledger.jobs import reconciliation, validation
 
 def sound_system() -> dict:
     return {
-        "beneficiary_summary": [summary("A", 2008, medreimb_car=10.0), summary("A", 2009), summary("B", medreimb_car=10.01)],
+        "beneficiary_summary": [
+            summary("A", 2008, medreimb_car=10.0),
+            summary("A", 2009),
+            summary("B", medreimb_car=10.01),
+        ],
         "carrier_claims": [claim("A", 1), claim("B", 2)],
     }
 
@@ -74,7 +78,9 @@ def test_ranges_are_checked_in_a_column_delivered_as_text(spark):
 @pytest.mark.parametrize(("claims", "passed"), [(100, False), (101, True)])
 def test_inversions_are_tolerated_strictly_under_one_percent(spark, claims, passed):
     rows = [claim("A", 0, clm_thru_dt=20080101), *(claim("A", number) for number in range(1, claims))]
-    results = validation.data_expectations(spark, tables_of(spark, beneficiary_summary=[summary("A")], carrier_claims=rows))
+    results = validation.data_expectations(
+        spark, tables_of(spark, beneficiary_summary=[summary("A")], carrier_claims=rows)
+    )
     assert ("date_inversions_rare", claims, 1, passed) in rows_of(results)
 
 

@@ -26,9 +26,13 @@ def line_text(raw: str) -> str:
     return f"if({is_utf8(raw)}, string({stripped}), NULL)"
 
 
+def has_quote(text: str) -> str:
+    return f"""contains({text}, '"')"""
+
+
 def has_unclosed_quote(text: str) -> str:
     terminated = f"concat({text}, ',')"
-    return f"""(contains({text}, '"') AND NOT {fits(terminated, _CLOSED_FIELDS)})"""
+    return f"({has_quote(text)} AND NOT {fits(terminated, _CLOSED_FIELDS)})"
 
 
 def split_fields(text: str) -> str:
@@ -36,7 +40,7 @@ def split_fields(text: str) -> str:
     inside, after = (f"regexp_extract(field, {literal(_QUOTED_FIELD)}, {group})" for group in (1, 2))
     unquoted = f"""if(startswith(field, '"'), concat(replace({inside}, '""', '"'), {after}), field)"""
     fields = f"regexp_extract_all(concat({text}, ','), {literal(_FIELD)}, 1)"
-    return f"""if(contains({text}, '"'), transform({fields}, field -> {unquoted}), split({text}, ','))"""
+    return f"if({has_quote(text)}, transform({fields}, field -> {unquoted}), split({text}, ','))"
 
 
 def header_names(raw: str) -> str:

@@ -28,8 +28,8 @@ def dollars(amount_in_cents: str) -> str:
 
 
 def money_text(amount: str) -> str:
-    """An amount with exactly two decimals and no exponent."""
-    return f"string(CAST({amount} AS {MONEY_TYPE}))"
+    """An amount with exactly two decimals and no exponent; a double that can be no amount keeps its usual text."""
+    return f"coalesce(string(try_cast({amount} AS {MONEY_TYPE})), string({amount}))"
 
 
 def wide(integer: str) -> str:

@@ -90,8 +90,12 @@ TOPICS = {
         "row_level",
         "SELECT * FROM fabricated_beneficiaries ORDER BY claim_payments DESC, desynpuf_id",
     ),
-    "volumes": Topic(("match", "missing", "volume", "records"), "row_level", "SELECT * FROM match_rates ORDER BY table_pair"),
-    "years": Topic(("year", "stable", "vary"), "field_level", "SELECT * FROM discrepancy_by_year ORDER BY summary_year"),
+    "volumes": Topic(
+        ("match", "missing", "volume", "records"), "row_level", "SELECT * FROM match_rates ORDER BY table_pair"
+    ),
+    "years": Topic(
+        ("year", "stable", "vary"), "field_level", "SELECT * FROM discrepancy_by_year ORDER BY summary_year"
+    ),
     "states": Topic(
         ("state", "geograph", "region"),
         "field_level",
@@ -112,7 +116,9 @@ TOPICS = {
         " ORDER BY issues_found DESC, check_name",
     ),
     "readiness": Topic(
-        ("read", "release", "cutover", "production", "risk"), "aggregate", "SELECT * FROM acceptance_hard_gates ORDER BY gate"
+        ("read", "release", "cutover", "production", "risk"),
+        "aggregate",
+        "SELECT * FROM acceptance_hard_gates ORDER BY gate",
     ),
 }
 
@@ -139,7 +145,7 @@ def answer_data_question(
     as a language model, may write the SQL instead, and may try again after an error.
     """
     tables = open_tables(spark, source)
-    digest = findings.findings_digest(spark, tables).orderBy(F.desc("metric_value"), "table_pair", "check_name").collect()
+    digest = sorted(findings.findings_digest(spark, tables).collect(), key=lambda row: (-row.metric_value, row))
     words = _words(question)
     topic = choose_topic(question)
     relevant = [finding for finding in digest if finding.category == TOPICS[topic].category]

@@ -44,7 +44,9 @@ def schema_diff(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     columns = "table_pair string, column_name string, old_ordinal int, new_ordinal int"
     columns += ", old_type string, new_type string, status string"
-    return literal_table(spark, columns, [(p.name, *diff) for p in tables.comparable() for diff in column_diffs(tables, p)])
+    return literal_table(
+        spark, columns, [(p.name, *diff) for p in tables.comparable() for diff in column_diffs(tables, p)]
+    )
 
 
 def field_mismatches(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,7 +59,9 @@ def field_mismatches(spark: SparkSession, source: Source) -> DataFrame:
 def aggregate_divergence(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the sum and mean of each amount column over all rows, matched or not."""
     tables = open_tables(spark, source)
-    totals = _per_pair(tables, lambda pair: amount_divergence(tables[pair.old_table], tables[pair.new_table], pair.amounts))
+    totals = _per_pair(
+        tables, lambda pair: amount_divergence(tables[pair.old_table], tables[pair.new_table], pair.amounts)
+    )
     return totals.drop("position")
 
 

@@ -12,7 +12,8 @@ MISMATCH_COUNT = "count(*) FILTER (o.{0} IS DISTINCT FROM n.{0})"
 
 def _columns(table: str, side: str) -> str:
     return f"""(SELECT column_name, row_number() OVER ()::INT AS {side}_ordinal,
-        CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END AS {side}_type
+        CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                         ELSE lower(column_type) END AS {side}_type
     FROM (DESCRIBE SELECT * FROM {table}))"""
 
 
@@ -88,7 +89,9 @@ def _changes(pairs: str, keys: tuple[str, ...], schema: StructType) -> str:
     fields = [field for field in schema if field.name not in keys]
 
     def texts(side: str) -> str:
-        values = (money(f"{side}.{f.name}") if f.dataType.typeName() == "double" else f"{side}.{f.name}" for f in fields)
+        values = (
+            money(f"{side}.{f.name}") if f.dataType.typeName() == "double" else f"{side}.{f.name}" for f in fields
+        )
         return f"unnest([{', '.join(f'{value}::VARCHAR' for value in values)}])"
 
     return f"""FROM (
@@ -101,6 +104,7 @@ def _changes(pairs: str, keys: tuple[str, ...], schema: StructType) -> str:
 SUMMARY_CHANGES_BEFORE_AFTER = f"SELECT * {_changes(SUMMARY_PAIRS, layout.SUMMARY_PAIR.keys, layout.SUMMARY_SCHEMA)}"
 
 CLAIM_CHANGES_BEFORE_AFTER = f"""
-SELECT *, CASE WHEN new_value IS NULL THEN 'nulled' WHEN old_value IS NULL THEN 'filled' ELSE 'changed' END AS change_kind
+SELECT *, CASE WHEN new_value IS NULL THEN 'nulled'
+               WHEN old_value IS NULL THEN 'filled' ELSE 'changed' END AS change_kind
 {_changes(CLAIM_PAIRS, layout.CLAIM_PAIR.keys, layout.CLAIM_SCHEMAS["new"])}
 """

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinledger import layout
 from twinledger.functions.claims import IS_GENUINE
-from twinledger.functions.numbers import cents, dollars, percent, ratio
+from twinledger.functions.numbers import dollars, percent, ratio
 from twinledger.functions.sql import added, array_of, as_rows, literal, named, pick, sum_of
 from twinledger.jobs.tallies import IMPACT_CENTS, summary_tallies
 from twinledger.operators.frames import fill_groups, literal_table, sum_by, top_weighted_rows
@@ -40,12 +40,14 @@ def worst_discrepancies(spark: SparkSession, source: Source, places: int = 100)
 
 
 def discrepancy_by_year(spark: SparkSession, source: Source) -> DataFrame:
-    """Mismatch rate and dollar impact per year; the row without a year has the totals and says if the rate is stable."""
+    """Mismatch rate and dollar impact per year; the row without a year has the totals and judges stability."""
     tallies = summary_tallies(open_tables(spark, source), ["tracked"], with_amounts=True)
     years = sum_by(tallies, ["summary_year"], {**_MISMATCHES, "impact": IMPACT_CENTS})
     twice = years.selectExpr("explode(array(summary_year, NULL)) AS summary_year", *_MISMATCHES, "impact")
     rates = fill_groups(twice, literal_table(spark, "summary_year int", [[None]])).select(
-        "summary_year", *_MISMATCHES, *named(rate_pct=percent("mismatched", "pairs", 2), dollar_impact=dollars("impact"))
+        "summary_year",
+        *_MISMATCHES,
+        *named(rate_pct=percent("mismatched", "pairs", 2), dollar_impact=dollars("impact")),
     )
     yearly = "if(summary_year IS NOT NULL, rint(rate_pct * 100), NULL)"
     spread = f"(max({yearly}) OVER () - min({yearly}) OVER ()) / 100"
@@ -57,7 +59,8 @@ def discrepancy_by_year(spark: SparkSession, source: Source) -> DataFrame:
 def discrepancy_by_field(spark: SparkSession, source: Source) -> DataFrame:
     """Show which tracked fields change in which year, with each field's class, total and place."""
     flags = [f"diff_{field}" for field in layout.TRACKED_FIELDS]
-    years = sum_by(summary_tallies(open_tables(spark, source), layout.TRACKED_FIELDS), ["summary_year"], ["pairs", *flags])
+    tallies = summary_tallies(open_tables(spark, source), layout.TRACKED_FIELDS)
+    years = sum_by(tallies, ["summary_year"], ["pairs", *flags])
     return (
         years.selectExpr("summary_year", "pairs", f"posexplode({array_of(flags)}) AS (position, mismatches)")
         .where("mismatches > 0")
@@ -90,8 +93,11 @@ def discrepancy_by_condition(spark: SparkSession, source: Source) -> DataFrame:
     tallies = summary_tallies(open_tables(spark, source), ["tracked"], by=layout.CONDITION_FLAGS, with_amounts=True)
     combinations = sum_by(tallies, layout.CONDITION_FLAGS, {**_MISMATCHES, "impact": IMPACT_CENTS})
     flags = as_rows({"flag_column": literal(flag), "has_condition": f"{flag} <=> 1"} for flag in layout.CONDITION_FLAGS)
-    return sum_by(combinations.selectExpr("*", flags), ["flag_column", "has_condition"], [*_MISMATCHES, "impact"]).selectExpr(
-        "* EXCEPT (impact)", f"{ratio('100 * mismatched', 'pairs')} AS rate_pct", f"{dollars('impact')} AS dollar_impact"
+    groups = sum_by(combinations.selectExpr("*", flags), ["flag_column", "has_condition"], [*_MISMATCHES, "impact"])
+    return groups.selectExpr(
+        "* EXCEPT (impact)",
+        f"{ratio('100 * mismatched', 'pairs')} AS rate_pct",
+        f"{dollars('impact')} AS dollar_impact",
     )
 
 
@@ -108,9 +114,13 @@ def matched_divergence_by_service(spark: SparkSession, source: Source) -> DataFr
         for service in layout.SERVICES
         for payer in layout.PAYERS
     )
-    amounts = tally_pairs(genuine, {}, layout.SUMMARY_AMOUNTS).selectExpr(totals).selectExpr("*", "explode(payers) AS payer")
+    tallies = tally_pairs(genuine, differences={}, amounts=layout.SUMMARY_AMOUNTS)
+    amounts = tallies.selectExpr(totals).selectExpr("*", "explode(payers) AS payer")
     money = named(
-        old_sum=dollars("old"), new_sum=dollars("new"), net_diff=dollars("new - old"), row_abs_delta=dollars("gain + loss")
+        old_sum=dollars("old"),
+        new_sum=dollars("new"),
+        net_diff=dollars("new - old"),
+        row_abs_delta=dollars("gain + loss"),
     )
     return sum_by(amounts, ["service", "payer"], measures).select("service", "payer", *money, "raised", "lowered")
 
@@ -122,10 +132,12 @@ def pair_details(tables: Tables) -> DataFrame:
 
 def _weighted_details(tables: Tables) -> DataFrame:
     flags = {f"diff_{field}": f"int({changed(field)})" for field in layout.TRACKED_FIELDS}
-    deltas = {
-        f"delta_{amount}": dollars(f"coalesce({cents(new(amount))} - {cents(old(amount))}, 0)")
-        for amount in layout.SUMMARY_AMOUNTS
-    }
-    pairs = row_pairs(tables.pairing(layout.SUMMARY_PAIR), [*layout.TRACKED_FIELDS, "sp_state_code"])
-    details = pairs.select(*layout.SUMMARY_PAIR.keys, *named(sp_state_code=old("sp_state_code"), **flags, **deltas), "pairs")
-    return details.selectExpr("*", *(f"abs({delta}) AS abs_{delta}" for delta in deltas), f"{added(flags)} AS total_diffs")
+    deltas = {f"delta_{name}": dollars(f"coalesce({new(name)} - {old(name)}, 0)") for name in layout.SUMMARY_AMOUNTS}
+    pairing = tables.pairing(layout.SUMMARY_PAIR).in_cents(layout.SUMMARY_AMOUNTS)
+    pairs = row_pairs(pairing, [*layout.TRACKED_FIELDS, "sp_state_code"])
+    details = pairs.select(
+        *layout.SUMMARY_PAIR.keys, *named(sp_state_code=old("sp_state_code"), **flags, **deltas), "pairs"
+    )
+    return details.selectExpr(
+        "*", *(f"abs({delta}) AS abs_{delta}" for delta in deltas), f"{added(flags)} AS total_diffs"
+    )

@@ -37,7 +37,9 @@ FROM ({DISCREPANCY_DETAIL}) WHERE total_diffs > 0 QUALIFY place <= 100
 _RATES = f"{_COUNTS}, {pct('mismatched', 'pairs', 2)} AS rate_pct, {total(DOLLAR_IMPACT)} AS dollar_impact"
 DISCREPANCY_BY_YEAR = f"""
 WITH years AS (SELECT o.summary_year, {_RATES} FROM {SUMMARY_PAIRS} GROUP BY o.summary_year),
-spread AS (SELECT CASE WHEN count(*) > 1 THEN {money("max(rate_pct)")} - {money("min(rate_pct)")} END AS points FROM years)
+spread AS (
+    SELECT CASE WHEN count(*) > 1 THEN {money("max(rate_pct)")} - {money("min(rate_pct)")} END AS points FROM years
+)
 SELECT *, NULL::DOUBLE AS rate_spread, NULL::BOOLEAN AS is_stable FROM years
 UNION ALL
 SELECT NULL, overall.*, points::DOUBLE, points < 0.1 FROM (SELECT {_RATES} FROM {SUMMARY_PAIRS}) overall, spread

@@ -21,7 +21,9 @@ def payment_ks_distance(spark: SparkSession, source: Source) -> DataFrame:
 
     def amounts(claims: DataFrame) -> DataFrame:
         cells = claims.selectExpr(f"posexplode({array_of(layout.slots(*layout.LINE_AMOUNTS))}) AS (position, value)")
-        return cells.where("value <> 0").select(*named(kind=f"int(position div {layout.SLOT_COUNT})", cents=cents("value")))
+        return cells.where("value <> 0").select(
+            *named(kind=f"int(position div {layout.SLOT_COUNT})", cents=cents("value"))
+        )
 
     distances = ks_distance(_count_per_side(open_tables(spark, source), amounts), "kind")
     names = literal_table(spark, "kind int, amount_name string", enumerate(layout.LINE_AMOUNTS))
@@ -73,7 +75,8 @@ def utilization_continuity(spark: SparkSession, source: Source) -> DataFrame:
     """Flag the beneficiaries whose number of claims changes by more than half."""
     counts = _count_per_side(open_tables(spark, source), lambda claims: claims.select("desynpuf_id").dropna())
     return counts.where("2 * abs(new_n - old_n) > old_n").select(
-        "desynpuf_id", *named(old_claims="old_n", new_claims="new_n", change_pct=ratio("100 * (new_n - old_n)", "old_n"))
+        "desynpuf_id",
+        *named(old_claims="old_n", new_claims="new_n", change_pct=ratio("100 * (new_n - old_n)", "old_n")),
     )
 
 
@@ -81,7 +84,8 @@ def provider_panel_stability(spark: SparkSession, source: Source) -> DataFrame:
     """Find the providers whose set of patients differs between the systems, with the Jaccard similarity of the two."""
 
     def visits(claims: DataFrame) -> DataFrame:
-        return claims.selectExpr(f"explode({array_of(layout.slots(layout.PROVIDER))}) AS provider", "desynpuf_id").dropna()
+        providers = array_of(layout.slots(layout.PROVIDER))
+        return claims.selectExpr(f"explode({providers}) AS provider", "desynpuf_id").dropna()
 
     panels = named(
         old_patients="count_if(old_n > 0)",
@@ -90,7 +94,9 @@ def provider_panel_stability(spark: SparkSession, source: Source) -> DataFrame:
         patients="count(*)",
     )
     providers = _count_per_side(open_tables(spark, source), visits).groupBy("provider").agg(*panels)
-    return providers.where("shared_patients < patients").selectExpr("* EXCEPT (patients)", "shared_patients / patients AS similarity")
+    return providers.where("shared_patients < patients").selectExpr(
+        "* EXCEPT (patients)", "shared_patients / patients AS similarity"
+    )
 
 
 def _count_per_side(tables: Tables, values: Callable[[DataFrame], DataFrame]) -> DataFrame:

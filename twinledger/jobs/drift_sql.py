@@ -50,7 +50,8 @@ FROM counts
 UTILIZATION_CONTINUITY = """
 SELECT desynpuf_id, count(*) FILTER (is_old) AS old_claims, count(*) FILTER (NOT is_old) AS new_claims,
     100 * (new_claims - old_claims) / nullif(old_claims, 0) AS change_pct
-FROM (SELECT desynpuf_id, true AS is_old FROM carrier_claims UNION ALL SELECT desynpuf_id, false FROM new_carrier_claims)
+FROM (SELECT desynpuf_id, true AS is_old FROM carrier_claims
+      UNION ALL SELECT desynpuf_id, false FROM new_carrier_claims)
 WHERE desynpuf_id IS NOT NULL GROUP BY desynpuf_id HAVING abs(new_claims - old_claims) > old_claims / 2
 """
 

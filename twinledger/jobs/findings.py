@@ -64,7 +64,9 @@ def financial_impact_findings(spark: SparkSession, source: Source) -> DataFrame:
             affected_beneficiaries="affected",
             net_dollar_total=dollars("gain - loss"),
             abs_dollar_total=dollars("gain + loss"),
-            direction=first_match({"none": "gain + loss = 0", "overstates": "loss = 0", "understates": "gain = 0"}, "mixed"),
+            direction=first_match(
+                {"none": "gain + loss = 0", "overstates": "loss = 0", "understates": "gain = 0"}, "mixed"
+            ),
             pct_of_reimbursement=f"if(reimbursed > 0, {percent('gain + loss', 'reimbursed', 4)}, 0D)",
             per_beneficiary=rounded_ratio(wide("gain + loss"), "greatest(affected, 1) * 100", 2),
         )
@@ -88,7 +90,7 @@ def findings_digest(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_findings(spark: SparkSession, source: Source, places: int = 5) -> DataFrame:
-    """The summary's four top lists: changed fields, changed payment columns, diverging amounts and common conditions."""
+    """Four top lists: changed fields, changed payment columns, diverging amounts and common conditions."""
     tables = open_tables(spark, source)
     lists = {
         "fields": _changed_fields,
@@ -98,11 +100,12 @@ def top_findings(spark: SparkSession, source: Source, places: int = 5) -> DataFr
     }
 
     def scores(name: str) -> DataFrame:
-        return lists[name](tables).toDF("column_name", "score").selectExpr(
-            f"{literal(name)} AS list_name", "column_name", "double(score) AS score"
-        )
+        scored = lists[name](tables).toDF("column_name", "score")
+        return scored.selectExpr(f"{literal(name)} AS list_name", "column_name", "double(score) AS score")
 
-    return top_rows(union_all(concurrently(spark, scores, lists)), places, "abs(score) DESC, column_name", by=["list_name"])
+    return top_rows(
+        union_all(concurrently(spark, scores, lists)), places, "abs(score) DESC, column_name", by=["list_name"]
+    )
 
 
 def explained_comparisons(tables: Tables) -> DataFrame:
@@ -113,7 +116,9 @@ def explained_comparisons(tables: Tables) -> DataFrame:
     notes = tables["impact_notes"].distinct().groupBy("check_name")
     notes = notes.agg(*named(notes="map_from_entries(collect_list(struct(table_prefix, impact)))"))
     note = "coalesce(notes[substring_index(table_pair, '_', 1)], notes[''], '')"
-    return checks.join(notes, "check_name", "left").select(*checks.columns, *named(impact=f"if(metric_value = 0, '', {note})"))
+    return checks.join(notes, "check_name", "left").select(
+        *checks.columns, *named(impact=f"if(metric_value = 0, '', {note})")
+    )
 
 
 def summary_divergence(tables: Tables) -> DataFrame:
@@ -136,5 +141,7 @@ def _diverging_amounts(tables: Tables) -> DataFrame:
 
 
 def _peak_prevalences(tables: Tables) -> DataFrame:
-    zeros = literal_table(tables.spark, "flag_column string, prevalence_pct double", [(f, 0.0) for f in layout.CONDITION_FLAGS])
+    zeros = literal_table(
+        tables.spark, "flag_column string, prevalence_pct double", [(f, 0.0) for f in layout.CONDITION_FLAGS]
+    )
     return union_all([condition_prevalence(tables.spark, tables), zeros]).groupBy("flag_column").max("prevalence_pct")

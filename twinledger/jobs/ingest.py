@@ -64,7 +64,7 @@ def ingest_beneficiary_files(spark: SparkSession, source: Source, output_dir: st
 
 
 def ingest_claim_files(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Load the claim files into one table per side. The old side's claim id must be a number; it is returned as text."""
+    """Load the claim files into one table per side. An old claim id must be a number, but is returned as text."""
     return _ingest(open_tables(spark, source), CLAIM_FEED, Store(spark, output_dir))
 
 
@@ -72,7 +72,9 @@ def rejected_line_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """Count per file why lines would be rejected, with the first such line, so that the sender can fix its export."""
     tables = open_tables(spark, source)
     quarantine = load_feeds(tables["delivery_files"], tables["delivery_lines"], FEEDS)["quarantine"]
-    return quarantine.groupBy("file_id", "file_name", "reason").agg(*named(lines="count(*)", first_line_id="min(line_id)"))
+    return quarantine.groupBy("file_id", "file_name", "reason").agg(
+        *named(lines="count(*)", first_line_id="min(line_id)")
+    )
 
 
 def load_feeds(
@@ -99,7 +101,9 @@ def load_warnings(delivered: DataFrame, feeds: Sequence[Feed], sides: Sequence[s
         feed.files(delivered).selectExpr(f"{literal(feed.kind)} AS kind", "side", "readable", "delivery", "file_name")
         for feed in feeds
     )
-    listed = sorted(top_rows(files, MAX_LISTED_NOTICES, "delivery, file_name", by=["kind", "side", "readable"]).collect())
+    listed = sorted(
+        top_rows(files, MAX_LISTED_NOTICES, "delivery, file_name", by=["kind", "side", "readable"]).collect()
+    )
     supplied = {(file.kind, file.side) for file in listed if file.readable}
     lacking = [(feed.kind, side) for feed, side in product(feeds, sides) if (feed.kind, side) not in supplied]
     skipped = [file for file in listed if not file.readable]

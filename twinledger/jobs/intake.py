@@ -139,14 +139,17 @@ def delivery_receipts(tables: Tables) -> DataFrame:
     deliveries = files.groupBy("delivery").agg(*named(**counts, has_new_side="max(side = 'new')"))
 
     def shortages(side: str, needed: dict[str, int]) -> str:
-        return _sentence(
-            {
-                f"{side}_{kind}_files < {count}": f"'{side} {kind} files: found ', {side}_{kind}_files, ', need {count}'"
-                for kind, count in needed.items()
-            }
-        )
-
-    status = {"halted": "halt_reason IS NOT NULL", "old_only": "NOT has_new_side", "new_incomplete": "warning IS NOT NULL"}
+        clauses = {}
+        for kind, count in needed.items():
+            found = f"{side}_{kind}_files"
+            clauses[f"{found} < {count}"] = f"'{side} {kind} files: found ', {found}, ', need {count}'"
+        return _sentence(clauses)
+
+    status = {
+        "halted": "halt_reason IS NOT NULL",
+        "old_only": "NOT has_new_side",
+        "new_incomplete": "warning IS NOT NULL",
+    }
     return deliveries.selectExpr(
         "*",
         f"{shortages('old', REQUIRED_OLD_FILES)} AS halt_reason",
@@ -158,7 +161,9 @@ def delivery_receipts(tables: Tables) -> DataFrame:
 def file_checks(tables: Tables) -> DataFrame:
     """Per CSV file: its type, header and encoding findings, and a `halt_reason` or `warning` where one is due."""
     expected = {kind: array_of(literal(name.upper()) for name in names) for kind, names in EXPECTED_NAMES.items()}
-    file_type = {kind: f"size(array_intersect(names, {expected[kind]})) >= {n}" for kind, n in IDENTIFYING_NAMES.items()}
+    file_type = {
+        kind: f"size(array_intersect(names, {expected[kind]})) >= {n}" for kind, n in IDENTIFYING_NAMES.items()
+    }
     expected_of_type = " ".join(f"WHEN {literal(kind)} THEN {names}" for kind, names in expected.items())
     undecodable = sum_by(tables["delivery_lines"], ["file_id"], {"bad": one_if(f"NOT {is_utf8('raw_line')}")})
     files = (

@@ -14,7 +14,8 @@ FILES = rf"""(
     SELECT *, CASE WHEN header <> '' THEN {csv_fields("header")} ELSE [] END AS names,
         suffix(file_name, '.csv') AS is_csv,
         (SELECT count(*) FROM delivery_lines l WHERE l.file_id = f.file_id) AS line_count
-    FROM (SELECT *, regexp_replace(try(decode(header_line)), '^\x{{FEFF}}|\r$', '', 'g') AS header FROM delivery_files) f
+    FROM (SELECT *, regexp_replace(try(decode(header_line)), '^\x{{FEFF}}|\r$', '', 'g') AS header
+          FROM delivery_files) f
 )"""
 
 RECEIVE_DELIVERIES = f"""

@@ -27,12 +27,13 @@ CHANGE_FEATURES = {
 WEIGHT_PENALTY = 0.0005
 
 _FIRST_CENTS = cents(layout.FIRST_PAYMENT)
+_TRAILING_ZEROS = added(one_if(f"{_FIRST_CENTS} % {unit} = 0") for unit in (10, 100, 1000))
 # What a claim looks like apart from its ids. Made-up claims favour a few procedures and large, round amounts.
 CONTENT_TRAITS = {
     "procedure": "hcpcs_cd_1",
     "indicator": f"{layout.INDICATOR}_1",
     "payment_size": f"floor(log2(1 + abs({layout.FIRST_PAYMENT})))",
-    "payment_roundness": f"if({_FIRST_CENTS} = 0, -1, {added(one_if(f'{_FIRST_CENTS} % {10**n} = 0') for n in (1, 2, 3))})",
+    "payment_roundness": f"if({_FIRST_CENTS} = 0, -1, {_TRAILING_ZEROS})",
     "paid_in_full": f"{layout.FIRST_PAYMENT} = {layout.ALLOWED}_1",
     "lines": added(one_if(f"{column} IS NOT NULL") for column in layout.slots(layout.PROCEDURE)),
     "diagnoses": added(one_if(f"{column} IS NOT NULL") for column in layout.DIAGNOSES),
@@ -55,7 +56,9 @@ def payment_change_drivers(spark: SparkSession, source: Source) -> DataFrame:
     if 0 < changed.sum() < pairs.sum():
         features = (masks[:, None] >> np.arange(len(CHANGE_FEATURES))) & 1
         odds_ratios = np.exp(fit_logistic(features, pairs, changed, WEIGHT_PENALTY))
-        rows = zip([*CHANGE_FEATURES, "intercept"], np.append(pairs @ features, pairs.sum()).tolist(), odds_ratios.tolist())
+        rows = zip(
+            [*CHANGE_FEATURES, "intercept"], np.append(pairs @ features, pairs.sum()).tolist(), odds_ratios.tolist()
+        )
     return literal_table(spark, "feature string, pairs bigint, odds_ratio double", rows)
 
 
@@ -68,5 +71,7 @@ def fabricated_claim_scores(spark: SparkSession, source: Source, held_out_year:
         f"{CLAIM_YEAR} <=> {held_out_year} AS is_held_out",
         *(f"{trait} AS {name}" for name, trait in CONTENT_TRAITS.items()),
     )
-    scored = score_by_evidence(claims.where("NOT is_held_out"), "is_fabricated", claims.where("is_held_out"), list(CONTENT_TRAITS))
+    scored = score_by_evidence(
+        claims.where("NOT is_held_out"), "is_fabricated", claims.where("is_held_out"), list(CONTENT_TRAITS)
+    )
     return scored.select("clm_id", "desynpuf_id", "is_fabricated", "score")

@@ -15,7 +15,8 @@ from twinledger.operators.components import connected_components
 from twinledger.operators.frames import sum_by, union_all
 from twinledger.operators.matching import key_outcomes, match_records, match_totals
 from twinledger.operators.pairing import Pairing
-from twinledger.operators.skew import lookup
+from twinledger.operators.skew import attach, lookup
+from twinledger.operators.tally import each, tally_pairs
 from twinledger.sources.store import Store, materialize
 from twinledger.sources.tables import Result, Source, Tables, open_tables, reusable
 
@@ -64,7 +65,9 @@ def lost_and_added_beneficiaries(spark: SparkSession, source: Source) -> DataFra
         years_lost="count_if(new_rows = 0)",
         years_added="count_if(old_rows = 0)",
     )
-    outcome = first_match({"dropped": "years_kept + years_added = 0", "added": "years_kept + years_lost = 0"}, "years_differ")
+    outcome = first_match(
+        {"dropped": "years_kept + years_added = 0", "added": "years_kept + years_lost = 0"}, "years_differ"
+    )
     keys = open_tables(spark, source).pairing(layout.SUMMARY_PAIR).key_counts.where("desynpuf_id IS NOT NULL")
     changed = keys.groupBy("desynpuf_id").agg(*years).where("years_lost + years_added > 0")
     return changed.select("*", *named(outcome=outcome, fabricated=IS_FABRICATED))
@@ -98,7 +101,9 @@ def phantom_claims(spark: SparkSession, source: Source) -> DataFrame:
     enrolled = tables.old.summaries.selectExpr("desynpuf_id", "true AS is_known").distinct()
     phantoms = lookup(claims, old_ids, ["clm_id"], "left_anti")
     origin = first_match({"fabricated": IS_FABRICATED, "known_beneficiary": "is_known"}, "unknown_beneficiary")
-    return lookup(phantoms, enrolled, ["desynpuf_id"], "left", skew_of=claims).select(*claims.columns, *named(origin=origin))
+    return lookup(phantoms, enrolled, ["desynpuf_id"], "left", skew_of=claims).select(
+        *claims.columns, *named(origin=origin)
+    )
 
 
 def rekeyed_claims(spark: SparkSession, source: Source) -> DataFrame:
@@ -110,14 +115,18 @@ def rekeyed_claims(spark: SparkSession, source: Source) -> DataFrame:
         for system in tables.systems
     ).dropna(subset=list(CLAIM_SIGNATURE))
     ids = named(
-        old_clm_id="min(old_id)", new_clm_id="min(new_id)", is_clear="min(old_id) = max(old_id) AND min(new_id) = max(new_id)"
+        old_clm_id="min(old_id)",
+        new_clm_id="min(new_id)",
+        is_clear="min(old_id) = max(old_id) AND min(new_id) = max(new_id)",
     )
     return (
         lookup(claims, one_sided.selectExpr("string(clm_id) AS clm_id"), ["clm_id"], "left_semi")
         .groupBy(*CLAIM_SIGNATURE)
         .agg(*ids)
         .where("is_clear")
-        .selectExpr("* EXCEPT (is_clear)", "if(contains(new_clm_id, string(old_clm_id)), 'respelled', 'replaced') AS id_change")
+        .selectExpr(
+            "* EXCEPT (is_clear)", "if(contains(new_clm_id, string(old_clm_id)), 'respelled', 'replaced') AS id_change"
+        )
     )
 
 
@@ -127,23 +136,17 @@ def mixed_up_beneficiary_groups(spark: SparkSession, source: Source) -> DataFram
     All beneficiaries who hold a moved claim on either side are linked to the first of them. That
     connects the same people as linking each old holder with each new one, without forming those pairs.
     """
-    tables = open_tables(spark, source)
-    keys = ["clm_id", "desynpuf_id"]
-    holders = Pairing(*(system.claims.select(*keys).dropna() for system in tables.systems), keys).key_counts
+    holders = _holders_of_moved_claims(open_tables(spark, source).pairing(layout.CLAIM_PAIR))
     claims = holders.groupBy("clm_id").agg(
-        *named(all_old="sum(old_rows)", all_new="sum(new_rows)", first_holder="min(desynpuf_id)", holders="count(*)")
-    )
-    moves = materialize(
-        lookup(holders, claims.where("holders > 1 AND all_old > 0 AND all_new > 0"), ["clm_id"]).select(
-            "desynpuf_id",
-            "first_holder",
-            *named(moved_out="old_rows * (all_new - new_rows)", moved_in="new_rows * (all_old - old_rows)"),
-        )
+        *named(all_old="sum(old_rows)", all_new="sum(new_rows)", first_holder="min(desynpuf_id)")
     )
-    labels = connected_components(moves.selectExpr("desynpuf_id AS a", "first_holder AS b")).toDF("desynpuf_id", "component")
-    members = materialize(sum_by(moves, ["desynpuf_id"], ["moved_out", "moved_in"]).join(labels, "desynpuf_id"))
+    holders = lookup(holders, claims, ["clm_id"])
+    moves = {"moved_out": "old_rows * (all_new - new_rows)", "moved_in": "new_rows * (all_old - old_rows)"}
+    labels = connected_components(holders.selectExpr("desynpuf_id AS a", "first_holder AS b"))
+    members = sum_by(holders, ["desynpuf_id"], moves).join(labels.toDF("desynpuf_id", "component"), "desynpuf_id")
+    members = materialize(members)
     groups = members.groupBy("component").agg(*named(group_id="min(desynpuf_id)", group_size="count(*)"))
-    return lookup(members, groups, ["component"]).select("desynpuf_id", "group_id", "group_size", "moved_out", "moved_in")
+    return lookup(members, groups, ["component"]).select("desynpuf_id", "group_id", "group_size", *moves)
 
 
 @reusable("match_beneficiaries")
@@ -171,6 +174,20 @@ def match_warnings(name: str, counts: Mapping[str, int]) -> list[str]:
     return [f"{name}: {n} records {kind} the new system" for status, kind in kinds.items() if (n := counts.get(status))]
 
 
+def _holders_of_moved_claims(pairing: Pairing) -> DataFrame:
+    """Per claim that changed hands and per beneficiary on it: their `old_rows` and `new_rows` of that claim."""
+    held = pairing.where("desynpuf_id IS NOT NULL", "desynpuf_id IS NOT NULL")
+    moved = materialize(
+        tally_pairs(held, each(["desynpuf_id"])).where("diff_desynpuf_id > 0").select("clm_id").distinct()
+    )
+    rows = union_all(
+        claims.selectExpr("clm_id", "desynpuf_id", f"1 AS {side}_rows")
+        for side, claims in zip(layout.SIDES, (held.old, held.new))
+    )
+    holders = sum_by(attach(rows, moved, ["clm_id"], "left_semi"), ["clm_id", "desynpuf_id"], ["old_rows", "new_rows"])
+    return materialize(holders)
+
+
 def _store_matches(tables: Tables, matches: Result, store: Store) -> DataFrame:
     stored = tables.keep(store, matches)
     for warning in match_warnings(matches.name, dict(stored.groupBy("match_status").count().collect())):

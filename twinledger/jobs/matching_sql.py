@@ -37,7 +37,8 @@ SELECT *, (sum(abs(row_diff)) OVER ())::BIGINT AS phantom_total FROM ({union(map
 BENEFICIARY_ID_OVERLAP = """
 SELECT *, 100 * shared_ids / greatest(old_ids, 1) AS overlap_pct, overlap_pct > 90 AS passed FROM (
     SELECT o.summary_year, count(DISTINCT o.desynpuf_id) AS old_ids,
-        (SELECT count(DISTINCT desynpuf_id) FROM new_beneficiary_summary WHERE summary_year = o.summary_year) AS new_ids,
+        (SELECT count(DISTINCT desynpuf_id) FROM new_beneficiary_summary
+         WHERE summary_year = o.summary_year) AS new_ids,
         count(DISTINCT n.desynpuf_id) AS shared_ids
     FROM beneficiary_summary o LEFT JOIN new_beneficiary_summary n USING (desynpuf_id, summary_year)
     GROUP BY o.summary_year

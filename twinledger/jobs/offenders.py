@@ -39,8 +39,11 @@ def cross_year_changes(spark: SparkSession, source: Source) -> DataFrame:
     values = "stack(2, 'state_change', string(sp_state_code), 'esrd_regression', bene_esrd_ind) AS (change_kind, value)"
     summaries = open_tables(spark, source).old.summaries.where("desynpuf_id IS NOT NULL")
     history = summaries.selectExpr("desynpuf_id", "summary_year", values).distinct()
-    before, after = (history.toDF("desynpuf_id", f"year_{end}", "change_kind", f"value_{end}") for end in ("before", "after"))
-    is_change = "if(change_kind = 'state_change', value_before <> value_after, value_before = 'Y' AND NOT value_after <=> 'Y')"
+    before, after = (
+        history.toDF("desynpuf_id", f"year_{end}", "change_kind", f"value_{end}") for end in ("before", "after")
+    )
+    reverts = "value_before = 'Y' AND NOT value_after <=> 'Y'"
+    is_change = f"if(change_kind = 'state_change', value_before <> value_after, {reverts})"
     return (
         before.join(after.hint("merge"), ["desynpuf_id", "change_kind"])
         .where(f"year_before < year_after AND {is_change}")
@@ -49,7 +52,7 @@ def cross_year_changes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def claims_outside_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """List the old claims whose beneficiary is unknown or had no hospital insurance in the claim's year, and say which."""
+    """List the old claims whose beneficiary is unknown or had no hospital insurance in the claim's year."""
     old = open_tables(spark, source).old
     enrolment = old.summaries.groupBy("desynpuf_id").agg(
         *named(
@@ -71,7 +74,7 @@ def claims_outside_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def payment_waterfall_violations(spark: SparkSession, source: Source) -> DataFrame:
-    """List the lines of either system whose payment, alone or with the beneficiary's share, exceeds the allowed charge."""
+    """List either system's lines whose payment, alone or with the beneficiary's share, exceeds the allowed charge."""
     parts = (layout.PAYMENT, layout.DEDUCTIBLE, layout.COINSURANCE)
     amounts = named(
         payment=f"coalesce({layout.PAYMENT}, 0D)",
@@ -98,7 +101,8 @@ def condition_flags_vs_diagnoses(spark: SparkSession, source: Source) -> DataFra
     """
     tables = open_tables(spark, source)
     flagged = tables.old.summaries.select(
-        "desynpuf_id", *named(year="bigint(summary_year)", flagged=bit_mask(f"{flag} = 1" for flag in layout.CONDITION_FLAGS))
+        "desynpuf_id",
+        *named(year="bigint(summary_year)", flagged=bit_mask(f"{flag} = 1" for flag in layout.CONDITION_FLAGS)),
     )
     years = (
         union_all([flagged, _diagnosed_conditions(tables.old.claims, tables["condition_codes"])])

@@ -12,7 +12,7 @@ from twinledger.functions.digests import row_digest
 from twinledger.functions.numbers import cents, dollars, ratio, rounded_ratio, wide
 from twinledger.functions.sql import array_of, as_rows, bit_mask, first_match, literal, named, pick, sum_of
 from twinledger.operators.frames import fill_groups, literal_table, sum_by, top_rows, top_weighted_rows, union_all
-from twinledger.operators.pairing import Pairing, cell_pairs, row_pairs
+from twinledger.operators.pairing import Pairing, cell_pairs, farthest_pairs, row_pairs
 from twinledger.operators.skew import repeat_rows
 from twinledger.operators.tally import each, tally_pairs
 from twinledger.sources.tables import Source, open_tables
@@ -34,7 +34,7 @@ CHANGE_KINDS = {
 
 def largest_payment_changes(spark: SparkSession, source: Source, places: int = 50) -> DataFrame:
     """List the matched claims whose first-line payment changed most, with the ratio of new to old."""
-    changes = row_pairs(_first_payments(spark, source), ["cents"]).where("old_cents <> new_cents")
+    changes = farthest_pairs(_first_payments(spark, source), "cents", places).where("old_cents <> new_cents")
     order = "abs(new_cents - old_cents) DESC, clm_id, old_cents, new_cents"
     return top_weighted_rows(changes, places, order, "pairs").select(
         "place",
@@ -56,12 +56,14 @@ def payment_ratio_histogram(spark: SparkSession, source: Source, places: int = 2
 def scaled_payments(spark: SparkSession, source: Source, at_ratio: float = SUSPECTED_RATIO) -> DataFrame:
     """List every genuine claim whose first-line payment was scaled by one ratio, with the shortfall to be repaid."""
     scaled = _paid_ratios(spark, source).where(f"ratio = {literal(float(at_ratio))}")
-    amounts = named(old_payment=dollars("old_cents"), new_payment=dollars("new_cents"), shortfall=dollars("old_cents - new_cents"))
+    amounts = named(
+        old_payment=dollars("old_cents"), new_payment=dollars("new_cents"), shortfall=dollars("old_cents - new_cents")
+    )
     return repeat_rows(scaled.select("clm_id", *amounts, "pairs"), "pairs")
 
 
 def payment_ratio_by_slot(spark: SparkSession, source: Source) -> DataFrame:
-    """Per slot of genuine claims: how payments changed, how many were cut to 90%, and if allowed charges changed too."""
+    """Per slot of genuine claims: how payments changed, how many were cut to 90%, and if allowed charges moved."""
     pairing = open_tables(spark, source).pairing(layout.CLAIM_PAIR).where(new_rows=IS_GENUINE)
     amounts = array_of(layout.slots(layout.PAYMENT, layout.ALLOWED))
     cells = (
@@ -102,7 +104,8 @@ def payment_ratio_by_slot(spark: SparkSession, source: Source) -> DataFrame:
 def nulled_fields(spark: SparkSession, source: Source) -> DataFrame:
     """Count the key claim fields that the new system wiped, and how often a genuine claim's payment changed as well."""
     filled = bit_mask(f"{column} IS NOT NULL" for column in (*WIPEABLE_FIELDS, layout.FIRST_PAYMENT))
-    pairing = open_tables(spark, source).pairing(layout.CLAIM_PAIR).derive(had=filled, has=filled, is_genuine=IS_GENUINE)
+    pairing = open_tables(spark, source).pairing(layout.CLAIM_PAIR)
+    pairing = pairing.derive(had=filled, has=filled, is_genuine=IS_GENUINE)
     tallies = tally_pairs(pairing, {"payment": [layout.FIRST_PAYMENT]}, by=["had"], by_new=["has", "is_genuine"])
     both_paid = f"getbit(had & has, {len(WIPEABLE_FIELDS)}) = 1"
     rows = []
@@ -150,7 +153,9 @@ def payment_bridge(spark: SparkSession, source: Source) -> DataFrame:
         )
         for number, system in enumerate(open_tables(spark, source).systems)
     )
-    claims = sum_by(rows, ["claim", "anonymous_kind"], ["old_rows", "new_rows", "old_cents", "new_cents", "fabricated_rows"])
+    claims = sum_by(
+        rows, ["claim", "anonymous_kind"], ["old_rows", "new_rows", "old_cents", "new_cents", "fabricated_rows"]
+    )
     causes = {
         "lost": "new_rows = 0",
         "fabricated": "old_rows = 0 AND fabricated_rows > 0",

@@ -31,7 +31,7 @@ ANOMALY_RULES = {
 
 
 def profile_tables(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Profile every column of every loaded table, flagging mostly-null and constant ones; also store a table summary."""
+    """Store a profile of every column, flagging the mostly-null and constant ones, and a summary of every table."""
     store, loaded = Store(spark, output_dir), open_tables(spark, source).system_tables()
     profiles = store.write("column_profiles", profiling.profile_columns(loaded, profiling.value_counts(loaded)))
     store.write("table_profiles", profiling.summarize_profiles(profiles))
@@ -49,7 +49,7 @@ def approx_profile_distincts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def table_catalog(spark: SparkSession, source: Source) -> DataFrame:
-    """List the loaded tables with their size and a fingerprint of their rows, to prove that a copy or reload is intact."""
+    """List the loaded tables with their size and a fingerprint of their rows, to prove a copy or reload intact."""
     return union_all(
         table.select(*named(digest=row_digest(map(quote, table.columns)))).agg(
             *named(
@@ -83,7 +83,9 @@ def value_distributions(spark: SparkSession, source: Source) -> DataFrame:
         for column in (*ranges, "bene_esrd_ind")
     )
     values = open_tables(spark, source).old.summaries.selectExpr(cells)
-    return values.groupBy("column_name", "value_text").agg(*named(row_count="count(*)", out_of_range="max(out_of_range)"))
+    return values.groupBy("column_name", "value_text").agg(
+        *named(row_count="count(*)", out_of_range="max(out_of_range)")
+    )
 
 
 def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:

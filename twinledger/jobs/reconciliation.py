@@ -69,7 +69,9 @@ def reconciliation_checks(spark: SparkSession, source: Source) -> DataFrame:
 def reconciliation_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """List the beneficiary-years that reconciliation never sees, for want of a summary or of qualifying lines."""
     old = open_tables(spark, source).old
-    reported = by_beneficiary_year(old.summaries).select(*BENEFICIARY_YEAR, *named(summaries="1", reported=cents("medreimb_car")))
+    reported = by_beneficiary_year(old.summaries).select(
+        *BENEFICIARY_YEAR, *named(summaries="1", reported=cents("medreimb_car"))
+    )
     both = union_all([reported, line_totals(old.claims)])
     return (
         sum_by(both, BENEFICIARY_YEAR, ["summaries", "reported", "qualifying_lines", "medreimb"])

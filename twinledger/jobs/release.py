@@ -119,7 +119,9 @@ def monitoring_gates(spark: SparkSession, source: Source) -> DataFrame:
     """Track the post-launch criteria: mismatch rates even across years and states, and line utilization unchanged."""
     tables = open_tables(spark, source)
     counts = {"pairs": "pairs", "mismatched": "diff_tracked"}
-    cells = sum_by(summary_tallies(tables, ["tracked"], by=["sp_state_code"]), ["summary_year", "sp_state_code"], counts)
+    cells = sum_by(
+        summary_tallies(tables, ["tracked"], by=["sp_state_code"]), ["summary_year", "sp_state_code"], counts
+    )
     cuts = cells.selectExpr("stack(2, 'year', summary_year, 'state', sp_state_code) AS (cut, value)", *counts)
     rate = f"struct(mismatched / pairs AS rate, {wide('mismatched')} AS mismatched, pairs)"
     extremes = sum_by(cuts, ["cut", "value"], list(counts)).agg(
@@ -185,13 +187,16 @@ def _judge(figures: DataFrame, gates: Iterable[Gate]) -> DataFrame:
     gates = list(gates)
     measured = as_rows({"gate": literal(gate.name), "measured": f"double({gate.measured})"} for gate in gates)
     verdicts = " ".join(f"WHEN {literal(gate.name)} THEN {gate.passed}" for gate in gates)
-    return figures.selectExpr("*", measured).selectExpr("gate", "measured", f"coalesce(CASE gate {verdicts} END, false) AS passed")
+    return figures.selectExpr("*", measured).selectExpr(
+        "gate", "measured", f"coalesce(CASE gate {verdicts} END, false) AS passed"
+    )
 
 
 def _utilization_shift(tables: Tables) -> DataFrame:
     """The largest change, in percentage points, in the share of claims with any one number of paid lines."""
     claims = union_all(
-        system.claims.selectExpr(f"{POPULATED_SLOTS['non_zero']} AS lines", f"1 AS {system.side}_n") for system in tables.systems
+        system.claims.selectExpr(f"{POPULATED_SLOTS['non_zero']} AS lines", f"1 AS {system.side}_n")
+        for system in tables.systems
     )
     histogram = sum_by(claims, ["lines"], ["old_n", "new_n"]).selectExpr(
         "*", *(f"{wide(f'sum({side}_n) OVER ()')} AS all_{side}" for side in layout.SIDES)

@@ -57,7 +57,9 @@ _UTILIZATION = f"""CASE WHEN count(o.share) * count(n.share) = 0 THEN 0
     FROM ({_SHARES.format("carrier_claims")}) o FULL JOIN ({_SHARES.format("new_carrier_claims")}) n USING (lines)"""
 MONITORING_GATES = union(
     [
-        _gate("yearly_stability", f"coalesce(max(rate) - min(rate), 0) FROM ({_RATE} GROUP BY o.summary_year)", "<= 0.5"),
+        _gate(
+            "yearly_stability", f"coalesce(max(rate) - min(rate), 0) FROM ({_RATE} GROUP BY o.summary_year)", "<= 0.5"
+        ),
         _gate("geographic_uniformity", f"coalesce(max(rate) / nullif(({_RATE}), 0), 0) FROM ({_STATE_RATES})", "<= 2"),
         _gate("line_utilization", _UTILIZATION, "<= 5"),
     ]

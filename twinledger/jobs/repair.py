@@ -56,7 +56,9 @@ def verify_fixes(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*named(latest="max(struct(sent_at, resend_id, resend_kind, version))"))
         .selectExpr("clm_id", "latest.version", "1 AS corrected", "int(latest.resend_kind = 'replace') AS in_fix")
     )
-    rows = union_all([versions(tables.old.claims, "1 AS in_old"), versions(tables.new.claims, "1 AS in_new"), corrections])
+    rows = union_all(
+        [versions(tables.old.claims, "1 AS in_old"), versions(tables.new.claims, "1 AS in_new"), corrections]
+    )
 
     def status(other: str) -> str:
         cases = {

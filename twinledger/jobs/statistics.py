@@ -23,7 +23,9 @@ PERCENT_LEVELS = (25, 50, 75, 95, 99)
 
 def claim_lines_table(spark: SparkSession, source: Source) -> DataFrame:
     """Turn the wide old claims into one row per used slot, marking the lines that count towards reimbursement."""
-    used = any_of(f"{field} <> 0" if field in layout.LINE_AMOUNTS else f"{field} IS NOT NULL" for field in layout.LINE_FIELDS)
+    used = any_of(
+        f"{field} <> 0" if field in layout.LINE_AMOUNTS else f"{field} IS NOT NULL" for field in layout.LINE_FIELDS
+    )
     claims = open_tables(spark, source).old.claims
     lines = claims.selectExpr("desynpuf_id", "clm_id", f"{CLAIM_YEAR} AS claim_year", claim_lines(*layout.LINE_FIELDS))
     return lines.where(used).selectExpr("*", f"coalesce({LINE_QUALIFIES}, false) AS qualifies")
@@ -42,7 +44,9 @@ def claim_line_utilization(spark: SparkSession, source: Source) -> DataFrame:
         "sum(claims) OVER (PARTITION BY basis ORDER BY populated_lines) AS upto",
         "sum(claims) OVER (PARTITION BY basis) AS total",
     )
-    lower_middle, upper_middle = (f"min(if(2 * upto {reaches} total, populated_lines, NULL))" for reaches in (">=", ">"))
+    lower_middle, upper_middle = (
+        f"min(if(2 * upto {reaches} total, populated_lines, NULL))" for reaches in (">=", ">")
+    )
 
     def share_with_at_most(lines: int) -> str:
         return percent(sum_of("claims", f"populated_lines <= {lines}"), "sum(claims)", 1)
@@ -70,8 +74,12 @@ def payment_distribution(spark: SparkSession, source: Source) -> DataFrame:
             (old.claims.where(f"{layout.FIRST_PAYMENT} > 0"), [layout.FIRST_PAYMENT]),
         )
     )
-    names = literal_table(spark, "column_name string", [[name] for name in (*layout.CARRIER_AMOUNTS, layout.FIRST_PAYMENT)])
-    return names.join(box_statistics(amounts, "column_name"), "column_name", "left").fillna(0, ["value_count", "outliers"])
+    names = literal_table(
+        spark, "column_name string", [[name] for name in (*layout.CARRIER_AMOUNTS, layout.FIRST_PAYMENT)]
+    )
+    return names.join(box_statistics(amounts, "column_name"), "column_name", "left").fillna(
+        0, ["value_count", "outliers"]
+    )
 
 
 def payment_sample(spark: SparkSession, source: Source, size: int = 5_000, seed: int = 1) -> DataFrame:
@@ -84,7 +92,9 @@ def approx_payment_quantiles(spark: SparkSession, source: Source, accuracy: int
     """Estimate percentiles of the positive line payments per system and year, to within 1 / `accuracy` in rank."""
     payments = union_all(
         system.claims.selectExpr(
-            f"{literal(system.side)} AS side", f"{CLAIM_YEAR} AS claim_year", f"explode({array_of(layout.PAYMENTS)}) AS amount"
+            f"{literal(system.side)} AS side",
+            f"{CLAIM_YEAR} AS claim_year",
+            f"explode({array_of(layout.PAYMENTS)}) AS amount",
         ).where("amount > 0")
         for system in open_tables(spark, source).systems
     )
@@ -93,7 +103,9 @@ def approx_payment_quantiles(spark: SparkSession, source: Source, accuracy: int
         payments.groupBy("side", "claim_year")
         .agg(*named(payments="count(*)", amounts=f"percentile_approx(amount, {levels}, {accuracy})"))
         .selectExpr("*", "posexplode(amounts) AS (position, approx_amount)")
-        .select("side", "claim_year", *named(percent_level=pick(PERCENT_LEVELS, "position")), "payments", "approx_amount")
+        .select(
+            "side", "claim_year", *named(percent_level=pick(PERCENT_LEVELS, "position")), "payments", "approx_amount"
+        )
     )
 
 
@@ -120,7 +132,11 @@ def condition_prevalence(spark: SparkSession, source: Source) -> DataFrame:
     years = sum_by(open_tables(spark, source).old.summaries, ["summary_year"], {"summary_rows": "1", **counts})
     flags = as_rows({"flag_column": literal(flag), "flagged": flag} for flag in counts)
     return years.selectExpr("summary_year", "summary_rows", flags).selectExpr(
-        "flag_column", "summary_year", "summary_rows", "flagged", f"{percent('flagged', 'summary_rows', 1)} AS prevalence_pct"
+        "flag_column",
+        "summary_year",
+        "summary_rows",
+        "flagged",
+        f"{percent('flagged', 'summary_rows', 1)} AS prevalence_pct",
     )
 
 
@@ -131,7 +147,9 @@ def top_codes_and_providers(spark: SparkSession, source: Source, places: int = 2
 
 def bad_code_values(spark: SparkSession, source: Source, places: int = 20) -> DataFrame:
     """Show the most frequent malformed primary diagnoses and provider numbers, exactly as stored."""
-    malformed = any_of(f"column_name = {literal(name)} AND NOT {fits('code', form)}" for name, form in PRIMARY_CODES.items())
+    malformed = any_of(
+        f"column_name = {literal(name)} AND NOT {fits('code', form)}" for name, form in PRIMARY_CODES.items()
+    )
     counts = _primary_code_counts(spark, source).where(malformed).withColumnRenamed("code", "bad_value")
     return top_rows(counts, places, "claims DESC, bad_value", by=["column_name"])
 
@@ -145,5 +163,5 @@ def line_histogram(tables: Tables) -> DataFrame:
 
 def _primary_code_counts(spark: SparkSession, source: Source) -> DataFrame:
     codes = as_rows({"column_name": literal(column), "code": column} for column in PRIMARY_CODES)
-    claims = open_tables(spark, source).old.claims
-    return claims.selectExpr(codes).where("code IS NOT NULL").groupBy("column_name", "code").agg(*named(claims="count(*)"))
+    values = open_tables(spark, source).old.claims.selectExpr(codes).where("code IS NOT NULL")
+    return values.groupBy("column_name", "code").agg(*named(claims="count(*)"))

@@ -30,9 +30,9 @@ logger = logging.getLogger(__name__)
 
 
 def _id_presence(system: System) -> DataFrame:
-    return system.summaries.selectExpr("desynpuf_id", "false AS is_claim").union(
-        system.claims.selectExpr("desynpuf_id", "true")
-    ).where("desynpuf_id IS NOT NULL")
+    enrolled = system.summaries.selectExpr("desynpuf_id", "false AS is_claim")
+    claiming = system.claims.selectExpr("desynpuf_id", "true AS is_claim")
+    return enrolled.union(claiming).where("desynpuf_id IS NOT NULL")
 
 
 def _timeline(system: System) -> DataFrame:
@@ -43,7 +43,9 @@ def _timeline(system: System) -> DataFrame:
     deaths = system.summaries.selectExpr("desynpuf_id", f"{DEATH_DATE} AS day", "1 AS deaths").dropna()
     claims = system.claims.selectExpr("desynpuf_id", "clm_from_dt AS day", "1 AS claims")
     days = sum_by(union_all([deaths, claims]), ["desynpuf_id", "day"], ["deaths", "claims"])
-    return days.selectExpr("claims", "sum(deaths) OVER (PARTITION BY desynpuf_id ORDER BY day) - deaths AS deaths_before")
+    return days.selectExpr(
+        "claims", "sum(deaths) OVER (PARTITION BY desynpuf_id ORDER BY day) - deaths AS deaths_before"
+    )
 
 
 def _reconciled(system: System) -> DataFrame:
@@ -93,7 +95,9 @@ TEMPORAL_CHECKS = [
         issues="claims * deaths_before",
         checked="claims",
     ),
-    Check("claim_date_inversion", "temporal", "Claims that end before they start", CLAIM_ROWS, "clm_from_dt > clm_thru_dt"),
+    Check(
+        "claim_date_inversion", "temporal", "Claims that end before they start", CLAIM_ROWS, "clm_from_dt > clm_thru_dt"
+    ),
     Check(
         "summary_after_death",
         "temporal",

@@ -8,7 +8,8 @@ from twinledger.jobs.reconciliation_sql import reconciliation
 
 
 def _check(name: str, category: str, checked: str, issues: str, decimals: int = 4) -> str:
-    return f"""SELECT *, {pct("issues_found", "total_checked", decimals)} AS issue_pct, issues_found = 0 AS passed FROM (
+    return f"""SELECT *, {pct("issues_found", "total_checked", decimals)} AS issue_pct, issues_found = 0 AS passed
+    FROM (
         SELECT '{name}' AS check_name, '{category}' AS category,
             (SELECT {checked}) AS total_checked, (SELECT {issues}) AS issues_found)"""
 

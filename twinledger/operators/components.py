@@ -57,6 +57,8 @@ def _label_in_one_task(links: DataFrame) -> DataFrame:
                 parents[high] = low
         if parents:
             nodes = list(parents)
-            yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(map(root, nodes), node_type)})
+            yield pa.record_batch(
+                {"node": pa.array(nodes, node_type), "component": pa.array(map(root, nodes), node_type)}
+            )
 
     return links.coalesce(1).mapInArrow(union_find, links.toDF("node", "component").schema)

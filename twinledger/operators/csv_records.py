@@ -1,25 +1,47 @@
-"""Turning raw CSV lines into typed rows, where every line is either accepted or rejected with a reason."""
+"""Turning raw CSV lines into typed rows, where every line is either accepted or rejected with a reason.
+
+Each line is first rewritten as a *record*: its unquoted fields in the schema's order, parted by line
+feeds, which no field can hold. One pattern then judges the whole record, so only accepted lines are
+split and only rejected ones are examined for their reason.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import FractionalType, IntegralType, StructType
+from pyspark.sql.types import StructType
 
-from twinledger.functions.csv import has_unclosed_quote, line_text, split_fields
-from twinledger.functions.sql import any_of, array_of, first_match, fits, literal, quote
+from twinledger.functions.csv import has_quote, has_unclosed_quote, line_text, split_fields
+from twinledger.functions.sql import array_of, first_match, fits, literal, quote
 from twinledger.operators.skew import attach
 
-_INTEGER = "-?[0-9]++"
-# Thirteen digits before the point are what a double holds exactly to the cent.
-_AMOUNT = r"-?(?=[0-9])0*+[0-9]{0,13}+(?:\.[0-9]{1,2}+)?+"
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for the numbers from 0 to `limit`, with any leading zeros."""
+    digits = str(limit)
+    just_below = (
+        f"{digits[:at]}[0-{int(digit) - 1}][0-9]{{{len(digits) - at - 1}}}"
+        for at, digit in enumerate(digits)
+        if digit != "0"
+    )
+    return f"(?=[0-9])0*+(?:[0-9]{{0,{len(digits) - 1}}}+|{'|'.join(just_below)}|{digits})"
+
+
+# The forms that a field of each type may take. The most common, which are also the cheapest to
+# match, come first. Thirteen digits are what a double holds exactly to the cent.
+_FIELD_FORMS = {
+    "string": ["", ".*"],
+    "int": ["", _digits_up_to(2**31 - 1), f"-{_digits_up_to(2**31)}"],
+    "bigint": ["", _digits_up_to(2**63 - 1), f"-{_digits_up_to(2**63)}"],
+    "double": [r"0\.00", "", r"-?0*\d{1,13}(?:\.\d\d?)?"],
+}
 
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """Lines split into fields and judged; `accepted` and `rejected` together hold each of them once."""
+    """Judged lines; `accepted` and `rejected` together hold each of them once."""
 
     lines: DataFrame
     schema: StructType
@@ -27,14 +49,21 @@ class ParsedLines:
     def accepted(self, *carried: str) -> DataFrame:
         """The schema's columns, then the `carried` columns of the line or its file."""
         typed = (
-            f"CAST(nullif({_field(number)}, '') AS {field.dataType.simpleString()}) AS {quote(field.name)}"
-            for number, field in enumerate(self.schema)
+            f"CAST(if(fields[{at}] = '', NULL, fields[{at}]) AS {field.dataType.simpleString()}) AS {quote(field.name)}"
+            for at, field in enumerate(self.schema)
         )
-        return self.lines.where("reason IS NULL").selectExpr(*typed, *carried)
+        split = self.lines.where("is_accepted").selectExpr(r"split(record, '\n') AS fields", *carried)
+        return split.selectExpr(*typed, *carried)
 
     def rejected(self, *carried: str) -> DataFrame:
         """The `carried` columns, the `reason` and the untouched `raw_line`."""
-        return self.lines.where("reason IS NOT NULL").selectExpr(*carried, "reason", "raw_line")
+        faults = {
+            "invalid_utf8": "text IS NULL",
+            "unclosed_quote": has_unclosed_quote("text"),
+            "field_count": f"size({split_fields('text')}) <> field_count",
+        }
+        reason = first_match(faults, otherwise="bad_number")
+        return self.lines.where("NOT is_accepted").selectExpr(*carried, f"{reason} AS reason", "raw_line")
 
 
 def parse_lines(lines: DataFrame, files: DataFrame, schema: StructType) -> ParsedLines:
@@ -47,39 +76,30 @@ def parse_lines(lines: DataFrame, files: DataFrame, schema: StructType) -> Parse
     layouts = files.selectExpr(
         "* EXCEPT (names)",
         "size(names) AS field_count",
-        f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS positions",
+        f"if(names = {wanted}, NULL, transform({wanted}, name -> int(array_position(names, name)) - 1)) AS positions",
     )
-    # Filters are pushed through projections but not through generators. Producing the fields by a
-    # generator makes sure that a line is split once, not once for each field that a filter reads.
-    split = (
-        attach(lines, layouts, ["file_id"])
-        .selectExpr("*", f"{line_text('raw_line')} AS text")
-        .selectExpr("*", f"explode(array({split_fields('text')})) AS fields")
-    )
-    reason = first_match(
-        {
-            "invalid_utf8": "text IS NULL",
-            "unclosed_quote": has_unclosed_quote("text"),
-            "field_count": "size(fields) <> field_count",
-            "bad_number": _has_bad_number(schema),
-        }
-    )
-    return ParsedLines(split.selectExpr("*", f"{reason} AS reason"), schema)
-
-
-def _field(number: int) -> str:
-    return f"get(fields, get(positions, {number}))"
-
-
-def _has_bad_number(schema: StructType) -> str:
-    fields = {_field(number): field.dataType for number, field in enumerate(schema)}
-    integers = {value: data_type for value, data_type in fields.items() if isinstance(data_type, IntegralType)}
-    amounts = [value for value, data_type in fields.items() if isinstance(data_type, FractionalType)]
-    overflows = (f"{value} <> '' AND try_cast({value} AS {t.simpleString()}) IS NULL" for value, t in integers.items())
-    return any_of([_any_misspelled(list(integers), _INTEGER), _any_misspelled(amounts, _AMOUNT), *overflows])
-
-
-def _any_misspelled(values: Sequence[str], pattern: str) -> str:
-    """One match over all values, joined by line feeds, which no field can hold."""
-    joined = rf"concat_ws('\n', {', '.join([*values, literal('')])})"
-    return f"NOT {fits(joined, rf'(?:(?:{pattern})?+\n)*+')}"
+    # Lines tend to be stored file by file, so a range of ids lets the scan skip most of the other files.
+    first, last = files.selectExpr("min(file_id)", "max(file_id)").first()
+    lines = lines.where(f"file_id BETWEEN {literal(first)} AND {literal(last)}")
+    # The generator keeps Spark from copying the decoding into every place where the filter reads `text`.
+    decoded = attach(lines, layouts, ["file_id"]).selectExpr("*", f"explode(array({line_text('raw_line')})) AS text")
+    records = decoded.selectExpr("*", f"{_record()} AS record")
+    is_accepted = f"coalesce({fits('record', _record_pattern(schema))}, false) AS is_accepted"
+    return ParsedLines(records.selectExpr("*", is_accepted), schema)
+
+
+def _record() -> str:
+    """A line's fields in schema order, each ending in a line feed; null where they cannot be told apart."""
+    in_order = "if(positions IS NULL, fields, transform(positions, at -> get(fields, at)))"
+    joined = rf"if(size(fields) = field_count, array_join({in_order}, '\n', ''), NULL)"
+    # Mapping over a one-element array is how an expression names an intermediate value.
+    rearranged = f"transform(array({split_fields('text')}), fields -> {joined})[0]"
+    return rf"""concat(CASE WHEN positions IS NULL AND NOT {has_quote("text")} THEN replace(text, ',', '\n')
+        WHEN NOT {has_unclosed_quote("text")} THEN {rearranged} END, '\n')"""
+
+
+def _record_pattern(schema: StructType) -> str:
+    """Under the flag (?d) a dot matches all but a line feed, so no form can reach into the next field."""
+    fields = {kind: "|".join(rf"{form}\n" for form in forms) for kind, forms in _FIELD_FORMS.items()}
+    runs = groupby(field.dataType.simpleString() for field in schema)
+    return "(?d)" + "".join(f"(?:{fields[kind]}){{{len(list(run))}}}+" for kind, run in runs)

@@ -49,7 +49,9 @@ def box_statistics(amounts: DataFrame, series: str) -> DataFrame:
     def quarter_cents(quarters: int) -> str:
         place, remainder = (f"({quarters} * (total_n - 1) {operator} 4)" for operator in ("div", "%"))
         shares = ((place, f"4 - {remainder}"), (f"{place} + 1", remainder))
-        return " + ".join(sum_of(f"cents * ({share})", f"{at} BETWEEN upto_n - n AND upto_n - 1") for at, share in shares)
+        return " + ".join(
+            sum_of(f"cents * ({share})", f"{at} BETWEEN upto_n - n AND upto_n - 1") for at, share in shares
+        )
 
     quartiles = running_totals(histogram, [series], "cents", ["n"]).groupBy(series)
     quartiles = quartiles.agg(*named(low=quarter_cents(1), middle=quarter_cents(2), high=quarter_cents(3)))

@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.sql import added, array_of, named
+from twinledger.functions.sql import added, array_of, literal, named
+from twinledger.operators.frames import sum_by
 from twinledger.sources.store import materialize
 
 # Values of a trait are hashed into this many cells, which bounds the model whatever the data holds.
@@ -53,23 +54,18 @@ def score_by_evidence(training: DataFrame, label: str, cases: DataFrame, traits:
     Each value of a trait shifts the log odds by how much more often than usual the label comes with it.
     Every value starts from one positive and the usual number of negatives, so rare values say little.
     """
-    # The constant trait in front has a single cell, which carries the log odds of the label itself.
-    cells = ["0L"] + [
-        f"{number * CELLS_PER_TRAIT}L + pmod(xxhash64({trait}), {CELLS_PER_TRAIT})"
-        for number, trait in enumerate(traits, 1)
-    ]
-    counts = (
-        training.selectExpr(f"{label} AS label", f"posexplode({array_of(cells)}) AS (trait, cell)")
-        .groupBy("trait", "cell")
+    cells = [f"{at * CELLS_PER_TRAIT}L + pmod(xxhash64({trait}), {CELLS_PER_TRAIT})" for at, trait in enumerate(traits)]
+    counts = materialize(
+        training.selectExpr(f"{label} AS label", f"explode({array_of(cells)}) AS cell")
+        .groupBy("cell")
         .agg(*named(yes="count_if(label)", no="count_if(NOT label)"))
     )
-    odds = "(1D + sum(yes) OVER (PARTITION BY trait)) / (1D + sum(no) OVER (PARTITION BY trait))"
-    evidence = materialize(
-        counts.selectExpr("*", f"{odds} AS odds").selectExpr("cell", "ln(if(trait = 0, odds, (yes + 1) / (no * odds + 1))) AS weight")
-    )
-    scored = cases.selectExpr("*", *(f"{cell} AS _cell_{number}" for number, cell in enumerate(cells)))
-    for number in range(len(cells)):
-        weights = F.broadcast(evidence.toDF(f"_cell_{number}", f"_weight_{number}"))
-        scored = scored.join(weights, f"_cell_{number}", "left")
-    log_odds = added(f"coalesce(_weight_{number}, 0D)" for number in range(len(cells)))
+    positives, negatives = sum_by(counts.where(f"cell < {CELLS_PER_TRAIT}"), [], ["yes", "no"]).first()
+    odds = literal((positives + 1) / (negatives + 1))
+    evidence = counts.selectExpr("cell", f"ln((yes + 1) / (no * {odds} + 1))")
+
+    scored = cases.selectExpr("*", *(f"{cell} AS _cell_{at}" for at, cell in enumerate(cells)))
+    for at in range(len(cells)):
+        scored = scored.join(F.broadcast(evidence.toDF(f"_cell_{at}", f"_weight_{at}")), f"_cell_{at}", "left")
+    log_odds = added([f"ln({odds})", *(f"coalesce(_weight_{at}, 0D)" for at in range(len(cells)))])
     return scored.select(*cases.columns, *named(score=f"1D / (1D + exp(-{log_odds}))"))

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
 
+from twinledger.functions.numbers import cents
 from twinledger.functions.sql import any_null, any_of, differs, named, quote
-from twinledger.operators.frames import sum_by
+from twinledger.operators.frames import sum_by, top_rows, union_all
 from twinledger.operators.skew import MAX_BROADCAST_ROWS, lookup, tiled_join
 from twinledger.sources.store import materialize
 
@@ -85,9 +86,13 @@ class Pairing:
         return self._crowded.count() > 0
 
     def derive(self, **expressions: str) -> Pairing:
-        """The same pairs with more columns, which are computed on each side before any shuffle."""
-        columns = [f"{expression} AS {quote(name)}" for name, expression in expressions.items()]
-        return self._with_sides(self.old.selectExpr("*", *columns), self.new.selectExpr("*", *columns))
+        """The same pairs with added or replaced columns, which are computed on each side before any shuffle."""
+        columns = {name: F.expr(expression) for name, expression in expressions.items()}
+        return self._with_sides(self.old.withColumns(columns), self.new.withColumns(columns)) if columns else self
+
+    def in_cents(self, amounts: Iterable[str]) -> Pairing:
+        """The same pairs with the given dollar columns turned into whole cents."""
+        return self.derive(**{amount: cents(quote(amount)) for amount in amounts})
 
     def where(self, old_rows: str = "true", new_rows: str = "true") -> Pairing:
         """The pairs whose old and new row each meet a condition."""
@@ -122,7 +127,24 @@ def row_pairs(pairing: Pairing, columns: Sequence[str]) -> DataFrame:
     pairs = pairing.ordinary_pairs(columns, columns).selectExpr("*", "1L AS pairs")
     if not pairing.has_crowded_keys:
         return pairs
-    return pairs.unionByName(_weighted_pairs(*pairing.crowded_rows(columns, columns), pairing.keys))
+    return pairs.unionByName(_weighted_pairs(*map(_versions, pairing.crowded_rows(columns, columns)), pairing.keys))
+
+
+def farthest_pairs(pairing: Pairing, column: str, count: int) -> DataFrame:
+    """Enough of the `row_pairs` of a numeric column to hold the `count` whose values lie farthest apart.
+
+    A pair with a value outside the `count` smallest and largest of its key and side is beaten by at
+    least `count` others, so a crowded key needs only its extremes paired. Nulls take no part.
+    """
+    filled = pairing.where(*[f"{quote(column)} IS NOT NULL"] * 2)
+    pairs = filled.ordinary_pairs([column], [column]).selectExpr("*", "1L AS pairs")
+    if not pairing.has_crowded_keys:
+        return pairs
+    extremes = (
+        union_all(top_rows(versions, count, f"{side(column)} {way}", pairing.keys) for way in ("ASC", "DESC"))
+        for versions, side in zip(map(_versions, filled.crowded_rows([column], [column])), (old, new))
+    )
+    return pairs.unionByName(_weighted_pairs(*(side.drop("place").distinct() for side in extremes), pairing.keys))
 
 
 def cell_pairs(
@@ -147,18 +169,18 @@ def cell_pairs(
         old_rows, new_rows = pairing.crowded_rows(columns, columns)
         old_values = old_rows.selectExpr(*pairing.key_columns, f"posexplode({old_cells}) AS (position, old_value)")
         new_values = new_rows.selectExpr(*pairing.key_columns, f"posexplode({new_cells}) AS (position, new_value)")
-        pairs = pairs.unionByName(_weighted_pairs(old_values, new_values, [*pairing.keys, "position"]))
+        crowded = _weighted_pairs(_versions(old_values), _versions(new_values), [*pairing.keys, "position"])
+        pairs = pairs.unionByName(crowded)
     return pairs.where(changed("value")) if skip_unchanged else pairs
 
 
-def _weighted_pairs(old_rows: DataFrame, new_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    old_versions, new_versions = (
-        materialize(rows.groupBy(*map(quote, rows.columns)).agg(*named(**{copies: "count(*)"})))
-        for rows, copies in ((old_rows, "_old_copies"), (new_rows, "_new_copies"))
-    )
-    return tiled_join(old_versions, new_versions, keys).selectExpr(
-        "* EXCEPT (_old_copies, _new_copies)", "_old_copies * _new_copies AS pairs"
-    )
+def _versions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*map(quote, rows.columns)).agg(*named(_copies="count(*)"))
+
+
+def _weighted_pairs(old_versions: DataFrame, new_versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sides = map(materialize, (old_versions, new_versions.withColumnRenamed("_copies", "_partners")))
+    return tiled_join(*sides, keys).selectExpr("* EXCEPT (_copies, _partners)", "_copies * _partners AS pairs")
 
 
 class _CrowdedKeys:

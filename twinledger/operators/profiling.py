@@ -46,18 +46,11 @@ def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def profile_columns(tables: Mapping[str, DataFrame], counts: DataFrame) -> DataFrame:
     """Nulls, distinct values, range and mean of every column, from the tables' `value_counts`."""
-    statistics = counts.groupBy(*COLUMN).agg(
-        *named(
-            filled="sum(row_count)",
-            distinct_count="count(*)",
-            min_value="min(number)",
-            max_value="max(number)",
-            mean_value="sum(number * row_count) / sum(row_count)",
-        )
+    columns = union_all(
+        _list_columns(name, table.selectExpr("count(*) AS row_count"), table) for name, table in tables.items()
     )
-    columns = union_all(_list_columns(name, table.selectExpr("count(*) AS row_count"), table) for name, table in tables.items())
     severity = first_match({"fail": f"null_pct > {NULL_FAIL_PCT}", "warn": f"null_pct > {NULL_WARN_PCT}"}, "ok")
-    return columns.join(F.broadcast(statistics), COLUMN, "left").selectExpr(
+    return columns.join(F.broadcast(_statistics(counts)), COLUMN, "left").selectExpr(
         *COLUMN,
         "ordinal",
         "data_type",
@@ -82,14 +75,10 @@ def summarize_profiles(profiles: DataFrame) -> DataFrame:
 
 def top_values(counts: DataFrame, places: int = 10, max_distinct: int = 30) -> DataFrame:
     """The most frequent values of each column that has at most `max_distinct` of them, from `value_counts`."""
-    candidates = counts.select(*COLUMN, "value_text", "row_count")
-    # One place more than allowed is enough to tell that a column has too many values.
-    leaders = top_rows(candidates, max_distinct + 1, "row_count DESC, value_text", COLUMN)
-    return (
-        leaders.selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(COLUMN)}) AS seen")
-        .where(f"seen <= {max_distinct} AND place <= {places}")
-        .drop("seen")
-    )
+    # Both this and `profile_columns` read the same shuffled counts, and only few-valued columns get sorted.
+    few_valued = _statistics(counts).where(f"distinct_count <= {max_distinct}").select(*COLUMN)
+    candidates = counts.select(*COLUMN, "value_text", "row_count").join(F.broadcast(few_valued), COLUMN)
+    return top_rows(candidates, places, "row_count DESC, value_text", COLUMN)
 
 
 def estimate_distincts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -101,10 +90,25 @@ def estimate_distincts(tables: Mapping[str, DataFrame]) -> DataFrame:
         .selectExpr(*labels, "non_null_count", "approx_distinct")
         for _, labels, cells in _cells_by_type(tables)
     ]
-    columns = union_all(_list_columns(name, table.sparkSession.range(1, numPartitions=1), table) for name, table in tables.items())
+    columns = union_all(
+        _list_columns(name, table.sparkSession.range(1, numPartitions=1), table) for name, table in tables.items()
+    )
     return columns.select(*COLUMN).join(F.broadcast(union_all(estimates)), COLUMN, "left").fillna(0)
 
 
+def _statistics(counts: DataFrame) -> DataFrame:
+    """One row per column that has values, so never more rows than the schemas have columns."""
+    return counts.groupBy(*COLUMN).agg(
+        *named(
+            filled="sum(row_count)",
+            distinct_count="count_if(row_count > 0)",
+            min_value="min(number)",
+            max_value="max(number)",
+            mean_value="sum(number * row_count) / sum(row_count)",
+        )
+    )
+
+
 def _list_columns(name: str, single_row: DataFrame, table: DataFrame) -> DataFrame:
     names, types = zip(*table.dtypes)
     return single_row.selectExpr("*", f"posexplode({array_of(map(literal, names))}) AS (position, column_name)").select(

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from twinledger.functions.digests import row_digest
-from twinledger.functions.numbers import cents, wide
+from twinledger.functions.numbers import wide
 from twinledger.functions.sql import any_of, array_of, named, one_if, quote, sum_of
 from twinledger.operators.distributions import running_totals
 from twinledger.operators.frames import sum_by, union_all
@@ -44,6 +44,7 @@ def tally_pairs(
     """
     if amounts and by_new:
         raise ValueError("amounts can only be tallied by columns of the old row")
+    pairing = pairing.in_cents(amounts)
     tallies = _tally_ordinary(pairing, differences, amounts, by, by_new)
     groups = [*pairing.key_columns, *map(old, by), *map(new, by_new)]
     measures = tallies.columns[len(groups) :]
@@ -72,7 +73,7 @@ def _tally_ordinary(
     compared = pairing.ordinary_pairs([*flags, *amounts, *by], [*flags, *amounts, *by_new]).selectExpr(
         *groups,
         *(f"{changed(column)} AS {flag}" for column, flag in flags.items()),
-        *(f"{cents(side(amount))} AS {side(amount)}" for amount in amounts for side in (old, new)),
+        *(side(amount) for amount in amounts for side in (old, new)),
     )
     measures = {"pairs": "1L"}
     for name, columns in differences.items():
@@ -119,7 +120,7 @@ def _tally_crowded_amounts(pairing: Pairing, amounts: Sequence[str], by: Sequenc
     sides = pairing.crowded_rows([*amounts, *by], amounts)
     for rows, side, groups, prefix in zip(sides, (old, new), (by, ()), ("own", "partner")):
         grouping = [*pairing.key_columns, *map(side, groups)]
-        values = array_of(cents(side(amount)) for amount in amounts)
+        values = array_of(map(side, amounts))
         cells = rows.selectExpr(*grouping, f"posexplode({values}) AS (_position, _value)")
         histogram = cells.groupBy(*grouping, "_position", *named(_cents="coalesce(_value, 0)")).agg(
             *named(**{f"{prefix}_rows": "count(*)", f"{prefix}_values": "count(_value)"})

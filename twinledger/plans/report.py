@@ -13,7 +13,17 @@ from twinledger import layout
 from twinledger.functions.claims import IS_GENUINE
 from twinledger.functions.numbers import cents, dollars
 from twinledger.functions.sql import literal, named, sum_of
-from twinledger.jobs import comparison, discrepancies, findings, intake, matching, profiling, statistics, tallies, validation
+from twinledger.jobs import (
+    comparison,
+    discrepancies,
+    findings,
+    intake,
+    matching,
+    profiling,
+    statistics,
+    tallies,
+    validation,
+)
 from twinledger.operators.frames import side_by_side
 from twinledger.plans.html import render_report
 from twinledger.session import concurrently
@@ -69,13 +79,18 @@ def headline(tables: Tables) -> DataFrame:
         tables.old.summaries.agg(*named(total_beneficiaries="count(*)")),
         tables.old.claims.agg(*named(total_claims="count(*)")),
         tables.old.summaries.agg(*named(summary_years="count(DISTINCT summary_year)")),
-        validation.validation_results(tables).agg(*named(passed_checks="count_if(passed)", failed_checks="count_if(NOT passed)")),
+        validation.validation_results(tables).agg(
+            *named(passed_checks="count_if(passed)", failed_checks="count_if(NOT passed)")
+        ),
     ]
     if layout.CLAIM_PAIR in _pairs(tables):
         is_payment = f"startswith(check_name, {literal(f'aggregate_divergence_{layout.PAYMENT}')})"
         divergence = named(total_claims_pmt_divergence=dollars(sum_of(cents("metric_value"), is_payment)))
         repriced = named(claims_with_pmt_changes=sum_of("diff_headline", "is_genuine"))
-        parts += [comparison.comparisons(tables).agg(*divergence), tallies.claim_tallies(tables, ["headline"]).agg(*repriced)]
+        parts += [
+            comparison.comparisons(tables).agg(*divergence),
+            tallies.claim_tallies(tables, ["headline"]).agg(*repriced),
+        ]
     if layout.SUMMARY_PAIR in _pairs(tables):
         changed = tallies.summary_tallies(tables, ["headline"]).where(f"diff_headline > 0 AND {IS_GENUINE}")
         parts.append(changed.agg(*named(benes_with_any_change="count(DISTINCT desynpuf_id)")))

@@ -72,7 +72,7 @@ class Run:
         return next((step.status for step in self.journal.steps.values() if not step.finished), SUCCEEDED)
 
     def execute(self, stop_after: str | None = None) -> Run:
-        """Do the unfinished steps in order, up to and including `stop_after`. A failure or a halt stops the later ones."""
+        """Do the unfinished steps in order, up to and including `stop_after`, until one fails or halts."""
         names = list(STEPS)
         for name in names[: names.index(stop_after) + 1 if stop_after else None]:
             earlier = self.journal.steps.get(name)

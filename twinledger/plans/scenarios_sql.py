@@ -24,7 +24,9 @@ def _with_loaded_tables(sides: list[str]) -> str:
     claims AS MATERIALIZED ({INGEST_CLAIM_FILES}),
     beneficiary_summary AS MATERIALIZED (FROM summaries {of_side} 'old'),
     new_beneficiary_summary AS MATERIALIZED (FROM summaries {of_side} 'new'),
-    carrier_claims AS MATERIALIZED (SELECT * REPLACE (try_cast(clm_id AS BIGINT) AS clm_id) FROM claims {of_side} 'old'),
+    carrier_claims AS MATERIALIZED (
+        SELECT * REPLACE (try_cast(clm_id AS BIGINT) AS clm_id) FROM claims {of_side} 'old'
+    ),
     new_carrier_claims AS MATERIALIZED (FROM claims {of_side} 'new')"""
 
 

@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame
 
 from twinledger import layout
 from twinledger.functions.sql import one_of
-from twinledger.jobs import comparison, discrepancies, ingest, intake, matching, profiling, statistics, tallies, validation
+from twinledger.jobs import (
+    comparison,
+    discrepancies,
+    ingest,
+    intake,
+    matching,
+    profiling,
+    statistics,
+    tallies,
+    validation,
+)
 from twinledger.jobs.reconciliation import old_reconciliation
 from twinledger.operators.pairing import PairSpec
 from twinledger.plans.exports import ANALYSIS_TABLES, export_tables

@@ -16,8 +16,7 @@ from twinledger.operators.frames import literal_table, union_all
 from twinledger.operators.skew import attach
 from twinledger.sources.filesystem import Folder, escape_glob
 
-_FILE = ["side", "uri_name"]
-_SPLIT = [*_FILE, "split_start"]
+_SPLIT = ["file_id", "split_start"]
 _MAX_BROADCAST_SPLITS = 1_000_000
 _BYTE_ORDER_MARK = "X'EFBBBF'"
 
@@ -27,23 +26,25 @@ def land_folders(
 ) -> None:
     """Save {side: folder} as one delivery: the tables `delivery_files`, `landed_bytes` and `landed_splits`."""
     listing = _list_files(spark, folders)
-    landed = save("landed_bytes", union_all(_read_lines(spark, side, folder) for side, folder in folders.items()))
+    lines = union_all(_read_lines(spark, side, folder) for side, folder in folders.items())
+    identified = attach(lines, listing.select("side", "uri_name", "file_id"), ["side", "uri_name"])
+    landed = save("landed_bytes", identified.select(*_SPLIT, "position", "byte_count", "raw_line"))
+
     splits = landed.groupBy(*_SPLIT).agg(
-        *named(first_position="min(position)", line_count="count(*)", byte_count="sum(length(raw_line) + 1)")
+        *named(first_position="min(position)", line_count="count(*)", split_bytes="sum(byte_count)")
     )
     lines_before = "sum(line_count) OVER (PARTITION BY file_id ORDER BY split_start) - line_count"
-    splits = splits.join(listing.select(*_FILE, "file_id"), _FILE).select("*", *named(lines_before=lines_before))
-    splits = save("landed_splits", splits)
+    splits = save("landed_splits", splits.select("*", *named(lines_before=lines_before)))
 
-    headers = _numbered_lines(landed, splits).where("line_id = 1")
-    sizes = splits.groupBy("file_id").agg(*named(byte_count="sum(byte_count)"))
+    headers = _numbered_lines(landed.where("split_start = 0"), splits).where("line_id = 1")
+    sizes = splits.groupBy("file_id").agg(*named(bytes_read="sum(split_bytes)"))
     # The line reader hides a leading byte-order mark (3 bytes more in the file than were read) and
     # the lack of a final line feed (1 byte less). The difference in size brings both back.
     files = listing.join(headers, "file_id", "left").join(sizes, "file_id", "left")
     columns = named(
         delivery=literal(delivery),
-        header_line=f"if(size - byte_count >= 2, concat({_BYTE_ORDER_MARK}, raw_line), raw_line)",
-        lacks_final_line_feed="coalesce(size - byte_count IN (-1, 2), false)",
+        header_line=f"if(size - bytes_read >= 2, concat({_BYTE_ORDER_MARK}, raw_line), raw_line)",
+        lacks_final_line_feed="coalesce(size - bytes_read IN (-1, 2), false)",
     )
     save("delivery_files", files.select("file_id", "side", "file_name", *columns))
 
@@ -72,6 +73,7 @@ def _read_lines(spark: SparkSession, side: str, folder: str) -> DataFrame:
             uri_name="_metadata.file_name",
             split_start="_metadata.file_block_start",
             position="monotonically_increasing_id()",
+            byte_count="octet_length(value) + 1",
             raw_line="binary(value)",
         )
     )

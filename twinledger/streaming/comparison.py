@@ -51,7 +51,9 @@ def start_claim_comparison(
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         monthly_counts(store).add(batch_id, _judge_payments(batch, old_payments).select("service_month", *counts))
 
-    narrow = new_claims.selectExpr(*_PAYMENT_KEY, f"{month_of('clm_from_dt')} AS service_month", f"{IS_FABRICATED} AS is_fabricated")
+    narrow = new_claims.selectExpr(
+        *_PAYMENT_KEY, f"{month_of('clm_from_dt')} AS service_month", f"{IS_FABRICATED} AS is_fabricated"
+    )
     return start_stream(narrow, store, "claim_comparison", count_batch, trigger)
 
 
@@ -75,7 +77,9 @@ def start_resend_watch(
         first_seen = BatchTable(store, "resend_messages").put(batch_id, batch)
         daily_counts(store).add(batch_id, _judge_payments(first_seen, old_payments).select("sent_day", *counts))
 
-    narrow = messages.selectExpr("resend_id", *_PAYMENT_KEY, "date(sent_at) AS sent_day", "resend_kind = 'void' AS is_void")
+    narrow = messages.selectExpr(
+        "resend_id", *_PAYMENT_KEY, "date(sent_at) AS sent_day", "resend_kind = 'void' AS is_void"
+    )
     return start_stream(narrow.dropDuplicates(["resend_id"]), store, "resend_watch", count_batch, trigger)
 
 
@@ -86,7 +90,9 @@ def monthly_counts(store: Store) -> RunningTotals:
 
 def daily_counts(store: Store) -> RunningTotals:
     columns = "sent_day date, messages bigint, voided bigint, unknown_claims bigint"
-    return RunningTotals(store, "daily_counts", f"{columns}, payments_right bigint, payments_wrong bigint", by=["sent_day"])
+    return RunningTotals(
+        store, "daily_counts", f"{columns}, payments_right bigint, payments_wrong bigint", by=["sent_day"]
+    )
 
 
 def _old_payments(old_claims: DataFrame) -> DataFrame:

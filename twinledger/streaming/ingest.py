@@ -25,12 +25,16 @@ def stream_claim_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     return file_totals(store).read().selectExpr("* EXCEPT (paid_cents)", f"{dollars('paid_cents')} AS total_payment")
 
 
-def start_claim_ingest(lines: DataFrame, files: DataFrame, store: Store, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_claim_ingest(
+    lines: DataFrame, files: DataFrame, store: Store, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Append accepted rows to each side's claim table and rejected lines to 'quarantine', and keep `file_totals`."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         loaded = load_feeds(files, batch, [CLAIM_FEED], carried=["file_id", "line_id"])
-        stored = dict(concurrently(store.spark, lambda name: (name, BatchTable(store, name).put(batch_id, loaded[name])), loaded))
+        stored = dict(
+            concurrently(store.spark, lambda name: (name, BatchTable(store, name).put(batch_id, loaded[name])), loaded)
+        )
         accepted = [
             stored[name].select("file_id", *named(side=literal(side), accepted_lines="1", paid_cents=PAID_CENTS))
             for side, name in CLAIM_FEED.tables.items()
