@@ -129,3 +129,12 @@ def test_fingerprints_point_out_repeated_files(spark):
     files = {"a": [b"H", b"1", b"2"], "b": [b"H", b"2", b"1"], "c": [b"H", b"1", b"2", b"2"], "d": [b"H", b"12", b""]}
     prints = intake.file_fingerprints(spark, tables_of(spark, **landed({("lot", "old"): files})))
     assert rows_of(prints, "file_name", "repeats_file_id") == [("a", None), ("b", 1), ("c", None), ("d", None)]
+
+
+def test_files_are_checked_against_a_manifest(spark):
+    files = {"a.csv": [b"H", b"1"], "b.csv": [b"H"], "c.csv": [b"H", b"1", b""], "d.csv": []}
+    announced = [("lot", "old", f"{name}.csv", 1) for name in "abce"]
+    manifest = literal_table(spark, "delivery string, side string, file_name string, expected_rows bigint", announced)
+    checked = intake.check_manifest(tables_of(spark, **landed({("lot", "old"): files})), manifest)
+    statuses = [status for _, status in rows_of(checked, "file_name", "status")]
+    assert statuses == ["as_announced", "too_short", "too_long", "not_announced", "not_delivered"]

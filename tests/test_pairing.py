@@ -7,7 +7,6 @@ import pytest
 from tests.comparing import rows_of
 from twinledger import PairSpec, Store, Tables
 from twinledger.jobs.comparison import compare_systems, record_findings
-from twinledger.operators import pairing as pairing_module
 from twinledger.operators.frames import literal_table, sum_by, top_rows, top_weighted_rows
 from twinledger.operators.matching import match_records, match_totals
 from twinledger.operators.pairing import Pairing, farthest_pairs
@@ -74,9 +73,19 @@ def test_comparing_needs_some_new_table(spark):
         compare_systems(spark, Tables(spark))
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [0, 10])
-def test_forty_billion_pairs_are_tallied_without_forming_them(monkeypatch, spark, max_broadcast_keys):
-    monkeypatch.setattr(pairing_module, "MAX_BROADCAST_ROWS", max_broadcast_keys)
+def test_only_keys_that_repeat_a_lot_are_crowded(spark):
+    def crowded_share(key: str) -> float:
+        side = spark.range(1_000_000).selectExpr(f"{key} AS key")
+        pairing = Pairing(side, side, ["key"])
+        return pairing.crowded_rows([], [])[0].count() / 1_000_000 if pairing.has_crowded_keys else 0
+
+    assert crowded_share("id") == crowded_share("if(id % 3 = 0, NULL, id)") == 0
+    assert crowded_share("if(id % 3 = 0, 0, id)") == pytest.approx(1 / 3, abs=0.001)
+    assert crowded_share("if(id < 200, 0, id)") == pytest.approx(0.00026, abs=0.00005)
+    assert crowded_share("id div 100") == 1
+
+
+def test_forty_billion_pairs_are_tallied_without_forming_them(spark):
     n = 200_000
     side = spark.range(n).selectExpr("'hot' AS key", "id % 4 AS kind", "id * 1000D AS amount")
     tallies = tally_pairs(Pairing(side, side, ["key"]), each(["kind", "amount"]), ["amount"])

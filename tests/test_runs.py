@@ -167,7 +167,7 @@ def test_a_single_step_needs_the_earlier_ones_and_outdates_the_later_ones(spark,
 
 def test_any_tables_can_be_compared_by_configuration(spark, tmp_path):
     spark.range(3).selectExpr("id", "id * 2 AS stock").write.parquet(str(tmp_path / "parts.parquet"))
-    spark.range(1, 3).selectExpr("id", "id + 1 AS stock").write.parquet(str(tmp_path / "new_parts.parquet"))
+    (tmp_path / "new_parts.csv").write_text("id,stock\n1,2.0\n2,3.0\n")
     config = tmp_path / "pairs.json"
     config.write_text('[{"old_table": "parts", "new_table": "new_parts", "keys": ["id"]}]')
     assert main(["diff", "--config", str(config), "--tables", str(tmp_path), "--output", str(tmp_path / "out")]) == 0

@@ -32,6 +32,7 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 def test_csv_gives_back_every_value(spark, tmp_path):
     texts = [None, "", " ", " a ", 'q"q', '"', "a,b", "a\nb", "a\r\nb", "a\r", "\\", "#a", "\ta", "null", "😀", "text"]
+    texts += ["\ufeffa", "a\x00", "\x00", "\u2028", '""', "\n"]
     table = literal_table(
         spark, "text string, amount double", [(text, 9_999_999_999.99) for text in texts] + [(None, None)]
     )

@@ -92,7 +92,7 @@ def _ask(options: argparse.Namespace) -> int:
 
 
 def _diff(options: argparse.Namespace) -> int:
-    """Compare any pairs of Parquet tables, described in a JSON file."""
+    """Compare any pairs of Parquet or CSV tables, described in a JSON file."""
     spark = build_session()
     tables, store = Tables(spark, options.tables), Store(spark, options.output)
     pairs = [PairSpec.from_config(pair) for pair in json.loads(options.config.read_text())]
@@ -147,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     ask.add_argument("question")
     diff.add_argument("--config", type=Path, required=True, help="JSON list of table pairs")
-    diff.add_argument("--tables", required=True, help="folder with the Parquet tables")
+    diff.add_argument("--tables", required=True, help="folder with <name>.parquet or <name>.csv")
 
     for reader in (job, sql, ask):
         source = reader.add_mutually_exclusive_group(required=True)

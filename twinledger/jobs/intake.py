@@ -125,6 +125,20 @@ def file_pair_checks(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def check_manifest(tables: Tables, manifest: DataFrame) -> DataFrame:
+    """Set each CSV file's rows against the sender's manifest (`delivery`, `side`, `file_name`, `expected_rows`)."""
+    file = ["delivery", "side", "file_name"]
+    delivered = tables["delivery_files"].where(IS_CSV).join(_line_counts(tables), "file_id", "left")
+    cases = {
+        "not_delivered": "row_count IS NULL",
+        "not_announced": "expected_rows IS NULL",
+        "too_short": "row_count < expected_rows",
+        "too_long": "row_count > expected_rows",
+    }
+    both = manifest.join(delivered.selectExpr(*file, "coalesce(lines, 0) AS row_count"), file, "full")
+    return both.select(*file, "expected_rows", "row_count", *named(status=first_match(cases, "as_announced")))
+
+
 @reusable("delivery_receipts")
 def delivery_receipts(tables: Tables) -> DataFrame:
     """Per delivery: its file counts, its `status`, and a `halt_reason` or `warning` where one is due."""

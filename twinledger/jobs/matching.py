@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from twinledger import layout
 from twinledger.functions.claims import IS_FABRICATED, PAID_CENTS, REIMBURSED_CENTS
@@ -13,7 +13,7 @@ from twinledger.functions.numbers import dollars, ratio
 from twinledger.functions.sql import first_match, literal, named
 from twinledger.operators.components import connected_components
 from twinledger.operators.frames import sum_by, union_all
-from twinledger.operators.matching import key_outcomes, match_records, match_totals
+from twinledger.operators.matching import STATUSES, key_outcomes, match_records, match_totals
 from twinledger.operators.pairing import Pairing
 from twinledger.operators.skew import attach, lookup
 from twinledger.operators.tally import each, tally_pairs
@@ -189,7 +189,9 @@ def _holders_of_moved_claims(pairing: Pairing) -> DataFrame:
 
 
 def _store_matches(tables: Tables, matches: Result, store: Store) -> DataFrame:
-    stored = tables.keep(store, matches)
-    for warning in match_warnings(matches.name, dict(stored.groupBy("match_status").count().collect())):
+    counts = Observation()
+    per_status = named(**{status: f"count_if(match_status = {literal(status)})" for status in STATUSES})
+    stored = store.write(matches.name, matches(tables).observe(counts, *per_status))
+    for warning in match_warnings(matches.name, counts.get):
         logger.warning(warning)
     return stored

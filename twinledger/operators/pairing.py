@@ -1,9 +1,9 @@
 """Pairing the rows of an old and a new table by key.
 
 Null keys never pair, and a key held by m old and n new rows makes m * n pairs. Nearly all keys are
-held by a row or two, and those go through one plain join. A narrow count of the keys finds the
-*crowded* ones beforehand; they are kept out of that join, and each operator deals with them on
-pre-aggregated rows instead.
+held by a row or two, and those go through one plain join. A narrow count of rows per hash bucket finds
+the *crowded* keys beforehand; they are kept out of that join, and each operator deals with them on
+pre-aggregated rows instead. Both ways are exact, so the split only ever affects the cost.
 """
 
 from __future__ import annotations
@@ -12,19 +12,22 @@ import copy
 import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
 
 from twinledger.functions.numbers import cents
-from twinledger.functions.sql import any_null, any_of, differs, named, quote
+from twinledger.functions.sql import all_of, any_null, any_of, differs, named, one_of, quote
 from twinledger.operators.frames import sum_by, top_rows, union_all
-from twinledger.operators.skew import MAX_BROADCAST_ROWS, lookup, tiled_join
+from twinledger.operators.skew import bucket_of, bucket_sizes, tiled_join
 from twinledger.sources.store import materialize
 
-# A key is crowded if it makes more pairs than this, or has more rows than this on one side.
-CROWDED_PAIRS = 1_024
+# The keys of a bucket are crowded if it exceeds the usual size by this many rows plus this many standard deviations.
+CROWDED_ROWS = 32
+CROWDED_DEVIATIONS = 8
 
 
 @dataclass(frozen=True)
@@ -68,11 +71,17 @@ class Pairing:
         self.keys = list(keys)
         self.key_columns = [quote(key) for key in keys]
         self.old, self.new = _align_types(old_table, new_table)
-        presence = self.old.selectExpr(*self.key_columns, "1 AS old_rows", "0 AS new_rows").union(
+        self._presence = self.old.selectExpr(*self.key_columns, "1 AS old_rows", "0 AS new_rows").union(
             self.new.selectExpr(*self.key_columns, "0", "1")
         )
-        self.key_counts = sum_by(presence, keys, ["old_rows", "new_rows"])
-        self._crowded = _CrowdedKeys(self.key_counts, self.keys)
+        # Derived pairings share this, so the keys are counted once for all of them.
+        self._is_crowded = cache(partial(_crowded_condition, self._presence, self.keys))
+        self._lock = threading.Lock()
+
+    @property
+    def key_counts(self) -> DataFrame:
+        """Per key of the two whole tables, null or not: its `old_rows` and `new_rows`."""
+        return sum_by(self._presence, self.keys, ["old_rows", "new_rows"])
 
     @property
     def shared_columns(self) -> list[str]:
@@ -83,7 +92,8 @@ class Pairing:
     @property
     def has_crowded_keys(self) -> bool:
         """The first use runs a job that reads the key columns."""
-        return self._crowded.count() > 0
+        with self._lock:
+            return self._is_crowded() is not None
 
     def derive(self, **expressions: str) -> Pairing:
         """The same pairs with added or replaced columns, which are computed on each side before any shuffle."""
@@ -102,13 +112,13 @@ class Pairing:
         """One row per pair under a key that is not crowded: the keys and the `old_` and `new_` columns."""
         old_side, new_side = self._sides(old_columns, new_columns)
         if self.has_crowded_keys:
-            old_side, new_side = (self._crowded.join(side, "left_anti") for side in (old_side, new_side))
+            old_side, new_side = (side.where(f"NOT {self._is_crowded()}") for side in (old_side, new_side))
         # Compressed, pruned Parquet looks far smaller than it is; the hint rules out broadcasting a whole table.
         return old_side.join(new_side.hint("merge"), self.keys)
 
     def crowded_rows(self, old_columns: Iterable[str], new_columns: Iterable[str]) -> list[DataFrame]:
         """The old and the new rows under crowded keys, with the same column names as in `ordinary_pairs`."""
-        return [self._crowded.join(side, "left_semi") for side in self._sides(old_columns, new_columns)]
+        return [side.where(self._is_crowded()) for side in self._sides(old_columns, new_columns)]
 
     def _sides(self, old_columns: Iterable[str], new_columns: Iterable[str]) -> list[DataFrame]:
         return [
@@ -183,29 +193,17 @@ def _weighted_pairs(old_versions: DataFrame, new_versions: DataFrame, keys: Sequ
     return tiled_join(*sides, keys).selectExpr("* EXCEPT (_copies, _partners)", "_copies * _partners AS pairs")
 
 
-class _CrowdedKeys:
-    """The crowded keys of a pairing, looked for once however many threads and derived pairings ask."""
-
-    def __init__(self, key_counts: DataFrame, keys: list[str]):
-        columns = [quote(key) for key in keys]
-        pairs = "double(greatest(old_rows, 1)) * greatest(new_rows, 1)"
-        self._table = key_counts.where(f"{pairs} > {CROWDED_PAIRS} AND NOT {any_null(columns)}").selectExpr(*columns)
-        self._keys = keys
-        self._count: int | None = None
-        self._lock = threading.Lock()
-
-    def count(self) -> int:
-        with self._lock:
-            if self._count is None:
-                self._count = self._table.count()
-                if self._count:
-                    self._table = materialize(self._table)
-            return self._count
-
-    def join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self.count() <= MAX_BROADCAST_ROWS:
-            return rows.join(F.broadcast(self._table), self._keys, how)
-        return lookup(rows, self._table, self._keys, how)
+def _crowded_condition(keys_of_both: DataFrame, keys: Sequence[str]) -> str | None:
+    """The condition that the rows under crowded keys meet; None if there are none."""
+    can_pair = f"(NOT {any_null(map(quote, keys))})"
+    sizes = bucket_sizes(keys_of_both.where(can_pair), keys)
+    usual = np.median(sizes)
+    # Ordinary keys come as an old and a new row together, which doubles the variance of a bucket's size.
+    overfull = np.flatnonzero(sizes > usual + CROWDED_ROWS + CROWDED_DEVIATIONS * np.sqrt(2 * usual))
+    if len(overfull) > len(sizes) // 8:
+        # Sizes that scatter so widely mean that heavily repeated keys are the rule.
+        return can_pair
+    return all_of([can_pair, one_of(bucket_of(keys), overfull.tolist())]) if len(overfull) else None
 
 
 def _common_type(left: DataType, right: DataType) -> str:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.sql import any_null, named, quote
+from twinledger.functions.sql import named, one_of, quote
 
 MAX_BROADCAST_ROWS = 100_000
-# Only this many of the largest keys are salted; any other key holds less than a thousandth of the rows.
-MAX_SALTED_KEYS = 1_000
+# Hot keys are found by counting rows per hash bucket, which takes a narrow scan and next to no shuffle.
+KEY_BUCKETS = 1 << 14
 ROWS_PER_SALT = 10_000
 # One tile of a tiled join pairs about this many rows of each side.
 TILE_SIDE = 500
@@ -24,32 +25,42 @@ def shuffle_width(table: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def bucket_of(keys: Iterable[str]) -> str:
+    return f"(hash({', '.join(map(quote, keys))}) & {KEY_BUCKETS - 1})"
+
+
+def bucket_sizes(table: DataFrame, keys: Sequence[str]) -> np.ndarray:
+    """Count the rows in each of the `KEY_BUCKETS`. Ordinary keys fill them evenly, so a hot key's bucket stands out."""
+    counts = table.groupBy(*named(bucket=bucket_of(keys))).count().toArrow()
+    sizes = np.zeros(KEY_BUCKETS, np.int64)
+    sizes[counts["bucket"].to_numpy()] = counts["count"].to_numpy()
+    return sizes
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", skew_of: DataFrame | None = None
 ) -> DataFrame:
     """Join facts to a dimension with one row per key, where both may be large and the facts skewed.
 
-    Facts of a hot key are salted over several tasks and only that key's dimension row is repeated.
-    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. If the facts are costly to compute, `skew_of`
-    names a cheaper superset of them in which to look for hot keys.
+    The facts of an overfull bucket are salted over several tasks, and only that bucket's dimension
+    rows are repeated. `how` is 'inner', 'left', 'left_semi' or 'left_anti'. The buckets are counted at
+    once; if the facts are costly to compute, `skew_of` names a cheaper superset of them to count.
     """
-    key_columns = [quote(key) for key in keys]
-    hot_keys = F.broadcast(
-        (facts if skew_of is None else skew_of)
-        .groupBy(*key_columns)
-        .agg(*named(_rows="count(*)"))
-        .where(f"_rows > {ROWS_PER_SALT}")
-        .orderBy(F.desc("_rows"), *key_columns)
-        .limit(MAX_SALTED_KEYS)
-        .selectExpr(*key_columns, f"least(ceil(_rows / {ROWS_PER_SALT}), {4 * shuffle_width(facts)}) AS _salts")
-    )
+    fact_types, dimension_types = dict(facts.dtypes), dict(dimension.dtypes)
+    if any(fact_types[key] != dimension_types[key] for key in keys):
+        raise ValueError(f"the keys {list(keys)} must have the same types on both sides")
+    sizes = bucket_sizes(facts if skew_of is None else skew_of, keys)
+    needed = np.minimum(np.ceil(sizes / max(ROWS_PER_SALT, 2 * sizes.mean())), 4 * shuffle_width(facts))
+    hot = {int(bucket): int(needed[bucket]) for bucket in np.argsort(-sizes) if needed[bucket] > 1}
+    if not hot:
+        return facts.join(dimension.hint("merge"), list(keys), how)
+
+    entries = ", ".join(f"{bucket}, {count}" for bucket, count in hot.items())
+    salts = f"if({one_of(bucket_of(keys), hot)}, map({entries})[{bucket_of(keys)}], 1)"
     # The partition id parts equal rows. Unlike a random number, it is the same when a lost task runs again.
     scatter = f"xxhash64(spark_partition_id(), {', '.join(map(quote, facts.columns))})"
-    salt = f"CASE WHEN {any_null(key_columns)} THEN {scatter} WHEN _salts > 1 THEN pmod({scatter}, _salts) ELSE 0 END"
-    salted = facts.join(hot_keys, list(keys), "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
-    repeated = dimension.join(hot_keys, list(keys), "left").selectExpr(
-        "* EXCEPT (_salts)", "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
-    )
+    salted = facts.selectExpr("*", f"int(pmod({scatter}, {salts})) AS _salt")
+    repeated = dimension.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinledger import layout
 from twinledger.operators.pairing import Pairing, PairSpec
+from twinledger.session import concurrently
 from twinledger.sources.filesystem import Folder, escape_glob
 from twinledger.sources.store import MissingTableError, Store
 
+# A CSV table has a header and gets its types inferred, which is what lets a comparison see them drift.
+_READ_OPTIONS = {"parquet": {}, "csv": {"header": True, "inferSchema": True, "escape": '"', "mode": "FAILFAST"}}
+
 
 class Tables:
-    """Tables by name: the given DataFrames, and for any other name `<folder>/<name>.parquet`.
+    """Tables by name: the given DataFrames, and for any other name `<folder>/<name>.parquet` or `.csv`.
 
     Handing one instance to several jobs lets them share what is known about the keys of each table
     pair, and every `Result` that has been kept.
@@ -36,18 +40,18 @@ class Tables:
         self._pairings: dict[PairSpec, Pairing] = {}
 
     def __contains__(self, name: str) -> bool:
-        return name in self._frames or (self._folder is not None and self._folder.exists(f"{name}.parquet"))
+        return name in self._frames or self._format_of(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
-            place = f" in {self._folder.location}" if self._folder else ""
-            raise MissingTableError(f"table '{name}' is missing{place}")
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(escape_glob(f"{self._folder.location}/{name}.parquet"))
+            self._frames[name] = self._read(name)
         return self._frames[name]
 
     def __setitem__(self, name: str, table: DataFrame) -> None:
         self._frames[name] = table
+        for pair in list(self._pairings):
+            if name in (pair.old_table, pair.new_table):
+                del self._pairings[pair]
 
     def keep(self, store: Store, result: Result) -> DataFrame:
         """Write a result to the store; later uses read it from there."""
@@ -61,7 +65,8 @@ class Tables:
     def system_tables(self) -> dict[str, DataFrame]:
         """The old system's two tables and whichever the new system has."""
         optional = {pair.new_table for pair in layout.TABLE_PAIRS}
-        return {name: self[name] for name in layout.SYSTEM_TABLES if name not in optional or name in self}
+        names = [name for name in layout.SYSTEM_TABLES if name not in optional or name in self]
+        return dict(zip(names, concurrently(self.spark, self.__getitem__, names)))
 
     def comparable(self, pairs: Iterable[PairSpec] = layout.TABLE_PAIRS) -> list[PairSpec]:
         """The table pairs whose new table is there; it is an error if there is none."""
@@ -72,9 +77,23 @@ class Tables:
 
     def pairing(self, pair: PairSpec) -> Pairing:
         if pair not in self._pairings:
-            self._pairings.setdefault(pair, Pairing(self[pair.old_table], self[pair.new_table], pair.keys))
+            sides = concurrently(self.spark, self.__getitem__, [pair.old_table, pair.new_table])
+            self._pairings.setdefault(pair, Pairing(*sides, pair.keys))
         return self._pairings[pair]
 
+    def _format_of(self, name: str) -> str | None:
+        if self._folder is None:
+            return None
+        return next((ending for ending in _READ_OPTIONS if self._folder.exists(f"{name}.{ending}")), None)
+
+    def _read(self, name: str) -> DataFrame:
+        file_format = self._format_of(name)
+        if file_format is None:
+            place = f" in {self._folder.location}" if self._folder else ""
+            raise MissingTableError(f"table '{name}' is missing{place}")
+        path = escape_glob(f"{self._folder.location}/{name}.{file_format}")
+        return self.spark.read.load(path, file_format, **_READ_OPTIONS[file_format])
+
 
 @dataclass(frozen=True)
 class System:
