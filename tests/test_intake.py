@@ -138,3 +138,15 @@ def test_files_are_checked_against_a_manifest(spark):
     checked = intake.check_manifest(tables_of(spark, **landed({("lot", "old"): files})), manifest)
     statuses = [status for _, status in rows_of(checked, "file_name", "status")]
     assert statuses == ["as_announced", "too_short", "too_long", "not_announced", "not_delivered"]
+
+
+@pytest.mark.parametrize("names", [["A", "N", "B"], ["B", "N", "A"]])
+def test_text_survives_loading_whatever_it_holds(spark, names):
+    pieces = ["", "a", " ", "\t", "\r", "\\", '"', ",", "#", "\x00", "\x85", "\u2028", "\ufeff", "\uffff", "😀", "null"]
+    texts = [first + second for first in pieces for second in pieces]
+    fields = ['"' + text.replace('"', '""') + '"' if set(text) & set('",') else text for text in texts]
+    rows = [(1, f"{field},{number},{field}\r".encode()) for number, field in enumerate(fields)]
+    files = literal_table(spark, "file_id bigint, names array<string>", [(1, names)])
+    lines = literal_table(spark, "file_id bigint, raw_line binary", rows)
+    loaded = parse_lines(lines, files, StructType.fromDDL("a string, n int, b string")).accepted()
+    assert rows_of(loaded, "n", "a", "b") == [(number, text or None, text or None) for number, text in enumerate(texts)]

@@ -2,9 +2,10 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import as_new, claim, delivery, summary, write_files, write_tables
+from tests.builders import arrow_table, as_new, claim, delivery, summary, write_files, write_tables
 from tests.comparing import rows_of
 from twinledger import Store
 from twinledger.cli import main
@@ -95,6 +96,19 @@ def test_a_pair_without_new_table_is_skipped_and_long_sections_are_written_aside
     assert spark.read.json(report["profiles"]["location"]).count() == 33 + 2 * 142
 
 
+def test_foreign_tables_with_upper_case_names_and_a_lost_column_are_compared(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", beneficiary_summary=SUMMARIES, carrier_claims=CLAIMS)
+    drifted = arrow_table("new_beneficiary_summary", SUMMARIES).drop_columns(["medreimb_ip"])
+    drifted = drifted.rename_columns([name.upper() for name in drifted.column_names])
+    pq.write_table(drifted, f"{folder}/new_beneficiary_summary.parquet")
+    report = read_report(Run.start(spark, tmp_path, RunSettings(tables_dir=folder)).execute().raise_if_failed().store)
+    assert {row["check_name"]: row["metric_value"] for row in report["comparisons"] if row["metric_value"] != 0} == {
+        "missing_columns_in_new": 1,
+        "aggregate_divergence_medreimb_ip": None,
+    }
+    assert report["analysis_findings"][0]["top_field"] == "medreimb_ip"
+
+
 @pytest.mark.parametrize(("lines", "last_step"), [(None, "receive"), ([b"\xff\xfeDESYNPUF_ID"], "schema_gate")])
 def test_a_halted_run_loads_nothing_and_stays_halted(spark, tmp_path, lines, last_step):
     files = delivery(SUMMARIES, CLAIMS) | {"Carrier_1.csv": lines}

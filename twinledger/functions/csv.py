@@ -1,7 +1,7 @@
 """Splitting single CSV lines into fields.
 
 Spark's CSV reader repairs what it can: it replaces undecodable bytes, closes open quotes and skips
-blank lines. An audited load has to notice those, so lines are split here instead.
+blank lines. An audited load has to notice those, so these functions look at a line as it was delivered.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from twinledger.functions.sql import fits, literal
 # A quote opens only at the start of a field, and a doubled quote inside it stands for one quote.
 # The quantifiers are possessive, which keeps matching linear and off the stack on very long fields.
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_FIELD = f'((?:"{_INSIDE_QUOTES}")?[^,]*+),'
+_QUOTED = f'"{_INSIDE_QUOTES}"'
+_FIELD = f"((?:{_QUOTED})?[^,]*+),"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
-_CLOSED_FIELDS = f'(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+'
+_CLOSED_FIELDS = f'(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+'
 
 
 def is_utf8(raw: str) -> str:

@@ -32,14 +32,17 @@ def _chain(operator: str, terms: Iterable[str], when_empty: str) -> str:
 
 
 def any_of(conditions: Iterable[str]) -> str:
+    """The conditions joined by OR; false if there are none."""
     return _chain("OR", conditions, "false")
 
 
 def all_of(conditions: Iterable[str]) -> str:
+    """The conditions joined by AND; true if there are none."""
     return _chain("AND", conditions, "true")
 
 
 def added(terms: Iterable[str]) -> str:
+    """The terms added up within a row; 0 if there are none."""
     return _chain("+", terms, "0")
 
 

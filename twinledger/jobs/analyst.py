@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from twinledger import layout
 from twinledger.jobs import comparison, discrepancies, findings, matching, patterns, release, statistics, validation
-from twinledger.operators.comparison import changed_cells
+from twinledger.operators.comparison import AMOUNT_CHECKS, FIELD_CHECKS, changed_cells
 from twinledger.operators.frames import literal_table
 from twinledger.operators.preview import Preview, preview_sql
 from twinledger.sources.tables import Source, Tables, open_tables
@@ -207,7 +207,7 @@ def _describe(finding: Row | None) -> str:
 
 
 def _column_of(finding: Row) -> str:
-    return finding.check_name.removeprefix("field_mismatch_").removeprefix("aggregate_divergence_")
+    return finding.check_name.removeprefix(FIELD_CHECKS.prefix).removeprefix(AMOUNT_CHECKS.prefix)
 
 
 def _words(text: str) -> set[str]:

@@ -59,10 +59,7 @@ def field_mismatches(spark: SparkSession, source: Source) -> DataFrame:
 def aggregate_divergence(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the sum and mean of each amount column over all rows, matched or not."""
     tables = open_tables(spark, source)
-    totals = _per_pair(
-        tables, lambda pair: amount_divergence(tables[pair.old_table], tables[pair.new_table], pair.amounts)
-    )
-    return totals.drop("position")
+    return _per_pair(tables, lambda pair: amount_divergence(tables.pairing(pair), pair.amounts)).drop("position")
 
 
 def payment_mismatch_columns(spark: SparkSession, source: Source) -> DataFrame:
@@ -94,7 +91,7 @@ def claim_changes_before_after(spark: SparkSession, source: Source) -> DataFrame
 def claim_fingerprints(spark: SparkSession, source: Source) -> DataFrame:
     """Fingerprint each beneficiary's claims in both systems, to prove whose were carried over intact without a join."""
     pairing = open_tables(spark, source).pairing(layout.CLAIM_PAIR)
-    digest = row_digest(map(quote, [*pairing.keys, *pairing.shared_columns]))
+    digest = row_digest(map(quote, pairing.old.columns))
     sides = union_all(
         claims.select("desynpuf_id", *named(digest=digest))
         .groupBy("desynpuf_id")

@@ -96,7 +96,7 @@ def discrepancy_by_condition(spark: SparkSession, source: Source) -> DataFrame:
     groups = sum_by(combinations.selectExpr("*", flags), ["flag_column", "has_condition"], [*_MISMATCHES, "impact"])
     return groups.selectExpr(
         "* EXCEPT (impact)",
-        f"{ratio('100 * mismatched', 'pairs')} AS rate_pct",
+        f"{ratio('100D * mismatched', 'pairs')} AS rate_pct",
         f"{dollars('impact')} AS dollar_impact",
     )
 

@@ -7,10 +7,10 @@ _LINES = union(f"SELECT '{side}' AS side, * FROM {lines_of(table)}" for side, ta
 
 PAYMENT_KS_DISTANCE = union(
     f"""WITH steps AS (
-        SELECT {amount} AS x, count(*) FILTER (side = 'old') OVER () AS m, count(*) FILTER (side = 'new') OVER () AS n,
-            abs(count(*) FILTER (side = 'old') OVER (ORDER BY {amount}) * n
-                - count(*) FILTER (side = 'new') OVER (ORDER BY {amount}) * m) AS gap
-        FROM ({_LINES}) WHERE {amount} <> 0
+        SELECT x, (sum(a) OVER ())::BIGINT AS m, (sum(b) OVER ())::BIGINT AS n,
+            abs(sum(a) OVER (ORDER BY x) * n - sum(b) OVER (ORDER BY x) * m) AS gap
+        FROM (SELECT {amount} AS x, count(*) FILTER (side = 'old') AS a, count(*) FILTER (side = 'new') AS b
+              FROM ({_LINES}) WHERE {amount} <> 0 GROUP BY x)
     )
     SELECT '{amount}' AS amount_name, coalesce(max(m), 0) AS old_values, coalesce(max(n), 0) AS new_values,
         max(gap) / nullif(old_values * new_values, 0) AS ks_distance,

@@ -123,7 +123,7 @@ def explained_comparisons(tables: Tables) -> DataFrame:
 
 def summary_divergence(tables: Tables) -> DataFrame:
     """The old and new total of each of the nine amounts, over all summaries."""
-    return amount_divergence(tables.old.summaries, tables.new.summaries, layout.SUMMARY_AMOUNTS)
+    return amount_divergence(tables.pairing(layout.SUMMARY_PAIR), layout.SUMMARY_AMOUNTS)
 
 
 def _changed_fields(tables: Tables) -> DataFrame:

@@ -1,5 +1,7 @@
 """The profiling jobs as plain DuckDB SQL."""
 
+from pyspark.sql.types import StructType
+
 from twinledger import layout
 from twinledger.jobs.common_sql import PAID, each_column, money, pct, real_date, union
 
@@ -7,35 +9,37 @@ _SCHEMAS = {
     **dict.fromkeys(layout.SUMMARY_TABLES.values(), layout.SUMMARY_SCHEMA),
     **{table: layout.CLAIM_SCHEMAS[side] for side, table in layout.CLAIM_TABLES.items()},
 }
-_COLUMNS = [
-    (table, field.name, ordinal, field.dataType.simpleString())
-    for table, schema in _SCHEMAS.items()
-    for ordinal, field in enumerate(schema, 1)
-]
 
-_PROFILES = union(
-    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {ordinal} AS ordinal, '{kind}' AS data_type,
-        count(*) AS row_count, count(*) - count(v) AS null_count, {pct("null_count", "row_count", 2)} AS null_pct,
-        count(DISTINCT v) AS distinct_count, min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value
-    FROM (SELECT {column} AS v, {"NULL" if kind == "string" else column}::DOUBLE AS x FROM {table})"""
-    for table, column, ordinal, kind in _COLUMNS
-)
+
+def _cells(table: str, schema: StructType) -> str:
+    """One row per row and column of a table, with the value as text."""
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    texts = ", ".join(f"{money(name) if kind == 'double' else name}::VARCHAR" for name, kind in types.items())
+    return f"""SELECT '{table}' AS table_name, * FROM (
+        SELECT unnest({list(types)}) AS column_name, unnest(range(1, {len(types) + 1}))::INT AS ordinal,
+            unnest({list(types.values())}) AS data_type
+    ) LEFT JOIN (
+        SELECT unnest({list(types)}) AS column_name, unnest([{texts}]) AS value_text, 1 AS cell FROM {table}
+    ) USING (column_name)"""
+
+
+_CELLS = union(_cells(table, schema) for table, schema in _SCHEMAS.items())
+
 PROFILE_TABLES = f"""
-SELECT *, CASE WHEN null_pct > 80 THEN 'fail' WHEN null_pct > 50 THEN 'warn' ELSE 'ok' END AS null_severity,
+SELECT table_name, column_name, ordinal, data_type, count(cell) AS row_count,
+    count(cell) - count(value_text) AS null_count, {pct("null_count", "row_count", 2)} AS null_pct,
+    count(DISTINCT value_text) AS distinct_count, min(x) AS min_value, max(x) AS max_value, favg(x) AS mean_value,
+    CASE WHEN null_pct > 80 THEN 'fail' WHEN null_pct > 50 THEN 'warn' ELSE 'ok' END AS null_severity,
     distinct_count = 1 AS is_constant
-FROM ({_PROFILES})
+FROM (SELECT *, CASE WHEN data_type <> 'string' THEN value_text::DOUBLE END AS x FROM ({_CELLS}))
+GROUP BY table_name, column_name, ordinal, data_type
 """
 
-_VALUES = union(
-    f"""SELECT '{table}' AS table_name, '{column}' AS column_name,
-        {money(column) if kind == "double" else column}::VARCHAR AS value_text FROM {table}"""
-    for table, column, _, kind in _COLUMNS
-)
 PROFILE_TOP_VALUES = f"""
 SELECT table_name, column_name,
     row_number() OVER (PARTITION BY table_name, column_name ORDER BY count(*) DESC, value_text)::INT AS place,
     value_text, count(*) AS row_count
-FROM ({_VALUES}) WHERE value_text IS NOT NULL GROUP BY table_name, column_name, value_text
+FROM ({_CELLS}) WHERE value_text IS NOT NULL GROUP BY table_name, column_name, value_text
 QUALIFY place <= 10 AND count(*) OVER (PARTITION BY table_name, column_name) <= 30
 """
 

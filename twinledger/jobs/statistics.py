@@ -113,13 +113,14 @@ def yearly_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Per year: the old system's beneficiaries, claims and reimbursement by service, and the new system's total."""
     tables = open_tables(spark, source)
     services = dict(zip(("inpatient", "outpatient", "carrier"), map(cents, layout.REIMBURSEMENTS)))
-    has_new = layout.SUMMARY_PAIR.new_table in tables
+    money = [*services, "old_total"]
     parts = [
         (tables.old.summaries, "summary_year", {"beneficiaries": "1", **services, "old_total": REIMBURSED_CENTS}),
         (tables.old.claims, CLAIM_YEAR, {"claims": "1"}),
-        *([(tables.new.summaries, "summary_year", {"new_total": REIMBURSED_CENTS})] if has_new else []),
     ]
-    money = [*services, "old_total", *(["new_total"] if has_new else [])]
+    if layout.SUMMARY_PAIR in tables.present_pairs():
+        money.append("new_total")
+        parts.append((tables.pairing(layout.SUMMARY_PAIR).new, "summary_year", {"new_total": REIMBURSED_CENTS}))
     rows = union_all(table.select(*named(data_year=f"bigint({year})", **figures)) for table, year, figures in parts)
     return sum_by(rows, ["data_year"], ["beneficiaries", "claims", *money]).select(
         "data_year", "beneficiaries", "claims", *named(**{name: dollars(name) for name in money})

@@ -6,7 +6,7 @@ the sums; from then on the same jobs read those, and neither pair of tables is j
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,6 @@ from twinledger import layout
 from twinledger.functions.claims import IS_GENUINE
 from twinledger.functions.sql import added
 from twinledger.operators.frames import sum_by
-from twinledger.operators.pairing import Pairing
 from twinledger.operators.tally import each, tally_pairs
 from twinledger.sources.tables import Tables, reusable
 
@@ -43,7 +42,7 @@ def summary_tallies(
         return stored
     pairing = tables.pairing(layout.SUMMARY_PAIR)
     amounts = layout.SUMMARY_AMOUNTS if with_amounts else ()
-    return tally_pairs(pairing, _possible(pairing, SUMMARY_DIFFERENCES, differences), amounts, by)
+    return tally_pairs(pairing, {name: SUMMARY_DIFFERENCES[name] for name in differences}, amounts, by)
 
 
 def claim_tallies(tables: Tables, differences: Iterable[str]) -> DataFrame:
@@ -52,7 +51,7 @@ def claim_tallies(tables: Tables, differences: Iterable[str]) -> DataFrame:
     if stored is not None:
         return stored
     pairing = tables.pairing(layout.CLAIM_PAIR).derive(is_genuine=IS_GENUINE)
-    return tally_pairs(pairing, _possible(pairing, CLAIM_DIFFERENCES, differences), by_new=["is_genuine"])
+    return tally_pairs(pairing, {name: CLAIM_DIFFERENCES[name] for name in differences}, by_new=["is_genuine"])
 
 
 @reusable("summary_tallies")
@@ -72,9 +71,3 @@ def all_claim_tallies(tables: Tables) -> DataFrame:
 
 
 ALL_TALLIES = {layout.SUMMARY_PAIR: all_summary_tallies, layout.CLAIM_PAIR: all_claim_tallies}
-
-
-def _possible(pairing: Pairing, known: Mapping[str, Sequence[str]], wanted: Iterable[str]) -> dict[str, Sequence[str]]:
-    """The wanted differences over the columns that both tables have; the schema checks report the others."""
-    shared = set(pairing.shared_columns)
-    return {name: [column for column in known[name] if column in shared] for name in wanted}

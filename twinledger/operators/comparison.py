@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from twinledger.functions.numbers import MONEY_TYPE, cents, dollars, percent, rounded_ratio, wide
@@ -26,6 +27,37 @@ SCHEMA_CHECKS = {
 }
 
 
+class ColumnChecks(NamedTuple):
+    """A category with one check per column: how its checks are named, and which measured figure is their metric."""
+
+    category: str
+    prefix: str
+    metric: str
+
+    def run(
+        self, spark: SparkSession, wanted: Sequence[str], shared: set[str], measure: Callable[[list[str]], DataFrame]
+    ) -> Iterator[DataFrame]:
+        """Measure the wanted columns that are shared, and report the others with a null metric."""
+        present = [column for column in wanted if column in shared]
+        absent = [column for column in wanted if column not in shared]
+        if present:
+            yield measure(present).selectExpr(
+                f"{literal(self.category)} AS category",
+                "position",
+                f"concat({literal(self.prefix)}, lower(column_name)) AS check_name",
+                f"double({self.metric}) AS metric_value",
+                "to_json(struct(* EXCEPT (position))) AS details",
+            )
+        if absent:
+            details = json.dumps({"error": "not in both tables"})
+            names = enumerate((self.prefix + column.lower() for column in absent), len(present))
+            yield literal_table(spark, CHECK_COLUMNS, [(self.category, at, name, None, details) for at, name in names])
+
+
+FIELD_CHECKS = ColumnChecks("field_level", "field_mismatch_", "mismatches")
+AMOUNT_CHECKS = ColumnChecks("aggregate", "aggregate_divergence_", "abs_sum_diff")
+
+
 class ColumnDiff(NamedTuple):
     """One column of two schemas; ordinals count from 1 and are None on a side that lacks the column."""
 
@@ -68,7 +100,7 @@ def mismatch_counts(tallies: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def amount_divergence(old_table: DataFrame, new_table: DataFrame, amounts: Sequence[str]) -> DataFrame:
+def amount_divergence(pairing: Pairing, amounts: Sequence[str]) -> DataFrame:
     """Per amount column, numbered by `position`: each side's sum and mean over all rows, and how far they are apart."""
     sums = array_of(sum_of(cents(quote(amount))) for amount in amounts)
     counts = array_of(f"count({quote(amount)})" for amount in amounts)
@@ -76,7 +108,7 @@ def amount_divergence(old_table: DataFrame, new_table: DataFrame, amounts: Seque
         table.selectExpr(f"{sums} AS sums", f"{counts} AS counts")
         .selectExpr(f"posexplode(sums) AS (position, {side}_cents)", "counts")
         .selectExpr("position", f"{side}_cents", f"greatest(counts[position], 1) AS {side}_n")
-        for side, table in (("old", old_table), ("new", new_table))
+        for side, table in (("old", pairing.old), ("new", pairing.new))
     )
     mean_gap = f"abs({wide('new_cents')} * old_n - {wide('old_cents')} * new_n)"
     return sum_by(sides, ["position"], ["old_cents", "old_n", "new_cents", "new_n"]).select(
@@ -131,40 +163,27 @@ def comparison_checks(
     `position` orders the checks of a category and `details` is JSON. All fields share one join, or
     none if `tallies` of them are given. A check on a column that a side lacks has a null metric.
     """
-    shared = set(pairing.shared_columns)
-    fixed = []
-    for position, (name, status) in enumerate(SCHEMA_CHECKS.items()):
-        columns = sorted(diff.column_name for diff in schema_diffs if diff.status == status)
-        fixed.append(("schema", position, name, len(columns), json.dumps({"columns": columns})))
-    results = [_row_checks(pairing)]
+    spark, shared = pairing.old.sparkSession, set(pairing.shared_columns)
 
-    def field_counts(columns: Sequence[str]) -> DataFrame:
+    def count_mismatches(columns: Sequence[str]) -> DataFrame:
         return mismatch_counts(tally_pairs(pairing, each(columns)) if tallies is None else tallies, columns)
 
-    def divergence(columns: Sequence[str]) -> DataFrame:
-        return amount_divergence(pairing.old, pairing.new, columns)
-
-    for category, prefix, wanted, measure, metric in (
-        ("field_level", "field_mismatch_", compared, field_counts, "mismatches"),
-        ("aggregate", "aggregate_divergence_", amounts, divergence, "abs_sum_diff"),
-    ):
-        present = [column for column in wanted if column in shared]
-        absent = [column for column in wanted if column not in shared]
-        if present:
-            results.append(_as_checks(measure(present), category, prefix, metric))
-        for position, column in enumerate(absent, len(present)):
-            fixed.append((category, position, prefix + column.lower(), None, '{"error": "not in both tables"}'))
-    return union_all([literal_table(pairing.old.sparkSession, CHECK_COLUMNS, fixed), *results])
+    return union_all(
+        [
+            _schema_checks(spark, schema_diffs),
+            _row_checks(pairing),
+            *FIELD_CHECKS.run(spark, compared, shared, count_mismatches),
+            *AMOUNT_CHECKS.run(spark, amounts, shared, partial(amount_divergence, pairing)),
+        ]
+    )
 
 
-def _as_checks(per_column: DataFrame, category: str, prefix: str, metric: str) -> DataFrame:
-    return per_column.selectExpr(
-        f"{literal(category)} AS category",
-        "position",
-        f"concat({literal(prefix)}, lower(column_name)) AS check_name",
-        f"double({metric}) AS metric_value",
-        "to_json(struct(* EXCEPT (position))) AS details",
-    )
+def _schema_checks(spark: SparkSession, diffs: Sequence[ColumnDiff]) -> DataFrame:
+    rows = []
+    for position, (name, status) in enumerate(SCHEMA_CHECKS.items()):
+        columns = sorted(diff.column_name for diff in diffs if diff.status == status)
+        rows.append(("schema", position, name, len(columns), json.dumps({"columns": columns})))
+    return literal_table(spark, CHECK_COLUMNS, rows)
 
 
 def _row_checks(pairing: Pairing) -> DataFrame:

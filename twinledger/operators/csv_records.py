@@ -1,8 +1,8 @@
 """Turning raw CSV lines into typed rows, where every line is either accepted or rejected with a reason.
 
-Each line is first rewritten as a *record*: its unquoted fields in the schema's order, parted by line
-feeds, which no field can hold. One pattern then judges the whole record, so only accepted lines are
-split and only rejected ones are examined for their reason.
+Spark's CSV parser is fast but forgiving, so one pattern judges each whole line first. Nearly all lines
+are *plain*: without quotes, from a file whose header is exactly the schema's. Only those go to the
+parser; the others are split field by field.
 """
 
 from __future__ import annotations
@@ -32,11 +32,13 @@ def _digits_up_to(limit: int) -> str:
 # The forms that a field of each type may take. The most common, which are also the cheapest to
 # match, come first. Thirteen digits are what a double holds exactly to the cent.
 _FIELD_FORMS = {
-    "string": ["", ".*"],
+    "string": ["", "[^,]*"],
     "int": ["", _digits_up_to(2**31 - 1), f"-{_digits_up_to(2**31)}"],
     "bigint": ["", _digits_up_to(2**63 - 1), f"-{_digits_up_to(2**63)}"],
     "double": [r"0\.00", "", r"-?0*\d{1,13}(?:\.\d\d?)?"],
 }
+# The parser would also drop a leading byte-order mark and end a line at U+FFFF.
+_IS_PLAIN = rf"(positions IS NULL AND NOT ({has_quote('text')} OR text LIKE '\uFEFF%' OR text LIKE '%\uFFFF%'))"
 
 
 @dataclass(frozen=True)
@@ -48,12 +50,14 @@ class ParsedLines:
 
     def accepted(self, *carried: str) -> DataFrame:
         """The schema's columns, then the `carried` columns of the line or its file."""
-        typed = (
+        from_plain = f"from_csv(text, {literal(self.schema.toDDL())}, map('mode', 'FAILFAST'))"
+        values = (
             f"CAST(if(fields[{at}] = '', NULL, fields[{at}]) AS {field.dataType.simpleString()}) AS {quote(field.name)}"
             for at, field in enumerate(self.schema)
         )
-        split = self.lines.where("is_accepted").selectExpr(r"split(record, '\n') AS fields", *carried)
-        return split.selectExpr(*typed, *carried)
+        from_fields = _with_fields(f"struct({', '.join(values)})")
+        parsed = f"if({_IS_PLAIN}, {from_plain}, {from_fields}) AS parsed"
+        return self.lines.where("is_accepted").selectExpr(parsed, *carried).select("parsed.*", *carried)
 
     def rejected(self, *carried: str) -> DataFrame:
         """The `carried` columns, the `reason` and the untouched `raw_line`."""
@@ -83,23 +87,23 @@ def parse_lines(lines: DataFrame, files: DataFrame, schema: StructType) -> Parse
     lines = lines.where(f"file_id BETWEEN {literal(first)} AND {literal(last)}")
     # The generator keeps Spark from copying the decoding into every place where the filter reads `text`.
     decoded = attach(lines, layouts, ["file_id"]).selectExpr("*", f"explode(array({line_text('raw_line')})) AS text")
-    records = decoded.selectExpr("*", f"{_record()} AS record")
-    is_accepted = f"coalesce({fits('record', _record_pattern(schema))}, false) AS is_accepted"
-    return ParsedLines(records.selectExpr("*", is_accepted), schema)
+    return ParsedLines(decoded.selectExpr("*", f"{_is_sound(schema)} AS is_accepted"), schema)
 
 
-def _record() -> str:
-    """A line's fields in schema order, each ending in a line feed; null where they cannot be told apart."""
-    in_order = "if(positions IS NULL, fields, transform(positions, at -> get(fields, at)))"
-    joined = rf"if(size(fields) = field_count, array_join({in_order}, '\n', ''), NULL)"
+def _with_fields(expression: str) -> str:
+    """Evaluate an expression on `fields`, the line's fields in schema order; null if their number is wrong."""
+    in_order = "if(positions IS NULL, found, transform(positions, at -> get(found, at)))"
     # Mapping over a one-element array is how an expression names an intermediate value.
-    rearranged = f"transform(array({split_fields('text')}), fields -> {joined})[0]"
-    return rf"""concat(CASE WHEN positions IS NULL AND NOT {has_quote("text")} THEN replace(text, ',', '\n')
-        WHEN NOT {has_unclosed_quote("text")} THEN {rearranged} END, '\n')"""
+    result = f"transform(array({in_order}), fields -> {expression})[0]"
+    return f"transform(array({split_fields('text')}), found -> if(size(found) = field_count, {result}, NULL))[0]"
 
 
-def _record_pattern(schema: StructType) -> str:
-    """Under the flag (?d) a dot matches all but a line feed, so no form can reach into the next field."""
-    fields = {kind: "|".join(rf"{form}\n" for form in forms) for kind, forms in _FIELD_FORMS.items()}
+def _is_sound(schema: StructType) -> str:
+    """Whether the line has just its file's fields, each in a form that its column allows."""
+    forms = {kind: "|".join(f"{form}," for form in forms) for kind, forms in _FIELD_FORMS.items()}
     runs = groupby(field.dataType.simpleString() for field in schema)
-    return "(?d)" + "".join(f"(?:{fields[kind]}){{{len(list(run))}}}+" for kind, run in runs)
+    pattern = "".join(f"(?:{forms[kind]}){{{len(list(run))}}}+" for kind, run in runs)
+    # A semicolon in place of a quoted comma leaves a text valid and a number invalid.
+    made_plain = _with_fields("array_join(transform(fields, field -> replace(field, ',', ';')), ',', '')")
+    judged = f"concat(CASE WHEN {_IS_PLAIN} THEN text WHEN NOT {has_unclosed_quote('text')} THEN {made_plain} END, ',')"
+    return f"coalesce({fits(judged, pattern)}, false)"

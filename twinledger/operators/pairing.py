@@ -65,12 +65,23 @@ def changed(column: str) -> str:
 
 
 class Pairing:
-    """An old and a new table with their shared columns brought to the same types."""
+    """An old and a new table, made comparable column by column.
+
+    Attributes:
+        old: The old table, with each column whose type changed cast to a type that holds both sides.
+        new: The new table likewise. A column that it lost is there again, as nulls.
+        keys: The names of the key columns; `key_columns` has them quoted.
+        shared_columns: The other columns that both tables came with, in the old table's order.
+    """
 
     def __init__(self, old_table: DataFrame, new_table: DataFrame, keys: Sequence[str]):
+        in_both = set(old_table.columns) & set(new_table.columns)
+        if not in_both.issuperset(keys):
+            raise ValueError(f"the keys {list(keys)} must be columns of both tables")
         self.keys = list(keys)
         self.key_columns = [quote(key) for key in keys]
-        self.old, self.new = _align_types(old_table, new_table)
+        self.shared_columns = [name for name in old_table.columns if name in in_both and name not in keys]
+        self.old, self.new = _align_columns(old_table, new_table)
         self._presence = self.old.selectExpr(*self.key_columns, "1 AS old_rows", "0 AS new_rows").union(
             self.new.selectExpr(*self.key_columns, "0", "1")
         )
@@ -83,12 +94,6 @@ class Pairing:
         """Per key of the two whole tables, null or not: its `old_rows` and `new_rows`."""
         return sum_by(self._presence, self.keys, ["old_rows", "new_rows"])
 
-    @property
-    def shared_columns(self) -> list[str]:
-        """The columns besides the keys that both tables have, in the old table's order."""
-        in_new = set(self.new.columns) - set(self.keys)
-        return [name for name in self.old.columns if name in in_new]
-
     @property
     def has_crowded_keys(self) -> bool:
         """The first use runs a job that reads the key columns."""
@@ -146,15 +151,16 @@ def farthest_pairs(pairing: Pairing, column: str, count: int) -> DataFrame:
     A pair with a value outside the `count` smallest and largest of its key and side is beaten by at
     least `count` others, so a crowded key needs only its extremes paired. Nulls take no part.
     """
-    filled = pairing.where(*[f"{quote(column)} IS NOT NULL"] * 2)
+    is_filled = f"{quote(column)} IS NOT NULL"
+    filled = pairing.where(is_filled, is_filled)
     pairs = filled.ordinary_pairs([column], [column]).selectExpr("*", "1L AS pairs")
     if not pairing.has_crowded_keys:
         return pairs
-    extremes = (
-        union_all(top_rows(versions, count, f"{side(column)} {way}", pairing.keys) for way in ("ASC", "DESC"))
-        for versions, side in zip(map(_versions, filled.crowded_rows([column], [column])), (old, new))
-    )
-    return pairs.unionByName(_weighted_pairs(*(side.drop("place").distinct() for side in extremes), pairing.keys))
+    extremes = []
+    for rows, value in zip(filled.crowded_rows([column], [column]), (old(column), new(column))):
+        ends = (top_rows(_versions(rows), count, f"{value} {way}", pairing.keys) for way in ("ASC", "DESC"))
+        extremes.append(union_all(ends).drop("place").distinct())
+    return pairs.unionByName(_weighted_pairs(*extremes, pairing.keys))
 
 
 def cell_pairs(
@@ -169,7 +175,7 @@ def cell_pairs(
     rows = pairing.ordinary_pairs(columns, columns)
     if skip_unchanged:
         rows = rows.where(any_of(map(changed, columns)))
-    zipped = f"posexplode(arrays_zip({old('value')}, {new('value')})) AS (position, cell)"
+    zipped = "posexplode(arrays_zip(old_value, new_value)) AS (position, cell)"
     pairs = (
         rows.selectExpr(*pairing.key_columns, f"{old_cells} AS old_value", f"{new_cells} AS new_value")
         .selectExpr(*pairing.key_columns, zipped)
@@ -213,12 +219,13 @@ def _common_type(left: DataType, right: DataType) -> str:
     return "string"
 
 
-def _align_types(old_table: DataFrame, new_table: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _align_columns(old_table: DataFrame, new_table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Where a column changed its type, numbers still compare as numbers and all else compares as text."""
     new_types = {field.name: field.dataType for field in new_table.schema}
-    casts = {
-        field.name: F.expr(f"{_common_type(field.dataType, new_types[field.name])}({quote(field.name)})")
-        for field in old_table.schema
-        if new_types.get(field.name, field.dataType) != field.dataType
-    }
-    return (old_table.withColumns(casts), new_table.withColumns(casts)) if casts else (old_table, new_table)
+    casts, lost = {}, {}
+    for field in old_table.schema:
+        if field.name not in new_types:
+            lost[field.name] = F.lit(None).cast(field.dataType)
+        elif new_types[field.name] != field.dataType:
+            casts[field.name] = F.col(quote(field.name)).cast(_common_type(field.dataType, new_types[field.name]))
+    return old_table.withColumns(casts), new_table.withColumns(casts | lost)

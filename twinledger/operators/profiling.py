@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, Nume
 
 from twinledger.functions.numbers import money_text, percent
 from twinledger.functions.sql import array_of, first_match, literal, named, pick, quote
-from twinledger.operators.frames import top_rows, union_all
+from twinledger.operators.frames import literal_table, top_rows, union_all
 
 COLUMN = ["table_name", "column_name"]
 # Shares of nulls, in percent, above which a column is flagged.
@@ -46,9 +46,10 @@ def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def profile_columns(tables: Mapping[str, DataFrame], counts: DataFrame) -> DataFrame:
     """Nulls, distinct values, range and mean of every column, from the tables' `value_counts`."""
-    columns = union_all(
-        _list_columns(name, table.selectExpr("count(*) AS row_count"), table) for name, table in tables.items()
+    sizes = union_all(
+        table.agg(*named(table_name=literal(name), row_count="count(*)")) for name, table in tables.items()
     )
+    columns = _list_columns(tables).join(F.broadcast(sizes), "table_name")
     severity = first_match({"fail": f"null_pct > {NULL_FAIL_PCT}", "warn": f"null_pct > {NULL_WARN_PCT}"}, "ok")
     return columns.join(F.broadcast(_statistics(counts)), COLUMN, "left").selectExpr(
         *COLUMN,
@@ -90,10 +91,7 @@ def estimate_distincts(tables: Mapping[str, DataFrame]) -> DataFrame:
         .selectExpr(*labels, "non_null_count", "approx_distinct")
         for _, labels, cells in _cells_by_type(tables)
     ]
-    columns = union_all(
-        _list_columns(name, table.sparkSession.range(1, numPartitions=1), table) for name, table in tables.items()
-    )
-    return columns.select(*COLUMN).join(F.broadcast(union_all(estimates)), COLUMN, "left").fillna(0)
+    return _list_columns(tables).select(*COLUMN).join(F.broadcast(union_all(estimates)), COLUMN, "left").fillna(0)
 
 
 def _statistics(counts: DataFrame) -> DataFrame:
@@ -109,11 +107,14 @@ def _statistics(counts: DataFrame) -> DataFrame:
     )
 
 
-def _list_columns(name: str, single_row: DataFrame, table: DataFrame) -> DataFrame:
-    names, types = zip(*table.dtypes)
-    return single_row.selectExpr("*", f"posexplode({array_of(map(literal, names))}) AS (position, column_name)").select(
-        "*", *named(table_name=literal(name), ordinal="position + 1", data_type=pick(types, "position"))
-    )
+def _list_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    rows = [
+        (name, column, ordinal, data_type)
+        for name, table in tables.items()
+        for ordinal, (column, data_type) in enumerate(table.dtypes, 1)
+    ]
+    spark = next(iter(tables.values())).sparkSession
+    return literal_table(spark, "table_name string, column_name string, ordinal int, data_type string", rows)
 
 
 def _cells_by_type(tables: Mapping[str, DataFrame]) -> Iterator[tuple[DataType, list[str], DataFrame]]:

@@ -24,6 +24,7 @@ from twinledger.jobs import (
     tallies,
     validation,
 )
+from twinledger.operators.comparison import AMOUNT_CHECKS
 from twinledger.operators.frames import side_by_side
 from twinledger.plans.html import render_report
 from twinledger.session import concurrently
@@ -39,9 +40,9 @@ def publish_report(spark: SparkSession, source: Source, output_dir: str | None =
     """Write the report for the loaded tables in place of the earlier one, and return its headline figures."""
     tables, store = open_tables(spark, source), Store(spark, output_dir)
     shared = [profiling.column_profiles, validation.validation_results, statistics.line_histogram]
-    shared += [tallies.ALL_TALLIES[pair] for pair in _pairs(tables)]
+    shared += [tallies.ALL_TALLIES[pair] for pair in tables.present_pairs()]
     concurrently(spark, partial(tables.keep, store), shared)
-    if _pairs(tables):
+    if tables.present_pairs():
         tables.keep(store, comparison.comparisons)
     figures = tables.keep(store, headline)
     write_report(tables, store)
@@ -83,24 +84,20 @@ def headline(tables: Tables) -> DataFrame:
             *named(passed_checks="count_if(passed)", failed_checks="count_if(NOT passed)")
         ),
     ]
-    if layout.CLAIM_PAIR in _pairs(tables):
-        is_payment = f"startswith(check_name, {literal(f'aggregate_divergence_{layout.PAYMENT}')})"
+    if layout.CLAIM_PAIR in tables.present_pairs():
+        is_payment = f"startswith(check_name, {literal(AMOUNT_CHECKS.prefix + layout.PAYMENT)})"
         divergence = named(total_claims_pmt_divergence=dollars(sum_of(cents("metric_value"), is_payment)))
         repriced = named(claims_with_pmt_changes=sum_of("diff_headline", "is_genuine"))
         parts += [
             comparison.comparisons(tables).agg(*divergence),
             tallies.claim_tallies(tables, ["headline"]).agg(*repriced),
         ]
-    if layout.SUMMARY_PAIR in _pairs(tables):
+    if layout.SUMMARY_PAIR in tables.present_pairs():
         changed = tallies.summary_tallies(tables, ["headline"]).where(f"diff_headline > 0 AND {IS_GENUINE}")
         parts.append(changed.agg(*named(benes_with_any_change="count(DISTINCT desynpuf_id)")))
     return side_by_side(*parts)
 
 
-def _pairs(tables: Tables) -> list:
-    return [pair for pair in layout.TABLE_PAIRS if pair.new_table in tables]
-
-
 def _sections(tables: Tables) -> dict[str, Callable[[], DataFrame]]:
     results = {
         "summary": headline,
@@ -120,11 +117,11 @@ def _sections(tables: Tables) -> dict[str, Callable[[], DataFrame]]:
     ]
     if tables.stored(intake.inventory) is not None:
         results["files"] = intake.inventory
-    if _pairs(tables):
+    if tables.present_pairs():
         results |= {"match_rates": matching.match_summary, "comparisons": findings.explained_comparisons}
-    if layout.CLAIM_PAIR in _pairs(tables):
+    if layout.CLAIM_PAIR in tables.present_pairs():
         jobs.append(comparison.payment_mismatch_columns)
-    if layout.SUMMARY_PAIR in _pairs(tables):
+    if layout.SUMMARY_PAIR in tables.present_pairs():
         results["financial_divergence"] = findings.summary_divergence
         jobs += [
             findings.analysis_findings,

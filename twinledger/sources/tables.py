@@ -68,14 +68,19 @@ class Tables:
         names = [name for name in layout.SYSTEM_TABLES if name not in optional or name in self]
         return dict(zip(names, concurrently(self.spark, self.__getitem__, names)))
 
+    def present_pairs(self, pairs: Iterable[PairSpec] = layout.TABLE_PAIRS) -> list[PairSpec]:
+        """The table pairs whose new table is there."""
+        return [pair for pair in pairs if pair.new_table in self]
+
     def comparable(self, pairs: Iterable[PairSpec] = layout.TABLE_PAIRS) -> list[PairSpec]:
-        """The table pairs whose new table is there; it is an error if there is none."""
-        present = [pair for pair in pairs if pair.new_table in self]
+        """The `present_pairs`; it is an error if there is none."""
+        present = self.present_pairs(pairs)
         if not present:
             raise MissingTableError("there is no table of the new system to compare with")
         return present
 
     def pairing(self, pair: PairSpec) -> Pairing:
+        """The two tables of a pair, ready to be matched and compared."""
         if pair not in self._pairings:
             sides = concurrently(self.spark, self.__getitem__, [pair.old_table, pair.new_table])
             self._pairings.setdefault(pair, Pairing(*sides, pair.keys))
@@ -92,7 +97,10 @@ class Tables:
             place = f" in {self._folder.location}" if self._folder else ""
             raise MissingTableError(f"table '{name}' is missing{place}")
         path = escape_glob(f"{self._folder.location}/{name}.{file_format}")
-        return self.spark.read.load(path, file_format, **_READ_OPTIONS[file_format])
+        table = self.spark.read.load(path, file_format, **_READ_OPTIONS[file_format])
+        # Tables that another tool loaded usually keep the upper-case names of the files' headers.
+        renames = {column: column.lower() for column in table.columns if not column.islower()}
+        return table.withColumnsRenamed(renames) if renames and name in layout.SYSTEM_TABLES else table
 
 
 @dataclass(frozen=True)
