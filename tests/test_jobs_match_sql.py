@@ -1,7 +1,6 @@
 """Every job that SQL can state returns what its brute-force SQL does: on realistic, awkward and empty tables."""
 
 import importlib
-import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -20,7 +19,6 @@ JOBS_WITHOUT_SQL = {
     "file_fingerprints",
     "payment_change_drivers",
     "payment_sample",
-    "risk_scorecard",
     "table_catalog",
 }
 

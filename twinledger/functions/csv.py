@@ -18,6 +18,7 @@ _CLOSED_FIELDS = f'(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+'
 
 
 def is_utf8(raw: str) -> str:
+    """Whether the bytes are valid UTF-8."""
     return f"is_valid_utf8(string({raw}))"
 
 
@@ -32,6 +33,7 @@ def has_quote(text: str) -> str:
 
 
 def has_unclosed_quote(text: str) -> str:
+    """Whether a field of the line opens a quote that never closes."""
     terminated = f"concat({text}, ',')"
     return f"({has_quote(text)} AND NOT {fits(terminated, _CLOSED_FIELDS)})"
 

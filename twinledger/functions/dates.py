@@ -28,4 +28,5 @@ def date_fault(date: str) -> str:
 
 
 def is_real_date(date: str) -> str:
+    """Whether the value is a day of the Gregorian calendar; false for null."""
     return f"({date} IS NOT NULL AND {date_fault(date)} IS NULL)"

@@ -24,6 +24,7 @@ def total_cents(amounts: Iterable[str]) -> str:
 
 
 def dollars(amount_in_cents: str) -> str:
+    """Whole cents as the nearest double in dollars."""
     return f"(double({amount_in_cents}) / 100D)"
 
 
@@ -37,6 +38,11 @@ def wide(integer: str) -> str:
     return f"CAST({integer} AS DECIMAL(38, 0))"
 
 
+def product(left: str, right: str) -> str:
+    """The exact product of two integers, even beyond the range of a bigint."""
+    return f"({wide(left)} * ({right}))"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """The unrounded quotient; null when dividing by 0."""
     return f"try_divide(double({numerator}), double({denominator}))"

@@ -95,6 +95,12 @@ def first_match(cases: Mapping[str, str], otherwise: str | None = None) -> str:
     return f"CASE {branches} ELSE {literal(otherwise)} END"
 
 
+def case_of(value: str, results: Mapping[str | int, str], otherwise: str = "NULL") -> str:
+    """The expression that {constant: expression} lists for a value."""
+    branches = " ".join(f"WHEN {literal(constant)} THEN {result}" for constant, result in results.items())
+    return f"CASE {value} {branches} ELSE {otherwise} END"
+
+
 def sum_of(value: str, where: str | None = None) -> str:
     """A sum that is 0, not null, over nothing."""
     return f"coalesce(sum({f'if({where}, {value}, NULL)' if where else value}), 0)"

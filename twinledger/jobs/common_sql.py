@@ -25,10 +25,12 @@ def money(amount: str) -> str:
 
 
 def money_total(amounts: Iterable[str]) -> str:
+    """Several amounts of a row added up, nulls as 0."""
     return "(" + " + ".join(f"coalesce({money(amount)}, 0)" for amount in amounts) + ")"
 
 
 def total(value: str, as_type: str = "DOUBLE") -> str:
+    """A sum that is 0 over nothing."""
     return f"coalesce(sum({value}), 0)::{as_type}"
 
 
@@ -40,14 +42,17 @@ def half_up(numerator: str, denominator: str, decimals: int) -> str:
 
 
 def pct(part: str, whole: str, decimals: int) -> str:
+    """A percentage rounded half up; a whole of 0 is taken as 1."""
     return half_up(f"100 * ({part})", f"greatest({whole}, 1)", decimals)
 
 
 def any_change(columns: Iterable[str]) -> str:
+    """Whether the old row `o` and the new row `n` differ in any of the columns."""
     return "(" + " OR ".join(f"o.{column} IS DISTINCT FROM n.{column}" for column in columns) + ")"
 
 
 def delta(amount: str) -> str:
+    """New minus old; 0 if either is null."""
     return f"coalesce({money(f'n.{amount}')} - {money(f'o.{amount}')}, 0)"
 
 

@@ -11,6 +11,7 @@ from twinledger.functions.digests import fingerprint, row_digest
 from twinledger.functions.sql import first_match, literal, named, quote, sum_of
 from twinledger.jobs.tallies import claim_tallies, summary_tallies
 from twinledger.operators.comparison import (
+    DIFF_COLUMNS,
     ColumnDiff,
     amount_divergence,
     changed_cells,
@@ -42,11 +43,8 @@ def compare_systems(
 def schema_diff(spark: SparkSession, source: Source) -> DataFrame:
     """List the columns of both systems side by side, marking the missing, extra and retyped ones."""
     tables = open_tables(spark, source)
-    columns = "table_pair string, column_name string, old_ordinal int, new_ordinal int"
-    columns += ", old_type string, new_type string, status string"
-    return literal_table(
-        spark, columns, [(p.name, *diff) for p in tables.comparable() for diff in column_diffs(tables, p)]
-    )
+    rows = [(pair.name, *diff) for pair in tables.comparable() for diff in column_diffs(tables, pair)]
+    return literal_table(spark, f"table_pair string, {DIFF_COLUMNS}", rows)
 
 
 def field_mismatches(spark: SparkSession, source: Source) -> DataFrame:
@@ -122,11 +120,13 @@ def record_findings(tables: Tables, pair: PairSpec) -> DataFrame:
 
 
 def column_diffs(tables: Tables, pair: PairSpec) -> list[ColumnDiff]:
+    """How the stored schemas of a table pair differ, column by column."""
     return diff_schemas(tables[pair.old_table].schema, tables[pair.new_table].schema)
 
 
 @reusable("comparisons")
 def comparisons(tables: Tables) -> DataFrame:
+    """Every comparison check of the claims configuration, with its position and details."""
     return _compare(tables, layout.TABLE_PAIRS)
 
 

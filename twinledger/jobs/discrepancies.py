@@ -127,6 +127,7 @@ def matched_divergence_by_service(spark: SparkSession, source: Source) -> DataFr
 
 @reusable("discrepancy_detail")
 def pair_details(tables: Tables) -> DataFrame:
+    """One row per summary pair with its change flags and dollar differences."""
     return repeat_rows(_weighted_details(tables), "pairs")
 
 

@@ -44,6 +44,7 @@ class Feed:
         return of_kind.selectExpr("*", f"{all_of(needs)} AS readable")
 
     def parse(self, delivered: DataFrame, lines: DataFrame, side: str) -> ParsedLines:
+        """The lines of one side's readable files, judged by that side's schema."""
         readable = self.files(delivered).where(f"readable AND side = {literal(side)}")
         return parse_lines(lines, readable, self.schemas[side])
 

@@ -10,7 +10,7 @@ from twinledger import layout
 from twinledger.functions.csv import header_names, is_utf8, line_text
 from twinledger.functions.digests import fingerprint, row_digest
 from twinledger.functions.numbers import rounded_ratio
-from twinledger.functions.sql import array_of, first_match, literal, named, one_if, sum_of
+from twinledger.functions.sql import array_of, case_of, first_match, literal, named, one_if, sum_of
 from twinledger.operators.checksums import file_checksums
 from twinledger.operators.frames import sum_by, top_rows
 from twinledger.sources.store import Store
@@ -178,7 +178,6 @@ def file_checks(tables: Tables) -> DataFrame:
     file_type = {
         kind: f"size(array_intersect(names, {expected[kind]})) >= {n}" for kind, n in IDENTIFYING_NAMES.items()
     }
-    expected_of_type = " ".join(f"WHEN {literal(kind)} THEN {names}" for kind, names in expected.items())
     undecodable = sum_by(tables["delivery_lines"], ["file_id"], {"bad": one_if(f"NOT {is_utf8('raw_line')}")})
     files = (
         tables["delivery_files"]
@@ -186,7 +185,7 @@ def file_checks(tables: Tables) -> DataFrame:
         .join(undecodable, "file_id", "left")
         .selectExpr("*", f"{header_names('header_line')} AS names")
         .selectExpr("*", f"{first_match(file_type, 'unknown')} AS file_type")
-        .selectExpr("*", f"CASE file_type {expected_of_type} ELSE names END AS expected")
+        .selectExpr("*", f"{case_of('file_type', expected, otherwise='names')} AS expected")
     )
     findings = named(
         header_count="size(names)",

@@ -151,16 +151,19 @@ def mixed_up_beneficiary_groups(spark: SparkSession, source: Source) -> DataFram
 
 @reusable("match_beneficiaries")
 def beneficiary_matches(tables: Tables) -> DataFrame:
+    """The match status of every beneficiary-year."""
     return match_records(tables.pairing(layout.SUMMARY_PAIR))
 
 
 @reusable("match_claims")
 def claim_matches(tables: Tables) -> DataFrame:
+    """The match status of every claim."""
     return match_records(tables.pairing(layout.CLAIM_PAIR))
 
 
 @reusable("match_summary")
 def match_summary(tables: Tables) -> DataFrame:
+    """The match totals per table pair; `phantom_total` adds up their differences in volume."""
     totals = union_all(
         match_totals(tables.pairing(pair)).selectExpr(f"{literal(pair.name)} AS table_pair", "*")
         for pair in tables.comparable()

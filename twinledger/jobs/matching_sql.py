@@ -6,6 +6,7 @@ from twinledger.operators.pairing import PairSpec
 
 
 def matches(pair: PairSpec) -> str:
+    """The match table of a pair, by a full join."""
     keys = ", ".join(f"coalesce(n.{key}, o.{key}{'::VARCHAR' * (key == 'clm_id')}) AS {key}" for key in pair.keys)
     return f"""SELECT {keys}, CASE WHEN n.present IS NULL THEN 'old_only'
         WHEN o.present IS NULL THEN 'new_only' ELSE 'matched' END AS match_status

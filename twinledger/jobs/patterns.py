@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from twinledger import layout
 from twinledger.functions.claims import IS_FABRICATED, IS_GENUINE, PAID_CENTS
 from twinledger.functions.digests import row_digest
-from twinledger.functions.numbers import cents, dollars, ratio, rounded_ratio, wide
+from twinledger.functions.numbers import cents, dollars, product, ratio, rounded_ratio
 from twinledger.functions.sql import array_of, as_rows, bit_mask, first_match, literal, named, pick, sum_of
 from twinledger.operators.frames import fill_groups, literal_table, sum_by, top_rows, top_weighted_rows, union_all
 from twinledger.operators.pairing import Pairing, cell_pairs, farthest_pairs, row_pairs
@@ -80,8 +80,8 @@ def payment_ratio_by_slot(spark: SparkSession, source: Source) -> DataFrame:
     repriced = "is_payment AND old_cents <> new_cents AND old_cents > 0"
     at_suspected_ratio = f"{rounded_ratio('new_cents', 'old_cents', 2)} = {literal(SUSPECTED_RATIO)}"
     sums = {
-        "old_cents": f"if(is_payment, {wide('old_cents')} * pairs, NULL)",
-        "new_cents": f"if(is_payment, {wide('new_cents')} * pairs, NULL)",
+        "old_cents": f"if(is_payment, {product('old_cents', 'pairs')}, NULL)",
+        "new_cents": f"if(is_payment, {product('new_cents', 'pairs')}, NULL)",
         "payment_changed": "if(is_payment AND old_cents <> new_cents, pairs, 0)",
         "allowed_changed": "if(NOT is_payment AND old_cents <> new_cents, pairs, 0)",
         "at_ratio_090": f"if({repriced} AND {at_suspected_ratio}, pairs, 0)",
@@ -136,7 +136,7 @@ def defect_cooccurrence(spark: SparkSession, source: Source) -> DataFrame:
         "counts[0] AS pairs_a",
         "counts[1] AS pairs_b",
         "pairs_a + pairs_b - counts[2] AS pairs_both",
-        f"{ratio(wide('pairs_both') + ' * pairs', wide('pairs_a') + ' * pairs_b')} AS lift",
+        f"{ratio(product('pairs_both', 'pairs'), product('pairs_a', 'pairs_b'))} AS lift",
     )
 
 

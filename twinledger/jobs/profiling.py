@@ -133,6 +133,7 @@ def column_profiles(tables: Tables) -> DataFrame:
 
 @reusable("table_profiles")
 def table_profiles(tables: Tables) -> DataFrame:
+    """The size of each table and its number of mostly-null columns."""
     return profiling.summarize_profiles(column_profiles(tables))
 
 
@@ -157,5 +158,6 @@ def anomalies(tables: Tables) -> DataFrame:
 
 
 def anomaly_warnings(found: DataFrame) -> list[str]:
+    """A sentence with the number of high-severity anomalies, if there are any."""
     severe = found.where("severity = 'high'").count()
     return [f"{severe} high-severity anomalies"] if severe else []

@@ -121,6 +121,7 @@ def reconcile(system: System) -> DataFrame:
 
 @reusable("financial_reconciliation")
 def old_reconciliation(tables: Tables) -> DataFrame:
+    """The old system's reconciliation, which several checks and reports read."""
     return reconcile(tables.old)
 
 

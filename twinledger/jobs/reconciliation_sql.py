@@ -5,6 +5,7 @@ from twinledger.jobs.common_sql import QUALIFIES, half_up, lines_of, money, pct,
 
 
 def line_sums(side: str) -> str:
+    """A subquery with one side's qualifying lines summed per beneficiary and year."""
     return f"""(
         SELECT desynpuf_id, claim_year, count(*) AS line_count, coalesce(sum({money(layout.PAYMENT)}), 0) AS medreimb,
             coalesce(sum({money(layout.DEDUCTIBLE)} + {money(layout.COINSURANCE)}), 0) AS benres,
@@ -18,6 +19,7 @@ SAME_YEAR = "s.desynpuf_id = l.desynpuf_id AND s.summary_year = l.claim_year"
 
 
 def reconciliation(side: str) -> str:
+    """The reconciliation table of one side."""
     amounts = ", ".join(f"{p}_car AS reported_{p}, {p}::DOUBLE AS calc_{p}_car" for p in layout.PAYERS)
     gaps = ", ".join(f"abs({money(f'{p}_car')} - {p})::DOUBLE AS {p}_diff" for p in layout.PAYERS)
     return f"""SELECT s.desynpuf_id, summary_year, {amounts}, {gaps}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from twinledger import layout
 from twinledger.functions.claims import HAS_INVALID_DATE, IS_FABRICATED, IS_GENUINE, LACKS_REQUIRED_FIELD
 from twinledger.functions.digests import row_digest
-from twinledger.functions.numbers import cents, ratio, wide
-from twinledger.functions.sql import added, any_of, as_rows, first_match, literal, named, one_if, one_of, sum_of
+from twinledger.functions.numbers import cents, product, ratio, wide
+from twinledger.functions.sql import (
+    added,
+    any_of,
+    as_rows,
+    case_of,
+    first_match,
+    literal,
+    named,
+    one_if,
+    one_of,
+    sum_of,
+)
 from twinledger.jobs.comparison import column_diffs
 from twinledger.jobs.matching import match_summary
 from twinledger.jobs.patterns import CHANGE_KINDS
@@ -21,6 +32,7 @@ from twinledger.jobs.tallies import summary_tallies
 from twinledger.jobs.validation import COVERAGE_CHECKS, FORMAT_CHECKS, SUITE
 from twinledger.operators.checks import run_checks
 from twinledger.operators.frames import side_by_side, sum_by, union_all
+from twinledger.operators.pairing import PairSpec
 from twinledger.operators.tally import each, tally_pairs
 from twinledger.session import concurrently
 from twinledger.sources.tables import Source, Tables, open_tables
@@ -135,7 +147,7 @@ def monitoring_gates(spark: SparkSession, source: Source) -> DataFrame:
     # Each figure is one division of exact integers, so a value right at its limit does pass.
     yearly_spread = ratio(
         "100 * (worst_year.mismatched * best_year.pairs - best_year.mismatched * worst_year.pairs)",
-        f"{wide('worst_year.pairs')} * best_year.pairs",
+        product("worst_year.pairs", "best_year.pairs"),
     )
     state_excess = ratio("worst_state.mismatched * pairs", "mismatched * worst_state.pairs")
     gates = [
@@ -152,24 +164,12 @@ def risk_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     A matched record is defective in a domain if one of its `DOMAIN_COLUMNS` changed; for completeness,
     every record without a partner is.
     """
-    tables = open_tables(spark, source)
-
-    def changed_records(pair) -> DataFrame:
-        domains = DOMAIN_COLUMNS[pair]
-        pairing = tables.pairing(pair).derive(**{domain: row_digest(columns) for domain, columns in domains.items()})
-        rows = ({"domain": literal(d), "records": sum_of("pairs"), "defective": sum_of(f"diff_{d}")} for d in domains)
-        return tally_pairs(pairing, each(list(domains))).selectExpr(as_rows(rows))
-
-    unmatched = match_summary(tables).selectExpr(
-        "'completeness' AS domain", "matched + old_only + new_only AS records", "old_only + new_only AS defective"
-    )
-    counts = union_all([*concurrently(spark, changed_records, DOMAIN_COLUMNS), unmatched])
-    weights = " ".join(f"WHEN {literal(domain)} THEN {weight}" for domain, weight in DOMAIN_WEIGHTS.items())
-    domains = sum_by(counts, ["domain"], ["records", "defective"]).selectExpr(
+    weight = case_of("domain", {domain: literal(share) for domain, share in DOMAIN_WEIGHTS.items()})
+    domains = _defects_per_domain(open_tables(spark, source)).selectExpr(
         "*",
         f"{ratio('100D * defective', 'greatest(records, 1)')} AS defect_pct",
         f"1 + {added(one_if(f'defect_pct > {literal(step)}') for step in SCORE_STEPS_PCT)} AS score",
-        f"CASE domain {weights} END AS weight",
+        f"{weight} AS weight",
     )
     scores = named(
         **{name: f"if(line = 'overall', NULL, max({name}))" for name in ("records", "defective", "defect_pct")},
@@ -182,14 +182,27 @@ def risk_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     return card.withColumnRenamed("line", "domain").select("*", *named(rating=rating))
 
 
-def _judge(figures: DataFrame, gates: Iterable[Gate]) -> DataFrame:
+def _defects_per_domain(tables: Tables) -> DataFrame:
+    def changed_records(pair: PairSpec) -> DataFrame:
+        digests = {domain: row_digest(columns) for domain, columns in DOMAIN_COLUMNS[pair].items()}
+        counts = as_rows(
+            {"domain": literal(domain), "records": sum_of("pairs"), "defective": sum_of(f"diff_{domain}")}
+            for domain in digests
+        )
+        return tally_pairs(tables.pairing(pair).derive(**digests), each(list(digests))).selectExpr(counts)
+
+    unmatched = match_summary(tables).selectExpr(
+        "'completeness' AS domain", "matched + old_only + new_only AS records", "old_only + new_only AS defective"
+    )
+    parts = [*concurrently(tables.spark, changed_records, DOMAIN_COLUMNS), unmatched]
+    return sum_by(union_all(parts), ["domain"], ["records", "defective"])
+
+
+def _judge(figures: DataFrame, gates: Sequence[Gate]) -> DataFrame:
     """One row per gate from a single row of figures. A gate that could not be measured fails."""
-    gates = list(gates)
     measured = as_rows({"gate": literal(gate.name), "measured": f"double({gate.measured})"} for gate in gates)
-    verdicts = " ".join(f"WHEN {literal(gate.name)} THEN {gate.passed}" for gate in gates)
-    return figures.selectExpr("*", measured).selectExpr(
-        "gate", "measured", f"coalesce(CASE gate {verdicts} END, false) AS passed"
-    )
+    verdict = case_of("gate", {gate.name: gate.passed for gate in gates})
+    return figures.selectExpr("*", measured).selectExpr("gate", "measured", f"coalesce({verdict}, false) AS passed")
 
 
 def _utilization_shift(tables: Tables) -> DataFrame:

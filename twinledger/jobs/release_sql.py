@@ -1,5 +1,6 @@
 """The release gates as plain DuckDB SQL."""
 
+from twinledger import layout
 from twinledger.jobs.common_sql import (
     CLAIM_PAIRS,
     FABRICATED,
@@ -7,12 +8,14 @@ from twinledger.jobs.common_sql import (
     NEW_IS_GENUINE,
     PAID_LINES,
     SUMMARY_PAIRS,
+    any_change,
     money,
     real_date,
     union,
 )
 from twinledger.jobs.comparison_sql import SCHEMA_DIFF
 from twinledger.jobs.findings_sql import ANALYSIS_FINDINGS
+from twinledger.jobs.matching_sql import MATCH_RATES
 from twinledger.jobs.reconciliation_sql import reconciliation
 from twinledger.jobs.validation_sql import suite
 
@@ -64,3 +67,34 @@ MONITORING_GATES = union(
         _gate("line_utilization", _UTILIZATION, "<= 5"),
     ]
 )
+
+_CLINICAL_CODES = (*layout.DIAGNOSES, *layout.slots("line_icd9_dgns_cd", "hcpcs_cd", "prf_physn_npi"))
+_DEMOGRAPHICS = ("bene_birth_dt", "bene_sex_ident_cd", "bene_race_cd", "sp_state_code", "bene_county_cd")
+_DEFECTS = union(
+    f"SELECT '{domain}' AS domain, count(*) AS n, count(*) FILTER ({any_change(columns)}) AS bad FROM {pairs}"
+    for domain, pairs, columns in (
+        ("financial", SUMMARY_PAIRS, layout.SUMMARY_AMOUNTS),
+        ("financial", CLAIM_PAIRS, layout.PAYMENTS),
+        ("clinical", SUMMARY_PAIRS, ("bene_esrd_ind", *layout.CONDITION_FLAGS)),
+        ("clinical", CLAIM_PAIRS, _CLINICAL_CODES),
+        ("demographic", SUMMARY_PAIRS, _DEMOGRAPHICS),
+        ("temporal", SUMMARY_PAIRS, ("bene_death_dt", *layout.COVERAGE_MONTHS)),
+        ("temporal", CLAIM_PAIRS, layout.CLAIM_DATES),
+    )
+)
+RISK_SCORECARD = f"""
+WITH domains AS (
+    SELECT domain, sum(n)::BIGINT AS records, sum(bad)::BIGINT AS defective,
+        100 * defective / greatest(records, 1) AS defect_pct,
+        CASE WHEN defect_pct > 5 THEN 5 WHEN defect_pct > 1 THEN 4 WHEN defect_pct > 0.1 THEN 3
+             WHEN defect_pct > 0.01 THEN 2 ELSE 1 END AS score,
+        CASE domain WHEN 'financial' THEN 0.30 WHEN 'clinical' THEN 0.25 ELSE 0.15 END AS weight
+    FROM ({_DEFECTS}
+          UNION ALL SELECT 'completeness', matched + old_only + new_only, old_only + new_only FROM ({MATCH_RATES}))
+    GROUP BY domain
+)
+SELECT * REPLACE (score::DOUBLE AS score, weight::DOUBLE AS weight), (score * weight)::DOUBLE AS weighted_score,
+    CASE WHEN score > 4.5 THEN 'critical' WHEN score > 3.5 THEN 'high' WHEN score > 2.5 THEN 'medium_high'
+         WHEN score > 1.5 THEN 'medium' ELSE 'low' END AS rating
+FROM (FROM domains UNION ALL SELECT 'overall', NULL, NULL, NULL, sum(score * weight), 1 FROM domains)
+"""

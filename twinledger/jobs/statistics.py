@@ -44,9 +44,8 @@ def claim_line_utilization(spark: SparkSession, source: Source) -> DataFrame:
         "sum(claims) OVER (PARTITION BY basis ORDER BY populated_lines) AS upto",
         "sum(claims) OVER (PARTITION BY basis) AS total",
     )
-    lower_middle, upper_middle = (
-        f"min(if(2 * upto {reaches} total, populated_lines, NULL))" for reaches in (">=", ">")
-    )
+    lower_middle = "min(if(2 * upto >= total, populated_lines, NULL))"
+    upper_middle = "min(if(2 * upto > total, populated_lines, NULL))"
 
     def share_with_at_most(lines: int) -> str:
         return percent(sum_of("claims", f"populated_lines <= {lines}"), "sum(claims)", 1)
@@ -74,12 +73,10 @@ def payment_distribution(spark: SparkSession, source: Source) -> DataFrame:
             (old.claims.where(f"{layout.FIRST_PAYMENT} > 0"), [layout.FIRST_PAYMENT]),
         )
     )
-    names = literal_table(
-        spark, "column_name string", [[name] for name in (*layout.CARRIER_AMOUNTS, layout.FIRST_PAYMENT)]
-    )
-    return names.join(box_statistics(amounts, "column_name"), "column_name", "left").fillna(
-        0, ["value_count", "outliers"]
-    )
+    described = [*layout.CARRIER_AMOUNTS, layout.FIRST_PAYMENT]
+    names = literal_table(spark, "column_name string", [[name] for name in described])
+    boxes = names.join(box_statistics(amounts, "column_name"), "column_name", "left")
+    return boxes.fillna(0, ["value_count", "outliers"])
 
 
 def payment_sample(spark: SparkSession, source: Source, size: int = 5_000, seed: int = 1) -> DataFrame:
@@ -157,6 +154,7 @@ def bad_code_values(spark: SparkSession, source: Source, places: int = 20) -> Da
 
 @reusable("line_histogram")
 def line_histogram(tables: Tables) -> DataFrame:
+    """The number of old claims per basis and number of populated slots."""
     counts = as_rows({"basis": literal(basis), "populated_lines": basis} for basis in POPULATED_SLOTS)
     combinations = tables.old.claims.groupBy(*named(**POPULATED_SLOTS)).agg(*named(claims="count(*)"))
     return sum_by(combinations.selectExpr(counts, "claims"), ["basis", "populated_lines"], ["claims"])

@@ -66,6 +66,7 @@ def all_summary_tallies(tables: Tables) -> DataFrame:
 
 @reusable("claim_tallies")
 def all_claim_tallies(tables: Tables) -> DataFrame:
+    """Every claim tally, in one row for the genuine claims and one for the others."""
     tallies = claim_tallies(tables, CLAIM_DIFFERENCES)
     return sum_by(tallies, ["is_genuine"], [name for name in tallies.columns if name.startswith(("pairs", "diff_"))])
 

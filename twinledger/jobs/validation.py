@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from twinledger import layout
 from twinledger.functions.claims import DEATH_DATE
 from twinledger.functions.dates import year_of
-from twinledger.functions.numbers import cents, wide
+from twinledger.functions.numbers import cents, product
 from twinledger.functions.sql import any_of, first_match, named, one_of, outside
 from twinledger.jobs.reconciliation import TOLERANCE_CENTS, old_reconciliation, reconcile
 from twinledger.operators.checks import (
@@ -287,8 +287,11 @@ def validate_both_systems(spark: SparkSession, source: Source) -> DataFrame:
         for system in open_tables(spark, source).systems
     )
     counts = {name: f"max({name})" for name in ("old_checked", "old_issues", "new_checked", "new_issues")}
-    growth = f"{wide('new_issues')} * greatest(old_checked, 1) - {wide('old_issues')} * greatest(new_checked, 1)"
-    trend = first_match({"worse": f"{growth} > 0", "better": f"{growth} < 0", "same": f"{growth} = 0"})
+    # Both shares of issues over their common denominator, so that they compare exactly.
+    before, after = product("old_issues", "greatest(new_checked, 1)"), product("new_issues", "greatest(old_checked, 1)")
+    trend = first_match(
+        {"worse": f"{after} > {before}", "better": f"{after} < {before}", "same": f"{after} = {before}"}
+    )
     side_by_side = results.groupBy("check_name", "category").agg(*named(**counts))
     return side_by_side.select("*", *named(issue_diff="new_issues - old_issues", trend=trend))
 
@@ -301,6 +304,7 @@ def validation_results(tables: Tables) -> DataFrame:
 
 @reusable("validation_summary")
 def validation_summary(tables: Tables) -> DataFrame:
+    """The `validation_results` counted per category, and overall under 'all'."""
     results = validation_results(tables).selectExpr("explode(array(category, 'all')) AS category", "passed", "error")
     return results.groupBy("category").agg(
         *named(

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.functions.numbers import percent, wide
-from twinledger.functions.sql import added, as_rows, fits, literal, named, one_if, outside, quote
+from twinledger.functions.sql import added, as_rows, case_of, fits, literal, named, one_if, outside, quote
 from twinledger.operators.frames import literal_table, sum_by, union_all
 
 RESULT_COLUMNS = ("check_name", "category", "total_checked", "issues_found", "issue_pct", "passed")
@@ -55,7 +55,8 @@ def filled_values(columns: Iterable[str]) -> str:
 
 def malformed_values(columns: Iterable[str], pattern: str) -> str:
     """The `issues` of a format check: the row's filled values that, outer spaces aside, don't fit the pattern."""
-    return added(one_if(f"NOT {fits(quote(column), f' *+(?:{pattern})? *+')}") for column in columns)
+    blank_or_fitting = f" *+(?:{pattern})? *+"
+    return added(one_if(f"NOT {fits(quote(column), blank_or_fitting)}") for column in columns)
 
 
 def run_checks(spark: SparkSession, data: Any, checks: Iterable[Check]) -> DataFrame:
@@ -77,40 +78,46 @@ def _evaluate_or_report(spark: SparkSession, data: Any, checks: Sequence[Check])
     except AnalysisException as error:
         if len(checks) > 1:
             return [part for check in checks for part in _evaluate_or_report(spark, data, [check])]
-        columns = "check_name string, category string, description string, error string, passed boolean"
-        columns += ", total_checked bigint, issues_found bigint, issue_pct double"
-        check, reason = checks[0], str(error).partition("\n")[0]
-        return [literal_table(spark, columns, [(check.name, check.category, check.description, reason, False)])]
+        return [_not_run(spark, checks[0], str(error).partition("\n")[0])]
 
 
-def _evaluate(data: Any, checks: Sequence[Check]) -> DataFrame:
-    subject = checks[0].subject
+def _not_run(spark: SparkSession, check: Check, error: str) -> DataFrame:
+    row = (check.name, check.category, check.description, error)
+    return literal_table(spark, "check_name string, category string, description string, error string", [row]).select(
+        "*", *named(total_checked="bigint(NULL)", issues_found="bigint(NULL)", issue_pct="double(NULL)", passed="false")
+    )
+
+
+def _count(data: Any, checks: Sequence[Check]) -> DataFrame:
+    """One row with `checked_<i>` and `issues_<i>` for the i-th of some checks that share their subject."""
     counters = {}
     for number, check in enumerate(checks):
         counters[f"checked_{number}"] = f"bigint({check.checked})"
         counters[f"issues_{number}"] = f"bigint({check.issues})"
+    subject = checks[0].subject
     table = subject.build(data)
-    if subject.per:
-        totals = sum_by(table.groupBy(*subject.per).agg(*named(**counters)), [], list(counters))
-    else:
-        totals = sum_by(table, [], counters)
+    if not subject.per:
+        return sum_by(table, [], counters)
+    return sum_by(table.groupBy(*subject.per).agg(*named(**counters)), [], list(counters))
+
 
-    def result(check: Check, checked: str, issues: str) -> dict[str, str]:
-        return {
+def _evaluate(data: Any, checks: Sequence[Check]) -> DataFrame:
+    rows = as_rows(
+        {
             "check_name": literal(check.name),
             "category": literal(check.category),
-            "total_checked": checked,
-            "issues_found": issues,
-            "decimals": str(check.decimals),
-            "tolerated_pct": str(check.tolerated_pct),
             "description": literal(check.description),
+            "total_checked": f"checked_{number}",
+            "issues_found": f"issues_{number}",
+            "decimals": literal(check.decimals),
+            "tolerated_pct": literal(check.tolerated_pct),
         }
-
-    shares = (f"WHEN {d} THEN {percent('issues_found', 'total_checked', d)}" for d in {c.decimals for c in checks})
-    rows = as_rows(result(check, f"checked_{number}", f"issues_{number}") for number, check in enumerate(checks))
-    return totals.selectExpr(rows).selectExpr(
-        "*",
-        f"CASE decimals {' '.join(shares)} END AS issue_pct",
-        f"issues_found = 0 OR {wide('issues_found')} * 100 < total_checked * tolerated_pct AS passed",
-        "string(NULL) AS error",
+        for number, check in enumerate(checks)
+    )
+    shares = {check.decimals: percent("issues_found", "total_checked", check.decimals) for check in checks}
+    verdicts = named(
+        issue_pct=case_of("decimals", shares),
+        passed=f"issues_found = 0 OR {wide('issues_found')} * 100 < total_checked * tolerated_pct",
+        error="string(NULL)",
     )
+    return _count(data, checks).selectExpr(rows).select("*", *verdicts)

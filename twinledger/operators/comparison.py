@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from twinledger.functions.numbers import MONEY_TYPE, cents, dollars, percent, rounded_ratio, wide
+from twinledger.functions.numbers import MONEY_TYPE, cents, dollars, percent, product, rounded_ratio, wide
 from twinledger.functions.sql import array_of, as_rows, literal, named, pick, quote, sum_of
 from twinledger.operators.frames import literal_table, sum_by, union_all
 from twinledger.operators.matching import key_outcomes
@@ -20,6 +20,7 @@ from twinledger.operators.skew import repeat_rows
 from twinledger.operators.tally import each, tally_pairs
 
 CHECK_COLUMNS = "category string, position int, check_name string, metric_value double, details string"
+DIFF_COLUMNS = "column_name string, old_ordinal int, new_ordinal int, old_type string, new_type string, status string"
 SCHEMA_CHECKS = {
     "missing_columns_in_new": "missing_in_new",
     "extra_columns_in_new": "extra_in_new",
@@ -110,7 +111,7 @@ def amount_divergence(pairing: Pairing, amounts: Sequence[str]) -> DataFrame:
         .selectExpr("position", f"{side}_cents", f"greatest(counts[position], 1) AS {side}_n")
         for side, table in (("old", pairing.old), ("new", pairing.new))
     )
-    mean_gap = f"abs({wide('new_cents')} * old_n - {wide('old_cents')} * new_n)"
+    mean_gap = f"abs({product('new_cents', 'old_n')} - {product('old_cents', 'new_n')})"
     return sum_by(sides, ["position"], ["old_cents", "old_n", "new_cents", "new_n"]).select(
         "position",
         *named(
@@ -121,7 +122,7 @@ def amount_divergence(pairing: Pairing, amounts: Sequence[str]) -> DataFrame:
             abs_sum_diff=dollars("abs(new_cents - old_cents)"),
             old_avg=rounded_ratio(wide("old_cents"), "old_n * 100", 2),
             new_avg=rounded_ratio(wide("new_cents"), "new_n * 100", 2),
-            abs_avg_diff=rounded_ratio(mean_gap, f"{wide('old_n')} * new_n * 100", 2),
+            abs_avg_diff=rounded_ratio(mean_gap, f"{product('old_n', 'new_n')} * 100", 2),
         ),
     )
 

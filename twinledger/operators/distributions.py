@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from twinledger.functions.numbers import dollars, ratio, wide
-from twinledger.functions.sql import named, quote, sum_of
+from twinledger.functions.digests import row_digest
+from twinledger.functions.numbers import dollars, product, ratio
+from twinledger.functions.sql import as_rows, literal, named, quote, sum_of
 from twinledger.operators.frames import sum_by, union_all
 from twinledger.operators.skew import repeat_rows
 from twinledger.sources.store import materialize
@@ -45,16 +46,11 @@ def box_statistics(amounts: DataFrame, series: str) -> DataFrame:
     Quartiles are held in quarter cents, which keeps the fences at 1.5 times their distance exact.
     """
     histogram = materialize(amounts.where("cents IS NOT NULL").groupBy(series, "cents").agg(*named(n="count(*)")))
-
-    def quarter_cents(quarters: int) -> str:
-        place, remainder = (f"({quarters} * (total_n - 1) {operator} 4)" for operator in ("div", "%"))
-        shares = ((place, f"4 - {remainder}"), (f"{place} + 1", remainder))
-        return " + ".join(
-            sum_of(f"cents * ({share})", f"{at} BETWEEN upto_n - n AND upto_n - 1") for at, share in shares
-        )
-
-    quartiles = running_totals(histogram, [series], "cents", ["n"]).groupBy(series)
-    quartiles = quartiles.agg(*named(low=quarter_cents(1), middle=quarter_cents(2), high=quarter_cents(3)))
+    quartiles = (
+        running_totals(histogram, [series], "cents", ["n"])
+        .groupBy(series)
+        .agg(*named(low=_quartile(1), middle=_quartile(2), high=_quartile(3)))
+    )
     return (
         histogram.join(F.broadcast(quartiles), series)
         .groupBy(series)
@@ -66,20 +62,31 @@ def box_statistics(amounts: DataFrame, series: str) -> DataFrame:
                 median_value="max(middle) / 400D",
                 q3="max(high) / 400D",
                 max_value=dollars("max(cents)"),
-                mean_value=ratio(f"sum({wide('cents')} * n)", "sum(n) * 100"),
+                mean_value=ratio(f"sum({product('cents', 'n')})", "sum(n) * 100"),
                 outliers=sum_of("n", "2 * greatest(low - 4 * cents, 4 * cents - high) > 3 * (high - low)"),
             )
         )
     )
 
 
+def _quartile(quarters: int) -> str:
+    """A quartile in quarter cents: a weighted sum of the two values around place quarters / 4 * (count - 1)."""
+
+    def value_at(place: str) -> str:
+        return sum_of("cents", where=f"{place} BETWEEN upto_n - n AND upto_n - 1")
+
+    place, remainder = f"({quarters} * (total_n - 1) div 4)", f"({quarters} * (total_n - 1) % 4)"
+    share = f"max({remainder})"
+    return f"{value_at(place)} * (4 - {share}) + {value_at(f'{place} + 1')} * {share}"
+
+
 def ks_distance(histogram: DataFrame, series: str) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov distance per series, and the smallest amount that reaches it.
 
     The histogram has `old_n` and `new_n` per `cents`. Gaps are compared as integers over a common
     denominator. Distance and amount are null where a sample is empty.
     """
-    gap = f"abs({wide('upto_old_n')} * total_new_n - {wide('upto_new_n')} * total_old_n)"
+    gap = f"abs({product('upto_old_n', 'total_new_n')} - {product('upto_new_n', 'total_old_n')})"
     return (
         running_totals(materialize(histogram), [series], "cents", ["old_n", "new_n"])
         .groupBy(series)
@@ -88,7 +95,7 @@ def ks_distance(histogram: DataFrame, series: str) -> DataFrame:
             series,
             "old_values",
             "new_values",
-            f"{ratio('-widest.gap', wide('old_values') + ' * new_values')} AS ks_distance",
+            f"{ratio('-widest.gap', product('old_values', 'new_values'))} AS ks_distance",
             f"if(old_values > 0 AND new_values > 0, {dollars('widest.cents')}, NULL) AS at_amount",
         )
     )
@@ -101,7 +108,7 @@ def repeatable_sample(table: DataFrame, size: int, seed: int) -> DataFrame:
     """
     columns = [quote(name) for name in table.columns]
     members = repeat_rows(table.groupBy(*columns).agg(*named(_members="count(*)")), "_members", number_as="_member")
-    lot = F.expr(f"xxhash64({seed}L, _member, {', '.join(f'isnull({name}), {name}' for name in columns)})")
+    lot = F.expr(f"{row_digest([f'{seed}L', '_member', *columns])}.low")
     return members.withColumn("_lot", lot).orderBy("_lot", *columns).limit(size).select(*columns)
 
 
@@ -114,9 +121,15 @@ def places_of_leaders(counts: DataFrame, item: str, rankings: Sequence[str], pla
     counts = materialize(counts)
     firsts = [counts.where(f"{n} > 0").orderBy(F.desc(n), item).limit(places) for n in rankings]
     leaders = sorted(set(union_all(firsts).select(item, *rankings).collect()))
-    leader_type = f"array<{counts.select(item, *rankings).schema.simpleString()}>"
-    listed = F.array(*(F.struct(*map(F.lit, leader)) for leader in leaders)).cast(leader_type)
-    not_behind = {n: f"{n} > leader.{n} OR ({n} = leader.{n} AND {item} <= leader.{item})" for n in rankings}
-    found = named(**{f"{n}_place": f"if(leader.{n} > 0, count_if({not_behind[n]}), NULL)" for n in rankings})
-    placed = counts.withColumn("leader", F.explode(listed)).groupBy("leader").agg(*found)
-    return placed.selectExpr("leader.*", "* EXCEPT (leader)")
+    if not leaders:
+        return counts.limit(0).select(item, *rankings, *named(**{f"{n}_place": "bigint(NULL)" for n in rankings}))
+
+    def placed(leader: Row) -> dict[str, str]:
+        name = literal(leader[item])
+        columns = {item: name, **{n: f"{leader[n]}L" for n in rankings}}
+        for n in rankings:
+            not_behind = f"{n} > {leader[n]} OR ({n} = {leader[n]} AND {item} <= {name})"
+            columns[f"{n}_place"] = f"count_if({not_behind})" if leader[n] else "bigint(NULL)"
+        return columns
+
+    return counts.selectExpr(as_rows(map(placed, leaders)))

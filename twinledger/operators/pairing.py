@@ -61,6 +61,7 @@ def new(column: str) -> str:
 
 
 def changed(column: str) -> str:
+    """Whether a pair differs in a column; null equals only null."""
     return differs(old(column), new(column))
 
 

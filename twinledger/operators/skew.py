@@ -26,6 +26,7 @@ def shuffle_width(table: DataFrame) -> int:
 
 
 def bucket_of(keys: Iterable[str]) -> str:
+    """Which of the `KEY_BUCKETS` a row's key falls into."""
     return f"(hash({', '.join(map(quote, keys))}) & {KEY_BUCKETS - 1})"
 
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from twinledger.functions.digests import row_digest
-from twinledger.functions.numbers import wide
+from twinledger.functions.numbers import product, wide
 from twinledger.functions.sql import any_of, array_of, named, one_if, quote, sum_of
 from twinledger.operators.distributions import running_totals
 from twinledger.operators.frames import sum_by, union_all
@@ -131,17 +131,17 @@ def _tally_crowded_amounts(pairing: Pairing, amounts: Sequence[str], by: Sequenc
     weights = {
         "partner_rows": "partner_rows",
         "partner_values": "partner_values",
-        "partner_cents": f"{wide('_cents')} * partner_values",
+        "partner_cents": product("_cents", "partner_values"),
     }
     partners = running_totals(sum_by(union_all(histograms), [*series, "_cents"], weights), series, "_cents", weights)
     above = "(total_partner_values - upto_partner_values)"
     per_value = {
-        "old": f"own_rows * {wide('_cents')} * total_partner_rows",
+        "old": f"own_rows * {product('_cents', 'total_partner_rows')}",
         "new": "own_rows * total_partner_cents",
         "raised": f"own_values * {above}",
         "lowered": "own_values * (upto_partner_values - partner_values)",
         "gain": f"own_values * (total_partner_cents - upto_partner_cents - {wide('_cents')} * {above})",
-        "loss": f"own_values * ({wide('_cents')} * upto_partner_values - upto_partner_cents)",
+        "loss": f"own_values * ({product('_cents', 'upto_partner_values')} - upto_partner_cents)",
     }
     measures = {
         f"{measure}_{amount}": sum_of(f"_{measure}", f"_position = {position}")

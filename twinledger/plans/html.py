@@ -16,6 +16,7 @@ th, td { border-bottom: 1px solid #ddd; padding: .25em .75em; text-align: left;
 
 
 def render_report(report: Mapping[str, object]) -> str:
+    """The HTML page for the report, with one foldable part per section."""
     sections = []
     for name, content in report.items():
         state = "" if isinstance(content, list) and len(content) > _OPEN_ROWS else " open"

@@ -47,6 +47,7 @@ class RunSettings:
 
     @property
     def sides(self) -> tuple[str, ...]:
+        """The systems that the run looks at."""
         return ("old",) if self.old_only or (self.old_dir and not self.new_dir) else ("old", "new")
 
 
@@ -90,4 +91,5 @@ class Journal:
         return {name: step.attempt for step in self.steps.values() if step.finished for name in step.tables}
 
     def table_names(self) -> list[str]:
+        """The stored tables that the run may read."""
         return [*self.reused_tables, *self.written_in_attempt()]

@@ -45,12 +45,12 @@ def publish_report(spark: SparkSession, source: Source, output_dir: str | None =
     if tables.present_pairs():
         tables.keep(store, comparison.comparisons)
     figures = tables.keep(store, headline)
-    write_report(tables, store)
+    write_report(store, gather_sections(tables, store))
     return figures
 
 
-def write_report(tables: Tables, store: Store, extras: Mapping[str, object] | None = None) -> str:
-    """Gather every section that the available tables allow, add the `extras`, and return the report's folder."""
+def gather_sections(tables: Tables, store: Store) -> dict[str, object]:
+    """Every section of the report that the available tables allow, each as a sorted list of records."""
     sections = _sections(tables)
 
     def fetch(name: str) -> list[dict] | dict:
@@ -62,14 +62,19 @@ def write_report(tables: Tables, store: Store, extras: Mapping[str, object] | No
         rows.sort(key=lambda row: [(value is None, value) for value in row])
         return [row.asDict(recursive=True) for row in rows]
 
-    report = {"generated_at": datetime.now(timezone.utc).isoformat(timespec="seconds")}
-    report |= zip(sections, concurrently(tables.spark, fetch, sections))
-    report |= {"summary": report["summary"][0], **(extras or {})}
+    gathered = dict(zip(sections, concurrently(tables.spark, fetch, sections)))
+    return gathered | {"summary": gathered["summary"][0]}
+
+
+def write_report(store: Store, sections: Mapping[str, object]) -> str:
+    """Store the sections as JSON and HTML in place of the earlier report, and return its folder."""
+    report = {"generated_at": datetime.now(timezone.utc).isoformat(timespec="seconds"), **sections}
     texts = {JSON_FILE: json.dumps(report, indent=1, ensure_ascii=False), HTML_FILE: render_report(report)}
     return store.write_texts(REPORT, texts)
 
 
 def read_report(store: Store) -> dict:
+    """The data of the current report."""
     return json.loads(store.folder(REPORT).read_text(JSON_FILE))
 
 

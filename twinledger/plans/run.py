@@ -100,6 +100,7 @@ class Run:
         return self
 
     def raise_if_failed(self) -> Run:
+        """Turn a failed step into an exception. A halt is a gate's verdict, not a failure."""
         for name, step in self.journal.steps.items():
             if step.status == FAILED:
                 raise RunFailedError(f"step '{name}' failed: {step.errors[-1]}")

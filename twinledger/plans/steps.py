@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +26,7 @@ from twinledger.jobs.reconciliation import old_reconciliation
 from twinledger.operators.pairing import PairSpec
 from twinledger.plans.exports import ANALYSIS_TABLES, export_tables
 from twinledger.plans.journal import Journal, RunSettings, StepOutcome
-from twinledger.plans.report import write_report
+from twinledger.plans.report import gather_sections, write_report
 from twinledger.session import concurrently
 from twinledger.sources import landing
 from twinledger.sources.store import Store
@@ -56,13 +58,19 @@ class Work:
     outcome: StepOutcome
 
     def save(self, name: str, table: DataFrame) -> DataFrame:
+        """Store a table as this step's, and return it as read back."""
         self.tables[name] = self.store.write(name, table)
         self.outcome.tables.append(name)
         return self.tables[name]
 
     def keep(self, *chains: Sequence[Result]) -> None:
         """Store the results of each chain in order, and the chains side by side."""
-        concurrently(self.tables.spark, lambda chain: [self.save(r.name, r(self.tables)) for r in chain], chains)
+
+        def keep_in_order(chain: Sequence[Result]) -> None:
+            for result in chain:
+                self.save(result.name, result(self.tables))
+
+        concurrently(self.tables.spark, keep_in_order, chains)
 
     def warn(self, warnings: Iterable[str]) -> None:
         self.outcome.warnings.extend(warnings)
@@ -143,9 +151,10 @@ def compare(work: Work) -> None:
 def report(work: Work) -> None:
     """Export the analysis tables and write the report."""
     stored = {result.name: result(work.tables) for result in ANALYSIS_TABLES if result.name in work.tables}
-    exports = export_tables(work.store, stored)
+    halves = [partial(export_tables, work.store, stored), partial(gather_sections, work.tables, work.store)]
+    exports, sections = concurrently(work.tables.spark, call, halves)
     locations = [{"table_name": e.table_name, "file_format": e.file_format, "location": e.location} for e in exports]
-    write_report(work.tables, work.store, {"exports": locations, "run": asdict(work.journal)})
+    write_report(work.store, sections | {"exports": locations, "run": asdict(work.journal)})
 
 
 STEPS: dict[str, Callable[[Work], None]] = {

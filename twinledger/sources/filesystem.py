@@ -42,6 +42,7 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._statuses())
 
     def entries(self) -> list[Entry]:
+        """What the folder holds, with sizes, sorted by name."""
         entries = []
         for status in self._statuses():
             path = status.getPath()

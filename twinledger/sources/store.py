@@ -47,6 +47,7 @@ class Store:
         self.root = Folder(spark, location or f"{_shared_folder(spark)}/twinledger-{uuid.uuid4().hex}")
 
     def has(self, name: str) -> bool:
+        """Whether some version has been written completely."""
         return self._current(name) is not None
 
     def folder(self, name: str) -> Folder:
@@ -67,6 +68,7 @@ class Store:
         return dict(zip(tables, concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)))
 
     def read(self, name: str, file_format: str = "parquet", schema: StructType | None = None) -> DataFrame:
+        """The current version of a table."""
         return self._load(self.folder(name), file_format, schema)
 
     def write_texts(self, name: str, files: Mapping[str, str]) -> str:

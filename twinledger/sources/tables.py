@@ -22,7 +22,7 @@ class Tables:
     """Tables by name: the given DataFrames, and for any other name `<folder>/<name>.parquet` or `.csv`.
 
     Handing one instance to several jobs lets them share what is known about the keys of each table
-    pair, and every `Result` that has been kept.
+    pair, and every `Result` that has been kept. For changed input, start with a new instance.
     """
 
     def __init__(

@@ -55,21 +55,21 @@ class BatchTable:
         """Store a batch's rows and return them as read back."""
         return self._store.write(self._part(batch_id), rows)
 
-    def read(self, columns: str | None = None) -> DataFrame:
-        """The rows of all complete parts. With `columns` declared, it is empty before the first batch."""
-        return self._read([part for part in self._parts() if self._store.has(part)], columns)
+    def read(self, columns: str | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all complete parts, or of those before a batch. With `columns` declared, there may be none."""
+        return self._read([part for part in self._parts(before) if self._store.has(part)], columns)
 
     def read_latest(self, columns: str, before: int | None = None) -> DataFrame:
         """The rows of the last complete part, or of the last one before a batch."""
-        earlier = [part for part in self._parts() if before is None or part < self._part(before)]
-        latest = next((part for part in reversed(earlier) if self._store.has(part)), None)
+        latest = next((part for part in reversed(self._parts(before)) if self._store.has(part)), None)
         return self._read([latest] if latest else [], columns)
 
     def _part(self, batch_id: int) -> str:
         return f"{self._name}/batch-{batch_id:010d}"
 
-    def _parts(self) -> list[str]:
-        return [f"{self._name}/{entry}" for entry in (self._store.root / self._name).names()]
+    def _parts(self, before: int | None) -> list[str]:
+        parts = (f"{self._name}/{entry}" for entry in (self._store.root / self._name).names())
+        return [part for part in parts if before is None or part < self._part(before)]
 
     def _read(self, parts: Sequence[str], columns: str | None) -> DataFrame:
         spark = self._store.spark
@@ -79,17 +79,19 @@ class BatchTable:
 
 
 class RunningTotals:
-    """Sums per group that are stored anew with each batch, as the totals before it plus its own."""
+    """Integer sums per group that are stored anew with each batch, as the totals before it plus its own."""
 
-    def __init__(self, store: Store, name: str, columns: str, by: Sequence[str]):
+    def __init__(self, store: Store, name: str, groups: str, measures: Sequence[str]):
+        """`groups` declares the grouping columns, as in 'day date'."""
         self._snapshots = BatchTable(store, name)
-        self._columns = columns
-        self._by = by
+        self._columns = ", ".join([groups, *(f"{measure} bigint" for measure in measures)])
+        self._measures = measures
 
     def add(self, batch_id: int, increments: DataFrame) -> None:
+        """Store the totals after a batch; a measure that the increments lack counts as 0."""
         before = self._snapshots.read_latest(self._columns, before=batch_id)
-        measures = [name for name in before.columns if name not in self._by]
-        self._snapshots.put(batch_id, sum_by(union_all([before, increments]), self._by, measures))
+        groups = [name for name in before.columns if name not in self._measures]
+        self._snapshots.put(batch_id, sum_by(union_all([before, increments]), groups, self._measures))
 
     def read(self) -> DataFrame:
         return self._snapshots.read_latest(self._columns)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +15,7 @@ from twinledger.sources.tables import Tables
 from twinledger.streaming.batches import UNTIL_CAUGHT_UP, BatchTable, RunningTotals, Trigger, start_stream, stream_table
 
 # All that the comparison needs of a claim.
-_PAYMENT_KEY: Sequence[str] = ("string(clm_id) AS clm_id", f"{PAYMENTS_DIGEST} AS payments")
+_PAYMENT_KEY = ("string(clm_id) AS clm_id", f"{PAYMENTS_DIGEST} AS payments")
 
 
 def stream_claim_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,7 +60,8 @@ def start_resend_watch(
 ) -> StreamingQuery:
     """Keep `daily_counts` current for a stream of corrections.
 
-    A message may come again at any time, so the ids seen stay in Spark's state store without a watermark.
+    A message may come again at any time and any number of times. Copies within a batch are combined
+    before they are shuffled, and the ids of earlier batches are looked up in the stored messages.
     """
     old_payments = _old_payments(old_claims)
     counts = named(
@@ -74,25 +73,27 @@ def start_resend_watch(
     )
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        first_seen = BatchTable(store, "resend_messages").put(batch_id, batch)
+        stored = BatchTable(store, "resend_messages")
+        seen = stored.read("resend_id bigint", before=batch_id)
+        first_seen = stored.put(batch_id, batch.distinct().join(seen.hint("merge"), "resend_id", "left_anti"))
         daily_counts(store).add(batch_id, _judge_payments(first_seen, old_payments).select("sent_day", *counts))
 
     narrow = messages.selectExpr(
         "resend_id", *_PAYMENT_KEY, "date(sent_at) AS sent_day", "resend_kind = 'void' AS is_void"
     )
-    return start_stream(narrow.dropDuplicates(["resend_id"]), store, "resend_watch", count_batch, trigger)
+    return start_stream(narrow, store, "resend_watch", count_batch, trigger)
 
 
 def monthly_counts(store: Store) -> RunningTotals:
-    columns = "service_month bigint, new_claims bigint, phantom bigint, payment_changed bigint, fabricated bigint"
-    return RunningTotals(store, "monthly_counts", columns, by=["service_month"])
+    """The stored counts of compared claims per month of service."""
+    counts = ["new_claims", "phantom", "payment_changed", "fabricated"]
+    return RunningTotals(store, "monthly_counts", "service_month bigint", counts)
 
 
 def daily_counts(store: Store) -> RunningTotals:
-    columns = "sent_day date, messages bigint, voided bigint, unknown_claims bigint"
-    return RunningTotals(
-        store, "daily_counts", f"{columns}, payments_right bigint, payments_wrong bigint", by=["sent_day"]
-    )
+    """The stored counts of corrections per day on which they were sent."""
+    counts = ["messages", "voided", "unknown_claims", "payments_right", "payments_wrong"]
+    return RunningTotals(store, "daily_counts", "sent_day date", counts)
 
 
 def _old_payments(old_claims: DataFrame) -> DataFrame:

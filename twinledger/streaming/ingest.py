@@ -32,9 +32,8 @@ def start_claim_ingest(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         loaded = load_feeds(files, batch, [CLAIM_FEED], carried=["file_id", "line_id"])
-        stored = dict(
-            concurrently(store.spark, lambda name: (name, BatchTable(store, name).put(batch_id, loaded[name])), loaded)
-        )
+        parts = concurrently(store.spark, lambda name: BatchTable(store, name).put(batch_id, loaded[name]), loaded)
+        stored = dict(zip(loaded, parts))
         accepted = [
             stored[name].select("file_id", *named(side=literal(side), accepted_lines="1", paid_cents=PAID_CENTS))
             for side, name in CLAIM_FEED.tables.items()
@@ -46,5 +45,6 @@ def start_claim_ingest(
 
 
 def file_totals(store: Store) -> RunningTotals:
-    columns = "file_id bigint, side string, accepted_lines bigint, rejected_lines bigint, paid_cents bigint"
-    return RunningTotals(store, "file_totals", columns, by=["file_id", "side"])
+    """The stored counts of lines, and the sum of payments, per file."""
+    measures = ["accepted_lines", "rejected_lines", "paid_cents"]
+    return RunningTotals(store, "file_totals", "file_id bigint, side string", measures)
