@@ -43,6 +43,12 @@ def test_attach_does_not_broadcast_a_large_dimension(facts, dimension):
     assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_table_is_narrowed_only_by_few_keys(spark, dimension):
+    wanted = literal_table(spark, "key bigint", [[1], [1], [2], [None]])
+    assert rows_of(skew.narrowed_to(dimension, wanted)) == [(1, -1)]
+    assert skew.narrowed_to(dimension, wanted, max_broadcast_rows=3) is dimension
+
+
 def test_tiled_join_spreads_the_pairs_of_one_key(monkeypatch, spark):
     monkeypatch.setattr(skew, "TILE_SIDE", 10)
     left = spark.range(150).selectExpr("if(id < 140, 0, id) AS key", "id AS a")

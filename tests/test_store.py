@@ -1,5 +1,7 @@
 """A stored table is replaced as a whole or not at all, and nothing is ever deleted."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from tests.comparing import rows_of
@@ -41,3 +43,10 @@ def test_csv_gives_back_every_value(spark, tmp_path):
 
 def test_the_default_store_lies_in_the_shared_folder(spark):
     assert Store(spark).root.location.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        Store(SimpleNamespace(sparkContext=context, conf={}))

@@ -1,17 +1,23 @@
 """Streams give the batch result however their input is cut up, even if they crash before a batch is committed."""
 
 import random
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, awkward_tables, write_tables
-from tests.comparing import assert_matches_sql, connect
-from twinledger import Store
+from tests.builders import arrow_table, as_new, awkward_tables, claim, tables_of, write_tables
+from tests.comparing import assert_matches_sql, connect, rows_of
+from twinledger import Store, layout
 from twinledger.streaming import results_sql
-from twinledger.streaming.batches import BatchTable
-from twinledger.streaming.comparison import stream_claim_comparison, stream_daily_resends
+from twinledger.streaming.batches import BatchTable, stream_table
+from twinledger.streaming.comparison import (
+    daily_counts,
+    start_resend_watch,
+    stream_claim_comparison,
+    stream_daily_resends,
+)
 from twinledger.streaming.ingest import stream_claim_ingest
 from twinledger.streaming.reconciliation import stream_reconciliation
 
@@ -56,3 +62,18 @@ def test_a_replayed_batch_counts_once(monkeypatch, spark, awkward_dir, tmp_path,
             BatchTable(store, name).read().count() for name in ("carrier_claims", "new_carrier_claims", "quarantine")
         ]
         assert (sum(stored[:2]), stored[2]) == result.selectExpr("sum(accepted_lines)", "sum(rejected_lines)").first()
+
+
+def test_a_message_counts_once_however_often_and_late_it_arrives(spark, tmp_path):
+    old = [claim("A", 1)]
+    message = {"resend_id": 9, "sent_at": datetime(2011, 3, 1, 23, 59), "resend_kind": "replace", **as_new(old)[0]}
+    much_later = message | {"resend_id": 2, "sent_at": datetime(2012, 1, 1), "line_nch_pmt_amt_13": None}
+    arrivals = tmp_path / "resent_claims.parquet"
+    arrivals.mkdir()
+    for number, rows in enumerate([[much_later], [message] * 50, [message, much_later]]):
+        pq.write_table(arrow_table("resent_claims", rows), arrivals / f"{number}.parquet")
+
+    store = Store(spark, tmp_path / "out")
+    messages = stream_table(spark, tmp_path, "resent_claims", layout.RESEND_SCHEMA, files_per_batch=1)
+    start_resend_watch(messages, tables_of(spark, carrier_claims=old).old.claims, store).awaitTermination()
+    assert rows_of(daily_counts(store).read()) == [(date(2011, 3, 1), 1, 0, 0, 1, 0), (date(2012, 1, 1), 1, 0, 0, 0, 1)]

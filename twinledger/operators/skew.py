@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from twinledger.functions.sql import named, one_of, quote
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_KEYS = 1_000_000
 # Hot keys are found by counting rows per hash bucket, which takes a narrow scan and next to no shuffle.
 KEY_BUCKETS = 1 << 14
 ROWS_PER_SALT = 10_000
@@ -78,6 +79,16 @@ def attach(
     return lookup(facts, dimension, keys, how)
 
 
+def narrowed_to(table: DataFrame, wanted_keys: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """At least the table's rows with the wanted keys: just those if the keys are few enough to broadcast, else all.
+
+    It spares a large table its shuffle when it is about to be joined with a small batch.
+    """
+    if wanted_keys.count() > max_broadcast_rows:
+        return table
+    return table.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of distinct rows for keys that are frequent on both sides.
 

@@ -9,7 +9,7 @@ from twinledger import layout
 from twinledger.functions.claims import IS_FABRICATED, PAYMENTS_DIGEST
 from twinledger.functions.dates import month_of
 from twinledger.functions.sql import named, one_if
-from twinledger.operators.skew import lookup
+from twinledger.operators.skew import lookup, narrowed_to
 from twinledger.sources.store import Store, materialize
 from twinledger.sources.tables import Tables
 from twinledger.streaming.batches import UNTIL_CAUGHT_UP, BatchTable, RunningTotals, Trigger, start_stream, stream_table
@@ -74,7 +74,7 @@ def start_resend_watch(
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         stored = BatchTable(store, "resend_messages")
-        seen = stored.read("resend_id bigint", before=batch_id)
+        seen = narrowed_to(stored.read("resend_id bigint", before=batch_id), batch.select("resend_id"))
         first_seen = stored.put(batch_id, batch.distinct().join(seen.hint("merge"), "resend_id", "left_anti"))
         daily_counts(store).add(batch_id, _judge_payments(first_seen, old_payments).select("sent_day", *counts))
 
@@ -103,6 +103,7 @@ def _old_payments(old_claims: DataFrame) -> DataFrame:
 
 def _judge_payments(rows: DataFrame, old_payments: DataFrame) -> DataFrame:
     """Add whether the old system has the row's claim id (`is_known`), and with the same 13 payments (`agrees`)."""
-    known = lookup(rows, old_payments.selectExpr("clm_id", "true AS is_known").distinct(), ["clm_id"], "left")
-    agreeing = old_payments.selectExpr("*", "true AS agrees")
+    relevant = narrowed_to(old_payments, rows.select("clm_id"))
+    known = lookup(rows, relevant.selectExpr("clm_id", "true AS is_known").distinct(), ["clm_id"], "left")
+    agreeing = relevant.selectExpr("*", "true AS agrees")
     return lookup(known, agreeing, ["clm_id", "payments"], "left", skew_of=rows).fillna(False, ["is_known", "agrees"])
