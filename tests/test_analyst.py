@@ -76,6 +76,7 @@ def test_a_failing_statement_gives_a_message(spark, tables, statement):
 
 def test_tables_can_be_described(spark, tables):
     assert analyst.adhoc_sql_preview(spark, tables, "describe beneficiary_summary").count() == 33
+    assert ("new_carrier_claims",) in rows_of(analyst.adhoc_sql_preview(spark, tables, "SHOW TABLES"), "tableName")
 
 
 @pytest.mark.parametrize(("question", "topic"), QUESTIONS.items())

@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql.types import StructType
@@ -150,3 +151,40 @@ def test_text_survives_loading_whatever_it_holds(spark, names):
     lines = literal_table(spark, "file_id bigint, raw_line binary", rows)
     loaded = parse_lines(lines, files, StructType.fromDDL("a string, n int, b string")).accepted()
     assert rows_of(loaded, "n", "a", "b") == [(number, text or None, text or None) for number, text in enumerate(texts)]
+
+
+def parsed_by_python(raw_line: bytes) -> tuple | None:
+    """A line of text, int, bigint and amount by Python's own decoder and CSV reader; None if it is to be rejected."""
+    try:
+        text = raw_line.decode().removesuffix("\r")
+    except UnicodeDecodeError:
+        return None
+    # An unclosed quote swallows the marker at the end.
+    *fields, marker = next(csv.reader([f"{text},end"]))
+    forms = [".*", r"(-?[0-9]+)?", r"(-?[0-9]+)?", r"(-?0*[0-9]{1,13}(\.[0-9][0-9]?)?)?"]
+    if marker != "end" or len(fields) != 4 or not all(map(re.fullmatch, forms, fields)):
+        return None
+    values = tuple(kind(field) if field else None for kind, field in zip((str, int, int, float), fields))
+    fits = all(-(2**bits) <= (value or 0) < 2**bits for value, bits in zip(values[1:], (31, 63)))
+    return values if fits else None
+
+
+def test_randomly_damaged_lines_are_judged_as_python_does(spark):
+    rng = random.Random(9)
+    sound = [b"ab,2147483647,9223372036854775807,1.50", b'"a,""b",-2147483648,-9223372036854775808,-0.1', b",0,,12"]
+    undecodable = map(bytes.fromhex, ["c080", "e09fbf", "eda080", "f4908080", "f5808080", "e282", "80"])
+    damage = [b"", *(character.encode() for character in ',"-. 0789é😀\ufffd'), *undecodable]
+    raw_lines = set()
+    while len(raw_lines) < 5_000:
+        line = rng.choice(sound)
+        for _ in range(rng.randrange(1, 4)):
+            at = rng.randrange(len(line) + 1)
+            line = line[:at] + rng.choice(damage) + line[at + rng.randrange(2) :]
+        raw_lines.add(line + rng.choice([b"", b"\r"]))
+
+    files = literal_table(spark, "file_id bigint, names array<string>", [(1, list("ABCD"))])
+    lines = literal_table(spark, "file_id bigint, raw_line binary", [(1, line) for line in raw_lines])
+    parsed = parse_lines(lines, files, StructType.fromDDL("a string, b int, c bigint, d double"))
+    accepted = {bytes(row[-1]): row[:-1] for row in parsed.accepted("raw_line").collect()}
+    assert accepted == {line: values for line in raw_lines if (values := parsed_by_python(line))}
+    assert len(accepted) > 100 and len(accepted) + parsed.rejected().count() == len(raw_lines)

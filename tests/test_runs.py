@@ -66,6 +66,9 @@ def test_a_stored_run_can_be_queried(finished, capsys):
     assert "T4" in capsys.readouterr().out
     assert main(["job", "fabricated_beneficiaries", "--from-run", finished]) == 0
     assert "ZZ1" in capsys.readouterr().out
+    assert main(["sql", "SELECT string(raw_line) FROM quarantine", "--from-run", finished]) == 0
+    assert "a,line,cut,short" in capsys.readouterr().out
+    assert main(["job", "file_pair_checks", "--from-run", finished]) == 0
     assert main(["sql", "DROP VIEW carrier_claims", "--from-run", finished]) == 1
 
 
@@ -124,6 +127,8 @@ def test_missing_input_gives_a_clear_error(spark, tmp_path, capsys):
     tables = write_tables(tmp_path / "in", beneficiary_summary=SUMMARIES)
     assert main(["run", "--tables", tables, "--output", str(tmp_path)]) == 1
     assert "no table 'carrier_claims'" in capsys.readouterr().err
+    assert main(["run", "--reuse-tables", "--output", str(tmp_path)]) == 1
+    assert "no table 'beneficiary_summary'" in capsys.readouterr().err
     assert main(["run", "--old", str(tmp_path / "nowhere"), "--output", str(tmp_path)]) == 1
     assert "folder does not exist" in capsys.readouterr().out
 

@@ -10,7 +10,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger import layout
-from twinledger.jobs import comparison, discrepancies, findings, matching, patterns, release, statistics, validation
+from twinledger.functions.sql import quote
+from twinledger.jobs import (
+    comparison,
+    discrepancies,
+    findings,
+    matching,
+    patterns,
+    reconciliation,
+    release,
+    statistics,
+    validation,
+)
 from twinledger.operators.comparison import AMOUNT_CHECKS, FIELD_CHECKS, changed_cells
 from twinledger.operators.frames import literal_table
 from twinledger.operators.preview import Preview, preview_sql
@@ -32,7 +43,7 @@ STORED_RESULTS = (
     matching.beneficiary_matches,
     matching.claim_matches,
     discrepancies.pair_details,
-    validation.old_reconciliation,
+    reconciliation.old_reconciliation,
     validation.validation_results,
     comparison.comparisons,
 )
@@ -175,12 +186,13 @@ def choose_topic(question: str) -> str:
 
 
 def _preview(tables: Tables, statement: str) -> Preview:
+    """Offer the tables that the statement mentions as views, or all of them for SHOW, and run it."""
     mentioned = _words(statement)
-    views = tables.system_tables()
+    views = {name: tables[name] for name in tables.names() if name.lower() in mentioned or "show" in mentioned}
     views |= {result.name: result(tables) for result in STORED_RESULTS if result.name in mentioned}
     views |= {job.__name__: job(tables.spark, tables) for job in JOB_VIEWS if job.__name__ in mentioned}
     for name, table in views.items():
-        table.createOrReplaceTempView(name)
+        table.createOrReplaceTempView(quote(name))
     return preview_sql(tables.spark, statement)
 
 

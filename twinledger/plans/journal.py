@@ -77,6 +77,10 @@ class Journal:
     reused_tables: list[str] = field(default_factory=list)
     steps: dict[str, StepOutcome] = field(default_factory=dict)
 
+    @staticmethod
+    def is_stored(store: Store) -> bool:
+        return store.has(_NAME)
+
     @classmethod
     def load(cls, store: Store) -> Journal:
         record = json.loads(store.folder(_NAME).read_text(_FILE))

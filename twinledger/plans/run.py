@@ -133,8 +133,7 @@ class Run:
             for name in names:
                 if name in given:
                     tables[name] = given[name]
-        if "receive" in self.journal.steps and "load" not in self.journal.steps:
-            open_deliveries(tables, self.journal)
+        open_deliveries(tables, self.journal)
         return tables
 
 
@@ -143,9 +142,12 @@ def _loaded_tables(settings: RunSettings) -> list[str]:
 
 
 def _journal_for_reuse(store: Store, settings: RunSettings) -> Journal:
+    """A fresh journal that takes over the loaded tables of the last run, as far as they are still there."""
+    if not Journal.is_stored(store):
+        return Journal(settings)
     earlier = Journal.load(store)
     settings = replace(settings, notes_dir=settings.notes_dir or earlier.settings.notes_dir)
     if earlier.settings.tables_dir:
         return Journal(replace(settings, reuse_tables=False, tables_dir=earlier.settings.tables_dir))
-    worth_keeping = {*_loaded_tables(settings), "inventory"}
-    return Journal(settings, reused_tables=[name for name in earlier.table_names() if name in worth_keeping])
+    worth_keeping = {*_loaded_tables(settings), "inventory"}.intersection(earlier.table_names())
+    return Journal(settings, reused_tables=sorted(filter(store.has, worth_keeping)))

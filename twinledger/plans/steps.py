@@ -78,10 +78,9 @@ class Work:
 
 def open_deliveries(tables: Tables, journal: Journal) -> None:
     """Make the run's `delivery_files` and `delivery_lines` available, if they are given or have landed."""
-    settings = journal.settings
-    if settings.deliveries_dir:
-        given = Tables(tables.spark, settings.deliveries_dir)
-        tables["delivery_files"] = given["delivery_files"].where(one_of("side", settings.sides))
+    given = Tables(tables.spark, journal.settings.deliveries_dir)
+    if "delivery_files" in given:
+        tables["delivery_files"] = given["delivery_files"].where(one_of("side", journal.settings.sides))
         tables["delivery_lines"] = given["delivery_lines"]
     elif "landed_splits" in tables:
         tables["delivery_lines"] = landing.delivery_lines(tables["landed_bytes"], tables["landed_splits"])

@@ -53,6 +53,11 @@ class Tables:
             if name in (pair.old_table, pair.new_table):
                 del self._pairings[pair]
 
+    def names(self) -> set[str]:
+        """The names of all tables there are."""
+        files = (name.rpartition(".") for name in (self._folder.names() if self._folder else []))
+        return {*self._frames, *(stem for stem, _, ending in files if ending in _READ_OPTIONS)}
+
     def keep(self, store: Store, result: Result) -> DataFrame:
         """Write a result to the store; later uses read it from there."""
         self[result.name] = store.write(result.name, result(self))
