@@ -54,8 +54,7 @@ def _resume(options: argparse.Namespace) -> int:
 
 def _jobs(options: argparse.Namespace) -> int:
     """List the jobs."""
-    for name, job in all_jobs().items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
     return 0
 
 

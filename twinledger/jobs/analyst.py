@@ -27,6 +27,7 @@ from twinledger.operators.frames import literal_table
 from twinledger.operators.preview import Preview, preview_sql
 from twinledger.sources.tables import Source, Tables, open_tables
 
+# Both sides are reduced to distinct rows first; what skew remains is left to adaptive execution.
 PHANTOMS_PER_BENEFICIARY = """
 SELECT /*+ MERGE(known) */ desynpuf_id, sum(copies) AS phantom_claims
 FROM (SELECT desynpuf_id, clm_id, count(*) AS copies FROM new_carrier_claims GROUP BY desynpuf_id, clm_id) AS held

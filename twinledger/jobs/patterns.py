@@ -103,6 +103,7 @@ def payment_ratio_by_slot(spark: SparkSession, source: Source) -> DataFrame:
 
 def nulled_fields(spark: SparkSession, source: Source) -> DataFrame:
     """Count the key claim fields that the new system wiped, and how often a genuine claim's payment changed as well."""
+    # One bit per field, the payment last, says whether it is filled: `had` in the old row and `has` in the new.
     filled = bit_mask(f"{column} IS NOT NULL" for column in (*WIPEABLE_FIELDS, layout.FIRST_PAYMENT))
     pairing = open_tables(spark, source).pairing(layout.CLAIM_PAIR)
     pairing = pairing.derive(had=filled, has=filled, is_genuine=IS_GENUINE)
@@ -127,6 +128,7 @@ def defect_cooccurrence(spark: SparkSession, source: Source) -> DataFrame:
     digests = {kind: row_digest(columns) for kind, columns in CHANGE_KINDS.items()}
     pairing = open_tables(spark, source).pairing(layout.CLAIM_PAIR).derive(**digests)
     couples = list(combinations(sorted(CHANGE_KINDS), 2))
+    # A tally counts the pairs with either kind; those with both follow by inclusion and exclusion.
     differences = each(list(CHANGE_KINDS)) | {f"{a}_or_{b}": [a, b] for a, b in couples}
     totals = sum_by(tally_pairs(pairing, differences), [], ["pairs", *(f"diff_{name}" for name in differences)])
     counts = array_of(f"array(diff_{a}, diff_{b}, diff_{a}_or_{b})" for a, b in couples)

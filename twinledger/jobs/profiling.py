@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,15 +91,12 @@ def value_distributions(spark: SparkSession, source: Source) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """List the keys that several rows hold, with the number of `copies` and of different `versions` among them."""
-    tables, repeated = open_tables(spark, source), []
-    for pair, year in ((layout.SUMMARY_PAIR, "summary_year"), (layout.CLAIM_PAIR, "int(NULL)")):
-        for name in (pair.old_table, pair.new_table):
-            digest = row_digest(quote(column) for column in tables[name].columns if column not in pair.keys)
-            rows = tables[name].select(*named(record_id=f"string({pair.keys[0]})", summary_year=year, digest=digest))
-            versions = rows.where("record_id IS NOT NULL").groupBy("record_id", "summary_year", "digest").count()
-            keys = versions.groupBy("record_id", "summary_year").agg(*named(copies="sum(count)", versions="count(*)"))
-            repeated.append(keys.where("copies > 1").selectExpr(f"{literal(name)} AS table_name", "*"))
-    return union_all(repeated)
+    tables = open_tables(spark, source)
+    return union_all(
+        _repeated_keys(tables[name], pair.keys).selectExpr(f"{literal(name)} AS table_name", "*")
+        for pair in layout.TABLE_PAIRS
+        for name in (pair.old_table, pair.new_table)
+    )
 
 
 def invalid_dates(spark: SparkSession, source: Source) -> DataFrame:
@@ -161,3 +159,15 @@ def anomaly_warnings(found: DataFrame) -> list[str]:
     """A sentence with the number of high-severity anomalies, if there are any."""
     severe = found.where("severity = 'high'").count()
     return [f"{severe} high-severity anomalies"] if severe else []
+
+
+def _repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first key column becomes the text `record_id`. Rows cross the shuffle as digests."""
+    record_id, *others = keys
+    digest = row_digest(quote(column) for column in table.columns if column not in keys)
+    rows = table.where(f"{record_id} IS NOT NULL").select(
+        *others, *named(record_id=f"string({record_id})", digest=digest)
+    )
+    versions = rows.groupBy("record_id", *others, "digest").count()
+    counted = versions.groupBy("record_id", *others).agg(*named(copies="sum(count)", versions="count(*)"))
+    return counted.where("copies > 1")

@@ -130,32 +130,12 @@ def acceptance_quality_gates(spark: SparkSession, source: Source) -> DataFrame:
 def monitoring_gates(spark: SparkSession, source: Source) -> DataFrame:
     """Track the post-launch criteria: mismatch rates even across years and states, and line utilization unchanged."""
     tables = open_tables(spark, source)
-    counts = {"pairs": "pairs", "mismatched": "diff_tracked"}
-    cells = sum_by(
-        summary_tallies(tables, ["tracked"], by=["sp_state_code"]), ["summary_year", "sp_state_code"], counts
-    )
-    cuts = cells.selectExpr("stack(2, 'year', summary_year, 'state', sp_state_code) AS (cut, value)", *counts)
-    rate = f"struct(mismatched / pairs AS rate, {wide('mismatched')} AS mismatched, pairs)"
-    extremes = sum_by(cuts, ["cut", "value"], list(counts)).agg(
-        *named(
-            best_year=f"min(if(cut = 'year', {rate}, NULL))",
-            worst_year=f"max(if(cut = 'year', {rate}, NULL))",
-            worst_state=f"max(if(cut = 'state' AND value IS NOT NULL, {rate}, NULL))",
-            **{name: sum_of(wide(name), "cut = 'year'") for name in counts},
-        )
-    )
-    # Each figure is one division of exact integers, so a value right at its limit does pass.
-    yearly_spread = ratio(
-        "100 * (worst_year.mismatched * best_year.pairs - best_year.mismatched * worst_year.pairs)",
-        product("worst_year.pairs", "best_year.pairs"),
-    )
-    state_excess = ratio("worst_state.mismatched * pairs", "mismatched * worst_state.pairs")
     gates = [
-        Gate("yearly_stability", f"coalesce({yearly_spread}, 0)", "measured <= 0.5"),
-        Gate("geographic_uniformity", f"coalesce({state_excess}, 0)", "measured <= 2"),
+        Gate("yearly_stability", "coalesce(yearly_spread, 0)", "measured <= 0.5"),
+        Gate("geographic_uniformity", "coalesce(state_excess, 0)", "measured <= 2"),
         Gate("line_utilization", "coalesce(utilization_shift, 0)", "measured <= 5"),
     ]
-    return _judge(side_by_side(extremes, _utilization_shift(tables)), gates)
+    return _judge(side_by_side(_unevenness(tables), _utilization_shift(tables)), gates)
 
 
 def risk_scorecard(spark: SparkSession, source: Source) -> DataFrame:
@@ -205,6 +185,29 @@ def _judge(figures: DataFrame, gates: Sequence[Gate]) -> DataFrame:
     return figures.selectExpr("*", measured).selectExpr("gate", "measured", f"coalesce({verdict}, false) AS passed")
 
 
+def _unevenness(tables: Tables) -> DataFrame:
+    """How many points the yearly mismatch rates lie apart, and how many times the overall rate the worst state has."""
+    counts = {"pairs": "pairs", "mismatched": "diff_tracked"}
+    tallies = summary_tallies(tables, ["tracked"], by=["sp_state_code"])
+    cuts = tallies.selectExpr("*", "stack(2, 'year', summary_year, 'state', sp_state_code) AS (cut, value)")
+    rate = f"struct(mismatched / pairs AS rate, {wide('mismatched')} AS mismatched, pairs)"
+    extremes = sum_by(cuts, ["cut", "value"], counts).agg(
+        *named(
+            best_year=f"min(if(cut = 'year', {rate}, NULL))",
+            worst_year=f"max(if(cut = 'year', {rate}, NULL))",
+            worst_state=f"max(if(cut = 'state' AND value IS NOT NULL, {rate}, NULL))",
+            **{name: sum_of(wide(name), "cut = 'year'") for name in counts},
+        )
+    )
+    # Each figure is one division of exact integers, so a value right at its limit does pass.
+    yearly_spread = ratio(
+        "100 * (worst_year.mismatched * best_year.pairs - best_year.mismatched * worst_year.pairs)",
+        product("worst_year.pairs", "best_year.pairs"),
+    )
+    state_excess = ratio("worst_state.mismatched * pairs", "mismatched * worst_state.pairs")
+    return extremes.select(*named(yearly_spread=yearly_spread, state_excess=state_excess))
+
+
 def _utilization_shift(tables: Tables) -> DataFrame:
     """The largest change, in percentage points, in the share of claims with any one number of paid lines."""
     claims = union_all(

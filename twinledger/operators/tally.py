@@ -7,7 +7,7 @@ its partners follow from running totals over the partners' sorted amounts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -68,6 +68,7 @@ def _tally_ordinary(
     by: Sequence[str],
     by_new: Sequence[str],
 ) -> DataFrame:
+    """One tally row per pair."""
     flags = {column: quote(f"changed_{column}") for column in _columns_of(differences)}
     groups = [*pairing.key_columns, *map(old, by), *map(new, by_new)]
     compared = pairing.ordinary_pairs([*flags, *amounts, *by], [*flags, *amounts, *by_new]).selectExpr(
@@ -94,6 +95,7 @@ def _tally_ordinary(
 def _tally_crowded_differences(
     pairing: Pairing, differences: Mapping[str, Sequence[str]], by: Sequence[str], by_new: Sequence[str]
 ) -> DataFrame:
+    """The pairs that differ are all pairs less those that agree, and those follow from counts per value."""
     columns = _columns_of(differences)
     # All pairs agree in the empty set of columns, so position 0 counts the pairs themselves.
     column_sets = [(), *differences.values()]
@@ -115,25 +117,27 @@ def _tally_crowded_differences(
     )
 
 
+def _amount_histogram(rows: DataFrame, groups: Sequence[str], amounts: Iterable[str], prefix: str) -> DataFrame:
+    """Per group, amount (`_position`) and `_cents`: `<prefix>_rows`, with nulls under 0, and the non-null `_values`."""
+    cells = rows.selectExpr(*groups, f"posexplode({array_of(amounts)}) AS (_position, _value)")
+    counts = named(**{f"{prefix}_rows": "count(*)", f"{prefix}_values": "count(_value)"})
+    return materialize(cells.groupBy(*groups, "_position", *named(_cents="coalesce(_value, 0)")).agg(*counts))
+
+
 def _tally_crowded_amounts(pairing: Pairing, amounts: Sequence[str], by: Sequence[str]) -> DataFrame:
-    histograms = []
-    sides = pairing.crowded_rows([*amounts, *by], amounts)
-    for rows, side, groups, prefix in zip(sides, (old, new), (by, ()), ("own", "partner")):
-        grouping = [*pairing.key_columns, *map(side, groups)]
-        values = array_of(map(side, amounts))
-        cells = rows.selectExpr(*grouping, f"posexplode({values}) AS (_position, _value)")
-        histogram = cells.groupBy(*grouping, "_position", *named(_cents="coalesce(_value, 0)")).agg(
-            *named(**{f"{prefix}_rows": "count(*)", f"{prefix}_values": "count(_value)"})
-        )
-        histograms.append(materialize(histogram))
+    """An old value x gains, over the k partners above it, their sum minus k * x; its loss follows from those below."""
+    old_rows, new_rows = pairing.crowded_rows([*amounts, *by], amounts)
+    own = _amount_histogram(old_rows, [*pairing.key_columns, *map(old, by)], map(old, amounts), "own")
+    theirs = _amount_histogram(new_rows, pairing.key_columns, map(new, amounts), "partner")
 
+    # The old values join the partners' histogram without weight, so that each finds its running totals by equality.
     series = [*pairing.keys, "_position"]
     weights = {
         "partner_rows": "partner_rows",
         "partner_values": "partner_values",
         "partner_cents": product("_cents", "partner_values"),
     }
-    partners = running_totals(sum_by(union_all(histograms), [*series, "_cents"], weights), series, "_cents", weights)
+    partners = running_totals(sum_by(union_all([own, theirs]), [*series, "_cents"], weights), series, "_cents", weights)
     above = "(total_partner_values - upto_partner_values)"
     per_value = {
         "old": f"own_rows * {product('_cents', 'total_partner_rows')}",
@@ -149,8 +153,7 @@ def _tally_crowded_amounts(pairing: Pairing, amounts: Sequence[str], by: Sequenc
         for measure in per_value
     }
     return (
-        histograms[0]
-        .join(partners.hint("merge"), [*series, "_cents"])
+        own.join(partners.hint("merge"), [*series, "_cents"])
         .select("*", *named(**{f"_{measure}": value for measure, value in per_value.items()}))
         .groupBy(*pairing.key_columns, *map(old, by))
         .agg(*named(**measures))
