@@ -9,7 +9,7 @@ import pytest
 from twinledger.functions.dates import date_fault
 from twinledger.functions.digests import row_digest
 from twinledger.functions.numbers import cents, dollars, money_text, percent, rounded_ratio
-from twinledger.functions.sql import fits, literal, quote
+from twinledger.functions.sql import fits, how_many, literal, quote
 from twinledger.operators.frames import literal_table
 
 
@@ -72,3 +72,8 @@ def test_any_text_is_safe_as_literal_and_as_name(spark, text):
     assert spark.range(1).selectExpr(literal(text)).first()[0] == text
     name = text.replace("$", "")
     assert spark.range(1).toDF(name).selectExpr(quote(name)).columns == [name]
+
+
+def test_any_number_of_conditions_can_be_counted(spark):
+    count = how_many(f"x > {limit}" for limit in range(70))
+    assert evaluate(spark, "x int", [[None], [0], [31], [32], [99]], count) == [0, 0, 31, 32, 70]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -81,7 +82,12 @@ def one_if(condition: str) -> str:
 
 def bit_mask(conditions: Iterable[str]) -> str:
     """An integer whose bit i is set where the i-th condition holds."""
-    return added(f"if({condition}, {1 << bit}, 0)" for bit, condition in enumerate(conditions))
+    return _chain("|", (f"if({condition}, {1 << bit}, 0)" for bit, condition in enumerate(conditions)), "0")
+
+
+def how_many(conditions: Iterable[str]) -> str:
+    """How many of the conditions hold in a row. Counting bits spares an overflow check per condition."""
+    return added(f"bit_count({bit_mask(group)})" for group in batched(conditions, 31))
 
 
 def pick(choices: Iterable[str | int], position: str) -> str:

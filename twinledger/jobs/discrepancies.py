@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from twinledger import layout
 from twinledger.functions.claims import IS_GENUINE
 from twinledger.functions.numbers import dollars, percent, ratio
-from twinledger.functions.sql import added, array_of, as_rows, literal, named, pick, sum_of
+from twinledger.functions.sql import array_of, as_rows, how_many, literal, named, pick, sum_of
 from twinledger.jobs.tallies import IMPACT_CENTS, summary_tallies
 from twinledger.operators.frames import fill_groups, literal_table, sum_by, top_weighted_rows
 from twinledger.operators.pairing import changed, new, old, row_pairs
@@ -139,6 +139,7 @@ def _weighted_details(tables: Tables) -> DataFrame:
     details = pairs.select(
         *layout.SUMMARY_PAIR.keys, *named(sp_state_code=old("sp_state_code"), **flags, **deltas), "pairs"
     )
+    total = how_many(f"{flag} = 1" for flag in flags)
     return details.selectExpr(
-        "*", *(f"abs({delta}) AS abs_{delta}" for delta in deltas), f"{added(flags)} AS total_diffs"
+        "*", *(f"abs({delta}) AS abs_{delta}" for delta in deltas), f"{total} AS total_diffs"
     )

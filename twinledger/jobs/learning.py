@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from twinledger import layout
 from twinledger.functions.claims import CLAIM_YEAR, IS_FABRICATED, PAYMENTS_DIGEST
 from twinledger.functions.numbers import cents
-from twinledger.functions.sql import added, bit_mask, one_if
+from twinledger.functions.sql import bit_mask, how_many
 from twinledger.operators.frames import literal_table, sum_by
 from twinledger.operators.models import fit_logistic, score_by_evidence
 from twinledger.operators.tally import each, tally_pairs
@@ -27,7 +27,7 @@ CHANGE_FEATURES = {
 WEIGHT_PENALTY = 0.0005
 
 _FIRST_CENTS = cents(layout.FIRST_PAYMENT)
-_TRAILING_ZEROS = added(one_if(f"{_FIRST_CENTS} % {unit} = 0") for unit in (10, 100, 1000))
+_TRAILING_ZEROS = how_many(f"{_FIRST_CENTS} % {unit} = 0" for unit in (10, 100, 1000))
 # What a claim looks like apart from its ids. Made-up claims favour a few procedures and large, round amounts.
 CONTENT_TRAITS = {
     "procedure": "hcpcs_cd_1",
@@ -35,8 +35,8 @@ CONTENT_TRAITS = {
     "payment_size": f"floor(log2(1 + abs({layout.FIRST_PAYMENT})))",
     "payment_roundness": f"if({_FIRST_CENTS} = 0, -1, {_TRAILING_ZEROS})",
     "paid_in_full": f"{layout.FIRST_PAYMENT} = {layout.ALLOWED}_1",
-    "lines": added(one_if(f"{column} IS NOT NULL") for column in layout.slots(layout.PROCEDURE)),
-    "diagnoses": added(one_if(f"{column} IS NOT NULL") for column in layout.DIAGNOSES),
+    "lines": how_many(f"{column} IS NOT NULL" for column in layout.slots(layout.PROCEDURE)),
+    "diagnoses": how_many(f"{column} IS NOT NULL" for column in layout.DIAGNOSES),
     "multi_day": CHANGE_FEATURES["multi_day"],
 }
 

@@ -12,11 +12,11 @@ from twinledger.functions.claims import HAS_INVALID_DATE, IS_FABRICATED, IS_GENU
 from twinledger.functions.digests import row_digest
 from twinledger.functions.numbers import cents, product, ratio, wide
 from twinledger.functions.sql import (
-    added,
     any_of,
     as_rows,
     case_of,
     first_match,
+    how_many,
     literal,
     named,
     one_if,
@@ -148,7 +148,7 @@ def risk_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     domains = _defects_per_domain(open_tables(spark, source)).selectExpr(
         "*",
         f"{ratio('100D * defective', 'greatest(records, 1)')} AS defect_pct",
-        f"1 + {added(one_if(f'defect_pct > {literal(step)}') for step in SCORE_STEPS_PCT)} AS score",
+        f"1 + {how_many(f'defect_pct > {literal(step)}' for step in SCORE_STEPS_PCT)} AS score",
         f"{weight} AS weight",
     )
     scores = named(

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from twinledger import layout
 from twinledger.functions.claims import CLAIM_YEAR, LINE_QUALIFIES, REIMBURSED_CENTS, claim_lines
 from twinledger.functions.numbers import cents, dollars, percent, rounded_ratio
-from twinledger.functions.sql import added, any_of, array_of, as_rows, fits, literal, named, one_if, pick, sum_of
+from twinledger.functions.sql import any_of, array_of, as_rows, fits, how_many, literal, named, one_if, pick, sum_of
 from twinledger.operators.distributions import box_statistics, repeatable_sample
 from twinledger.operators.frames import fill_groups, literal_table, sum_by, top_rows, union_all
 from twinledger.sources.tables import Source, Tables, open_tables, reusable
 
 # Unused slots mostly hold a payment of 0, so 'not_null' counts nearly all 13 and 'non_zero' the lines really paid.
 POPULATED_SLOTS = {
-    "not_null": added(one_if(f"{payment} IS NOT NULL") for payment in layout.PAYMENTS),
-    "non_zero": added(one_if(f"{payment} <> 0") for payment in layout.PAYMENTS),
+    "not_null": how_many(f"{payment} IS NOT NULL" for payment in layout.PAYMENTS),
+    "non_zero": how_many(f"{payment} <> 0" for payment in layout.PAYMENTS),
 }
 PRIMARY_CODES = {"icd9_dgns_cd_1": layout.DIAGNOSIS_FORMAT, "prf_physn_npi_1": layout.PROVIDER_FORMAT}
 PERCENT_LEVELS = (25, 50, 75, 95, 99)

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.functions.numbers import percent, wide
-from twinledger.functions.sql import added, as_rows, case_of, fits, literal, named, one_if, outside, quote
+from twinledger.functions.sql import as_rows, case_of, fits, how_many, literal, named, outside, quote
 from twinledger.operators.frames import literal_table, sum_by, union_all
 
 RESULT_COLUMNS = ("check_name", "category", "total_checked", "issues_found", "issue_pct", "passed")
@@ -50,13 +50,13 @@ def out_of_range(column: str, bounds: tuple[int, int]) -> str:
 
 def filled_values(columns: Iterable[str]) -> str:
     """The `checked` of a format check: the row's values that are neither null nor only spaces."""
-    return added(one_if(f"trim({quote(column)}) <> ''") for column in columns)
+    return how_many(f"trim({quote(column)}) <> ''" for column in columns)
 
 
 def malformed_values(columns: Iterable[str], pattern: str) -> str:
     """The `issues` of a format check: the row's filled values that, outer spaces aside, don't fit the pattern."""
     blank_or_fitting = f" *+(?:{pattern})? *+"
-    return added(one_if(f"NOT {fits(quote(column), blank_or_fitting)}") for column in columns)
+    return how_many(f"NOT {fits(quote(column), blank_or_fitting)}" for column in columns)
 
 
 def run_checks(spark: SparkSession, data: Any, checks: Iterable[Check]) -> DataFrame:
