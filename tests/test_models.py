@@ -104,13 +104,12 @@ def test_the_scorecard_weighs_each_domain_by_its_defects(spark):
     ]
 
 
-@pytest.mark.parametrize("max_links_per_task", [0, 40, 10_000])
-def test_components_of_a_long_chain_a_star_and_couples(spark, max_links_per_task):
+def test_components_of_a_long_chain_a_star_and_couples(spark):
     nodes = [f"n{number}" for number in range(400)]
     random.Random(5).shuffle(nodes)
     chain, star, couples = nodes[:200], nodes[200:380], list(zip(nodes[380::2], nodes[381::2]))
     links = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *couples, *couples, (None, "n1")]
-    labels = connected_components(literal_table(spark, "a string, b string", links), max_links_per_task).toPandas()
+    labels = connected_components(literal_table(spark, "a string, b string", links)).toPandas()
     assert sorted(map(sorted, labels.groupby("component").node.agg(list))) == sorted(
         map(sorted, [chain, star, *couples])
     )

@@ -2,63 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from twinledger.functions.sql import named
-from twinledger.operators.skew import lookup
+from twinledger.operators.skew import attach
 from twinledger.sources.store import materialize
 
-# A graph that is counted to have no more links than this is finished in a single task.
-MAX_LINKS_PER_TASK = 200_000
-
 
-def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Give every `node` of the undirected links (`a`, `b`) a `component`: some node that is connected to it.
 
     Each pass merges every node into its neighbour of least hash, which shrinks chains and stars alike
-    by a constant factor, so the number of passes grows with the logarithm of the graph's size.
+    by a constant factor, so the number of passes grows with the logarithm of the largest component.
+    Passes go on until no link is left. Links of a node to itself or to null are ignored.
     """
-    return _label(links, max_links_per_task, depth=0)
-
-
-def _label(links: DataFrame, max_links_per_task: int, depth: int) -> DataFrame:
-    links = materialize(links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    if links.count() <= max_links_per_task:
-        return _label_in_one_task(links)
-
-    neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    leader = f"min(struct(xxhash64({depth}, neighbour), neighbour)).neighbour"
-    leaders = materialize(neighbours.groupBy("node").agg(*named(leader=leader)))
-    contracted = links
-    for end in ("a", "b"):
-        contracted = lookup(contracted, leaders.toDF(end, f"{end}_leader"), [end], skew_of=links)
-    labels = _label(contracted.selectExpr("a_leader AS a", "b_leader AS b"), max_links_per_task, depth + 1)
-    labelled = lookup(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-    return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
-
-
-def _label_in_one_task(links: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, node_type = {}, None
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parents[high] = low
-        if parents:
-            nodes = list(parents)
-            yield pa.record_batch(
-                {"node": pa.array(nodes, node_type), "component": pa.array(map(root, nodes), node_type)}
-            )
-
-    return links.coalesce(1).mapInArrow(union_find, links.toDF("node", "component").schema)
+    passes = []
+    links = _distinct_links(links)
+    while links.count():
+        neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+        leader = f"min(struct(xxhash64({len(passes)}, neighbour), neighbour)).neighbour"
+        leaders = materialize(neighbours.groupBy("node").agg(*named(leader=leader)))
+        passes.append(leaders)
+        for end in ("a", "b"):
+            links = attach(links, leaders.toDF(end, f"{end}_leader"), [end])
+        links = _distinct_links(links.selectExpr("a_leader AS a", "b_leader AS b"))
+
+    labels = (passes.pop() if passes else links).toDF("node", "component")
+    for leaders in reversed(passes):
+        labelled = attach(leaders, labels.toDF("leader", "component"), ["leader"], "left")
+        labels = materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
+    return labels
+
+
+def _distinct_links(links: DataFrame) -> DataFrame:
+    return materialize(links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())

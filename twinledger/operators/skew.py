@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -26,6 +27,11 @@ def shuffle_width(table: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def hashable_columns(table: DataFrame) -> list[str]:
+    """The quoted names of the columns that Spark can hash, which leaves out maps and variants."""
+    return [quote(name) for name, kind in table.dtypes if not re.search(r"\bmap<|\bvariant\b(?!:)", kind)]
+
+
 def bucket_of(keys: Iterable[str]) -> str:
     """Which of the `KEY_BUCKETS` a row's key falls into."""
     return f"(hash({', '.join(map(quote, keys))}) & {KEY_BUCKETS - 1})"
@@ -60,7 +66,7 @@ def lookup(
     entries = ", ".join(f"{bucket}, {count}" for bucket, count in hot.items())
     salts = f"if({one_of(bucket_of(keys), hot)}, map({entries})[{bucket_of(keys)}], 1)"
     # The partition id parts equal rows. Unlike a random number, it is the same when a lost task runs again.
-    scatter = f"xxhash64(spark_partition_id(), {', '.join(map(quote, facts.columns))})"
+    scatter = f"xxhash64(spark_partition_id(), {', '.join(hashable_columns(facts))})"
     salted = facts.selectExpr("*", f"int(pmod({scatter}, {salts})) AS _salt")
     repeated = dimension.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -24,6 +24,7 @@ RECOMMENDED_SETTINGS = {
     # Lets the old and the new side of a comparison share their generated classes.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -37,6 +37,16 @@ class Folder:
         filesystem, path = self._resolve(name)
         return filesystem.exists(path)
 
+    def create(self) -> None:
+        """Make the folder, with its parents, unless it is there."""
+        filesystem, path = self._resolve("")
+        filesystem.mkdirs(path)
+
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        filesystem, path = self._resolve("")
+        return filesystem.makeQualified(path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of what the folder holds; none if it does not exist."""
         return sorted(status.getPath().getName() for status in self._statuses())
@@ -51,11 +61,14 @@ class Folder:
         return sorted(entries, key=lambda entry: entry.name)
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file; it is an error if it exists."""
         filesystem, path = self._resolve(name)
         stream = filesystem.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

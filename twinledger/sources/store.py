@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,6 +16,7 @@ from twinledger.session import concurrently
 from twinledger.sources.filesystem import Folder, escape_glob
 
 _COMPLETE = "_COMPLETE"
+_FOLDER_LOCK = threading.Lock()
 _VERSION = re.compile(r"v\d{6}")
 
 _CSV_DIALECT = {
@@ -44,7 +46,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str | None = None):
         """Without a location, the store is a fresh folder under the session's `spark.checkpoint.dir`."""
         self.spark = spark
-        self.root = Folder(spark, location or f"{_shared_folder(spark)}/twinledger-{uuid.uuid4().hex}")
+        self.root = Folder(spark, location or scratch_location(spark))
 
     def has(self, name: str) -> bool:
         """Whether some version has been written completely."""
@@ -97,8 +99,22 @@ class Store:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once and cut its lineage, on shared storage that outlives any executor."""
-    return Store(table.sparkSession).write("intermediate", table)
+    """Compute a table once and cut its lineage, on shared storage that outlives any executor.
+
+    With `spark.cleaner.referenceTracking.cleanCheckpoints`, Spark frees the files once the table is out of use.
+    """
+    context = table.sparkSession.sparkContext
+    with _FOLDER_LOCK:
+        folder = _shared_folder(table.sparkSession)
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+    return table.checkpoint()
+
+
+def scratch_location(spark: SparkSession) -> str:
+    """A path that nothing uses yet, under the session's `spark.checkpoint.dir`."""
+    with _FOLDER_LOCK:
+        return f"{_shared_folder(spark)}/twinledger-{uuid.uuid4().hex}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
