@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.llm import decontamination, line_dedup, packing, quality, simhash, token_counts, token_files, warc
+from twinledger.llm import (
+    credentials,
+    decontamination,
+    line_dedup,
+    packing,
+    personal_data,
+    quality,
+    simhash,
+    token_counts,
+    token_files,
+    warc,
+)
+from twinledger.llm.spans import summarize_spans
 from twinledger.sources.store import scratch_location
 from twinledger.sources.tables import Source, open_tables
 
@@ -46,6 +58,16 @@ def warc_round_trip(spark: SparkSession, source: Source, output_dir: str | None
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def personal_data_spans(spark: SparkSession, source: Source) -> DataFrame:
+    """Where every document holds personal data, with counts of what the fixed patterns found."""
+    return summarize_spans(personal_data.find_personal_data(_documents(spark, source)), personal_data.PATTERN_KINDS)
+
+
+def secret_spans(spark: SparkSession, source: Source) -> DataFrame:
+    """Where every document holds credentials, with counts of what the fixed patterns found."""
+    return summarize_spans(credentials.find_secrets(_documents(spark, source)), credentials.PATTERN_KINDS)
+
+
 def benchmark_contamination(spark: SparkSession, source: Source) -> DataFrame:
     """For every document, whether it overlaps the table `benchmark`, and in how many items."""
     tables = open_tables(spark, source)
