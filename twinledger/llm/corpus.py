@@ -11,11 +11,10 @@ from twinledger.functions.sql import named
 from twinledger.operators.frames import literal_table
 from twinledger.operators.skew import hashable_columns
 
-LAST_ID = 2**63 - 1
 TEXT = "make_valid_utf8(coalesce(string(text), ''))"
-# Identifies a document and puts it in order even where ids are null or repeated. It is never null.
-KEY = f"named_struct('rank', coalesce(bigint(doc_id), {LAST_ID}), 'tie', xxhash64(doc_id IS NULL, {TEXT}))"
-KEY_TYPE = "struct<rank: bigint, tie: bigint>"
+# Identifies a document and puts it in order even where ids are null or repeated. No part of it is ever null.
+KEY = f"named_struct('no_id', doc_id IS NULL, 'id', coalesce(bigint(doc_id), 0), 'text_hash', xxhash64({TEXT}))"
+KEY_TYPE = "struct<no_id: boolean, id: bigint, text_hash: bigint>"
 
 
 def texts_of(documents: DataFrame) -> DataFrame:

@@ -53,6 +53,7 @@ _HARMLESS_RECIPES = {
         "(|/|//){lower:2-9}(/|.|_|-)(|{upper:1-1}){lower:2-9}(|{digit:1-4})"
         "(/|.|_|-)({lower:2-9}|{digit:1-8}).{lower:2-4}"
     ),
+    "file_name": 4 * "({upper:2-5}|{digit:2-8}|{digit:2-8}|{lower:2-8})(_|_|-|.)" + "({lower:2-4}|{upper:2-4})",
     "number": "{digit:4-20}(|.|-|/){digit:2-6}(|.|-|/){digit:2-8}",
     "uuid": "{hex:8-8}-{hex:4-4}-{hex:4-4}-{hex:4-4}-{hex:12-12}",
 }

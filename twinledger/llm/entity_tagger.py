@@ -7,7 +7,7 @@ import string
 import unicodedata
 import zlib
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import batched
 
@@ -49,6 +49,12 @@ class EntityTagger:
         self._feature_ids = {name: number for number, name in enumerate(frequent, _PADDING + 1)}
         steps = [self._labelled_tokens(some) for some in batched(examples, _EXAMPLES_PER_STEP)]
         self.field = fit_field(steps, _PADDING + 1 + len(frequent), len(self.kinds))
+        self._inner_shapes = {
+            (span.kind, self._features(word)[1])
+            for text, spans in examples
+            for span in spans
+            for word in text[span.start : span.end].split()[:-1]
+        }
 
     def find(self, texts: pa.Array) -> list[list[Span]]:
         """For each text, its runs of words with one entity label, without the punctuation around them."""
@@ -57,14 +63,25 @@ class EntityTagger:
         found = [[] for _ in range(len(texts))]
         for first, stop in runs_within(words.counts + REACH, _WORDS_PER_RUN):
             tokens, places = _lay_out(words, described, first, stop)
-            labels = self.field.label(tokens)
-            changes = np.flatnonzero(np.diff(labels))
-            for opening, closing in zip(changes[:-1] + 1, changes[1:]):
-                if labels[opening]:
-                    ends = words.bounds[first] + np.searchsorted(places, [opening, closing])
-                    found[words.text_of[ends[0]]] += _span_of(words, *ends, self.kinds[labels[opening]])
+            for opening, closing, kind in self._entities(words, words.bounds[first], self.field.label(tokens)[places]):
+                found[words.text_of[opening]] += _span_of(words, opening, closing, kind)
         return found
 
+    def _entities(self, words: Words, first_word: int, labels: np.ndarray) -> Iterator[tuple[int, int, str]]:
+        """The first word, last word and kind of each run of one label in one text.
+
+        Punctuation ends a run too, unless the examples had such a word inside that kind, as with an initial.
+        """
+        labels, opening = np.append(labels, 0), None
+        for at in np.flatnonzero(labels).tolist():
+            word, kind = first_word + at, self.kinds[labels[at]]
+            opening = word if opening is None else opening
+            spelled = words.distinct[words.codes[word]].as_py()
+            may_go_on = spelled[-1] not in _PUNCTUATION or (kind, self._features(spelled)[1]) in self._inner_shapes
+            if not (may_go_on and labels[at + 1] == labels[at] and words.text_of[word + 1] == words.text_of[word]):
+                yield opening, word, kind
+                opening = None
+
     def _labelled_tokens(self, examples: Sequence[Example]) -> tuple[Tokens, np.ndarray]:
         words = Words(pa.array([text for text, _ in examples]))
         described = np.array(self._describe(words.distinct.to_pylist()), np.int32).reshape(-1, _FEATURES_PER_WORD + 1)

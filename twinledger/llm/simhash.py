@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from twinledger.functions.sql import named
+from twinledger.functions.sql import array_of, named
 from twinledger.llm.bit_planes import BITS, near_groups
 from twinledger.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts
 from twinledger.llm.tasks import Columns, bounds_of, map_partitions, map_texts
 from twinledger.llm.words import Words
 from twinledger.operators.components import connected_components
-from twinledger.operators.frames import literal_table, union_all
+from twinledger.operators.frames import union_all
 from twinledger.operators.skew import attach, lookup
 from twinledger.sources.store import materialize
 
@@ -125,13 +125,12 @@ def _buckets(distinct: DataFrame, max_distance: int, max_bucket_size: int) -> Da
     parts, two near members agree on a whole part, so one finer mask per part loses no pair. Crowded buckets
     are split that way until none is left, be they due to the size of the corpus or to a mass of near copies.
     """
-    settled, masks = [], [0]
+    settled, masks, parts = [], [0], max_distance + 1
     crowded_members = distinct.selectExpr("0L AS mask", "fingerprint")
     while True:
-        splits = [(mask, finer) for mask in masks for finer in _finer_masks(mask, max_distance + 1)]
-        split_table = F.broadcast(literal_table(distinct.sparkSession, "mask bigint, finer bigint", splits))
-        members = crowded_members.join(split_table, "mask")
-        members = members.selectExpr("finer AS mask", "fingerprint & finer AS bucket", "fingerprint")
+        splits = (f"{mask}L, {array_of(f'{finer}L' for finer in _finer_masks(mask, parts))}" for mask in masks)
+        members = crowded_members.selectExpr("fingerprint", f"explode(map({', '.join(splits)})[mask]) AS mask")
+        members = members.selectExpr("mask", "fingerprint & mask AS bucket", "fingerprint")
         if settled:
             # Two series of splits can end in the same mask.
             members = members.distinct()

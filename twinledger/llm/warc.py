@@ -87,7 +87,7 @@ def read_archives(spark: SparkSession, location: str, strict: bool = True) -> Da
 
     # With only the path selected, Spark lists and deals out the files but reads none of them.
     listing = spark.read.load(escape_glob(location), "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    return map_partitions(listing.select("path"), read, _RECORD_COLUMNS)
+    return map_partitions(listing.selectExpr("_metadata.file_path AS path"), read, _RECORD_COLUMNS)
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
