@@ -14,7 +14,7 @@ from twinledger.llm.tokenizing import DEFAULT_TOKENIZER, tokenizer_file
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pé qui ro sü ta ve wi xo zu".split()
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = ["key", "row", "count", "copy", "removed", "lines", "fingerprint", "component", "kept", "length", "a.b"]
+CLASHING_NAMES = "key row count copy removed lines fingerprint component kept length a.b".split()
 
 
 def prose(seed: object, n_words: int) -> str:
@@ -60,8 +60,8 @@ def given_rows(table: str = "documents", *columns: str) -> list[tuple]:
 
 def library_ids(texts: list[str | None], name: str = DEFAULT_TOKENIZER) -> list[list[int]]:
     """What the tokenizer gives for each whole text."""
-    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def words_of(text: str | None) -> list[str]:

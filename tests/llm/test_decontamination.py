@@ -45,7 +45,7 @@ def test_overlaps_equal_those_of_brute_force(spark):
         item, rate = rng.choice(items), rng.choice([0, 0.1, 0.2, 0.3])
         quoted = [word if rng.random() > rate else "other" for word in item[rng.choice([0, 0, 2]) :]]
         documents.append([*prose(number, rng.choice([0, 9])).split(), *quoted, *prose(-number, number % 2 * 9).split()])
-    expected = [(d, i) for d, document in enumerate(documents) for i, item in enumerate(items) if overlaps(document, item)]
+    expected = [(d, i) for d, words in enumerate(documents) for i, item in enumerate(items) if overlaps(words, item)]
     assert 100 < len(expected) < 300
 
     document_rows, item_rows = (list(enumerate(map(" ".join, texts))) for texts in (documents, items))

@@ -30,8 +30,8 @@ def test_unique_items_anchor_the_alignment_rather_than_frequent_ones():
 
 
 def test_aligned_blocks_go_from_the_later_document_only(spark):
-    rows = [(5, text_of("xB CyD")), (2, text_of("ABCD")), (9, text_of("ABCD")), (11, text_of("zxw")), (1, text_of("qq"))]
-    documents = documents_of(spark, rows)
+    lines = {5: "xB CyD", 2: "ABCD", 9: "ABCD", 11: "zxw", 1: "qq"}
+    documents = documents_of(spark, [(doc_id, text_of(letters)) for doc_id, letters in lines.items()])
     expected = [(1, "qq"), (2, "ABCD"), (5, "xy"), (9, ""), (11, "zw")]
     assert rows_of(deduplicate_lines(documents)) == [(doc_id, text_of(left)) for doc_id, left in expected]
     assert rows_of(shared_blocks(documents)) == [(5, 2, 1, 3), (5, 2, 5, 5), (9, 2, 0, 3), (11, 5, 1, 1)]

@@ -79,7 +79,8 @@ def test_every_piece_has_its_ids_and_a_place_without_gaps(spark):
     layout = packing_layout(documents_of(spark, rows))
     assert rows_of(layout, "doc_id", "piece", "start", "length", "ids_crc32") == in_order(expected)
 
-    sequences = [list(group) for _, group in groupby(rows_of(layout, "sequence_id", "offset", "length"), lambda r: r[0])]
+    places = rows_of(layout, "sequence_id", "offset", "length")
+    sequences = [list(pieces) for _, pieces in groupby(places, lambda place: place[0])]
     for pieces in sequences:
         *starts, end = accumulate((length for *_, length in pieces), initial=0)
         assert [offset for _, offset, _ in pieces] == starts and end <= 2048

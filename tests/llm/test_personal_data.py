@@ -47,7 +47,7 @@ def tagged(tagger, text: str) -> list[tuple[str, str]]:
 
 def test_patterns_match_like_plain_regular_expressions():
     rng, kinds = random.Random(0), set()
-    bits = ["1", "0", "25", "256", "007", ".", ".", "1.2", " ", "-", "+", "(", "@", "a@b.c", "_", "é", "٣", "4111 1111 "]
+    bits = [*"10.. -+(@_é٣", "25", "256", "007", "1.2", "a@b.c", "4111 1111 "]
     for _ in range(20_000):
         text = "".join(rng.choices(bits, k=rng.randrange(16)))
         assert [span[:3] for span in pattern_spans(text)] == plain_matches(text)

@@ -18,7 +18,9 @@ COLUMNS = {
     queries.simhash_components: "fingerprint:string,component_id:bigint",
     queries.packed_sequences: LAYOUT,
     queries.token_file_round_trip: "start:bigint,n_tokens:bigint,ids_crc32:bigint",
-    queries.personal_data_spans: "n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,base_sha256:string,spans:string",
+    queries.personal_data_spans: (
+        "n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,base_sha256:string,spans:string"
+    ),
     queries.secret_spans: "n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
     queries.benchmark_contamination: "contaminated:boolean,n_items:bigint",
     queries.quality_verdicts: (

@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.comparing import rows_of
-from tests.llm.corpora import ODD_ROWS, documents_of, given_rows, in_order, prose, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, documents_of, given_rows, in_order, with_clashing_columns
 from twinledger import Tables
 from twinledger.llm.bit_planes import near_groups
 from twinledger.llm.queries import simhash_components

@@ -57,7 +57,7 @@ _HARMLESS = (
     "(#|##|###|####) ({new}|{thing}|people|items)(|,|.)",
     "(the name is long|dear to us|a patient reader|call it off|born free|the main road|Dear Customer,|we may miss it)",
 )
-_FILLER = "the a of and to in is it that was for on with as they we said will have not but from later also asked".split()
+_FILLER = "the a of and to in is it that was for on with as they we said will have not but from also asked".split()
 _ENTITY = re.compile(r"<(\w+):([^>]*)>")
 _BACKGROUND_WORDS = 60
 

@@ -42,5 +42,5 @@ def summarize_spans(found: DataFrame, pattern_kinds: Sequence[str]) -> DataFrame
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
     base = "filter(spans, span -> span.by_pattern)"
-    counts = {f"n_{kind}": f"bigint(size(filter({base}, span -> span.kind = {literal(kind)})))" for kind in pattern_kinds}
+    counts = {f"n_{kind}": f"bigint(size(filter({base}, one -> one.kind = {literal(kind)})))" for kind in pattern_kinds}
     return found.select("doc_id", *named(**counts, base_sha256=f"sha2({listed(base)}, 256)", spans=listed("spans")))

@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from twinledger.functions.sql import named
 from twinledger.llm import addressable_codes
 from twinledger.llm.corpus import keyed_texts, with_part_starts
 from twinledger.llm.files import create_empty_folder, open_file, published_file
@@ -68,7 +67,7 @@ def write_token_files(
 
     in_order = keyed_texts(documents).repartitionByRange(shuffle_width(documents), "key").sortWithinPartitions("key")
     files = with_part_starts(materialize(map_partitions(in_order, write, f"part int, {_MANIFEST}")), "n_tokens")
-    manifest = files.select("file", *named(first_token="part_start + first_token"), "n_tokens", "n_documents", "n_bytes")
+    manifest = files.withColumn("first_token", files.part_start + files.first_token).drop("part", "part_start")
     manifest.hint("rebalance").write.parquet(f"{location}/manifest")
     return read_manifest(spark, location)
 

@@ -41,7 +41,8 @@ def labelled_sha1(digest: bytes) -> str:
 
 def compress_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """One record as a gzip member. The block's digest and length are added; headers that are None are left out."""
-    complete = {**headers, "WARC-Block-Digest": labelled_sha1(hashlib.sha1(block).digest()), "Content-Length": len(block)}
+    block_digest = labelled_sha1(hashlib.sha1(block).digest())
+    complete = {**headers, "WARC-Block-Digest": block_digest, "Content-Length": len(block)}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in complete.items() if value is not None)]
     return zlib.compress(_BLANK_LINE.join(["\r\n".join(lines).encode(), block, b""]), COMPRESSION_LEVEL, _GZIP)
 
