@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_PREVIEW_ROWS = 50
-_INSPECTION = re.compile(r"(describe|desc|explain|show)\b", re.IGNORECASE)
+_EXPLAIN = re.compile(r"explain\b(?:\s+(?:extended|formatted|codegen|cost)\b)?", re.IGNORECASE)
+_INSPECTION = re.compile(r"Show|Describe")
+# In a parsed plan as JSON: a query that starts a program or calls a Java method.
+_RUNS_CODE = re.compile(r'\.ScriptTransformation"|"nameParts":"[^"]*\b(?:try_)?(?:reflect|java_method)]', re.IGNORECASE)
+
+
+class _NotReadOnlyError(ValueError):
+    """The statement parses, but could change something."""
 
 
 @dataclass(frozen=True)
@@ -25,15 +32,13 @@ class Preview:
 def preview_sql(spark: SparkSession, statement: str, max_rows: int = MAX_PREVIEW_ROWS) -> Preview:
     """The first rows in the statement's order, between a `place` from 1 and a `truncated` flag.
 
-    Besides DESCRIBE, EXPLAIN and SHOW only queries run: the statement is put in parentheses, where
-    Spark's own grammar admits nothing that writes. This prevents mistakes; it is no access control.
+    Only queries, SHOW and DESCRIBE run, and EXPLAIN of those. This prevents mistakes; it is no access control.
     """
-    statement = statement.strip().rstrip("; \t\n")
     try:
-        result = spark.sql(statement if _INSPECTION.match(statement) else f"({statement}\n)")
+        result = spark.sql(_read_only(spark, statement.strip().rstrip("; \t\n")))
         numbered = result.toDF(*(f"column_{number}" for number in range(len(result.columns))))
         fetched = numbered.limit(max_rows + 1).toArrow()
-    except ParseException as error:
+    except (ParseException, _NotReadOnlyError) as error:
         return Preview(error=f"Refused: not a single read-only query. {_first_line(error)}")
     except (PySparkException, Py4JJavaError) as error:
         return Preview(error=f"Query failed: {_first_line(error)}")
@@ -43,5 +48,20 @@ def preview_sql(spark: SparkSession, statement: str, max_rows: int = MAX_PREVIEW
     return Preview(rows.toDF("place", *result.columns, "truncated"))
 
 
+def _read_only(spark: SparkSession, statement: str) -> str:
+    """The statement in a form that cannot write. It is only parsed here, because analysis already runs some writes."""
+    if explain := _EXPLAIN.match(statement):
+        return f"{explain[0]} {_read_only(spark, statement[explain.end() :].strip())}"
+    parse = spark._jsparkSession.sessionState().sqlParser().parsePlan
+    plan = parse(statement)
+    if not _INSPECTION.match(plan.nodeName()):
+        # Between parentheses, Spark's grammar admits nothing but a query.
+        statement = f"({statement}\n)"
+        plan = parse(statement)
+    if _RUNS_CODE.search(plan.toJSON()):
+        raise _NotReadOnlyError("It runs a program or a Java method.")
+    return statement
+
+
 def _first_line(error: Exception) -> str:
     return str(error).strip().partition("\n")[0]
