@@ -9,7 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 # Unrounded quotients and means may differ in their last digits. All other doubles must be equal.
-UNROUNDED_COLUMNS = {"avg_changed_ratio", "expected_share", "mean_value", "measured", "share_ratio"}
+UNROUNDED_COLUMNS = {"avg_changed_ratio", "expected_share", "mean_signed_gap", "mean_value", "measured", "share_ratio"}
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

@@ -4,16 +4,21 @@ import json
 
 import pytest
 
-from tests.builders import as_new, claim, summary, write_tables
+from tests.builders import as_new, claim, summary, tables_of, write_tables
 from tests.comparing import rows_of
-from twinledger import Store, Tables
-from twinledger.jobs import analyst, comparison
+from twinledger import Store, Tables, layout
+from twinledger.jobs import analyst, briefing, comparison
 from twinledger.operators.preview import preview_sql
 
 QUESTIONS = {
     "What is the overall accuracy?": "accuracy",
     "What happened to BENE_RACE_CD?": "changed_values",
     "Explain the 0.90 payment ratio pattern": "payment_ratios",
+    "Show the distribution of payments": "payment_sizes",
+    "Is inpatient care the largest part?": "services",
+    "In which slots were payments changed?": "payment_changes",
+    "How large are the reconciliation gaps?": "reconciliation",
+    "Which provider lost the most patients?": "providers",
     "Which reimbursement amounts diverge most?": "money",
     "Why are there extra claims?": "phantoms",
     "Who are the fabricated ZZ beneficiaries?": "test_records",
@@ -59,6 +64,11 @@ def test_a_preview_keeps_the_order_and_flags_what_it_cuts(spark, rows, truncated
         "FROM carrier_claims INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT clm_id",
         "SELECT 1); DROP VIEW carrier_claims; (SELECT 1",
         "BEGIN DROP VIEW carrier_claims; END",
+        "EXECUTE IMMEDIATE \"INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT 1 AS x\"",
+        "EXPLAIN EXECUTE IMMEDIATE \"INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT 1 AS x\"",
+        "/**/ explain/**/cost EXECUTE IMMEDIATE \"INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT 1 AS x\"",
+        "SELECT TRANSFORM (clm_id) USING 'touch {target}' FROM carrier_claims",
+        "SELECT (SELECT java_method('java.lang.System', 'setProperty', 'made.up', 'value'))",
     ],
 )
 def test_statements_that_write_are_refused(spark, tables, tmp_path, statement):
@@ -75,6 +85,7 @@ def test_a_failing_statement_gives_a_message(spark, tables, statement):
 
 
 def test_tables_can_be_described(spark, tables):
+    assert "Scan" in analyst.adhoc_sql_preview(spark, tables, "EXPLAIN FORMATTED TABLE carrier_claims").first().plan
     assert analyst.adhoc_sql_preview(spark, tables, "describe beneficiary_summary").count() == 33
     assert ("new_carrier_claims",) in rows_of(analyst.adhoc_sql_preview(spark, tables, "SHOW TABLES"), "tableName")
 
@@ -93,8 +104,60 @@ def test_the_digest_picks_the_field_unless_the_question_names_one(spark, tables)
     assert list(json.loads(named.answer).values()) == ["bene_race_cd", "1", "5", 1]
 
 
-def test_an_author_may_try_again_but_never_write(spark, tables):
-    def author(question, digest, errors):
+def test_the_largest_finding_is_chosen_among_all_and_amounts_can_be_named(spark):
+    everything_changed = summary("A", **dict.fromkeys([*layout.COVERAGE_MONTHS, *layout.CONDITION_FLAGS], 1))
+    claims = [claim("A", 1), claim("A", 2)]
+    tables = tables_of(
+        spark,
+        beneficiary_summary=[summary("A")],
+        new_beneficiary_summary=[everything_changed | {"bene_race_cd": 2}],
+        carrier_claims=claims,
+        new_carrier_claims=as_new([row | {"hcpcs_cd_1": None, "line_coinsrnc_amt_9": 0.5} for row in claims]),
+    )
+    tables.keep(Store(spark), comparison.comparisons)
+    largest = analyst.answer_data_question(spark, tables).first()
+    assert largest.finding == "carrier_claims: field_mismatch_hcpcs_cd_1 is 2."
+    named = analyst.answer_data_question(spark, tables, "And LINE_COINSRNC_AMT_9?").first()
+    assert list(json.loads(named.answer).values()) == ["line_coinsrnc_amt_9", "0.00", "0.50", 2]
+
+
+def test_an_unrelated_question_is_declined(spark, tables):
+    (answer,) = analyst.answer_data_question(spark, tables, "Who won the cup?").collect()
+    assert (answer.topic, answer.finding, answer.statement, answer.answer) == (None, analyst.CANNOT_ANSWER, None, None)
+
+
+def test_stock_answers_are_stored_reviewable_and_served(spark, tables, tmp_path):
+    answers = briefing.stock_answers(spark, tables, tmp_path)
+    assert rows_of(answers, "question_no", "figure", "figure_value") == [
+        (1, "benes_with_any_change", 0),
+        (2, "claims_with_pmt_changes", 1),
+        (2, "total_claims_pmt_divergence", 9),
+        *((3, f"{figure}_car", None) for figure in ("mean_benres", "mean_medreimb", "mean_pppymt", "median_medreimb")),
+        (4, "average_impact", 0),
+        (4, "total_abs_delta", 0),
+        *((5, f"{service}_2008", 0) for service in ("carrier", "inpatient", "outpatient")),
+        (6, "at_ratio_090", 1),
+        (6, "mismatches", 1),
+    ]
+    question = "what is the line-nch-pmt-amt-1 ISSUE"
+    served = analyst.answer_data_question(spark, Tables(spark), question, output_dir=tmp_path)
+    assert served.first().finding.endswith("cut to 90%: at_ratio_090 1, mismatches 1.")
+    review = analyst.adhoc_sql_preview(spark, tables, served.first().statement)
+    assert rows_of(review, "figure", "value") == [("at_ratio_090", 1), ("mismatches", 1)]
+
+
+def test_an_author_gets_the_briefing_and_may_try_again_but_never_write(spark, tables):
+    briefings = []
+
+    def author(question, context, errors):
+        briefings.append(context.splitlines())
         return "SELECT count(*) AS claims FROM carrier_claims" if errors else "DROP VIEW carrier_claims"
 
     assert analyst.answer_data_question(spark, tables, "How many?", author).first().answer == '{"claims":1}'
+    assert briefings[0][0].startswith(briefing.NOTHING_STORED)
+    assert {
+        "headline: comparison_checks is 110.",
+        "failed_check: beneficiaries_without_claims is 1. Beneficiaries with a summary who have no claim",
+        "beneficiary_summary: field_mismatch_bene_county_cd is 2.",
+    } <= set(briefings[0])
+    assert briefing.briefing_text(Tables(spark)) == briefing.NOTHING_STORED

@@ -4,6 +4,7 @@ import csv
 import hashlib
 import random
 import re
+import sys
 
 import pytest
 from pyspark.sql.types import StructType
@@ -21,6 +22,8 @@ ACCEPTED = {
     b"1.5,007, padded ,x": (" padded ", 7, 1.5, None),
     b'-0.07,-2147483648,"a, ""b""",\r': ('a, "b"', -2147483648, -0.07, None),
     b'"12","3","",': (None, 3, 12.0, None),
+    b"10000000000000,,,": (None, None, 1e13, None),
+    b"-%d.99,,," % (2**1024 - 2**970 - 1): (None, None, -sys.float_info.max, None),
     b',,5" disk,': ('5" disk', None, None, None),
     b'0000000000000000.10,0,"' + b'x""' * 50_000 + b'",': ('x"' * 50_000, 0, 0.1, None),
 }
@@ -32,7 +35,7 @@ REJECTED = {
     b"1,1,x,,": "field_count",
     **{
         f"{amount},1,x,".encode(): "bad_number"
-        for amount in ["1.234", "1.", ".5", "1e3", "NaN", "-", '"1,0"', "9" * 400]
+        for amount in ["1.234", "1.", ".5", "1e3", "NaN", "-", '"1,0"', "9" * 400, 2**1024 - 2**970]
     },
     **{f"1,{count},x,".encode(): "bad_number" for count in ["2147483648", "1.0", " 1", "+1", "١", "COUNT"]},
 }
@@ -67,7 +70,8 @@ def test_header_names(spark):
     assert [row[0] for row in names.collect()] == list(headers.values())
 
 
-def test_landing_keeps_every_byte_and_line_number(spark, settings, tmp_path):
+@pytest.mark.parametrize("hashed_on_landing", [False, True])
+def test_landing_keeps_every_byte_and_line_number(spark, settings, tmp_path, hashed_on_landing):
     settings({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "10"})
     contents = {
         "long.csv": b"".join(b"%d\n" % number for number in range(1, 5_000)),
@@ -79,12 +83,15 @@ def test_landing_keeps_every_byte_and_line_number(spark, settings, tmp_path):
     }
     folder = tmp_path / "old [1]"
     folder.mkdir()
-    for name, content in (contents | {"read me.txt": b"ignored\n"}).items():
+    for name, content in (contents | {"read me.txt": b"ignored\n", "_Carrier_C.csv": b"A\n1\n"}).items():
         (folder / name).write_bytes(content)
     store = Store(spark, tmp_path / "store")
-    landing.land_folders(spark, {"old": str(folder)}, "lot", store.write)
+    landing.land_folders(spark, {"old": str(folder)}, "lot", store.write, hashed_on_landing)
+    assert rows_of(store.read("hidden_files"), "file_name", "size_bytes") == [("_Carrier_C.csv", 4)]
     lines = landing.delivery_lines(store.read("landed_bytes"), store.read("landed_splits"))
     tables = Tables(spark, frames={"delivery_files": store.read("delivery_files"), "delivery_lines": lines})
+    if hashed_on_landing:
+        tables["landed_checksums"] = store.read("landed_checksums")
 
     expected = sorted((name, len(content), hashlib.sha256(content).hexdigest()) for name, content in contents.items())
     assert rows_of(intake.file_inventory(spark, tables), "file_name", "size_bytes", "sha256") == expected
@@ -122,14 +129,36 @@ def test_loading_replaces_its_tables_quarantines_and_warns(spark, lots, tmp_path
     ingest.ingest_beneficiary_files(spark, lots, tmp_path)
     assert caplog.messages[-2:] == [
         "the new system has no readable summary file",
-        "one: skipped summary file new/Beneficiary.csv",
+        "one: skipped summary file new/Beneficiary.csv: its name gives no summary_year",
     ]
 
 
-def test_fingerprints_point_out_repeated_files(spark):
+def test_every_skipped_file_is_stored_and_the_log_says_where(spark, tmp_path, caplog):
+    backups = {f"Carrier_{number}.csv.bak": [b"A"] for number in range(150)}
+    tables = tables_of(spark, **landed({("lot", "old"): backups}))
+    ingest.ingest_claim_files(spark, tables, tmp_path)
+    store = Store(spark, tmp_path)
+    assert rows_of(store.read("skipped_claim_files"), "skip_reason") == [("its name does not end in .csv",)] * 150
+    assert caplog.messages[-1].endswith(f"all 150 notices are in {store.folder('skipped_claim_files').location}")
+
+
+def test_loading_judges_each_line_once(spark, lots):
+    plans, store = {}, Store(spark)
+
+    def save(name, table):
+        plans[name] = table._jdf.queryExecution().optimizedPlan().toString()
+        return store.write(name, table)
+
+    ingest.load_feeds(lots["delivery_files"], lots["delivery_lines"], [ingest.CLAIM_FEED], save)
+    assert [name for name, plan in plans.items() if "RLIKE" in plan] == ["quarantine"]
+
+
+def test_fingerprints_cover_every_file_and_point_out_repeated_ones(spark):
     files = {"a": [b"H", b"1", b"2"], "b": [b"H", b"2", b"1"], "c": [b"H", b"1", b"2", b"2"], "d": [b"H", b"12", b""]}
+    files |= {"e": [b"2", b"1", b"H"], "f": [b"H"], "g": []}
     prints = intake.file_fingerprints(spark, tables_of(spark, **landed({("lot", "old"): files})))
-    assert rows_of(prints, "file_name", "repeats_file_id") == [("a", None), ("b", 1), ("c", None), ("d", None)]
+    expected = [(name, len(lines[1:]), 1 if name == "b" else None) for name, lines in files.items()]
+    assert rows_of(prints, "file_name", "row_count", "repeats_file_id") == expected
 
 
 def test_files_are_checked_against_a_manifest(spark):
@@ -161,7 +190,7 @@ def parsed_by_python(raw_line: bytes) -> tuple | None:
         return None
     # An unclosed quote swallows the marker at the end.
     *fields, marker = next(csv.reader([f"{text},end"]))
-    forms = [".*", r"(-?[0-9]+)?", r"(-?[0-9]+)?", r"(-?0*[0-9]{1,13}(\.[0-9][0-9]?)?)?"]
+    forms = [".*", r"(-?[0-9]+)?", r"(-?[0-9]+)?", r"(-?[0-9]+(\.[0-9][0-9]?)?)?"]
     if marker != "end" or len(fields) != 4 or not all(map(re.fullmatch, forms, fields)):
         return None
     values = tuple(kind(field) if field else None for kind, field in zip((str, int, int, float), fields))

@@ -9,7 +9,7 @@ from tests.comparing import assert_matches_sql, connect
 from twinledger.catalog import all_jobs
 
 JOBS = all_jobs()
-# Their results are estimates, samples, models or hashes, and have tests of their own.
+# Their results are estimates, samples, models, hashes or wording, and have tests of their own.
 JOBS_WITHOUT_SQL = {
     "answer_data_question",
     "approx_payment_quantiles",
@@ -19,8 +19,11 @@ JOBS_WITHOUT_SQL = {
     "file_fingerprints",
     "payment_change_drivers",
     "payment_sample",
+    "report_check_details",
     "table_catalog",
 }
+# Columns of free wording, which the SQL leaves out.
+WORDING = {"question_context": "description", "stock_answers": "answer"}
 
 
 def sql_of(name: str) -> str:
@@ -37,7 +40,8 @@ def comparisons(request, spark):
     databases = {name: connect(folder) for name, folder in folders.items()}
 
     def compare(job: str, folder: str) -> None:
-        assert_matches_sql(JOBS[job](spark, folders[folder]), databases[folder], sql_of(job))
+        result = JOBS[job](spark, folders[folder])
+        assert_matches_sql(result.drop(WORDING[job]) if job in WORDING else result, databases[folder], sql_of(job))
 
     pool = ThreadPoolExecutor(5)
     yield {(case["job"], case["folder"]): pool.submit(compare, **case) for case in cases}

@@ -1,17 +1,19 @@
 """Matching and comparing tables that are not claims, with changed types, lost columns and enormous keys."""
 
 import json
+import random
 
 import pytest
 
 from tests.comparing import rows_of
 from twinledger import PairSpec, Store, Tables
 from twinledger.jobs.comparison import compare_systems, record_findings
+from twinledger.operators import pairing as pairing_module
+from twinledger.operators import ranking
 from twinledger.operators.frames import literal_table, sum_by, top_rows, top_weighted_rows
 from twinledger.operators.matching import match_records, match_totals
 from twinledger.operators.pairing import Pairing, farthest_pairs
 from twinledger.operators.tally import each, tally_pairs
-from twinledger.sources.store import MissingTableError
 
 
 def ids(spark, *values):
@@ -64,13 +66,18 @@ def test_a_lost_column_is_reported_and_stops_nothing(spark, accounts, tmp_path):
         "aggregate_divergence_due": 0.5,
     }
     details = dict(rows_of(Store(spark, tmp_path).read("comparisons"), "check_name", "details"))
-    assert json.loads(details["type_mismatches"]) == {"columns": ["due", "no."]}
+    assert json.loads(details["type_mismatches"]) == {
+        "due": {"old_type": "int", "new_type": "double"},
+        "no.": {"old_type": "bigint", "new_type": "string"},
+    }
     assert json.loads(details["aggregate_divergence_due"])["new_sum"] == 313.5
 
 
-def test_comparing_needs_some_new_table(spark):
-    with pytest.raises(MissingTableError):
-        compare_systems(spark, Tables(spark))
+def test_without_a_new_table_an_empty_result_replaces_the_earlier_one(spark, tmp_path):
+    Store(spark, tmp_path).write("comparisons", spark.range(3))
+    result = compare_systems(spark, Tables(spark), tmp_path)
+    assert [kind for _, kind in result.dtypes] == ["string", "string", "string", "double"]
+    assert result.count() == Store(spark, tmp_path).read("comparisons").count() == 0
 
 
 def test_only_keys_that_repeat_a_lot_are_crowded(spark):
@@ -85,6 +92,30 @@ def test_only_keys_that_repeat_a_lot_are_crowded(spark):
     assert crowded_share("id div 100") == 1
 
 
+def test_buckets_multiply_with_the_input_so_that_a_crowded_key_still_stands_out(monkeypatch, spark):
+    side = spark.range(2_000_000).selectExpr("if(id < 60, 0, id) AS key")
+    assert not Pairing(side, side, ["key"]).has_crowded_keys
+    monkeypatch.setattr(pairing_module, "MAX_USUAL_BUCKET_ROWS", 16)
+    assert 60 <= Pairing(side, side, ["key"]).crowded_rows([], [])[0].count() < 100
+
+
+@pytest.mark.parametrize("spread", [3, 1_000])
+def test_bounds_lose_none_of_the_most_different_pairs(monkeypatch, spark, spread):
+    monkeypatch.setattr(ranking, "TRIAL_ROWS", 10)
+    rng = random.Random(spread)
+    values = [None, *range(spread)]
+    old, new = ([(0, *rng.choices(values, k=2), rng.randrange(2), 1) for _ in range(150)] for _ in range(2))
+    scores = [
+        [sum(x != y for x, y in zip(left, right)), 0 if None in (left[1], right[1]) else abs(left[1] - right[1])]
+        for left in old
+        for right in new
+    ]
+    sides = (literal_table(spark, "key int, a bigint, b bigint, c int, d int", rows) for rows in (old, new))
+    pairs = ranking.most_different_pairs(Pairing(*sides, ["key"]), list("abcd"), ["a"], 10)
+    assert rows_of(top_weighted_rows(pairs, 10, "score DESC", "pairs"), "score") == [(s,) for s in sorted(scores)[-10:]]
+    assert pairs.count() < len(scores) / 10
+
+
 def test_forty_billion_pairs_are_tallied_without_forming_them(spark):
     n = 200_000
     side = spark.range(n).selectExpr("'hot' AS key", "id % 4 AS kind", "id * 1000D AS amount")

@@ -1,19 +1,23 @@
 """Whole runs from the command line, and what happens when a step stops, fails or is repeated."""
 
+import shutil
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, as_new, claim, delivery, summary, write_files, write_tables
+from tests.builders import arrow_table, as_new, claim, delivery, summary, tables_of, write_files, write_tables
 from tests.comparing import rows_of
-from twinledger import Store
+from twinledger import Store, layout
 from twinledger.cli import main
 from twinledger.plans import report as report_module
 from twinledger.plans import run as run_module
+from twinledger.plans.exports import ANALYSIS_TABLES
 from twinledger.plans.journal import RunSettings
-from twinledger.plans.report import read_report
+from twinledger.plans.report import read_report, report_check_details
 from twinledger.plans.run import Run, RunFailedError
+from twinledger.plans.scenarios import rerun_from_stored_tables
 from twinledger.plans.steps import STEPS
 
 SUMMARIES = [summary("A", medreimb_car=300.0), summary("A", 2009), summary("B"), summary("C")]
@@ -50,9 +54,11 @@ def test_the_report_holds_the_planted_differences(spark, finished):
         "claims_with_pmt_changes": 1,
         "benes_with_any_change": 1,
     }
-    sizes = {"validations": 21, "failed_validations": 2, "comparisons": 110, "profiles": 350, "files": 10, "exports": 8}
+    sizes = {"validations": 21, "failed_validations": 2, "comparisons": 110, "profiles": 350, "exports": 8}
     assert {section: len(report[section]) for section in sizes} == sizes
-    assert [row["field_name"] for row in report["discrepancy_by_field"]] == ["bene_race_cd", "medreimb_car"]
+    assert report["files"]["row_count"] == 10
+    changed_fields = report["discrepancy_by_field"]["first_rows"]
+    assert [row["field_name"] for row in changed_fields] == ["bene_race_cd", "medreimb_car"]
     impact = report["financial_impact_findings"][0]
     assert (impact["affected_beneficiaries"], impact["net_dollar_total"], impact["direction"]) == (2, 5.0, "overstates")
     assert all(list(Path(export["location"]).glob(f"*.{export['file_format']}")) for export in report["exports"])
@@ -77,18 +83,22 @@ def test_reusing_tables_leaves_them_alone_and_ignores_earlier_results(spark, tmp
     first = Run.start(spark, tmp_path, RunSettings(old_dir=old, new_dir=old, checksums=False))
     first.execute(stop_after="load")
     loaded = first.store.folder("carrier_claims").location
-    first.store.write("comparisons", spark.range(1))
+    stale = ["comparisons", "match_claims", "discrepancy_detail", "exports/csv/match_claims"]
+    first.store.write_all(dict.fromkeys(stale, spark.range(1)))
+    first.store.publish("comparisons", "reused")
 
     again = Run.start(spark, tmp_path, RunSettings(reuse_tables=True, old_only=True)).execute()
     assert statuses(again) == ["skipped"] * 3 + ["succeeded"] * 2 + ["skipped"] * 2 + ["succeeded"]
     assert again.store.folder("carrier_claims").location == loaded
     report = read_report(again.store)
-    assert "comparisons" not in report
+    assert "comparisons" not in report and not any(map(again.store.has, stale))
+    again.publish("reused")
+    assert [spark.table(f"reused.{name}").count() for name in ("carrier_claims", "comparisons")] == [3, 0]
     assert {export["table_name"] for export in report["exports"]} == {"financial_reconciliation"}
 
 
-def test_a_pair_without_new_table_is_skipped_and_long_sections_are_written_aside(monkeypatch, spark, tmp_path):
-    monkeypatch.setattr(report_module, "MAX_EMBEDDED_ROWS", 100)
+def test_a_pair_without_new_table_is_skipped_and_sections_keep_their_shape(monkeypatch, spark, tmp_path):
+    monkeypatch.setattr(report_module, "SHOWN_ROWS", 5)
     tables = write_tables(
         tmp_path / "in", beneficiary_summary=SUMMARIES, carrier_claims=CLAIMS, new_carrier_claims=NEW_CLAIMS
     )
@@ -96,7 +106,40 @@ def test_a_pair_without_new_table_is_skipped_and_long_sections_are_written_aside
     report = read_report(run.store)
     assert {row["table_pair"] for row in report["comparisons"]} == {"carrier_claims"}
     assert "beneficiary_summary is skipped: new_beneficiary_summary is missing" in run.journal.steps["match"].warnings
-    assert spark.read.json(report["profiles"]["location"]).count() == 33 + 2 * 142
+    assert len(report["profiles"]) == 33 + 2 * 142
+    for name, rows in (("yearly_trends", 2), ("condition_prevalence", 22)):
+        assert spark.read.json(report[name]["location"]).count() == report[name]["row_count"] == rows
+        assert len(report[name]["first_rows"]) == min(rows, 5)
+
+
+def test_a_rerun_without_new_tables_or_a_column_keeps_its_types_and_survives_a_huge_amount(spark, tmp_path):
+    huge = [claim("B", 4, paid=1e300), claim("B", 5, paid=9e13)]
+    folder = write_tables(tmp_path / "in", carrier_claims=CLAIMS + huge)
+    summaries = arrow_table("beneficiary_summary", SUMMARIES).drop_columns(["benres_car"])
+    pq.write_table(summaries, f"{folder}/beneficiary_summary.parquet")
+    figures = rerun_from_stored_tables(spark, folder, str(tmp_path))
+    assert [kind for _, kind in figures.dtypes] == "bigint bigint double double bigint double bigint bigint".split()
+    assert rows_of(figures) == [(4, 5, 0, 0, 0, 0, 3, 0)]
+    assert "sums leave out" in Run.reopen(spark, tmp_path).journal.steps["profile"].warnings[-1]
+
+
+def test_the_report_keeps_every_check_with_its_details(spark):
+    rows = {"beneficiary_summary": SUMMARIES, "new_beneficiary_summary": NEW_SUMMARIES}
+    rows |= {"carrier_claims": CLAIMS, "new_carrier_claims": NEW_CLAIMS}
+    details = report_check_details(spark, tables_of(spark, **rows))
+    found = defaultdict(dict)
+    for subject, check, detail, value, old_type, new_type, description in details.collect():
+        found[subject, check][detail] = (old_type, new_type) if old_type else value
+        assert description
+    assert len(found) == 21 + 110
+    gaps = {"avg_diff": 5, "max_diff": 10, "within_cent": 1, "up_to_1": 0, "up_to_100": 1, "over_100": 0}
+    totals = dict(old_sum=310, new_sum=300, abs_sum_diff=10, old_avg=103.33, new_avg=100, abs_avg_diff=3.33)
+    assert found["validation", "financial_recon_medreimb_car"] == gaps
+    assert found["carrier_claims", "aggregate_divergence_line_nch_pmt_amt_1"] == totals
+    assert found["carrier_claims", "type_mismatches"] == {"clm_id": ("bigint", "string")}
+    assert found["carrier_claims", "row_count_difference"] == {"old_rows": 3, "new_rows": 3}
+    assert list(found["beneficiary_summary", "field_mismatch_bene_race_cd"].values()) == [3, 1, 33.33]
+    assert found["carrier_claims", "keys_extra_in_new"] == found["validation", "esrd_regression"] == {None: None}
 
 
 def test_foreign_tables_with_upper_case_names_and_a_lost_column_are_compared(spark, tmp_path):
@@ -113,16 +156,28 @@ def test_foreign_tables_with_upper_case_names_and_a_lost_column_are_compared(spa
 
 
 @pytest.mark.parametrize(("lines", "last_step"), [(None, "receive"), ([b"\xff\xfeDESYNPUF_ID"], "schema_gate")])
-def test_a_halted_run_loads_nothing_and_stays_halted(spark, tmp_path, lines, last_step):
+def test_a_run_that_is_asked_to_halt_loads_nothing_and_stays_halted(spark, tmp_path, lines, last_step):
     files = delivery(SUMMARIES, CLAIMS) | {"Carrier_1.csv": lines}
     old = write_files(tmp_path / "old", {name: content for name, content in files.items() if content})
-    assert main(["run", "--old", old, "--no-checksums", "--output", str(tmp_path)]) == 3
+    assert main(["run", "--old", old, "--no-checksums", "--halt-if-empty", "--output", str(tmp_path)]) == 3
     assert main(["resume", "--output", str(tmp_path)]) == 3
     run = Run.reopen(spark, tmp_path)
     assert list(run.journal.steps)[-1] == last_step
     assert not run.store.has("carrier_claims")
 
 
+def test_when_every_delivery_halts_empty_tables_and_a_new_report_replace_the_earlier_ones(spark, finished, tmp_path):
+    output = str(shutil.copytree(finished, tmp_path / "out"))
+    short = write_files(tmp_path / "short", {"Carrier_0.csv": delivery(SUMMARIES, CLAIMS)["Carrier_0.csv"]})
+    assert main(["run", "--old", short, "--new", short, "--output", output]) == 0
+    store = Run.reopen(spark, output).store
+    names = [*layout.SYSTEM_TABLES, *(result.name for result in ANALYSIS_TABLES)]
+    assert [store.read(name).count() for name in names] == [0] * 8
+    report = read_report(store)
+    assert report["summary"]["total_claims"] == 0
+    assert "old summary files: found 0, need 3" in report["halts"]["first_rows"][0]["halt_reason"]
+
+
 def test_missing_input_gives_a_clear_error(spark, tmp_path, capsys):
     tables = write_tables(tmp_path / "in", beneficiary_summary=SUMMARIES)
     assert main(["run", "--tables", tables, "--output", str(tmp_path)]) == 1

@@ -50,3 +50,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         Store(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_withdrawn_table_is_gone_until_it_is_written_again_and_a_view_follows_it(spark, tmp_path):
+    store = Store(spark, tmp_path / "with {odd} [name]")
+    store.write("numbers", spark.range(2))
+    store.withdraw("numbers")
+    assert not store.has("numbers")
+    for rows in (3, 4):
+        store.write("numbers", spark.range(rows))
+        store.publish("numbers", "shown")
+        assert spark.table("shown.numbers").count() == rows

@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, as_new, awkward_tables, claim, tables_of, write_tables
+from tests.builders import arrow_table, as_new, awkward_tables, claim, delivery, landed, tables_of, write_tables
 from tests.comparing import assert_matches_sql, connect, rows_of
-from twinledger import Store, layout
-from twinledger.streaming import results_sql
-from twinledger.streaming.batches import BatchTable, stream_table
+from twinledger import Store, Tables, layout
+from twinledger.jobs.matching import match_rates
+from twinledger.streaming import batches, results_sql
+from twinledger.streaming.batches import BatchTable, LatestRows, stream_table
 from twinledger.streaming.comparison import (
     daily_counts,
     start_resend_watch,
@@ -57,10 +58,10 @@ def test_a_replayed_batch_counts_once(monkeypatch, spark, awkward_dir, tmp_path,
     result = job(spark, folder, output)
     assert_matches_sql(result, connect(awkward_dir), getattr(results_sql, job.__name__.upper()))
     if job is stream_claim_ingest:
-        store = Store(spark, output)
-        stored = [
-            BatchTable(store, name).read().count() for name in ("carrier_claims", "new_carrier_claims", "quarantine")
-        ]
+        streamed_tables = Tables(spark, output)
+        stored = [streamed_tables[name].count() for name in ("carrier_claims", "new_carrier_claims", "quarantine")]
+        assert streamed_tables.old.claims.columns == layout.CLAIM_SCHEMAS["old"].names
+        assert rows_of(match_rates(spark, output), "old_rows", "new_rows") == [tuple(stored[:2])]
         assert (sum(stored[:2]), stored[2]) == result.selectExpr("sum(accepted_lines)", "sum(rejected_lines)").first()
 
 
@@ -77,3 +78,19 @@ def test_a_message_counts_once_however_often_and_late_it_arrives(spark, tmp_path
     messages = stream_table(spark, tmp_path, "resent_claims", layout.RESEND_SCHEMA, files_per_batch=1)
     start_resend_watch(messages, tables_of(spark, carrier_claims=old).old.claims, store).awaitTermination()
     assert rows_of(daily_counts(store).read()) == [(date(2011, 3, 1), 1, 0, 0, 1, 0), (date(2012, 1, 1), 1, 0, 0, 0, 1)]
+
+
+def test_reading_the_latest_rows_takes_no_more_files_as_batches_add_up(monkeypatch, spark):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 3)
+    latest, files_read = LatestRows(Store(spark), "totals", "key bigint", "total bigint"), []
+    for batch_id in range(10):
+        latest.update(batch_id, spark.range(0, 1, 1, 1).selectExpr(f"{batch_id % 4}L key", f"{batch_id}L total"))
+        files_read.append(len(latest.read().inputFiles()))
+    assert max(files_read) == 3
+    assert rows_of(latest.read()) == [(0, 8), (1, 9), (2, 6), (3, 7)]
+
+
+def test_a_huge_payment_is_loaded_and_summed(spark, tmp_path):
+    files = delivery([], [claim("A", 1, paid="1" + "0" * 30), claim("A", 2, paid="10000000000000.25")])
+    totals = stream_claim_ingest(spark, write_tables(tmp_path, **landed({("lot", "old"): files})))
+    assert rows_of(totals, "accepted_lines", "total_payment") == [(1, 10000000000000.25), (1, 1e30)]

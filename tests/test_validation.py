@@ -59,13 +59,22 @@ def test_planted_defects_are_found(spark, caplog):
     assert "claims_after_death: 2 issues" in caplog.messages
 
 
-def test_a_check_that_cannot_run_is_reported_and_spares_the_others(spark):
+@pytest.mark.parametrize(
+    ("table", "column", "unrunnable"),
+    [
+        ("beneficiary_summary", "bene_race_cd", ["race_change_across_years"]),
+        ("beneficiary_summary", "benres_car", ["financial_recon_benres_car"]),
+        ("carrier_claims", "line_prcsg_ind_cd_2", [check.name for check in validation.RECONCILIATION_CHECKS]),
+    ],
+)
+def test_a_check_that_cannot_run_is_reported_and_spares_the_others(spark, tmp_path, table, column, unrunnable):
     tables = tables_of(spark, **sound_system())
-    tables["beneficiary_summary"] = tables["beneficiary_summary"].drop("bene_race_cd")
-    results = validation.validation_results(tables)
+    tables[table] = tables[table].drop(column)
+    results = validation.validate_old_system(spark, tables, tmp_path)
     assert results.count() == 21
-    assert issues(results) == {"race_change_across_years": None}
-    assert "bene_race_cd" in results.where("NOT passed").first().error
+    assert issues(results) == dict.fromkeys(unrunnable)
+    stored = Store(spark, tmp_path).read("validation_results")
+    assert column.removesuffix("_car") in stored.where("NOT passed").first().error
 
 
 def test_ranges_are_checked_in_a_column_delivered_as_text(spark):

@@ -43,13 +43,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(options: argparse.Namespace) -> int:
     """Run the comparison from the start."""
     settings = RunSettings(**{field.name: getattr(options, field.name) for field in fields(RunSettings)})
-    return _account(Run.start(build_session(), options.output, settings, options.run_id).execute(options.stop_after))
+    run = Run.start(build_session(), options.output, settings, options.run_id)
+    return _conclude(run.execute(options.stop_after), options.database)
 
 
 def _resume(options: argparse.Namespace) -> int:
     """Go on with a stored run, or do just one of its steps."""
     run = Run.reopen(build_session(), options.output, options.run_id)
-    return _account(run.execute_step(options.step) if options.step else run.execute())
+    return _conclude(run.execute_step(options.step) if options.step else run.execute(), options.database)
 
 
 def _jobs(options: argparse.Namespace) -> int:
@@ -84,9 +85,10 @@ def _sql(options: argparse.Namespace) -> int:
 
 def _ask(options: argparse.Namespace) -> int:
     """Answer a question about the comparison."""
-    answer = analyst.answer_data_question(build_session(), _source(options), options.question).collect()
+    spark, source = build_session(), _source(options)
+    answer = analyst.answer_data_question(spark, source, options.question, output_dir=options.answers).collect()
     context = [answer[0].finding, answer[0].statement] if answer else ["The statement found no rows."]
-    print(*context, *(row.answer for row in answer), sep="\n")
+    print(*filter(None, [*context, *(row.answer for row in answer)]), sep="\n")
     return 0
 
 
@@ -109,7 +111,9 @@ def _show(result: DataFrame) -> int:
     return 0
 
 
-def _account(run: Run) -> int:
+def _conclude(run: Run, database: str | None) -> int:
+    if database:
+        run.publish(database)
     for name, step in run.journal.steps.items():
         note = step.errors[-1].splitlines()[0] if step.status == FAILED else step.reason
         print(f"{name:<12} {step.status:<10} {step.seconds:>7.1f} s {len(step.warnings):>3} warnings  {note}".rstrip())
@@ -138,13 +142,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--old-only", action="store_true", help="ignore the new system")
     run.add_argument("--notes", dest="notes_dir", help="folder with the table impact_notes")
     run.add_argument("--no-checksums", dest="checksums", action="store_false", help="keep no SHA-256 inventory")
+    run.add_argument("--halt-if-empty", action="store_true", help="halt if the gates let no delivery through")
     run.add_argument("--stop-after", choices=STEPS, help="the last step to do for now")
     resume.add_argument("--step", choices=STEPS, help="do only this step")
+    for runner in (run, resume):
+        runner.add_argument("--database", help="offer the run's tables as views in this database of the catalog")
 
     job.add_argument("name")
     job.add_argument("--output", help="folder for the whole result and for what the job stores")
     sql.add_argument("statement")
     ask.add_argument("question")
+    ask.add_argument("--answers", metavar="OUTPUT", help="output folder of the job stock_answers")
     diff.add_argument("--config", type=Path, required=True, help="JSON list of table pairs")
     diff.add_argument("--tables", required=True, help="folder with <name>.parquet or <name>.csv")
 

@@ -11,6 +11,9 @@ from twinledger.functions.sql import all_of, any_null, as_rows, literal
 IS_FABRICATED = f"coalesce(startswith(desynpuf_id, {literal(layout.FABRICATED_PREFIX)}), false)"
 IS_GENUINE = f"(desynpuf_id IS NOT NULL AND NOT {IS_FABRICATED})"
 
+# The factor by which the new system is suspected to have cut payments.
+SUSPECTED_RATIO = 0.9
+
 DEATH_DATE = "nullif(bene_death_dt, 0)"
 REIMBURSED_CENTS = total_cents(layout.REIMBURSEMENTS)
 

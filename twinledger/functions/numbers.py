@@ -11,16 +11,24 @@ from collections.abc import Iterable
 from twinledger.functions.sql import added
 
 MONEY_TYPE = "DECIMAL(18, 2)"
+# From this size on a double cannot tell one cent from the next. Such a value is loaded and compared like any
+# other, but has no place in a sum of cents, which it would overflow: there it counts as null, and a run warns.
+LARGEST_AMOUNT = 1e14
+
+
+def has_cents(amount: str) -> str:
+    """Whether a value is small enough to be a whole number of cents."""
+    return f"(abs({amount}) < {LARGEST_AMOUNT!r}D)"
 
 
 def cents(amount: str) -> str:
     """An amount in dollars as a whole number of cents."""
-    return f"bigint(rint({amount} * 100D))"
+    return f"if({has_cents(amount)}, bigint(rint({amount} * 100D)), NULL)"
 
 
 def total_cents(amounts: Iterable[str]) -> str:
     """Several amounts of one row added up in cents, nulls as 0."""
-    return f"bigint({added(f'rint(coalesce({amount}, 0D) * 100D)' for amount in amounts)})"
+    return f"bigint({added(f'if({has_cents(amount)}, rint({amount} * 100D), 0D)' for amount in amounts)})"
 
 
 def dollars(amount_in_cents: str) -> str:
@@ -54,6 +62,14 @@ def rounded_ratio(numerator: str, denominator: str, decimals: int) -> str:
     return f"((round({one_digit_more}, -1) div 10) / {10**decimals}D)"
 
 
+def scaled_range(old_cents: str, at_ratio: float) -> tuple[str, str]:
+    """The least and greatest cents whose quotient to a positive amount rounds to a positive ratio of two decimals."""
+    hundredths = round(100 * at_ratio)
+    # The quotient lies from half a hundredth below the ratio up to, but not at, half a hundredth above it.
+    low, beyond = (f"({old_cents} * {2 * hundredths + half} + 199) div 200" for half in (-1, 1))
+    return f"if({old_cents} > 0, {low}, NULL)", f"if({old_cents} > 0, {beyond} - 1, NULL)"
+
+
 def percent(part: str, whole: str, decimals: int) -> str:
     """100 * part / whole, rounded half up; a whole of 0 is taken as 1."""
     return rounded_ratio(f"{wide(part)} * 100", f"greatest({whole}, 1)", decimals)

@@ -112,6 +112,12 @@ def sum_of(value: str, where: str | None = None) -> str:
     return f"coalesce(sum({f'if({where}, {value}, NULL)' if where else value}), 0)"
 
 
+def json_object(fields: Mapping[str, str]) -> str:
+    """The {name: expression} fields as JSON text."""
+    pairs = ", ".join(f"{literal(name)}, {value}" for name, value in fields.items())
+    return f"to_json(named_struct({pairs}), map('ignoreNullFields', 'false'))" if fields else "'{}'"
+
+
 def as_rows(rows: Iterable[Mapping[str, str]]) -> str:
     """A generator that turns one input row into the given {column: expression} rows."""
     structs = (", ".join(f"{literal(name)}, {value}" for name, value in row.items()) for row in rows)

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger import layout
-from twinledger.functions.sql import quote
+from twinledger.functions.sql import json_object, literal, named, one_of, quote
 from twinledger.jobs import (
+    briefing,
     comparison,
     discrepancies,
+    drift,
     findings,
     matching,
     patterns,
@@ -25,19 +27,29 @@ from twinledger.jobs import (
 from twinledger.operators.comparison import AMOUNT_CHECKS, FIELD_CHECKS, changed_cells
 from twinledger.operators.frames import literal_table
 from twinledger.operators.preview import Preview, preview_sql
+from twinledger.sources.store import Store
 from twinledger.sources.tables import Source, Tables, open_tables
 
-# Both sides are reduced to distinct rows first; what skew remains is left to adaptive execution.
+# Claim ids are dealt to a few salts by beneficiary, so that one id held by very many does not end in one task.
 PHANTOMS_PER_BENEFICIARY = """
-SELECT /*+ MERGE(known) */ desynpuf_id, sum(copies) AS phantom_claims
-FROM (SELECT desynpuf_id, clm_id, count(*) AS copies FROM new_carrier_claims GROUP BY desynpuf_id, clm_id) AS held
-ANTI JOIN (SELECT DISTINCT clm_id FROM carrier_claims) AS known ON held.clm_id = string(known.clm_id)
-WHERE desynpuf_id IS NOT NULL
+WITH held AS (
+    SELECT desynpuf_id, clm_id, pmod(hash(desynpuf_id), 256) AS salt, count(*) AS copies
+    FROM new_carrier_claims WHERE desynpuf_id IS NOT NULL GROUP BY desynpuf_id, clm_id
+), unknown AS (
+    SELECT clm_id, explode(salts) AS salt FROM (
+        SELECT clm_id, collect_set(salt) AS salts
+        FROM (SELECT clm_id, salt FROM held UNION ALL SELECT string(clm_id), NULL FROM carrier_claims)
+        GROUP BY clm_id HAVING clm_id IS NULL OR every(salt IS NOT NULL)
+    )
+)
+SELECT /*+ MERGE(unknown) */ desynpuf_id, sum(copies) AS phantom_claims
+FROM held SEMI JOIN unknown ON held.clm_id <=> unknown.clm_id AND held.salt = unknown.salt
 GROUP BY desynpuf_id
 ORDER BY phantom_claims DESC, desynpuf_id
 """
 DEFAULT_QUESTION = "Which field has the most mismatches, and how did its values change?"
 MAX_STATEMENTS_PER_QUESTION = 5
+CANNOT_ANSWER = "This question cannot be answered: it names no compared column and none of the known topics."
 
 # Derived tables that a statement may name besides the loaded ones. Only those it names are built.
 STORED_RESULTS = (
@@ -47,29 +59,40 @@ STORED_RESULTS = (
     reconciliation.old_reconciliation,
     validation.validation_results,
     comparison.comparisons,
+    findings.headline,
 )
 JOB_VIEWS = (
+    *briefing.STOCK_JOBS,
     comparison.aggregate_divergence,
     comparison.field_mismatches,
     comparison.schema_diff,
     discrepancies.discrepancy_by_state,
     discrepancies.discrepancy_by_year,
+    drift.provider_panel_stability,
     findings.analysis_findings,
     matching.fabricated_beneficiaries,
     matching.match_rates,
     matching.phantom_claims,
     patterns.payment_ratio_histogram,
+    reconciliation.reconciliation_checks,
     release.acceptance_hard_gates,
     statistics.condition_prevalence,
 )
+_COLUMN_CHECKS = (FIELD_CHECKS, AMOUNT_CHECKS)
+_NAMEABLE_COLUMNS = [
+    (pair, column)
+    for pair, schema in zip(layout.TABLE_PAIRS, (layout.SUMMARY_SCHEMA, layout.CLAIM_SCHEMAS["old"]))
+    for column in schema.names
+    if column not in pair.keys
+]
 
 
 @dataclass(frozen=True)
 class Topic:
-    """A kind of question: the word stems that suggest it, the digest category that bears on it, and its SQL."""
+    """A kind of question: the word stems that suggest it, the comparisons that bear on it, and its SQL."""
 
     cues: tuple[str, ...]
-    category: str
+    category: str | None
     statement: str
 
 
@@ -83,7 +106,19 @@ TOPICS = {
         " GROUP BY ALL ORDER BY records DESC, old_value, new_value",
     ),
     "payment_ratios": Topic(
-        ("ratio", "payment", "scal", "systematic"), "aggregate", "SELECT * FROM payment_ratio_histogram ORDER BY place"
+        ("ratio", "scal", "systematic", "90"), "aggregate", "SELECT * FROM payment_ratio_histogram ORDER BY place"
+    ),
+    "payment_sizes": Topic(
+        ("distribut", "median", "quartile", "outlier"), None, "SELECT * FROM payment_distribution ORDER BY column_name"
+    ),
+    "services": Topic(("inpatient", "outpatient"), None, "SELECT * FROM yearly_trends ORDER BY data_year"),
+    "payment_changes": Topic(("payment", "paid"), "aggregate", "SELECT * FROM payment_ratio_by_slot ORDER BY slot"),
+    "reconciliation": Topic(("reconcil", "gap"), None, "SELECT * FROM reconciliation_checks ORDER BY check_name"),
+    "providers": Topic(
+        ("provider", "physician", "patient"),
+        None,
+        "SELECT *, old_patients - shared_patients AS lost_patients FROM provider_panel_stability"
+        " ORDER BY lost_patients DESC, provider",
     ),
     "money": Topic(
         ("dollar", "financial", "diverge", "reimburse", "amount", "overstat"),
@@ -115,7 +150,7 @@ TOPICS = {
     ),
     "conditions": Topic(
         ("chronic", "condition", "prevalen"),
-        "field_level",
+        None,
         "SELECT * FROM condition_prevalence ORDER BY flag_column, summary_year",
     ),
     "schemas": Topic(
@@ -123,19 +158,19 @@ TOPICS = {
     ),
     "failed_checks": Topic(
         ("valid", "check", "fail", "quality"),
-        "row_level",
+        None,
         "SELECT check_name, description, issues_found, issue_pct FROM validation_results WHERE NOT passed"
         " ORDER BY issues_found DESC, check_name",
     ),
     "readiness": Topic(
-        ("read", "release", "cutover", "production", "risk"),
+        ("ready", "readiness", "release", "cutover", "production", "risk"),
         "aggregate",
         "SELECT * FROM acceptance_hard_gates ORDER BY gate",
     ),
 }
 
-# Writes SQL for a question, given the findings digest and the errors of its earlier statements.
-Author = Callable[[str, Sequence[Row], Sequence[str]], str]
+# Writes SQL for a question, given the briefing and the errors of its earlier statements.
+Author = Callable[[str, str, Sequence[str]], str]
 
 
 def adhoc_sql_preview(spark: SparkSession, source: Source, statement: str = PHANTOMS_PER_BENEFICIARY) -> DataFrame:
@@ -148,42 +183,70 @@ def adhoc_sql_preview(spark: SparkSession, source: Source, statement: str = PHAN
 
 
 def answer_data_question(
-    spark: SparkSession, source: Source, question: str = DEFAULT_QUESTION, author: Author | None = None
+    spark: SparkSession,
+    source: Source,
+    question: str = DEFAULT_QUESTION,
+    author: Author | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Answer a question with the finding that bears on it, the SQL that was run and its rows as JSON.
 
-    The question's words choose one of the `TOPICS`, and the findings digest decides which field or
-    amount to look at: one that the question names, else the topic's largest finding. An `author`, such
-    as a language model, may write the SQL instead, and may try again after an error.
+    A stock question gets its prepared answer, as stored in `output_dir` if it is. Otherwise the question's
+    words choose one of the `TOPICS`, and the field to look at is one that it names, else the topic's largest
+    finding among all comparisons. A question without a topic is declined. An `author`, such as a language
+    model, may write the SQL instead from the whole briefing, and may try again after an error.
     """
     tables = open_tables(spark, source)
-    digest = sorted(findings.findings_digest(spark, tables).collect(), key=lambda row: (-row.metric_value, row))
-    words = _words(question)
-    topic = choose_topic(question)
-    relevant = [finding for finding in digest if finding.category == TOPICS[topic].category]
-    named_first = sorted(relevant, key=lambda finding: _column_of(finding) not in words)
-    focus = named_first[0] if named_first else None
-    write = author or (lambda *_: TOPICS[topic].statement)
-
+    if number := briefing.stock_number(question):
+        return _stock_answer(tables, question, number, output_dir)
+    topic, words = choose_topic(question), _words(question)
+    if topic is None and author is None:
+        nothing = literal_table(spark, "place int, answer string, truncated boolean", [(1, None, False)])
+        return _in_context(nothing, question, None, CANNOT_ANSWER, None)
+
+    context = briefing.briefing_text(tables) if author else ""
+    focus = _largest_finding(tables, TOPICS[topic].category, words) if topic else None
     errors = []
     for _ in range(MAX_STATEMENTS_PER_QUESTION if author else 1):
-        statement = write(question, digest, tuple(errors))
+        statement = author(question, context, tuple(errors)) if author else TOPICS[topic].statement
         if "focus_changes" in _words(statement):
             _focus_changes(tables, words, focus).createOrReplaceTempView("focus_changes")
         preview = _preview(tables, statement)
         if not preview.error:
-            context = {"question": question, "topic": topic, "finding": _describe(focus), "statement": statement}
-            return _as_answer(preview.rows, context)
+            return _in_context(_as_json(preview.rows), question, topic, _describe(focus), statement)
         errors.append(preview.error)
     raise ValueError(f"no statement answered the question: {errors[-1]}")
 
 
-def choose_topic(question: str) -> str:
-    """The topic with the most cues among the question's words; naming a compared column speaks for 'changed_values'."""
+def choose_topic(question: str) -> str | None:
+    """The topic with the most cues among the question's words, if any; naming a column speaks for 'changed_values'."""
     words = _words(question)
     evidence = {name: sum(word.startswith(topic.cues) for word in words) for name, topic in TOPICS.items()}
-    evidence["changed_values"] += 2 * any(words.intersection(pair.compared) for pair in layout.TABLE_PAIRS)
-    return max(evidence, key=evidence.get)
+    evidence["changed_values"] += 2 * any(column in words for _, column in _NAMEABLE_COLUMNS)
+    return max(evidence, key=evidence.get) if any(evidence.values()) else None
+
+
+def _stock_answer(tables: Tables, question: str, number: int, output_dir: str | None) -> DataFrame:
+    store = Store(tables.spark, output_dir)
+    if store.has(briefing.STOCK_ANSWERS):
+        figures = store.read(briefing.STOCK_ANSWERS).where(f"question_no = {number}")
+    else:
+        figures = briefing.prepare_answers(tables, [number])
+    return figures.select(
+        *named(question=literal(question), topic="'stock'", finding="answer", statement="statement"),
+        *named(place="row_number() OVER (PARTITION BY question_no ORDER BY figure)"),
+        *named(answer=json_object({"figure": "figure", "value": "figure_value"}), truncated="false"),
+    )
+
+
+def _largest_finding(tables: Tables, category: str | None, words: set[str]) -> Row | None:
+    """Among all comparisons on the columns that the question names, or without any, among those of a category."""
+    if category is None:
+        return None
+    checks = [kind.prefix + column for _, column in _NAMEABLE_COLUMNS for kind in _COLUMN_CHECKS if column in words]
+    relevant = one_of("check_name", checks) if checks else f"category = {literal(category)}"
+    found = findings.explained_comparisons(tables).where(f"metric_value <> 0 AND {relevant}")
+    return found.orderBy(F.desc("metric_value"), "table_pair", "position").first()
 
 
 def _preview(tables: Tables, statement: str) -> Preview:
@@ -198,24 +261,29 @@ def _preview(tables: Tables, statement: str) -> Preview:
 
 
 def _focus_changes(tables: Tables, words: set[str], focus: Row | None) -> DataFrame:
-    """The changed cells of a compared column: the one the question names, else the one in focus, else the first."""
-    in_focus = focus and (focus.table_pair, _column_of(focus))
-    candidates = [(pair, column) for pair in layout.TABLE_PAIRS for column in pair.compared]
+    """The changed cells of a column: the one the question names, else the one in focus, else the first."""
+    in_focus, present = focus and (focus.table_pair, _column_of(focus)), tables.comparable()
+    candidates = [(pair, column) for pair, column in _NAMEABLE_COLUMNS if pair in present]
     pair, column = max(candidates, key=lambda found: (found[1] in words, (found[0].name, found[1]) == in_focus))
-    return changed_cells(tables.pairing(pair), [column])
+    return changed_cells(tables.pairing(pair), [column], [*layout.SUMMARY_AMOUNTS, *layout.slots(*layout.LINE_AMOUNTS)])
 
 
-def _as_answer(rows: DataFrame, context: dict[str, str]) -> DataFrame:
+def _as_json(rows: DataFrame) -> DataFrame:
     names = rows.columns[1:-1]
     numbered = rows.toDF("place", *(f"value_{number}" for number in range(len(names))), "truncated")
     values = F.struct(*(F.col(f"value_{number}").alias(name) for number, name in enumerate(names)))
     answer = F.to_json(values, {"ignoreNullFields": "false"}).alias("answer")
-    return numbered.select(*(F.lit(text).alias(name) for name, text in context.items()), "place", answer, "truncated")
+    return numbered.select("place", answer, "truncated")
+
+
+def _in_context(rows: DataFrame, question: str, topic: str | None, finding: str, statement: str | None) -> DataFrame:
+    context = {"question": question, "topic": topic, "finding": finding, "statement": statement}
+    return rows.select(*(F.lit(text).cast("string").alias(name) for name, text in context.items()), "*")
 
 
 def _describe(finding: Row | None) -> str:
     if finding is None:
-        return "No comparison found a difference of this kind."
+        return "No comparison has a finding on this."
     return f"{finding.table_pair}: {finding.check_name} is {finding.metric_value:,.15g}. {finding.impact}".rstrip()
 
 

@@ -11,6 +11,7 @@ from twinledger.functions.digests import fingerprint, row_digest
 from twinledger.functions.sql import first_match, literal, named, quote, sum_of
 from twinledger.jobs.tallies import claim_tallies, summary_tallies
 from twinledger.operators.comparison import (
+    CHECK_COLUMNS,
     DIFF_COLUMNS,
     ColumnDiff,
     amount_divergence,
@@ -34,7 +35,7 @@ def compare_systems(
 ) -> DataFrame:
     """Run every schema, row, field and aggregate comparison of the configured pairs, and store them with their details.
 
-    A pair whose new table is missing is skipped. The claims configuration makes 110 checks.
+    A pair whose new table is missing is skipped, even if that leaves none. The claims configuration makes 110 checks.
     """
     stored = Store(spark, output_dir).write(comparisons.name, _compare(open_tables(spark, source), pairs))
     return stored.select("table_pair", "check_name", "category", "metric_value")
@@ -136,7 +137,10 @@ def _compare(tables: Tables, pairs: Iterable[PairSpec]) -> DataFrame:
         tallies = _TALLIES[pair](tables, compared) if pair in _TALLIES else None
         return comparison_checks(tables.pairing(pair), column_diffs(tables, pair), compared, pair.amounts, tallies)
 
-    return _per_pair(tables, checks, pairs)
+    present = tables.present_pairs(pairs)
+    if not present:
+        return literal_table(tables.spark, f"table_pair string, {CHECK_COLUMNS}", [])
+    return _per_pair(tables, checks, present)
 
 
 def _compared(tables: Tables, pair: PairSpec) -> list[str]:

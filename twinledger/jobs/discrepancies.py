@@ -15,6 +15,7 @@ from twinledger.functions.sql import array_of, as_rows, how_many, literal, named
 from twinledger.jobs.tallies import IMPACT_CENTS, summary_tallies
 from twinledger.operators.frames import fill_groups, literal_table, sum_by, top_weighted_rows
 from twinledger.operators.pairing import changed, new, old, row_pairs
+from twinledger.operators.ranking import most_different_pairs
 from twinledger.operators.skew import repeat_rows
 from twinledger.operators.tally import tally_pairs
 from twinledger.sources.store import Store
@@ -32,11 +33,12 @@ def discrepancy_detail(spark: SparkSession, source: Source, output_dir: str | No
 
 def worst_discrepancies(spark: SparkSession, source: Source, places: int = 100) -> DataFrame:
     """List the pairs with the most changed fields and, among equals, the largest changes in reimbursement."""
-    ranked = ["total_diffs", "abs_delta_medreimb_ip", "abs_delta_medreimb_car"]
-    keys = layout.SUMMARY_PAIR.keys
-    pairs = _weighted_details(open_tables(spark, source)).select(*keys, *ranked, "pairs")
-    order = ", ".join([*(f"{column} DESC" for column in ranked), *keys])
-    return top_weighted_rows(pairs, places, order, "pairs").where("total_diffs > 0")
+    amounts, keys = ("medreimb_ip", "medreimb_car"), layout.SUMMARY_PAIR.keys
+    pairing = open_tables(spark, source).pairing(layout.SUMMARY_PAIR).in_cents(amounts)
+    pairs = most_different_pairs(pairing, layout.TRACKED_FIELDS, amounts, places)
+    deltas = {f"abs_delta_{amount}": dollars(f"score[{number}]") for number, amount in enumerate(amounts, 1)}
+    worst = top_weighted_rows(pairs, places, ", ".join(["score DESC", *keys]), "pairs").where("score[0] > 0")
+    return worst.select("place", *keys, *named(total_diffs="int(score[0])", **deltas))
 
 
 def discrepancy_by_year(spark: SparkSession, source: Source) -> DataFrame:
@@ -128,10 +130,6 @@ def matched_divergence_by_service(spark: SparkSession, source: Source) -> DataFr
 @reusable("discrepancy_detail")
 def pair_details(tables: Tables) -> DataFrame:
     """One row per summary pair with its change flags and dollar differences."""
-    return repeat_rows(_weighted_details(tables), "pairs")
-
-
-def _weighted_details(tables: Tables) -> DataFrame:
     flags = {f"diff_{field}": f"int({changed(field)})" for field in layout.TRACKED_FIELDS}
     deltas = {f"delta_{name}": dollars(f"coalesce({new(name)} - {old(name)}, 0)") for name in layout.SUMMARY_AMOUNTS}
     pairing = tables.pairing(layout.SUMMARY_PAIR).in_cents(layout.SUMMARY_AMOUNTS)
@@ -140,6 +138,5 @@ def _weighted_details(tables: Tables) -> DataFrame:
         *layout.SUMMARY_PAIR.keys, *named(sp_state_code=old("sp_state_code"), **flags, **deltas), "pairs"
     )
     total = how_many(f"{flag} = 1" for flag in flags)
-    return details.selectExpr(
-        "*", *(f"abs({delta}) AS abs_{delta}" for delta in deltas), f"{total} AS total_diffs"
-    )
+    absolute = (f"abs({delta}) AS abs_{delta}" for delta in deltas)
+    return repeat_rows(details.selectExpr("*", *absolute, f"{total} AS total_diffs"), "pairs")

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger import layout
-from twinledger.functions.claims import REIMBURSED_CENTS
-from twinledger.functions.numbers import dollars, percent, rounded_ratio, wide
+from twinledger.functions.claims import IS_GENUINE, REIMBURSED_CENTS
+from twinledger.functions.numbers import cents, dollars, percent, ratio, rounded_ratio, wide
 from twinledger.functions.sql import added, array_of, first_match, literal, named, pick, sum_of
 from twinledger.jobs.comparison import comparisons
+from twinledger.jobs.reconciliation import SIGNED_GAP_CENTS, old_reconciliation
 from twinledger.jobs.statistics import condition_prevalence
 from twinledger.jobs.tallies import GAIN_CENTS, LOSS_CENTS, claim_tallies, summary_tallies
-from twinledger.operators.comparison import amount_divergence, mismatch_counts
+from twinledger.jobs.validation import validation_results
+from twinledger.operators.comparison import AMOUNT_CHECKS, amount_divergence, mismatch_counts
 from twinledger.operators.frames import literal_table, side_by_side, sum_by, top_rows, union_all
 from twinledger.session import concurrently
-from twinledger.sources.tables import Source, Tables, open_tables
+from twinledger.sources.tables import Source, Tables, open_tables, reusable
 
 # The accuracy, in percent, from which the risk has each level; below both it is 'high'.
 RISK_LEVELS = {"low": 99.5, "moderate": 98.0}
@@ -73,6 +75,23 @@ def financial_impact_findings(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def divergence_totals(spark: SparkSession, source: Source) -> DataFrame:
+    """State how far the systems' summary totals are apart, and how far the old summaries are from their claim lines.
+
+    In `total_abs_delta`, changes cancel within one of the nine amounts but never across them.
+    """
+    tables = open_tables(spark, source)
+    between_systems = summary_divergence(tables).agg(*named(total_abs_delta=dollars(sum_of(cents("abs_sum_diff")))))
+    gaps = old_reconciliation(tables).select(*named(gap=SIGNED_GAP_CENTS))
+    gap_totals = named(
+        reconciled_rows="count(*)",
+        total_signed_gap=dollars(sum_of("gap")),
+        total_abs_gap=dollars(sum_of("abs(gap)")),
+        mean_signed_gap=ratio("sum(gap)", "100 * count(*)"),
+    )
+    return side_by_side(between_systems, gaps.agg(*gap_totals))
+
+
 def findings_digest(spark: SparkSession, source: Source) -> DataFrame:
     """Condense the comparisons that found something to the first 15 per category, each with why it matters."""
     tables = open_tables(spark, source)
@@ -108,6 +127,31 @@ def top_findings(spark: SparkSession, source: Source, places: int = 5) -> DataFr
     )
 
 
+@reusable("headline")
+def headline(tables: Tables) -> DataFrame:
+    """One row with the sizes, the check outcomes and, where there is a new table, how much changed in it."""
+    parts = [
+        tables.old.summaries.agg(*named(total_beneficiaries="count(*)")),
+        tables.old.claims.agg(*named(total_claims="count(*)")),
+        tables.old.summaries.agg(*named(summary_years="count(DISTINCT summary_year)")),
+        validation_results(tables).agg(
+            *named(passed_checks="count_if(passed)", failed_checks="count_if(NOT passed)")
+        ),
+    ]
+    if layout.CLAIM_PAIR in tables.present_pairs():
+        is_payment = f"startswith(check_name, {literal(AMOUNT_CHECKS.prefix + layout.PAYMENT)})"
+        divergence = named(total_claims_pmt_divergence=dollars(sum_of(cents("metric_value"), is_payment)))
+        repriced = named(claims_with_pmt_changes=sum_of("diff_headline", "is_genuine"))
+        parts += [
+            comparisons(tables).agg(*divergence),
+            claim_tallies(tables, ["headline"]).agg(*repriced),
+        ]
+    if layout.SUMMARY_PAIR in tables.present_pairs():
+        changed = summary_tallies(tables, ["headline"]).where(f"diff_headline > 0 AND {IS_GENUINE}")
+        parts.append(changed.agg(*named(benes_with_any_change="count(DISTINCT desynpuf_id)")))
+    return side_by_side(*parts)
+
+
 def explained_comparisons(tables: Tables) -> DataFrame:
     """All comparisons with an `impact`: the note for their table, else the general one; empty if they found nothing."""
     checks = comparisons(tables)

@@ -1,13 +1,24 @@
 """The findings as plain DuckDB SQL."""
 
 from twinledger import layout
-from twinledger.jobs.common_sql import MISMATCHED, REIMBURSED, SUMMARY_PAIRS, delta, each_column, half_up, pct
+from twinledger.jobs.common_sql import (
+    MISMATCHED,
+    REIMBURSED,
+    SUMMARY_PAIRS,
+    delta,
+    each_column,
+    half_up,
+    money,
+    pct,
+    total,
+)
 from twinledger.jobs.comparison_sql import (
     AGGREGATE_DIVERGENCE,
     COMPARE_SYSTEMS,
     MISMATCH_COUNT,
     PAYMENT_MISMATCH_COLUMNS,
 )
+from twinledger.jobs.reconciliation_sql import FINANCIAL_RECONCILIATION
 from twinledger.jobs.statistics_sql import CONDITION_PREVALENCE
 
 _FIELD_COUNTS = f"SELECT {each_column(layout.TRACKED_FIELDS, MISMATCH_COUNT, 'n')} FROM {SUMMARY_PAIRS}"
@@ -40,6 +51,15 @@ FROM (SELECT count(DISTINCT o.desynpuf_id) AS affected FROM {SUMMARY_PAIRS} WHER
      FROM (SELECT unnest([{", ".join(map(delta, layout.SUMMARY_AMOUNTS))}]) AS d FROM {SUMMARY_PAIRS}))
 """
 
+_GAP = " + ".join(f"coalesce({money(f'reported_{p}')} - {money(f'calc_{p}_car')}, 0)" for p in layout.PAYERS)
+DIVERGENCE_TOTALS = f"""
+SELECT (SELECT {total(money("abs_sum_diff"))} FROM ({AGGREGATE_DIVERGENCE}) WHERE table_pair = 'beneficiary_summary')
+        AS total_abs_delta,
+    count(*) AS reconciled_rows, {total("gap")} AS total_signed_gap, {total("abs(gap)")} AS total_abs_gap,
+    avg(gap) AS mean_signed_gap
+FROM (SELECT {_GAP} AS gap FROM ({FINANCIAL_RECONCILIATION}))
+"""
+
 _CHECK_ORDER = [
     "missing_columns_in_new",
     "extra_columns_in_new",
@@ -51,13 +71,14 @@ _CHECK_ORDER = [
     *(f"aggregate_divergence_{column}" for pair in layout.TABLE_PAIRS for column in pair.amounts),
 ]
 _NOTE = "SELECT any_value(impact) FROM impact_notes WHERE check_name = c.check_name AND table_prefix ="
+IMPACT_NOTE = f"left(coalesce(({_NOTE} split_part(table_pair, '_', 1)), ({_NOTE} ''), ''), 120)"
 FINDINGS_DIGEST = f"""
 SELECT category,
     row_number() OVER (
         PARTITION BY category ORDER BY table_pair, list_position({_CHECK_ORDER}, check_name)
     )::INT AS place,
     table_pair, check_name, metric_value, count(*) OVER (PARTITION BY category) AS category_findings,
-    left(coalesce(({_NOTE} split_part(table_pair, '_', 1)), ({_NOTE} ''), ''), 120) AS impact
+    {IMPACT_NOTE} AS impact
 FROM ({COMPARE_SYSTEMS}) c WHERE metric_value <> 0 QUALIFY place <= 15
 """
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import product
 
@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 
 from twinledger import layout
 from twinledger.functions.csv import header_names
-from twinledger.functions.sql import all_of, literal, named
-from twinledger.jobs.intake import FILE_KINDS, IS_CSV, MAX_LISTED_NOTICES
+from twinledger.functions.sql import first_match, literal, named
+from twinledger.jobs.intake import FILE_KINDS, IS_CSV, notices
 from twinledger.operators.csv_records import ParsedLines, parse_lines
-from twinledger.operators.frames import top_rows, union_all
+from twinledger.operators.frames import union_all
 from twinledger.session import concurrently
 from twinledger.sources.store import Store
 from twinledger.sources.tables import Source, Tables, open_tables
@@ -37,15 +37,19 @@ class Feed:
     from_name: Mapping[str, str] = field(default_factory=dict)
 
     def files(self, delivered: DataFrame) -> DataFrame:
-        """The files of this kind, with their header `names` and whether they are `readable`."""
-        needs = [IS_CSV, "array_contains(names, 'DESYNPUF_ID')", *(f"{name} IS NOT NULL" for name in self.from_name)]
+        """The files of this kind, with their header `names` and, unless they can be read, a `skip_reason`."""
+        reasons = {
+            "its name does not end in .csv": f"NOT {IS_CSV}",
+            **{f"its name gives no {name}": f"{name} IS NULL" for name in self.from_name},
+            "it has no readable header with DESYNPUF_ID": "NOT array_contains(names, 'DESYNPUF_ID')",
+        }
         details = named(names=header_names("header_line"), **self.from_name)
         of_kind = delivered.where(FILE_KINDS[self.kind]).select("file_id", "delivery", "side", "file_name", *details)
-        return of_kind.selectExpr("*", f"{all_of(needs)} AS readable")
+        return of_kind.select("*", *named(skip_reason=first_match(reasons)))
 
     def parse(self, delivered: DataFrame, lines: DataFrame, side: str) -> ParsedLines:
         """The lines of one side's readable files, judged by that side's schema."""
-        readable = self.files(delivered).where(f"readable AND side = {literal(side)}")
+        readable = self.files(delivered).where(f"skip_reason IS NULL AND side = {literal(side)}")
         return parse_lines(lines, readable, self.schemas[side])
 
 
@@ -72,7 +76,7 @@ def ingest_claim_files(spark: SparkSession, source: Source, output_dir: str | No
 def rejected_line_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """Count per file why lines would be rejected, with the first such line, so that the sender can fix its export."""
     tables = open_tables(spark, source)
-    quarantine = load_feeds(tables["delivery_files"], tables["delivery_lines"], FEEDS)["quarantine"]
+    quarantine = _rejected(_parse_feeds(tables["delivery_files"], tables["delivery_lines"], FEEDS, layout.SIDES))
     return quarantine.groupBy("file_id", "file_name", "reason").agg(
         *named(lines="count(*)", first_line_id="min(line_id)")
     )
@@ -82,43 +86,64 @@ def load_feeds(
     files: DataFrame,
     lines: DataFrame,
     feeds: Sequence[Feed],
+    save: Callable[[str, DataFrame], DataFrame],
     sides: Sequence[str] = layout.SIDES,
     carried: Sequence[str] = (),
+    quarantine: str = "quarantine",
 ) -> dict[str, DataFrame]:
-    """The typed table of each feed and side by name, with any `carried` columns, and their common 'quarantine'."""
+    """Save the feeds' common `quarantine`, then the typed table of each feed and side with any `carried` columns.
 
-    def load(target: tuple[Feed, str]) -> tuple[str, DataFrame, DataFrame]:
-        feed, side = target
-        parsed = feed.parse(files, lines, side)
-        return feed.tables[side], parsed.accepted(*feed.from_name, *carried), parsed.rejected(*QUARANTINE_COLUMNS)
+    Lines are judged once, for the quarantine; the typed tables take whatever is not in it.
+    Returns all of these by name, as read back.
+    """
+    parsed = _parse_feeds(files, lines, feeds, sides)
+    rejected = save(quarantine, _rejected(parsed))
+    extras = {feed.tables[side]: (*feed.from_name, *carried) for feed, side in product(feeds, sides)}
 
-    names, accepted, rejected = zip(*concurrently(files.sparkSession, load, product(feeds, sides)))
-    return {**dict(zip(names, accepted)), "quarantine": union_all(rejected)}
+    def load(name: str) -> DataFrame:
+        return save(name, parsed[name].accepted(*extras[name], rejected=rejected))
 
+    return {**dict(zip(parsed, concurrently(files.sparkSession, load, parsed))), quarantine: rejected}
 
-def load_warnings(delivered: DataFrame, feeds: Sequence[Feed], sides: Sequence[str] = layout.SIDES) -> list[str]:
-    """Sentences about each side that has no readable file of a feed, and about the first skipped files."""
-    files = union_all(
-        feed.files(delivered).selectExpr(f"{literal(feed.kind)} AS kind", "side", "readable", "delivery", "file_name")
-        for feed in feeds
-    )
-    listed = sorted(
-        top_rows(files, MAX_LISTED_NOTICES, "delivery, file_name", by=["kind", "side", "readable"]).collect()
-    )
-    supplied = {(file.kind, file.side) for file in listed if file.readable}
+
+def skipped_files(delivered: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Every file that is named like one of the feeds' but cannot be loaded, with the reason and a `warning`."""
+    warning = "concat('skipped ', kind, ' file ', side, '/', file_name, ': ', skip_reason)"
+    return _files_of(delivered, feeds).where("skip_reason IS NOT NULL").select("*", *named(warning=warning))
+
+
+def lacking_feeds(delivered: DataFrame, feeds: Sequence[Feed], sides: Sequence[str] = layout.SIDES) -> list[str]:
+    """A sentence for each side that has no readable file of a feed."""
+    supplied = set(_files_of(delivered, feeds).where("skip_reason IS NULL").select("kind", "side").distinct().collect())
     lacking = [(feed.kind, side) for feed, side in product(feeds, sides) if (feed.kind, side) not in supplied]
-    skipped = [file for file in listed if not file.readable]
-    return [
-        *(f"the {side} system has no readable {kind} file" for kind, side in lacking),
-        *(f"{file.delivery}: skipped {file.kind} file {file.side}/{file.file_name}" for file in skipped),
-    ]
+    return [f"the {side} system has no readable {kind} file" for kind, side in lacking]
+
+
+def _files_of(delivered: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    columns = ["delivery", "side", "file_id", "file_name", "skip_reason"]
+    return union_all(feed.files(delivered).select(*columns, *named(kind=literal(feed.kind))) for feed in feeds)
+
+
+def _parse_feeds(
+    files: DataFrame, lines: DataFrame, feeds: Sequence[Feed], sides: Sequence[str]
+) -> dict[str, ParsedLines]:
+    def parse(target: tuple[Feed, str]) -> tuple[str, ParsedLines]:
+        feed, side = target
+        return feed.tables[side], feed.parse(files, lines, side)
+
+    return dict(concurrently(files.sparkSession, parse, product(feeds, sides)))
+
+
+def _rejected(parsed: Mapping[str, ParsedLines]) -> DataFrame:
+    return union_all(lines.rejected(*QUARANTINE_COLUMNS) for lines in parsed.values())
 
 
 def _ingest(tables: Tables, feed: Feed, store: Store) -> DataFrame:
-    loaded = load_feeds(tables["delivery_files"], tables["delivery_lines"], [feed], carried=["line_id"])
-    loaded[f"{feed.kind}_quarantine"] = loaded.pop("quarantine")
-    stored = store.write_all(loaded)
-    for warning in load_warnings(tables["delivery_files"], [feed]):
+    files, lines = tables["delivery_files"], tables["delivery_lines"]
+    stored = load_feeds(files, lines, [feed], store.write, carried=["line_id"], quarantine=f"{feed.kind}_quarantine")
+    skipped_name = f"skipped_{feed.kind}_files"
+    skipped = store.write(skipped_name, skipped_files(files, [feed]))
+    for warning in [*lacking_feeds(files, [feed]), *notices(store, skipped_name, skipped)]:
         logger.warning(warning)
     columns = [f"CAST({column.name} AS {column.dataType.simpleString()})" for column in feed.schemas["new"]]
     return union_all(

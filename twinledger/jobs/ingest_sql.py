@@ -13,7 +13,8 @@ def judged_lines(file_filter: str, schema: StructType) -> str:
     for field in schema:
         value, kind = f"nullif(fields[list_position(names, '{field.name.upper()}')], '')", field.dataType.simpleString()
         if kind == "double":
-            wrong.append(rf"NOT regexp_full_match({value}, '-?0*[0-9]{{1,13}}(\.[0-9][0-9]?)?')")
+            wrong.append(rf"NOT regexp_full_match({value}, '-?[0-9]+(\.[0-9][0-9]?)?')")
+            wrong.append(f"{value} IS NOT NULL AND isfinite(try_cast({value} AS DOUBLE)) IS NOT TRUE")
         elif kind != "string":
             wrong.append(f"NOT regexp_full_match({value}, '-?[0-9]+')")
             wrong.append(f"{value} IS NOT NULL AND try_cast({value} AS {kind}) IS NULL")

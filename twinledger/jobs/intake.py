@@ -12,7 +12,7 @@ from twinledger.functions.digests import fingerprint, row_digest
 from twinledger.functions.numbers import rounded_ratio
 from twinledger.functions.sql import array_of, case_of, first_match, literal, named, one_if, sum_of
 from twinledger.operators.checksums import file_checksums
-from twinledger.operators.frames import sum_by, top_rows
+from twinledger.operators.frames import sum_by, top_rows, union_all
 from twinledger.sources.store import Store
 from twinledger.sources.tables import Source, Tables, open_tables, reusable
 
@@ -34,7 +34,8 @@ EXPECTED_NAMES = {
     ],
 }
 IDENTIFYING_NAMES = {"beneficiary": 20, "carrier_claims": 10}
-MAX_LISTED_NOTICES = 100
+# A log repeats this many sentences of a table, and then says how many there are and where.
+MAX_LOGGED_NOTICES = 100
 
 
 def receive_deliveries(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -42,8 +43,9 @@ def receive_deliveries(spark: SparkSession, source: Source, output_dir: str | No
 
     The stored table also holds the reason for each halt. An incomplete new side only warns.
     """
-    receipts = open_tables(spark, source).keep(Store(spark, output_dir), delivery_receipts)
-    for notice in notices(receipts):
+    store = Store(spark, output_dir)
+    receipts = open_tables(spark, source).keep(store, delivery_receipts)
+    for notice in notices(store, delivery_receipts.name, receipts):
         logger.warning(notice)
     return receipts.drop("halt_reason", "warning")
 
@@ -56,7 +58,7 @@ def schema_gate(spark: SparkSession, source: Source, output_dir: str | None = No
     tables, store = open_tables(spark, source), Store(spark, output_dir)
     checks = tables.keep(store, file_checks)
     tables.keep(store, gate_summary)
-    for notice in notices(checks):
+    for notice in notices(store, file_checks.name, checks):
         logger.warning(notice)
     return checks.drop("delivery", "side", "file_name", "halt_reason", "warning")
 
@@ -74,11 +76,13 @@ def file_inventory(spark: SparkSession, source: Source, output_dir: str | None =
 def file_fingerprints(spark: SparkSession, source: Source) -> DataFrame:
     """Fingerprint each file's lines regardless of their order, and point out files that repeat an earlier one.
 
-    Unlike a SHA-256 checksum the fingerprint is computed in parallel within a file, so it suits files of any size.
+    The header counts too, and every file has a row, however empty. Unlike a SHA-256 checksum the
+    fingerprint is computed in parallel within a file, so it suits files of any size.
     """
     tables = open_tables(spark, source)
-    digests = tables["delivery_lines"].select("file_id", *named(digest=row_digest(["raw_line"])))
-    prints = digests.groupBy("file_id").agg(*named(row_count="count(*)", fingerprint=fingerprint("digest")))
+    lines = union_all([tables["delivery_lines"], tables["delivery_files"].select("file_id", "header_line")])
+    digests = lines.select("file_id", "line_id", *named(digest=row_digest(["header_line", "raw_line"])))
+    prints = digests.groupBy("file_id").agg(*named(row_count="count(line_id)", fingerprint=fingerprint("digest")))
     files = tables["delivery_files"].select("file_id", "delivery", "side", "file_name").join(prints, "file_id")
     return files.selectExpr("*", "nullif(min(file_id) OVER (PARTITION BY fingerprint), file_id) AS repeats_file_id")
 
@@ -110,7 +114,7 @@ def file_pair_checks(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("delivery", *named(stem="substring(file_name, start, stem_length)"))
         .agg(*named(new_file_id="min(file_id)"))
     )
-    contents = files.join(_line_counts(tables), "file_id", "left").selectExpr(
+    contents = files.join(line_counts(tables), "file_id", "left").selectExpr(
         "file_id", "coalesce(lines, 0)", f"sort_array(array_distinct({header_names('header_line')}))"
     )
     pairs = stems.join(counterparts, ["delivery", "stem"], "left")
@@ -128,7 +132,7 @@ def file_pair_checks(spark: SparkSession, source: Source) -> DataFrame:
 def check_manifest(tables: Tables, manifest: DataFrame) -> DataFrame:
     """Set each CSV file's rows against the sender's manifest (`delivery`, `side`, `file_name`, `expected_rows`)."""
     file = ["delivery", "side", "file_name"]
-    delivered = tables["delivery_files"].where(IS_CSV).join(_line_counts(tables), "file_id", "left")
+    delivered = tables["delivery_files"].where(IS_CSV).join(line_counts(tables), "file_id", "left")
     cases = {
         "not_delivered": "row_count IS NULL",
         "not_announced": "expected_rows IS NULL",
@@ -139,6 +143,12 @@ def check_manifest(tables: Tables, manifest: DataFrame) -> DataFrame:
     return both.select(*file, "expected_rows", "row_count", *named(status=first_match(cases, "as_announced")))
 
 
+@reusable("line_counts")
+def line_counts(tables: Tables) -> DataFrame:
+    """Per file that has any: its `lines`, and the `bad` ones that are not UTF-8. One pass serves both gates."""
+    return sum_by(tables["delivery_lines"], ["file_id"], {"lines": "1", "bad": one_if(f"NOT {is_utf8('raw_line')}")})
+
+
 @reusable("delivery_receipts")
 def delivery_receipts(tables: Tables) -> DataFrame:
     """Per delivery: its file counts, its `status`, and a `halt_reason` or `warning` where one is due."""
@@ -149,7 +159,7 @@ def delivery_receipts(tables: Tables) -> DataFrame:
         for kind, is_kind in FILE_KINDS.items()
     }
     counts |= {"csv_files": f"count_if({IS_CSV})", "csv_lines": sum_of("lines", IS_CSV)}
-    files = tables["delivery_files"].join(_line_counts(tables), "file_id", "left")
+    files = tables["delivery_files"].join(line_counts(tables), "file_id", "left")
     deliveries = files.groupBy("delivery").agg(*named(**counts, has_new_side="max(side = 'new')"))
 
     def shortages(side: str, needed: dict[str, int]) -> str:
@@ -178,11 +188,10 @@ def file_checks(tables: Tables) -> DataFrame:
     file_type = {
         kind: f"size(array_intersect(names, {expected[kind]})) >= {n}" for kind, n in IDENTIFYING_NAMES.items()
     }
-    undecodable = sum_by(tables["delivery_lines"], ["file_id"], {"bad": one_if(f"NOT {is_utf8('raw_line')}")})
     files = (
         tables["delivery_files"]
         .where(IS_CSV)
-        .join(undecodable, "file_id", "left")
+        .join(line_counts(tables), "file_id", "left")
         .selectExpr("*", f"{header_names('header_line')} AS names")
         .selectExpr("*", f"{first_match(file_type, 'unknown')} AS file_type")
         .selectExpr("*", f"{case_of('file_type', expected, otherwise='names')} AS expected")
@@ -207,9 +216,14 @@ def file_checks(tables: Tables) -> DataFrame:
 
 @reusable("inventory")
 def inventory(tables: Tables) -> DataFrame:
-    """Size, checksum and row count of each CSV file."""
+    """Size, checksum and row count of each CSV file; from its lines, unless it was hashed as it landed."""
     files = tables["delivery_files"].where(IS_CSV)
-    return files.join(file_checksums(files, tables["delivery_lines"]), "file_id").selectExpr(
+    if "landed_checksums" in tables:
+        counted = tables["landed_checksums"].join(line_counts(tables), "file_id", "left")
+        checksums = counted.selectExpr("*", "coalesce(lines, 0) AS row_count")
+    else:
+        checksums = file_checksums(files, tables["delivery_lines"])
+    return files.join(checksums, "file_id").selectExpr(
         "file_id",
         "delivery",
         "side",
@@ -233,21 +247,27 @@ def gate_summary(tables: Tables) -> DataFrame:
 @reusable("admitted_files")
 def admitted_files(tables: Tables) -> DataFrame:
     """The files of the deliveries that neither gate halts."""
-    files = tables["delivery_files"]
-    for gate in (delivery_receipts, file_checks):
-        files = files.join(gate(tables).where("halt_reason IS NOT NULL").select("delivery"), "delivery", "left_anti")
-    return files
+    return tables["delivery_files"].join(halts(tables), "delivery", "left_anti")
 
 
-def notices(gate: DataFrame) -> list[str]:
-    """The first halts and warnings of a gate's table as sentences for a log; the table has them all."""
-    sentences = "array(concat(delivery, ' halted: ', halt_reason), concat(delivery, ': ', warning))"
-    listed = gate.selectExpr(f"posexplode({sentences}) AS (urgency, notice)").where("notice IS NOT NULL")
-    return [row.notice for row in listed.orderBy("urgency", "notice").take(MAX_LISTED_NOTICES)]
+def halts(tables: Tables) -> DataFrame:
+    """Each `halt_reason` that either gate has for a `delivery`."""
+    reasons = union_all(gate(tables).select("delivery", "halt_reason") for gate in (delivery_receipts, file_checks))
+    return reasons.where("halt_reason IS NOT NULL")
 
 
-def _line_counts(tables: Tables) -> DataFrame:
-    return tables["delivery_lines"].groupBy("file_id").agg(*named(lines="count(*)"))
+def notices(store: Store, name: str, table: DataFrame) -> list[str]:
+    """The `halt_reason`s and `warning`s of a stored table as sentences for a log, halts first.
+
+    If they are too many for a log, a last sentence gives their exact number and the table's location.
+    """
+    halt = "concat(delivery, ' halted: ', halt_reason)" if "halt_reason" in table.columns else "NULL"
+    sentences = f"posexplode(array({halt}, concat(delivery, ': ', warning))) AS (urgency, notice)"
+    listed = table.selectExpr(sentences).where("notice IS NOT NULL")
+    first = [row.notice for row in listed.orderBy("urgency", "notice").take(MAX_LOGGED_NOTICES + 1)]
+    if len(first) > MAX_LOGGED_NOTICES:
+        first[-1] = f"and so on: all {listed.count()} notices are in {store.folder(name).location}"
+    return first
 
 
 def _sentence(clauses: dict[str, str]) -> str:

@@ -10,7 +10,8 @@ from twinledger.functions.dates import year_of
 from twinledger.functions.numbers import cents, dollars, total_cents
 from twinledger.functions.sql import array_of, bit_mask, first_match, literal, named
 from twinledger.operators.frames import union_all
-from twinledger.operators.skew import attach, lookup
+from twinledger.operators.skew import attach, lookup, tiled_join
+from twinledger.sources.store import materialize
 from twinledger.sources.tables import Source, open_tables
 
 
@@ -34,21 +35,22 @@ def records_after_death(spark: SparkSession, source: Source) -> DataFrame:
 def cross_year_changes(spark: SparkSession, source: Source) -> DataFrame:
     """List each beneficiary's state changes and renal disease regressions between any two years, with both values.
 
-    Only a beneficiary's distinct (year, value) combinations meet, however many rows repeat them.
+    Only the distinct (year, value) combinations of beneficiaries with a change meet, and they meet in tiles.
     """
     values = "stack(2, 'state_change', string(sp_state_code), 'esrd_regression', bene_esrd_ind) AS (change_kind, value)"
     summaries = open_tables(spark, source).old.summaries.where("desynpuf_id IS NOT NULL")
-    history = summaries.selectExpr("desynpuf_id", "summary_year", values).distinct()
+    history, subject = summaries.selectExpr("desynpuf_id", "summary_year", values), ["desynpuf_id", "change_kind"]
+    varies = named(varies="min(value) <> max(value) OR count(value) BETWEEN 1 AND count(*) - 1")
+    varying = materialize(history.groupBy(*subject).agg(*varies).where("varies"))
+    history = materialize(attach(history, varying, subject, "left_semi").distinct())
     before, after = (
-        history.toDF("desynpuf_id", f"year_{end}", "change_kind", f"value_{end}") for end in ("before", "after")
-    )
-    reverts = "value_before = 'Y' AND NOT value_after <=> 'Y'"
-    is_change = f"if(change_kind = 'state_change', value_before <> value_after, {reverts})"
-    return (
-        before.join(after.hint("merge"), ["desynpuf_id", "change_kind"])
-        .where(f"year_before < year_after AND {is_change}")
-        .select("desynpuf_id", "change_kind", "year_before", "year_after", "value_before", "value_after")
+        history.where(f"if(change_kind = 'state_change', value IS NOT NULL, {renal_value})").select(
+            *subject, *named(**{f"year_{end}": "summary_year", f"value_{end}": "value"})
+        )
+        for end, renal_value in (("before", "value = 'Y'"), ("after", "NOT value <=> 'Y'"))
     )
+    changes = tiled_join(before, after, subject).where("year_before < year_after AND NOT value_before <=> value_after")
+    return changes.select(*subject, "year_before", "year_after", "value_before", "value_after")
 
 
 def claims_outside_coverage(spark: SparkSession, source: Source) -> DataFrame:

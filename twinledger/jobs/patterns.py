@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger import layout
-from twinledger.functions.claims import IS_FABRICATED, IS_GENUINE, PAID_CENTS
+from twinledger.functions.claims import IS_FABRICATED, IS_GENUINE, PAID_CENTS, SUSPECTED_RATIO
 from twinledger.functions.digests import row_digest
-from twinledger.functions.numbers import cents, dollars, product, ratio, rounded_ratio
+from twinledger.functions.numbers import cents, dollars, product, ratio, rounded_ratio, scaled_range, wide
 from twinledger.functions.sql import array_of, as_rows, bit_mask, first_match, literal, named, pick, sum_of
 from twinledger.operators.frames import fill_groups, literal_table, sum_by, top_rows, top_weighted_rows, union_all
-from twinledger.operators.pairing import Pairing, cell_pairs, farthest_pairs, row_pairs
+from twinledger.operators.pairing import (
+    Pairing,
+    crowded_cells,
+    farthest_pairs,
+    ordinary_cell_pairs,
+    row_pairs,
+    versions_of,
+    weighted_pairs,
+)
+from twinledger.operators.ranges import pairs_in_range, value_histogram
 from twinledger.operators.skew import repeat_rows
 from twinledger.operators.tally import each, tally_pairs
 from twinledger.sources.tables import Source, open_tables
 
-SUSPECTED_RATIO = 0.9
 WIPEABLE_FIELDS = (*layout.REQUIRED_CLAIM_FIELDS, "hcpcs_cd_1", "tax_num_1")
 CHANGE_KINDS = {
     "allowed": layout.slots(layout.ALLOWED),
@@ -50,53 +59,55 @@ def largest_payment_changes(spark: SparkSession, source: Source, places: int = 5
 
 def payment_ratio_histogram(spark: SparkSession, source: Source, places: int = 20) -> DataFrame:
     """Reveal systematic scaling: the most common ratios of new to old first-line payment on genuine, paid claims."""
-    return top_rows(sum_by(_paid_ratios(spark, source), ["ratio"], ["pairs"]), places, "pairs DESC, ratio")
+    is_paid = f"{layout.FIRST_PAYMENT} > 0"
+    paid = _first_payments(spark, source).where(is_paid, f"{is_paid} AND {IS_GENUINE}")
+    ratios = row_pairs(paid, ["cents"]).selectExpr("pairs", f"{rounded_ratio('new_cents', 'old_cents', 2)} AS ratio")
+    return top_rows(sum_by(ratios, ["ratio"], ["pairs"]), places, "pairs DESC, ratio")
 
 
 def scaled_payments(spark: SparkSession, source: Source, at_ratio: float = SUSPECTED_RATIO) -> DataFrame:
-    """List every genuine claim whose first-line payment was scaled by one ratio, with the shortfall to be repaid."""
-    scaled = _paid_ratios(spark, source).where(f"ratio = {literal(float(at_ratio))}")
+    """List every line of a genuine claim whose payment was scaled by one ratio, with the shortfall to be repaid.
+
+    The ratio is positive and has two decimals. Under a crowded key, an old amount meets only the new amounts
+    in the few buckets that its scaled value can fall into.
+    """
+    if at_ratio <= 0 or round(at_ratio, 2) != at_ratio:
+        raise ValueError("the ratio must be positive and have at most two decimals")
+    pairing = _genuine_amounts(spark, source, layout.PAYMENT)
+    low, high = scaled_range("old_value", at_ratio)
+    cells = ordinary_cell_pairs(pairing, ["amounts"], _as_packed, skip_unchanged_rows=at_ratio != 1)
+    if pairing.has_crowded_keys:
+        bucket = f"floor(ln({{}}) / {math.log((at_ratio + 0.005) / (at_ratio - 0.005)) / 4!r}D)".format
+        old_values, new_values = map(versions_of, crowded_cells(pairing, ["amounts"], _as_packed))
+        reaching = old_values.selectExpr("*", f"explode(sequence({bucket(low)}, {bucket(high)})) AS bucket")
+        lying = new_values.where("new_value > 0").selectExpr("*", f"{bucket('new_value')} AS bucket")
+        cells = cells.unionByName(weighted_pairs(reaching, lying, ["clm_id", "position", "bucket"]).drop("bucket"))
     amounts = named(
-        old_payment=dollars("old_cents"), new_payment=dollars("new_cents"), shortfall=dollars("old_cents - new_cents")
+        old_payment=dollars("old_value"), new_payment=dollars("new_value"), shortfall=dollars("old_value - new_value")
     )
-    return repeat_rows(scaled.select("clm_id", *amounts, "pairs"), "pairs")
+    scaled = cells.where(f"new_value BETWEEN {low} AND {high}")
+    return repeat_rows(scaled.select("clm_id", *named(slot="position + 1"), *amounts, "pairs"), "pairs")
 
 
 def payment_ratio_by_slot(spark: SparkSession, source: Source) -> DataFrame:
     """Per slot of genuine claims: how payments changed, how many were cut to 90%, and if allowed charges moved."""
-    pairing = open_tables(spark, source).pairing(layout.CLAIM_PAIR).where(new_rows=IS_GENUINE)
-    amounts = array_of(layout.slots(layout.PAYMENT, layout.ALLOWED))
-    cells = (
-        cell_pairs(pairing.derive(amounts=amounts), ["amounts"], lambda packed: packed)
-        .where("old_value <> 0 OR new_value <> 0")
-        .selectExpr(
-            f"position % {layout.SLOT_COUNT} + 1 AS slot",
-            f"position < {layout.SLOT_COUNT} AS is_payment",
-            f"{cents('old_value')} AS old_cents",
-            f"{cents('new_value')} AS new_cents",
-            "pairs",
-        )
-    )
-    repriced = "is_payment AND old_cents <> new_cents AND old_cents > 0"
-    at_suspected_ratio = f"{rounded_ratio('new_cents', 'old_cents', 2)} = {literal(SUSPECTED_RATIO)}"
-    sums = {
-        "old_cents": f"if(is_payment, {product('old_cents', 'pairs')}, NULL)",
-        "new_cents": f"if(is_payment, {product('new_cents', 'pairs')}, NULL)",
-        "payment_changed": "if(is_payment AND old_cents <> new_cents, pairs, 0)",
-        "allowed_changed": "if(NOT is_payment AND old_cents <> new_cents, pairs, 0)",
-        "at_ratio_090": f"if({repriced} AND {at_suspected_ratio}, pairs, 0)",
-        "repriced": f"if({repriced}, pairs, 0)",
-        "ratios": f"if({repriced}, {ratio('new_cents', 'old_cents')} * pairs, 0)",
-    }
+    pairing = _genuine_amounts(spark, source, layout.PAYMENT, layout.ALLOWED)
+    sums = _ordinary_amount_changes(pairing)
+    if pairing.has_crowded_keys:
+        sums = union_all([sums, *_crowded_amount_changes(pairing)])
+    measures = sums.columns[1:]
+    per_slot = {name: f"if(position < {layout.SLOT_COUNT}, {name}, 0)" for name in measures}
+    per_slot["allowed_changed"] = f"if(position >= {layout.SLOT_COUNT}, changed, 0)"
+    slots = sums.select(*named(slot=f"position % {layout.SLOT_COUNT} + 1", **per_slot))
     every_slot = literal_table(spark, "slot int", [[slot + 1] for slot in range(layout.SLOT_COUNT)])
-    return fill_groups(sum_by(cells, ["slot"], sums), every_slot).selectExpr(
+    return fill_groups(slots, every_slot).selectExpr(
         "slot",
         f"{dollars('old_cents')} AS old_total",
         f"{dollars('new_cents')} AS new_total",
         f"{rounded_ratio('new_cents', 'old_cents', 4)} AS overall_ratio",
-        "payment_changed",
+        "changed AS payment_changed",
         "allowed_changed",
-        "at_ratio_090",
+        "in_range AS at_ratio_090",
         f"{ratio('ratios', 'repriced')} AS avg_changed_ratio",
     )
 
@@ -180,7 +191,51 @@ def _first_payments(spark: SparkSession, source: Source) -> Pairing:
     return open_tables(spark, source).pairing(layout.CLAIM_PAIR).derive(cents=cents(layout.FIRST_PAYMENT))
 
 
-def _paid_ratios(spark: SparkSession, source: Source) -> DataFrame:
-    is_paid = f"{layout.FIRST_PAYMENT} > 0"
-    paid = _first_payments(spark, source).where(is_paid, f"{is_paid} AND {IS_GENUINE}")
-    return row_pairs(paid, ["cents"]).selectExpr("*", f"{rounded_ratio('new_cents', 'old_cents', 2)} AS ratio")
+def _genuine_amounts(spark: SparkSession, source: Source, *fields: str) -> Pairing:
+    """The pairs with a genuine new claim, each side with the cents of all slots of the fields packed in `amounts`."""
+    pairing = open_tables(spark, source).pairing(layout.CLAIM_PAIR).where(new_rows=IS_GENUINE)
+    return pairing.derive(amounts=array_of(map(cents, layout.slots(*fields))))
+
+
+def _as_packed(amounts: str) -> str:
+    return amounts
+
+
+def _ordinary_amount_changes(pairing: Pairing) -> DataFrame:
+    """Per position: both sides' sums, and the `changed` pairs.
+
+    Those with a positive old amount are `repriced`: their `ratios` are added up, and `in_range` counts the
+    ones at the suspected ratio.
+    """
+    cells = ordinary_cell_pairs(pairing, ["amounts"], _as_packed).where("old_value <> 0 OR new_value <> 0")
+    repriced = "old_value <> new_value AND old_value > 0"
+    sums = {
+        "old_cents": wide("old_value"),
+        "new_cents": wide("new_value"),
+        "changed": "int(old_value <> new_value)",
+        "repriced": f"int({repriced})",
+        "ratios": f"if({repriced}, {ratio('new_value', 'old_value')}, 0)",
+        "in_range": "int(new_value BETWEEN {} AND {})".format(*scaled_range("old_value", SUSPECTED_RATIO)),
+    }
+    return sum_by(cells, ["position"], sums)
+
+
+def _crowded_amount_changes(pairing: Pairing) -> list[DataFrame]:
+    """The same sums without forming a pair: each is a sum over old values times one over new, less the equal pairs."""
+    series = [*pairing.keys, "position"]
+    values = value_histogram(*crowded_cells(pairing, ["amounts"], _as_packed), series)
+    factors = {"equal": "if(value IS NULL, 0, old_n * new_n)", "equal_paid": "if(value > 0, old_n * new_n, 0)"}
+    factors |= {"old_paid": "if(value > 0, old_n, 0)", "old_inverses": f"if(value > 0, {ratio('old_n', 'value')}, 0)"}
+    for side in layout.SIDES:
+        count = f"{side}_n"
+        factors |= {count: count, f"{side}_values": f"if(value IS NULL, 0, {count})"}
+        factors[f"{side}_sum"] = product("value", count)
+    sums = {
+        "old_cents": "old_sum * new_n",
+        "new_cents": "new_sum * old_n",
+        "changed": "old_values * new_values - equal",
+        "repriced": "old_paid * new_values - equal_paid",
+        "ratios": "old_inverses * double(new_sum) - equal_paid",
+    }
+    scaled = pairs_in_range(values, series, "value", *scaled_range("value", SUSPECTED_RATIO))
+    return [sum_by(sum_by(values, series, factors), ["position"], sums), scaled.select("position", "in_range")]

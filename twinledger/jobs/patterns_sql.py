@@ -33,10 +33,11 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, ratio)::INT AS place, ratio, c
 FROM (SELECT {_RATIO} AS ratio FROM {_payments(1)} WHERE genuine AND a > 0 AND b > 0) GROUP BY ratio QUALIFY place <= 20
 """
 
-SCALED_PAYMENTS = f"""
-SELECT clm_id, a::DOUBLE AS old_payment, b::DOUBLE AS new_payment, (a - b)::DOUBLE AS shortfall
-FROM {_payments(1)} WHERE genuine AND a > 0 AND b > 0 AND {_RATIO} = 0.9
-"""
+SCALED_PAYMENTS = union(
+    f"""SELECT clm_id, {slot} AS slot, a::DOUBLE AS old_payment, b::DOUBLE AS new_payment, (a - b)::DOUBLE AS shortfall
+    FROM {_payments(slot)} WHERE genuine AND a > 0 AND b > 0 AND {_RATIO} = 0.9"""
+    for slot in range(1, 14)
+)
 
 PAYMENT_RATIO_BY_SLOT = union(
     f"""SELECT {slot} AS slot, {total("a")} AS old_total, {total("b")} AS new_total,

@@ -11,9 +11,10 @@ from twinledger import layout
 from twinledger.functions.claims import PAID_CENTS
 from twinledger.functions.dates import date_fault
 from twinledger.functions.digests import fingerprint, row_digest
+from twinledger.functions.numbers import LARGEST_AMOUNT, has_cents
 from twinledger.functions.sql import as_rows, literal, named, one_if, one_of, outside, quote
 from twinledger.operators import profiling
-from twinledger.operators.frames import sum_by, union_all
+from twinledger.operators.frames import sum_by, union_all, with_fields
 from twinledger.sources.store import Store
 from twinledger.sources.tables import Source, Tables, open_tables, reusable
 
@@ -137,10 +138,11 @@ def table_profiles(tables: Tables) -> DataFrame:
 
 @reusable("anomalies")
 def anomalies(tables: Tables) -> DataFrame:
-    """One row per rule of `ANOMALY_RULES` that some row breaks."""
+    """One row per rule of `ANOMALY_RULES` that some row breaks. A missing column breaks none."""
     found = []
     for name, rules in ANOMALY_RULES.items():
-        counts = sum_by(tables[name], [], {f"rule_{number}": one_if(rule[-1]) for number, rule in enumerate(rules)})
+        table = with_fields(tables[name], layout.OLD_SCHEMAS[name])
+        counts = sum_by(table, [], {f"rule_{number}": one_if(rule[-1]) for number, rule in enumerate(rules)})
         rows = as_rows(
             {
                 "anomaly_type": literal(anomaly_type),
@@ -161,6 +163,15 @@ def anomaly_warnings(found: DataFrame) -> list[str]:
     return [f"{severe} high-severity anomalies"] if severe else []
 
 
+def huge_amount_warnings(profiles: DataFrame) -> list[str]:
+    """A sentence for each amount column with a value too large to be added up in cents."""
+    huge = profiles.where(f"data_type = 'double' AND NOT ({has_cents('min_value')} AND {has_cents('max_value')})")
+    return [
+        f"{table}.{column} has values of {LARGEST_AMOUNT:g} dollars or more in size, which sums leave out"
+        for table, column in sorted(huge.select(*profiling.COLUMN).collect())
+    ]
+
+
 def _repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first key column becomes the text `record_id`. Rows cross the shuffle as digests."""
     record_id, *others = keys

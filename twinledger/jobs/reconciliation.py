@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger import layout
@@ -22,12 +24,17 @@ GAP_BUCKETS = {
     "up_to_100": "BETWEEN 101 AND 10000",
     "over_100": "> 10000",
 }
-# What a line adds to each payer's total. A line with a null deductible or coinsurance adds nothing to 'benres'.
-LINE_SHARES = {
-    "medreimb": cents(layout.PAYMENT),
-    "benres": f"{cents(layout.DEDUCTIBLE)} + {cents(layout.COINSURANCE)}",
-    "pppymt": cents(layout.PRIMARY_PAYER),
+# The line amounts that add up to each payer's total. A line with a null among them adds nothing to that total.
+PAYER_FIELDS = {
+    "medreimb": [layout.PAYMENT],
+    "benres": [layout.DEDUCTIBLE, layout.COINSURANCE],
+    "pppymt": [layout.PRIMARY_PAYER],
 }
+LINE_SHARES = {payer: added(map(cents, fields)) for payer, fields in PAYER_FIELDS.items()}
+# Reported less calculated, over the three payers of a reconciled row.
+SIGNED_GAP_CENTS = added(
+    f"coalesce({cents(f'reported_{payer}')} - {cents(f'calc_{payer}_car')}, 0)" for payer in layout.PAYERS
+)
 
 
 def financial_reconciliation(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -37,33 +44,18 @@ def financial_reconciliation(spark: SparkSession, source: Source, output_dir: st
 
 def reconciliation_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Per carrier amount: how often and how far the reported figure is from the sum of the claim lines."""
-    rows = []
-    for payer in layout.PAYERS:
-        gap = cents(f"{payer}_diff")
-        rows.append(
-            {
-                "check_name": literal(f"financial_recon_{payer}_car"),
-                "total_checked": "count(*)",
-                "gaps": f"count({gap})",
-                "gap_cents": sum_of(gap),
-                "max_diff": f"coalesce(max({payer}_diff), 0D)",
-                **{bucket: f"count_if({gap} {size})" for bucket, size in GAP_BUCKETS.items()},
-            }
-        )
-    return (
-        old_reconciliation(open_tables(spark, source))
-        .selectExpr(as_rows(rows))
-        .selectExpr(
-            "check_name",
-            "total_checked",
-            "gaps - within_cent AS issues_found",
-            f"{percent('issues_found', 'total_checked', 2)} AS issue_pct",
-            "issues_found = 0 AS passed",
-            f"{rounded_ratio(wide('gap_cents'), 'greatest(gaps, 1) * 100', 2)} AS avg_diff",
-            "max_diff",
-            *GAP_BUCKETS,
-        )
+    rows = as_rows(
+        {
+            "check_name": literal(f"financial_recon_{payer}_car"),
+            "total_checked": "count(*)",
+            "issues_found": f"count_if({is_off(payer)})",
+            "issue_pct": percent(f"count_if({is_off(payer)})", "count(*)", 2),
+            "passed": f"count_if({is_off(payer)}) = 0",
+            **gap_sizes(payer),
+        }
+        for payer in layout.PAYERS
     )
+    return old_reconciliation(open_tables(spark, source)).selectExpr(rows)
 
 
 def reconciliation_gaps(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,12 +79,9 @@ def reconciliation_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 def reconciliation_top_beneficiaries(spark: SparkSession, source: Source, places: int = 50) -> DataFrame:
     """Find the beneficiaries whose reported carrier amounts, all three and all years together, are furthest off."""
-    signed = added(
-        f"coalesce({cents(f'reported_{payer}')} - {cents(f'calc_{payer}_car')}, 0)" for payer in layout.PAYERS
-    )
     totals = (
         old_reconciliation(open_tables(spark, source))
-        .selectExpr("desynpuf_id", f"{signed} AS difference")
+        .selectExpr("desynpuf_id", f"{SIGNED_GAP_CENTS} AS difference")
         .where("difference <> 0")
         .groupBy("desynpuf_id")
         .agg(*named(total_diff=dollars("sum(difference)"), year_records="count(*)"))
@@ -100,22 +89,45 @@ def reconciliation_top_beneficiaries(spark: SparkSession, source: Source, places
     return top_rows(totals, places, "abs(total_diff) DESC, desynpuf_id")
 
 
-def line_totals(claims: DataFrame) -> DataFrame:
-    """Per beneficiary and year: the `qualifying_lines` and each payer's share in cents. The claims may be a stream."""
+def is_off(payer: str) -> str:
+    """Whether a reconciled row's amount for a payer is beyond the tolerance."""
+    return f"{cents(f'{payer}_diff')} > {TOLERANCE_CENTS}"
+
+
+def gap_sizes(payer: str) -> dict[str, str]:
+    """Aggregates over reconciled rows: the mean and the largest of a payer's gaps, and how many each bucket has."""
+    gap = cents(f"{payer}_diff")
+    return {
+        "avg_diff": rounded_ratio(wide(sum_of(gap)), f"greatest(count({gap}), 1) * 100", 2),
+        "max_diff": f"coalesce(max({payer}_diff), 0D)",
+        **{bucket: f"count_if({gap} {size})" for bucket, size in GAP_BUCKETS.items()},
+    }
+
+
+def line_totals(claims: DataFrame, payers: Sequence[str] = layout.PAYERS, by: Sequence[str] = ()) -> DataFrame:
+    """Per beneficiary, year and `by`: the `qualifying_lines` and each payer's cents. The claims may be a stream."""
+    amounts = [field for payer in payers for field in PAYER_FIELDS[payer]]
     lines = claims.where("desynpuf_id IS NOT NULL AND clm_from_dt IS NOT NULL").selectExpr(
-        "desynpuf_id", f"{CLAIM_YEAR} AS data_year", claim_lines(layout.INDICATOR, *layout.LINE_AMOUNTS)
+        "desynpuf_id", f"{CLAIM_YEAR} AS data_year", *by, claim_lines(layout.INDICATOR, layout.ALLOWED, *amounts)
     )
-    return sum_by(lines.where(LINE_QUALIFIES), BENEFICIARY_YEAR, {"qualifying_lines": "1", **LINE_SHARES})
+    sums = {"qualifying_lines": "1", **{payer: LINE_SHARES[payer] for payer in payers}}
+    return sum_by(lines.where(LINE_QUALIFIES), [*BENEFICIARY_YEAR, *by], sums)
 
 
 def reconcile(system: System) -> DataFrame:
-    """One row per summary with qualifying lines: the reported and calculated amounts and their absolute differences."""
-    reported = by_beneficiary_year(system.summaries).select(*BENEFICIARY_YEAR, "summary_year", *layout.CARRIER_AMOUNTS)
+    """One row per summary with qualifying lines: the reported and calculated amounts and their absolute differences.
+
+    A payer for which the system lacks a column is left out, so that the others can still be reconciled.
+    """
+    present = {*system.summaries.columns, *system.claims.columns}
+    payers = [payer for payer, fields in PAYER_FIELDS.items() if present >= {f"{payer}_car", *layout.slots(*fields)}]
     columns = {}
-    for payer in layout.PAYERS:
+    for payer in payers:
         columns |= {f"reported_{payer}": f"{payer}_car", f"calc_{payer}_car": dollars(payer)}
-    columns |= {f"{payer}_diff": dollars(f"abs({cents(f'{payer}_car')} - {payer})") for payer in layout.PAYERS}
-    matched = lookup(reported, line_totals(system.claims), BENEFICIARY_YEAR)
+    columns |= {f"{payer}_diff": dollars(f"abs({cents(f'{payer}_car')} - {payer})") for payer in payers}
+    amounts = [f"{payer}_car" for payer in payers]
+    reported = by_beneficiary_year(system.summaries).select(*BENEFICIARY_YEAR, "summary_year", *amounts)
+    matched = lookup(reported, line_totals(system.claims, payers), BENEFICIARY_YEAR)
     return matched.select("desynpuf_id", "summary_year", *named(**columns))
 
 

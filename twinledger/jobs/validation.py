@@ -5,14 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger import layout
 from twinledger.functions.claims import DEATH_DATE
 from twinledger.functions.dates import year_of
-from twinledger.functions.numbers import cents, product
+from twinledger.functions.numbers import product
 from twinledger.functions.sql import any_of, first_match, named, one_of, outside
-from twinledger.jobs.reconciliation import TOLERANCE_CENTS, old_reconciliation, reconcile
+from twinledger.jobs.reconciliation import gap_sizes, is_off, old_reconciliation, reconcile
 from twinledger.operators.checks import (
     RESULT_COLUMNS,
     Check,
@@ -24,7 +25,7 @@ from twinledger.operators.checks import (
 )
 from twinledger.operators.frames import sum_by, union_all
 from twinledger.sources.store import Store
-from twinledger.sources.tables import Source, System, Tables, open_tables, reusable
+from twinledger.sources.tables import Result, Source, System, Tables, open_tables, reusable
 
 logger = logging.getLogger(__name__)
 
@@ -157,8 +158,9 @@ RECONCILIATION_CHECKS = [
         "financial",
         f"Summaries whose {payer}_car is more than a cent from the sum of their claim lines",
         Subject(_reconciled),
-        issues=f"{cents(f'{payer}_diff')} > {TOLERANCE_CENTS}",
+        issues=is_off(payer),
         decimals=2,
+        details=gap_sizes(payer),
     )
     for payer in layout.PAYERS
 ]
@@ -263,10 +265,10 @@ def data_expectations(spark: SparkSession, source: Source) -> DataFrame:
 def validate_old_system(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Run the whole `SUITE` on the old system; store the results, their summary and the reconciliation table.
 
-    Failed checks cause warnings and never a halt.
+    Failed checks cause warnings and never a halt, and so do checks that cannot run.
     """
     tables, store = open_tables(spark, source), Store(spark, output_dir)
-    for result in (old_reconciliation, validation_results, validation_summary):
+    for result in results_to_store(tables, store):
         tables.keep(store, result)
     for warning in validation_warnings(validation_results(tables)):
         logger.warning(warning)
@@ -316,6 +318,20 @@ def validation_summary(tables: Tables) -> DataFrame:
     )
 
 
+def results_to_store(tables: Tables, store: Store) -> list[Result]:
+    """What validation stores, in order.
+
+    If nothing can be reconciled, the earlier reconciliation is withdrawn, and the checks on it report why.
+    """
+    checked = [validation_results, validation_summary]
+    try:
+        reconciled = old_reconciliation(tables)
+    except AnalysisException:
+        store.withdraw(old_reconciliation.name)
+        return checked
+    return [Result(old_reconciliation.name, lambda _: reconciled), *checked]
+
+
 def validation_warnings(results: DataFrame) -> list[str]:
     """A sentence for each check that did not pass."""
     return [

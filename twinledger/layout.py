@@ -126,6 +126,7 @@ SUMMARY_FILE_SCHEMA = _schema(
 )
 SUMMARY_SCHEMA = StructType([*SUMMARY_FILE_SCHEMA, StructField("summary_year", IntegerType())])
 CLAIM_SCHEMAS = {"old": _claim_schema(LongType()), "new": _claim_schema(StringType())}
+OLD_SCHEMAS = {SUMMARY_TABLES["old"]: SUMMARY_SCHEMA, CLAIM_TABLES["old"]: CLAIM_SCHEMAS["old"]}
 RESEND_SCHEMA = StructType(
     [
         StructField("resend_id", LongType()),

@@ -3,16 +3,27 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.functions.numbers import percent, wide
-from twinledger.functions.sql import as_rows, case_of, fits, how_many, literal, named, outside, quote
-from twinledger.operators.frames import literal_table, sum_by, union_all
+from twinledger.functions.sql import (
+    as_rows,
+    case_of,
+    fits,
+    how_many,
+    json_object,
+    literal,
+    named,
+    outside,
+    quote,
+    sum_of,
+)
+from twinledger.operators.frames import literal_table, union_all
 
 RESULT_COLUMNS = ("check_name", "category", "total_checked", "issues_found", "issue_pct", "passed")
 
@@ -30,7 +41,8 @@ class Check:
     """A rule. `issues` and `checked` are SQL conditions or counts, added up over the subject's rows or groups.
 
     On groups they are aggregates, such as `min(sex) <> max(sex)`. Null counts as 0. The check passes
-    without issues, or while they stay strictly under `tolerated_pct` of what was checked.
+    without issues, or while they stay strictly under `tolerated_pct` of what was checked. `details` names
+    further aggregates over the rows of an ungrouped subject, which are kept with the result.
     """
 
     name: str
@@ -41,6 +53,7 @@ class Check:
     checked: str = "1"
     decimals: int = 4
     tolerated_pct: int = 0
+    details: Mapping[str, str] = field(default_factory=dict)
 
 
 def out_of_range(column: str, bounds: tuple[int, int]) -> str:
@@ -60,7 +73,7 @@ def malformed_values(columns: Iterable[str], pattern: str) -> str:
 
 
 def run_checks(spark: SparkSession, data: Any, checks: Iterable[Check]) -> DataFrame:
-    """One row per check with the `RESULT_COLUMNS`, its `description` and an `error`.
+    """One row per check with the `RESULT_COLUMNS`, its `description`, its `details` as JSON and an `error`.
 
     A check that cannot run, say for want of a column, neither disappears nor stops the others: it does
     not pass, has null counts, and `error` says why.
@@ -69,7 +82,7 @@ def run_checks(spark: SparkSession, data: Any, checks: Iterable[Check]) -> DataF
     for check in checks:
         by_subject[check.subject].append(check)
     results = union_all(part for group in by_subject.values() for part in _evaluate_or_report(spark, data, group))
-    return results.select(*RESULT_COLUMNS, "description", "error")
+    return results.select(*RESULT_COLUMNS, "description", "details", "error")
 
 
 def _evaluate_or_report(spark: SparkSession, data: Any, checks: Sequence[Check]) -> list[DataFrame]:
@@ -82,23 +95,25 @@ def _evaluate_or_report(spark: SparkSession, data: Any, checks: Sequence[Check])
 
 
 def _not_run(spark: SparkSession, check: Check, error: str) -> DataFrame:
-    row = (check.name, check.category, check.description, error)
-    return literal_table(spark, "check_name string, category string, description string, error string", [row]).select(
-        "*", *named(total_checked="bigint(NULL)", issues_found="bigint(NULL)", issue_pct="double(NULL)", passed="false")
-    )
+    columns = "check_name string, category string, description string, details string, error string"
+    unknown = named(total_checked="bigint(NULL)", issues_found="bigint(NULL)", issue_pct="double(NULL)", passed="false")
+    row = (check.name, check.category, check.description, "{}", error)
+    return literal_table(spark, columns, [row]).select("*", *unknown)
 
 
 def _count(data: Any, checks: Sequence[Check]) -> DataFrame:
-    """One row with `checked_<i>` and `issues_<i>` for the i-th of some checks that share their subject."""
-    counters = {}
+    """One row with `checked_<i>`, `issues_<i>` and `details_<i>` for the i-th of some checks with one subject."""
+    counters, details = {}, {}
     for number, check in enumerate(checks):
         counters[f"checked_{number}"] = f"bigint({check.checked})"
         counters[f"issues_{number}"] = f"bigint({check.issues})"
+        details[f"details_{number}"] = json_object(check.details)
     subject = checks[0].subject
     table = subject.build(data)
-    if not subject.per:
-        return sum_by(table, [], counters)
-    return sum_by(table.groupBy(*subject.per).agg(*named(**counters)), [], list(counters))
+    if subject.per:
+        table = table.groupBy(*subject.per).agg(*named(**counters))
+        counters = {name: name for name in counters}
+    return table.agg(*named(**{name: sum_of(value) for name, value in counters.items()}, **details))
 
 
 def _evaluate(data: Any, checks: Sequence[Check]) -> DataFrame:
@@ -109,6 +124,7 @@ def _evaluate(data: Any, checks: Sequence[Check]) -> DataFrame:
             "description": literal(check.description),
             "total_checked": f"checked_{number}",
             "issues_found": f"issues_{number}",
+            "details": f"details_{number}",
             "decimals": literal(check.decimals),
             "tolerated_pct": literal(check.tolerated_pct),
         }

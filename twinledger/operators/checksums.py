@@ -1,4 +1,7 @@
-"""Checksums of files that are held as a header and lines."""
+"""Checksums of files on storage, and of files that are held as a header and lines.
+
+The tasks' functions are closures, which Spark ships by value, so executors need no copy of this package.
+"""
 
 from __future__ import annotations
 
@@ -8,17 +11,41 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from twinledger.functions.sql import named
 from twinledger.operators.frames import union_all
-from twinledger.operators.skew import attach
+from twinledger.operators.skew import attach, shuffle_width
 
 # Line ids are unique in a file, so a block of neighbouring ids holds at most 2^10 lines.
 _BLOCK_BITS = 10
 _CHECKSUM_COLUMNS = "file_id bigint, size_bytes bigint, sha256 string, row_count bigint"
 
 
+def can_stream(uri: str) -> bool:
+    """Whether tasks can open files at this address themselves; some storage is known only to Spark's readers."""
+    try:
+        fs.FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def stored_file_checksums(files: DataFrame) -> DataFrame:
+    """Size and SHA-256 of each `file_id`, which a task streams from its `uri`; none of its bytes is shuffled."""
+
+    def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for listed in (row for batch in batches for row in batch.to_pylist()):
+            filesystem, path = fs.FileSystem.from_uri(listed["uri"])
+            with filesystem.open_input_file(path) as file:
+                figures = {"size_bytes": file.size(), "sha256": hashlib.file_digest(file, "sha256").hexdigest()}
+            yield pa.RecordBatch.from_pylist([{"file_id": listed["file_id"], **figures}])
+
+    spread = files.select("file_id", "uri").repartition(shuffle_width(files))
+    return spread.mapInArrow(hash_files, "file_id bigint, size_bytes bigint, sha256 string")
+
+
 def file_checksums(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Size, SHA-256 and number of lines of each file: its header, then its lines by id, each ending in a line feed.
 
@@ -42,8 +69,6 @@ def file_checksums(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _hash_in_order(file_parts: DataFrame) -> DataFrame:
-    """The task's function is a closure, which Spark ships by value; executors need no copy of this package."""
-
     def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (
             piece

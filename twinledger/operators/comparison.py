@@ -12,28 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from twinledger.functions.numbers import MONEY_TYPE, cents, dollars, percent, product, rounded_ratio, wide
-from twinledger.functions.sql import array_of, as_rows, literal, named, pick, quote, sum_of
+from twinledger.functions.sql import array_of, as_rows, json_object, literal, named, pick, quote, sum_of
 from twinledger.operators.frames import literal_table, sum_by, union_all
 from twinledger.operators.matching import key_outcomes
 from twinledger.operators.pairing import Pairing, cell_pairs
 from twinledger.operators.skew import repeat_rows
 from twinledger.operators.tally import each, tally_pairs
 
-CHECK_COLUMNS = "category string, position int, check_name string, metric_value double, details string"
+CHECK_COLUMNS = (
+    "category string, position int, check_name string, metric_value double, description string, details string"
+)
 DIFF_COLUMNS = "column_name string, old_ordinal int, new_ordinal int, old_type string, new_type string, status string"
+# Per check: the status of the columns that it counts, and its description.
 SCHEMA_CHECKS = {
-    "missing_columns_in_new": "missing_in_new",
-    "extra_columns_in_new": "extra_in_new",
-    "type_mismatches": "type_mismatch",
+    "missing_columns_in_new": ("missing_in_new", "Columns of the old table that the new one lacks"),
+    "extra_columns_in_new": ("extra_in_new", "Columns that only the new table has"),
+    "type_mismatches": ("type_mismatch", "Columns whose type differs between the tables"),
 }
 
 
 class ColumnChecks(NamedTuple):
-    """A category with one check per column: how its checks are named, and which measured figure is their metric."""
+    """A category with one check per column: how its checks are named and described, and which figures they keep."""
 
     category: str
     prefix: str
+    description: str
     metric: str
+    details: tuple[str, ...]
 
     def run(
         self, spark: SparkSession, wanted: Sequence[str], shared: set[str], measure: Callable[[list[str]], DataFrame]
@@ -42,21 +47,38 @@ class ColumnChecks(NamedTuple):
         present = [column for column in wanted if column in shared]
         absent = [column for column in wanted if column not in shared]
         if present:
-            yield measure(present).selectExpr(
-                f"{literal(self.category)} AS category",
-                "position",
-                f"concat({literal(self.prefix)}, lower(column_name)) AS check_name",
-                f"double({self.metric}) AS metric_value",
-                "to_json(struct(* EXCEPT (position))) AS details",
-            )
+            yield self._as_checks(measure(present), self.metric, {name: name for name in self.details})
         if absent:
-            details = json.dumps({"error": "not in both tables"})
-            names = enumerate((self.prefix + column.lower() for column in absent), len(present))
-            yield literal_table(spark, CHECK_COLUMNS, [(self.category, at, name, None, details) for at, name in names])
+            unmeasured = literal_table(spark, "position int, column_name string", enumerate(absent, len(present)))
+            yield self._as_checks(unmeasured, "NULL", {"error": "'not in both tables'"})
+
+    def _as_checks(self, columns: DataFrame, metric: str, details: dict[str, str]) -> DataFrame:
+        return columns.select(
+            *named(
+                category=literal(self.category),
+                position="position",
+                check_name=f"concat({literal(self.prefix)}, lower(column_name))",
+                metric_value=f"double({metric})",
+                description=f"concat({literal(self.description)}, ' ', column_name)",
+                details=json_object(details),
+            )
+        )
 
 
-FIELD_CHECKS = ColumnChecks("field_level", "field_mismatch_", "mismatches")
-AMOUNT_CHECKS = ColumnChecks("aggregate", "aggregate_divergence_", "abs_sum_diff")
+FIELD_CHECKS = ColumnChecks(
+    category="field_level",
+    prefix="field_mismatch_",
+    description="Matched records that differ in",
+    metric="mismatches",
+    details=("matched_rows", "mismatches", "mismatch_pct"),
+)
+AMOUNT_CHECKS = ColumnChecks(
+    category="aggregate",
+    prefix="aggregate_divergence_",
+    description="Distance between the old and the new total of",
+    metric="abs_sum_diff",
+    details=("old_sum", "new_sum", "abs_sum_diff", "old_avg", "new_avg", "abs_avg_diff"),
+)
 
 
 class ColumnDiff(NamedTuple):
@@ -181,9 +203,10 @@ def comparison_checks(
 
 def _schema_checks(spark: SparkSession, diffs: Sequence[ColumnDiff]) -> DataFrame:
     rows = []
-    for position, (name, status) in enumerate(SCHEMA_CHECKS.items()):
-        columns = sorted(diff.column_name for diff in diffs if diff.status == status)
-        rows.append(("schema", position, name, len(columns), json.dumps({"columns": columns})))
+    for position, (name, (status, description)) in enumerate(SCHEMA_CHECKS.items()):
+        counted = [diff for diff in sorted(diffs) if diff.status == status]
+        types = {diff.column_name: {"old_type": diff.old_type, "new_type": diff.new_type} for diff in counted}
+        rows.append(("schema", position, name, len(counted), description, json.dumps(types)))
     return literal_table(spark, CHECK_COLUMNS, rows)
 
 
@@ -199,9 +222,9 @@ def _row_checks(pairing: Pairing) -> DataFrame:
         *named(**{name: sum_of(name) for name in counts}),
     )
     checks = (
-        ("row_count_difference", "abs(new_rows - old_rows)", "old_rows, new_rows"),
-        ("keys_missing_in_new", "missing", "old_only"),
-        ("keys_extra_in_new", "extra", "new_only"),
+        ("row_count_difference", "Distance between the numbers of rows", "abs(new_rows - old_rows)", counts[:2]),
+        ("keys_missing_in_new", f"Values of {pairing.keys[0]} on old rows without a new partner", "missing", []),
+        ("keys_extra_in_new", f"Values of {pairing.keys[0]} on new rows without an old partner", "extra", []),
     )
     return totals.selectExpr(
         as_rows(
@@ -210,8 +233,9 @@ def _row_checks(pairing: Pairing) -> DataFrame:
                 "position": str(position),
                 "check_name": literal(name),
                 "metric_value": f"double({metric})",
-                "details": f"to_json(struct({details}))",
+                "description": literal(description),
+                "details": json_object({detail: detail for detail in details}),
             }
-            for position, (name, metric, details) in enumerate(checks)
+            for position, (name, description, metric, details) in enumerate(checks)
         )
     )

@@ -15,27 +15,31 @@ from pyspark.sql.types import StructType
 
 from twinledger.functions.csv import has_quote, has_unclosed_quote, line_text, split_fields
 from twinledger.functions.sql import array_of, first_match, fits, literal, quote
-from twinledger.operators.skew import attach
+from twinledger.operators.skew import MAX_BROADCAST_KEYS, attach
+
+_LINE = ["file_id", "line_id"]
+# A file's layout may list a position for every column, so fewer of them are broadcast than of narrow rows.
+_MAX_BROADCAST_LAYOUTS = 20_000
 
 
 def _digits_up_to(limit: int) -> str:
     """A pattern for the numbers from 0 to `limit`, with any leading zeros."""
-    digits = str(limit)
-    just_below = (
-        f"{digits[:at]}[0-{int(digit) - 1}][0-9]{{{len(digits) - at - 1}}}"
-        for at, digit in enumerate(digits)
-        if digit != "0"
-    )
-    return f"(?=[0-9])0*+(?:[0-9]{{0,{len(digits) - 1}}}+|{'|'.join(just_below)}|{digits})"
+    digits, as_long = str(limit), ""
+    # A number as long as the limit has a smaller digit and then any, or the same digit and then no more than the rest.
+    for following, digit in enumerate(reversed(digits)):
+        smaller = f"[0-{int(digit) - 1}][0-9]{{{following}}}|" if digit != "0" else ""
+        as_long = f"(?:{smaller}{digit}{as_long})"
+    return f"(?=[0-9])0*+(?:[0-9]{{0,{len(digits) - 1}}}+|{as_long})"
 
 
-# The forms that a field of each type may take. The most common, which are also the cheapest to
-# match, come first. Thirteen digits are what a double holds exactly to the cent.
+# The largest whole number that does not round to an infinite double.
+_LARGEST_FINITE = 2**1024 - 2**970 - 1
+# The forms that a field of each type may take. The most common, which are also the cheapest to match, come first.
 _FIELD_FORMS = {
     "string": ["", "[^,]*"],
     "int": ["", _digits_up_to(2**31 - 1), f"-{_digits_up_to(2**31)}"],
     "bigint": ["", _digits_up_to(2**63 - 1), f"-{_digits_up_to(2**63)}"],
-    "double": [r"0\.00", "", r"-?0*\d{1,13}(?:\.\d\d?)?"],
+    "double": [r"0\.00", "", rf"-?{_digits_up_to(_LARGEST_FINITE)}(?:\.\d\d?)?"],
 }
 # The parser would also drop a leading byte-order mark and end a line at U+FFFF.
 _IS_PLAIN = rf"(positions IS NULL AND NOT ({has_quote('text')} OR text LIKE '\uFEFF%' OR text LIKE '%\uFFFF%'))"
@@ -48,8 +52,15 @@ class ParsedLines:
     lines: DataFrame
     schema: StructType
 
-    def accepted(self, *carried: str) -> DataFrame:
-        """The schema's columns, then the `carried` columns of the line or its file."""
+    def accepted(self, *carried: str, rejected: DataFrame | None = None) -> DataFrame:
+        """The schema's columns, then the `carried` columns of the line or its file.
+
+        Given the stored `file_id` and `line_id` of all `rejected` lines, no line is judged a second time.
+        """
+        if rejected is None:
+            sound = self.lines.where("is_accepted")
+        else:
+            sound = attach(self.lines, rejected.select(_LINE), _LINE, "left_anti", MAX_BROADCAST_KEYS)
         from_plain = f"from_csv(text, {literal(self.schema.toDDL())}, map('mode', 'FAILFAST'))"
         values = (
             f"CAST(if(fields[{at}] = '', NULL, fields[{at}]) AS {field.dataType.simpleString()}) AS {quote(field.name)}"
@@ -57,7 +68,7 @@ class ParsedLines:
         )
         from_fields = _with_fields(f"struct({', '.join(values)})")
         parsed = f"if({_IS_PLAIN}, {from_plain}, {from_fields}) AS parsed"
-        return self.lines.where("is_accepted").selectExpr(parsed, *carried).select("parsed.*", *carried)
+        return sound.selectExpr(parsed, *carried).select("parsed.*", *carried)
 
     def rejected(self, *carried: str) -> DataFrame:
         """The `carried` columns, the `reason` and the untouched `raw_line`."""
@@ -85,8 +96,9 @@ def parse_lines(lines: DataFrame, files: DataFrame, schema: StructType) -> Parse
     # Lines tend to be stored file by file, so a range of ids lets the scan skip most of the other files.
     first, last = files.selectExpr("min(file_id)", "max(file_id)").first()
     lines = lines.where(f"file_id BETWEEN {literal(first)} AND {literal(last)}")
+    placed = attach(lines, layouts, ["file_id"], max_broadcast_rows=_MAX_BROADCAST_LAYOUTS)
     # The generator keeps Spark from copying the decoding into every place where the filter reads `text`.
-    decoded = attach(lines, layouts, ["file_id"]).selectExpr("*", f"explode(array({line_text('raw_line')})) AS text")
+    decoded = placed.selectExpr("*", f"explode(array({line_text('raw_line')})) AS text")
     return ParsedLines(decoded.selectExpr("*", f"{_is_sound(schema)} AS is_accepted"), schema)
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from twinledger.functions.sql import named, quote, sum_of
 
@@ -28,6 +28,13 @@ def literal_table(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def with_fields(table: DataFrame, fields: Iterable[StructField]) -> DataFrame:
+    """The table with a column of nulls for each of the fields that it lacks."""
+    present = set(table.columns)
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in fields if field.name not in present}
+    return table.withColumns(nulls) if nulls else table
+
+
 def sum_by(table: DataFrame, by: Sequence[str], columns: Iterable[str] | Mapping[str, str]) -> DataFrame:
     """Sums per group, 0 over nothing, of the named columns or of {name: expression}."""
     values = columns if isinstance(columns, Mapping) else {name: quote(name) for name in columns}

@@ -9,6 +9,7 @@ pre-aggregated rows instead. Both ways are exact, so the split only ever affects
 from __future__ import annotations
 
 import copy
+import math
 import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -17,17 +18,20 @@ from functools import cache, partial
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StructField
 
 from twinledger.functions.numbers import cents
 from twinledger.functions.sql import all_of, any_null, any_of, differs, named, one_of, quote
-from twinledger.operators.frames import sum_by, top_rows, union_all
+from twinledger.operators.frames import sum_by, top_rows, union_all, with_fields
 from twinledger.operators.skew import bucket_of, bucket_sizes, tiled_join
 from twinledger.sources.store import materialize
 
 # The keys of a bucket are crowded if it exceeds the usual size by this many rows plus this many standard deviations.
 CROWDED_ROWS = 32
 CROWDED_DEVIATIONS = 8
+# Buckets multiply with the input so that they stay this small. An ordinary key then has at most some 150,000 pairs.
+MAX_USUAL_BUCKET_ROWS = 4_096
+MAX_CROWDED_BUCKETS = 100_000
 
 
 @dataclass(frozen=True)
@@ -75,14 +79,17 @@ class Pairing:
         shared_columns: The other columns that both tables came with, in the old table's order.
     """
 
-    def __init__(self, old_table: DataFrame, new_table: DataFrame, keys: Sequence[str]):
+    def __init__(
+        self, old_table: DataFrame, new_table: DataFrame, keys: Sequence[str], expected: Iterable[StructField] = ()
+    ):
+        """`expected` columns that the old table lacks are null there, and in the new one unless it has them."""
         in_both = set(old_table.columns) & set(new_table.columns)
         if not in_both.issuperset(keys):
             raise ValueError(f"the keys {list(keys)} must be columns of both tables")
         self.keys = list(keys)
         self.key_columns = [quote(key) for key in keys]
         self.shared_columns = [name for name in old_table.columns if name in in_both and name not in keys]
-        self.old, self.new = _align_columns(old_table, new_table)
+        self.old, self.new = _align_columns(with_fields(old_table, expected), new_table)
         self._presence = self.old.selectExpr(*self.key_columns, "1 AS old_rows", "0 AS new_rows").union(
             self.new.selectExpr(*self.key_columns, "0", "1")
         )
@@ -143,7 +150,7 @@ def row_pairs(pairing: Pairing, columns: Sequence[str]) -> DataFrame:
     pairs = pairing.ordinary_pairs(columns, columns).selectExpr("*", "1L AS pairs")
     if not pairing.has_crowded_keys:
         return pairs
-    return pairs.unionByName(_weighted_pairs(*map(_versions, pairing.crowded_rows(columns, columns)), pairing.keys))
+    return pairs.unionByName(weighted_pairs(*map(versions_of, pairing.crowded_rows(columns, columns)), pairing.keys))
 
 
 def farthest_pairs(pairing: Pairing, column: str, count: int) -> DataFrame:
@@ -159,9 +166,9 @@ def farthest_pairs(pairing: Pairing, column: str, count: int) -> DataFrame:
         return pairs
     extremes = []
     for rows, value in zip(filled.crowded_rows([column], [column]), (old(column), new(column))):
-        ends = (top_rows(_versions(rows), count, f"{value} {way}", pairing.keys) for way in ("ASC", "DESC"))
+        ends = (top_rows(versions_of(rows), count, f"{value} {way}", pairing.keys) for way in ("ASC", "DESC"))
         extremes.append(union_all(ends).drop("place").distinct())
-    return pairs.unionByName(_weighted_pairs(*extremes, pairing.keys))
+    return pairs.unionByName(weighted_pairs(*extremes, pairing.keys))
 
 
 def cell_pairs(
@@ -172,30 +179,43 @@ def cell_pairs(
     `cells` takes one side's `columns` and returns the array of that side's values. Under a crowded key
     each position is paired on its own, so the work follows the distinct values and not the rows.
     """
+    pairs = ordinary_cell_pairs(pairing, columns, cells, skip_unchanged)
+    if pairing.has_crowded_keys:
+        values = map(versions_of, crowded_cells(pairing, columns, cells))
+        pairs = pairs.unionByName(weighted_pairs(*values, [*pairing.keys, "position"]))
+    return pairs.where(changed("value")) if skip_unchanged else pairs
+
+
+def ordinary_cell_pairs(
+    pairing: Pairing, columns: Sequence[str], cells: Callable[..., str], skip_unchanged_rows: bool = False
+) -> DataFrame:
+    """The `cell_pairs` under keys that are not crowded."""
     old_cells, new_cells = (cells(*map(side, columns)) for side in (old, new))
     rows = pairing.ordinary_pairs(columns, columns)
-    if skip_unchanged:
+    if skip_unchanged_rows:
         rows = rows.where(any_of(map(changed, columns)))
-    zipped = "posexplode(arrays_zip(old_value, new_value)) AS (position, cell)"
-    pairs = (
+    return (
         rows.selectExpr(*pairing.key_columns, f"{old_cells} AS old_value", f"{new_cells} AS new_value")
-        .selectExpr(*pairing.key_columns, zipped)
+        .selectExpr(*pairing.key_columns, "posexplode(arrays_zip(old_value, new_value)) AS (position, cell)")
         .selectExpr(*pairing.key_columns, "position", "cell.old_value", "cell.new_value", "1L AS pairs")
     )
-    if pairing.has_crowded_keys:
-        old_rows, new_rows = pairing.crowded_rows(columns, columns)
-        old_values = old_rows.selectExpr(*pairing.key_columns, f"posexplode({old_cells}) AS (position, old_value)")
-        new_values = new_rows.selectExpr(*pairing.key_columns, f"posexplode({new_cells}) AS (position, new_value)")
-        crowded = _weighted_pairs(_versions(old_values), _versions(new_values), [*pairing.keys, "position"])
-        pairs = pairs.unionByName(crowded)
-    return pairs.where(changed("value")) if skip_unchanged else pairs
 
 
-def _versions(rows: DataFrame) -> DataFrame:
+def crowded_cells(pairing: Pairing, columns: Sequence[str], cells: Callable[..., str]) -> list[DataFrame]:
+    """The old and the new cells under crowded keys, unpaired: the keys, `position`, and `old_value` or `new_value`."""
+    return [
+        rows.selectExpr(*pairing.key_columns, f"posexplode({cells(*map(side, columns))}) AS (position, {value})")
+        for rows, side, value in zip(pairing.crowded_rows(columns, columns), (old, new), ("old_value", "new_value"))
+    ]
+
+
+def versions_of(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with the number of its `_copies`."""
     return rows.groupBy(*map(quote, rows.columns)).agg(*named(_copies="count(*)"))
 
 
-def _weighted_pairs(old_versions: DataFrame, new_versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def weighted_pairs(old_versions: DataFrame, new_versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair two sides' `versions_of` in tiles; `pairs` says how many pairs of rows each result stands for."""
     sides = map(materialize, (old_versions, new_versions.withColumnRenamed("_copies", "_partners")))
     return tiled_join(*sides, keys).selectExpr("* EXCEPT (_copies, _partners)", "_copies * _partners AS pairs")
 
@@ -203,14 +223,27 @@ def _weighted_pairs(old_versions: DataFrame, new_versions: DataFrame, keys: Sequ
 def _crowded_condition(keys_of_both: DataFrame, keys: Sequence[str]) -> str | None:
     """The condition that the rows under crowded keys meet; None if there are none."""
     can_pair = f"(NOT {any_null(map(quote, keys))})"
-    sizes = bucket_sizes(keys_of_both.where(can_pair), keys)
-    usual = np.median(sizes)
-    # Ordinary keys come as an old and a new row together, which doubles the variance of a bucket's size.
-    overfull = np.flatnonzero(sizes > usual + CROWDED_ROWS + CROWDED_DEVIATIONS * np.sqrt(2 * usual))
-    if len(overfull) > len(sizes) // 8:
+    rows = keys_of_both.where(can_pair)
+    sizes = bucket_sizes(rows, keys)
+    usual, buckets = float(np.median(sizes)), len(sizes)
+    if usual <= MAX_USUAL_BUCKET_ROWS:
+        overfull = np.flatnonzero(sizes > _most_by_chance(usual)).tolist()
+    else:
+        # In buckets this full, chance would hide a key with millions of pairs. Finer ones are too many to fetch.
+        finer = 2 ** math.ceil(math.log2(usual / MAX_USUAL_BUCKET_ROWS))
+        buckets *= finer
+        counts = rows.groupBy(*named(bucket=bucket_of(keys, buckets))).count()
+        found = counts.where(f"count > {_most_by_chance(usual / finer)}").take(MAX_CROWDED_BUCKETS + 1)
+        overfull = sorted(row.bucket for row in found)
+    if len(overfull) > min(buckets // 8, MAX_CROWDED_BUCKETS):
         # Sizes that scatter so widely mean that heavily repeated keys are the rule.
         return can_pair
-    return all_of([can_pair, one_of(bucket_of(keys), overfull.tolist())]) if len(overfull) else None
+    return all_of([can_pair, one_of(bucket_of(keys, buckets), overfull)]) if overfull else None
+
+
+def _most_by_chance(usual: float) -> float:
+    # Ordinary keys come as an old and a new row together, which doubles the variance of a bucket's size.
+    return usual + CROWDED_ROWS + CROWDED_DEVIATIONS * math.sqrt(2 * usual)
 
 
 def _common_type(left: DataType, right: DataType) -> str:

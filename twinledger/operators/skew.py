@@ -15,7 +15,8 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_KEYS = 1_000_000
 # Hot keys are found by counting rows per hash bucket, which takes a narrow scan and next to no shuffle.
 KEY_BUCKETS = 1 << 14
-ROWS_PER_SALT = 10_000
+# A salt gets a quarter of the rows of an average partition, but no fewer than this.
+ROWS_PER_SALT = 500
 # One tile of a tiled join pairs about this many rows of each side.
 TILE_SIDE = 500
 COPIES_PER_PIECE = 100_000
@@ -32,9 +33,9 @@ def hashable_columns(table: DataFrame) -> list[str]:
     return [quote(name) for name, kind in table.dtypes if not re.search(r"\bmap<|\bvariant\b(?!:)", kind)]
 
 
-def bucket_of(keys: Iterable[str]) -> str:
-    """Which of the `KEY_BUCKETS` a row's key falls into."""
-    return f"(hash({', '.join(map(quote, keys))}) & {KEY_BUCKETS - 1})"
+def bucket_of(keys: Iterable[str], buckets: int = KEY_BUCKETS) -> str:
+    """Which bucket a row's key falls into; their number is a power of two."""
+    return f"(xxhash64({', '.join(map(quote, keys))}) & {buckets - 1})"
 
 
 def bucket_sizes(table: DataFrame, keys: Sequence[str]) -> np.ndarray:
@@ -58,7 +59,7 @@ def lookup(
     if any(fact_types[key] != dimension_types[key] for key in keys):
         raise ValueError(f"the keys {list(keys)} must have the same types on both sides")
     sizes = bucket_sizes(facts if skew_of is None else skew_of, keys)
-    needed = np.minimum(np.ceil(sizes / max(ROWS_PER_SALT, 2 * sizes.mean())), 4 * shuffle_width(facts))
+    needed = np.ceil(sizes / max(ROWS_PER_SALT, 2 * sizes.mean(), sizes.sum() / (4 * shuffle_width(facts))))
     hot = {int(bucket): int(needed[bucket]) for bucket in np.argsort(-sizes) if needed[bucket] > 1}
     if not hot:
         return facts.join(dimension.hint("merge"), list(keys), how)

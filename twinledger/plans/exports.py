@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,13 @@ def export_analysis_tables(spark: SparkSession, source: Source, output_dir: str
 
 
 def export_tables(store: Store, tables: Mapping[str, DataFrame]) -> list[Export]:
-    """Write each table as ZSTD Parquet and, from that copy, as CSV with a header, replacing earlier exports."""
+    """Write each table as ZSTD Parquet and, from that copy, as CSV with a header, replacing earlier exports.
+
+    Earlier exports of the analysis tables that are not given are withdrawn.
+    """
+    for result, file_format in product(ANALYSIS_TABLES, FILE_FORMATS):
+        if result.name not in tables:
+            store.withdraw(f"exports/{file_format}/{result.name}")
 
     def export(name: str) -> list[Export]:
         rows, exports = tables[name], []

@@ -24,6 +24,8 @@ class RunSettings:
         old_only: Ignore whatever there is of the new system.
         notes_dir: A folder with the table `impact_notes`, whose wording goes into the report.
         checksums: Whether to keep the SHA-256 inventory, the only work that is sequential within a file.
+        halt_if_empty: If the gates let no delivery through, halt the run and leave the earlier results in
+            force, instead of replacing them with empty ones.
     """
 
     old_dir: str | None = None
@@ -34,6 +36,7 @@ class RunSettings:
     old_only: bool = False
     notes_dir: str | None = None
     checksums: bool = True
+    halt_if_empty: bool = False
 
     def __post_init__(self):
         if sum(map(bool, (self.old_dir, self.deliveries_dir, self.tables_dir, self.reuse_tables))) != 1:

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from twinledger import layout
-from twinledger.functions.claims import IS_GENUINE
-from twinledger.functions.numbers import cents, dollars
-from twinledger.functions.sql import literal, named, sum_of
 from twinledger.jobs import (
     comparison,
     discrepancies,
@@ -24,16 +22,29 @@ from twinledger.jobs import (
     tallies,
     validation,
 )
-from twinledger.operators.comparison import AMOUNT_CHECKS
-from twinledger.operators.frames import side_by_side
+from twinledger.operators.frames import literal_table
 from twinledger.plans.html import render_report
 from twinledger.session import concurrently
 from twinledger.sources.store import Store
-from twinledger.sources.tables import Source, Tables, open_tables, reusable
+from twinledger.sources.tables import Source, Tables, open_tables
 
 REPORT, JSON_FILE, HTML_FILE = "report", "report_data.json", "report.html"
-# A longer section is not fetched: Spark writes it beside the report, which then names its location.
-MAX_EMBEDDED_ROWS = 10_000
+# These sections have a row per file, year or state code, so the data decide their length and not the schema.
+GROWING_SECTIONS = (
+    "files",
+    "halts",
+    "yearly_trends",
+    "condition_prevalence",
+    "discrepancy_by_year",
+    "discrepancy_by_field",
+    "discrepancy_by_state",
+)
+SHOWN_ROWS = 1_000
+
+_DETAIL_COLUMNS = (
+    "subject string, check_name string, detail string, detail_value double, old_type string, new_type string, "
+    "description string"
+)
 
 
 def publish_report(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -42,28 +53,59 @@ def publish_report(spark: SparkSession, source: Source, output_dir: str | None =
     shared = [profiling.column_profiles, validation.validation_results, statistics.line_histogram]
     shared += [tallies.ALL_TALLIES[pair] for pair in tables.present_pairs()]
     concurrently(spark, partial(tables.keep, store), shared)
-    if tables.present_pairs():
-        tables.keep(store, comparison.comparisons)
-    figures = tables.keep(store, headline)
+    tables.keep(store, comparison.comparisons)
+    figures = tables.keep(store, findings.headline)
     write_report(store, gather_sections(tables, store))
     return figures
 
 
-def gather_sections(tables: Tables, store: Store) -> dict[str, object]:
-    """Every section of the report that the available tables allow, each as a sorted list of records."""
-    sections = _sections(tables)
+def report_check_details(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Publish the report, and list from it the description and each detail of every validation and comparison.
+
+    A detail is a figure or, for a schema check, a column with its old and new type. A check without details
+    has one row without either.
+    """
+    store = Store(spark, output_dir)
+    publish_report(spark, source, store.root.location)
+    report = read_report(store)
+    rows = (
+        (check.get("table_pair", "validation"), check["check_name"], *detail, check["description"])
+        for check in report["validations"] + report.get("comparisons", [])
+        for detail in list(_details(check["details"])) or [(None, None, None, None)]
+    )
+    return literal_table(spark, _DETAIL_COLUMNS, rows)
 
-    def fetch(name: str) -> list[dict] | dict:
-        section = sections[name]()
-        rows = section.take(MAX_EMBEDDED_ROWS + 1)
-        if len(rows) > MAX_EMBEDDED_ROWS:
-            store.write(f"report_sections/{name}", section, "json")
-            return {"location": store.folder(f"report_sections/{name}").location}
-        rows.sort(key=lambda row: [(value is None, value) for value in row])
-        return [row.asDict(recursive=True) for row in rows]
 
-    gathered = dict(zip(sections, concurrently(tables.spark, fetch, sections)))
-    return gathered | {"summary": gathered["summary"][0]}
+def gather_sections(tables: Tables, store: Store) -> dict[str, object]:
+    """Every section of the report that the available tables allow. A section's shape never depends on its size.
+
+    One that the schema bounds is a sorted list of records. Each of the `GROWING_SECTIONS` is written whole
+    by Spark, as JSON lines, and the report holds its `location`, its `row_count` and its `first_rows`.
+    A section that needs a missing column is listed under `unavailable`, with the reason.
+    """
+    sections, unavailable = _sections(tables), {}
+
+    def fetch(name: str) -> list[dict] | dict | None:
+        try:
+            section = sections[name]()
+        except AnalysisException as error:
+            unavailable[name] = str(error).partition("\n")[0]
+            return None
+        if name not in GROWING_SECTIONS:
+            return _records(section.collect())
+        stored = store.write(f"report_sections/{name}", section, "json")
+        first_rows = _records(stored.orderBy(*stored.columns).take(SHOWN_ROWS))
+        return {
+            "location": store.folder(f"report_sections/{name}").location,
+            "row_count": len(first_rows) if len(first_rows) < SHOWN_ROWS else stored.count(),
+            "first_rows": first_rows,
+        }
+
+    for name in set(GROWING_SECTIONS) - set(sections):
+        store.withdraw(f"report_sections/{name}")
+    fetched = zip(sections, concurrently(tables.spark, fetch, sections))
+    gathered = {name: content for name, content in fetched if content is not None}
+    return gathered | {"summary": gathered["summary"][0], "unavailable": unavailable}
 
 
 def write_report(store: Store, sections: Mapping[str, object]) -> str:
@@ -78,34 +120,26 @@ def read_report(store: Store) -> dict:
     return json.loads(store.folder(REPORT).read_text(JSON_FILE))
 
 
-@reusable("headline")
-def headline(tables: Tables) -> DataFrame:
-    """One row with the sizes, the check outcomes and, where there is a new table, how much changed in it."""
-    parts = [
-        tables.old.summaries.agg(*named(total_beneficiaries="count(*)")),
-        tables.old.claims.agg(*named(total_claims="count(*)")),
-        tables.old.summaries.agg(*named(summary_years="count(DISTINCT summary_year)")),
-        validation.validation_results(tables).agg(
-            *named(passed_checks="count_if(passed)", failed_checks="count_if(NOT passed)")
-        ),
-    ]
-    if layout.CLAIM_PAIR in tables.present_pairs():
-        is_payment = f"startswith(check_name, {literal(AMOUNT_CHECKS.prefix + layout.PAYMENT)})"
-        divergence = named(total_claims_pmt_divergence=dollars(sum_of(cents("metric_value"), is_payment)))
-        repriced = named(claims_with_pmt_changes=sum_of("diff_headline", "is_genuine"))
-        parts += [
-            comparison.comparisons(tables).agg(*divergence),
-            tallies.claim_tallies(tables, ["headline"]).agg(*repriced),
-        ]
-    if layout.SUMMARY_PAIR in tables.present_pairs():
-        changed = tallies.summary_tallies(tables, ["headline"]).where(f"diff_headline > 0 AND {IS_GENUINE}")
-        parts.append(changed.agg(*named(benes_with_any_change="count(DISTINCT desynpuf_id)")))
-    return side_by_side(*parts)
+def _records(rows: list[Row]) -> list[dict]:
+    in_order = sorted(rows, key=lambda row: [(value is None, value) for value in row])
+    records = [row.asDict(recursive=True) for row in in_order]
+    for record in records:
+        if "details" in record:
+            record["details"] = json.loads(record["details"])
+    return records
+
+
+def _details(details: Mapping[str, object]) -> Iterator[tuple]:
+    for name, value in details.items():
+        if isinstance(value, Mapping):
+            yield name.lower(), None, value["old_type"], value["new_type"]
+        else:
+            yield name, float(value) if isinstance(value, int | float) else None, None, None
 
 
 def _sections(tables: Tables) -> dict[str, Callable[[], DataFrame]]:
     results = {
-        "summary": headline,
+        "summary": findings.headline,
         "failed_validations": lambda tables: validation.validation_results(tables).where("NOT passed"),
         "validations": validation.validation_results,
         "anomalies": profiling.anomalies,
@@ -122,6 +156,8 @@ def _sections(tables: Tables) -> dict[str, Callable[[], DataFrame]]:
     ]
     if tables.stored(intake.inventory) is not None:
         results["files"] = intake.inventory
+    if tables.stored(intake.file_checks) is not None:
+        results["halts"] = intake.halts
     if tables.present_pairs():
         results |= {"match_rates": matching.match_summary, "comparisons": findings.explained_comparisons}
     if layout.CLAIM_PAIR in tables.present_pairs():

@@ -11,6 +11,7 @@ from pyspark.errors import UnknownException
 from pyspark.sql import SparkSession
 
 from twinledger import layout
+from twinledger.functions.sql import quote
 from twinledger.plans.journal import FAILED, HALTED, SKIPPED, SUCCEEDED, Journal, RunSettings, StepOutcome
 from twinledger.plans.steps import STEPS, Halt, Skip, Work, open_deliveries
 from twinledger.session import concurrently
@@ -99,6 +100,17 @@ class Run:
         logger.info("%s %s after %.1f s %s", name, outcome.status, outcome.seconds, outcome.reason)
         return self
 
+    def publish(self, database: str) -> None:
+        """Give each stored table the lasting address `<database>.<name>`. Views of withdrawn tables become empty."""
+        spark = self.store.spark
+        for name in self.journal.table_names():
+            self.store.publish(name, database)
+        for name in self.store.root.names():
+            view = f"{quote(database)}.{quote(name)}"
+            if not self.store.has(name) and spark.catalog.tableExists(view):
+                nulls = (f"CAST(NULL AS {kind}) AS {quote(column)}" for column, kind in spark.table(view).dtypes)
+                spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(nulls)} LIMIT 0")
+
     def raise_if_failed(self) -> Run:
         """Turn a failed step into an exception. A halt is a gate's verdict, not a failure."""
         for name, step in self.journal.steps.items():

@@ -45,7 +45,7 @@ def rerun_from_stored_tables(spark: SparkSession, data_dir: str, output_dir: str
     """Skip loading and redo every later step on the tables in `data_dir`, which stay as they are."""
     run = _execute(spark, output_dir, RunSettings(tables_dir=data_dir, notes_dir=data_dir))
     rates = [f"max(if(table_pair = {literal(pair.name)}, match_rate, 0D))" for pair in layout.TABLE_PAIRS]
-    return _figures(
+    figures = _figures(
         run,
         summary_rows=("beneficiary_summary", "count(*)"),
         claim_rows=("carrier_claims", "count(*)"),
@@ -56,6 +56,8 @@ def rerun_from_stored_tables(spark: SparkSession, data_dir: str, output_dir: str
         failed_checks=("validation_results", "count_if(NOT passed)"),
         comparisons_with_findings=("comparisons", "count_if(metric_value <> 0)"),
     )
+    fractions = ("beneficiary_match_rate", "claim_match_rate", "dollar_impact")
+    return figures.withColumns({name: figures[name].cast("double") for name in fractions})
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,7 +76,7 @@ def _execute(spark: SparkSession, output_dir: str | None, settings: RunSettings)
 
 
 def _figure(run: Run, name: str, table: str, aggregate: str) -> DataFrame:
-    """An aggregate over one of the run's tables; 0 if its step was skipped or never reached."""
+    """An aggregate over one of the run's tables; 0 if its step was skipped."""
     if table in run.tables:
         return run.tables[table].agg(*named(**{name: aggregate}))
     return literal_table(run.store.spark, f"{name} bigint", [[0]])

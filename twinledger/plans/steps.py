@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from operator import call
@@ -22,7 +22,6 @@ from twinledger.jobs import (
     tallies,
     validation,
 )
-from twinledger.jobs.reconciliation import old_reconciliation
 from twinledger.operators.pairing import PairSpec
 from twinledger.plans.exports import ANALYSIS_TABLES, export_tables
 from twinledger.plans.journal import Journal, RunSettings, StepOutcome
@@ -33,7 +32,7 @@ from twinledger.sources.store import Store
 from twinledger.sources.tables import Result, Tables
 
 # The tables that matching and comparing produce for each table pair.
-_MATCH_TABLES = {layout.SUMMARY_PAIR: matching.beneficiary_matches, layout.CLAIM_PAIR: matching.claim_matches}
+_MATCH_TABLES = {layout.SUMMARY_PAIR: (matching.beneficiary_matches,), layout.CLAIM_PAIR: (matching.claim_matches,)}
 _COMPARE_TABLES = {
     layout.SUMMARY_PAIR: (tallies.all_summary_tallies, discrepancies.pair_details),
     layout.CLAIM_PAIR: (tallies.all_claim_tallies,),
@@ -45,7 +44,7 @@ class Skip(Exception):
 
 
 class Halt(Exception):
-    """A gate lets nothing through, so the later steps have nothing to do."""
+    """A gate lets nothing through, and the run was asked not to go on with empty tables."""
 
 
 @dataclass(frozen=True)
@@ -72,6 +71,19 @@ class Work:
 
         concurrently(self.tables.spark, keep_in_order, chains)
 
+    def withdraw(self, names: Iterable[str]) -> None:
+        """Put tables that this run skips out of force, in case an earlier run of the same id stored them."""
+        for name in names:
+            self.store.withdraw(name)
+
+    def warn_of(self, name: str) -> None:
+        """Note the halts and warnings in a stored table."""
+        self.warn(intake.notices(self.store, name, self.tables[name]))
+
+    def halt_if_empty(self, passed: DataFrame, reason: str) -> None:
+        if self.journal.settings.halt_if_empty and passed.isEmpty():
+            raise Halt(reason)
+
     def warn(self, warnings: Iterable[str]) -> None:
         self.outcome.warnings.extend(warnings)
 
@@ -91,13 +103,15 @@ def receive(work: Work) -> None:
     settings = _require_files(work)
     if settings.old_dir:
         folders = dict(zip(settings.sides, (settings.old_dir, settings.new_dir)))
-        landing.land_folders(work.tables.spark, folders, settings.old_dir, work.save)
+        landing.land_folders(work.tables.spark, folders, settings.old_dir, work.save, settings.checksums)
+        work.warn_of("hidden_files")
     open_deliveries(work.tables, work.journal)
+    work.keep([intake.line_counts])
     work.keep([intake.delivery_receipts], [intake.inventory] if settings.checksums else [])
-    receipts = intake.delivery_receipts(work.tables)
-    work.warn(intake.notices(receipts))
-    if receipts.where("halt_reason IS NULL").isEmpty():
-        raise Halt("no delivery has all of the old system's files")
+    work.withdraw(name for name in (intake.inventory.name, "hidden_files") if name not in work.tables)
+    work.warn_of(intake.delivery_receipts.name)
+    complete = intake.delivery_receipts(work.tables).where("halt_reason IS NULL")
+    work.halt_if_empty(complete, "no delivery has all of the old system's files")
 
 
 def schema_gate(work: Work) -> None:
@@ -105,18 +119,19 @@ def schema_gate(work: Work) -> None:
     _require_files(work)
     work.keep([intake.file_checks])
     work.keep([intake.gate_summary], [intake.admitted_files])
-    work.warn(intake.notices(intake.file_checks(work.tables)))
-    if intake.admitted_files(work.tables).isEmpty():
-        raise Halt("every complete delivery has an invalid file")
+    work.warn_of(intake.file_checks.name)
+    work.halt_if_empty(intake.admitted_files(work.tables), "every complete delivery has an invalid file")
 
 
 def load(work: Work) -> None:
-    """Load the admitted deliveries together, and quarantine the lines that do not fit."""
+    """Load the admitted deliveries together, and quarantine the lines that do not fit. None gives empty tables."""
     sides = _require_files(work).sides
     admitted = intake.admitted_files(work.tables)
-    loaded = ingest.load_feeds(admitted, work.tables["delivery_lines"], ingest.FEEDS, sides)
-    concurrently(work.tables.spark, lambda name: work.save(name, loaded[name]), loaded)
-    work.warn(ingest.load_warnings(admitted, ingest.FEEDS, sides))
+    work.withdraw(feed.tables[side] for feed in ingest.FEEDS for side in layout.SIDES if side not in sides)
+    ingest.load_feeds(admitted, work.tables["delivery_lines"], ingest.FEEDS, work.save, sides)
+    work.save("skipped_files", ingest.skipped_files(admitted, ingest.FEEDS))
+    work.warn(ingest.lacking_feeds(admitted, ingest.FEEDS, sides))
+    work.warn_of("skipped_files")
     if rejected := work.tables["quarantine"].count():
         work.warn([f"{rejected} lines were quarantined"])
 
@@ -125,17 +140,18 @@ def profile(work: Work) -> None:
     """Profile the loaded tables and look for anomalies."""
     work.keep([profiling.column_profiles, profiling.table_profiles], [profiling.anomalies], [statistics.line_histogram])
     work.warn(profiling.anomaly_warnings(profiling.anomalies(work.tables)))
+    work.warn(profiling.huge_amount_warnings(profiling.column_profiles(work.tables)))
 
 
 def validate(work: Work) -> None:
     """Run the consistency checks on the old system."""
-    work.keep([old_reconciliation, validation.validation_results, validation.validation_summary])
+    work.keep(validation.results_to_store(work.tables, work.store))
     work.warn(validation.validation_warnings(validation.validation_results(work.tables)))
 
 
 def match(work: Work) -> None:
     """Classify every record as matched, old only or new only."""
-    results = [_MATCH_TABLES[pair] for pair in _require_pairs(work)]
+    results = _results_of_present_pairs(work, _MATCH_TABLES, matching.match_summary)
     work.keep([matching.match_summary], *([result] for result in results))
     for totals in sorted(matching.match_summary(work.tables).collect()):
         work.warn(matching.match_warnings(totals.table_pair, totals.asDict()))
@@ -143,7 +159,7 @@ def match(work: Work) -> None:
 
 def compare(work: Work) -> None:
     """Tally the differences of each table pair once, and derive all comparison checks from that."""
-    work.keep(*([result] for pair in _require_pairs(work) for result in _COMPARE_TABLES[pair]))
+    work.keep(*([result] for result in _results_of_present_pairs(work, _COMPARE_TABLES, comparison.comparisons)))
     work.keep([comparison.comparisons])
 
 
@@ -167,9 +183,12 @@ def _require_files(work: Work) -> RunSettings:
     return work.journal.settings
 
 
-def _require_pairs(work: Work) -> list[PairSpec]:
-    missing = [pair for pair in layout.TABLE_PAIRS if pair.new_table not in work.tables]
-    if len(missing) == len(layout.TABLE_PAIRS):
+def _results_of_present_pairs(work: Work, per_pair: Mapping[PairSpec, Sequence[Result]], joint: Result) -> list[Result]:
+    """The results that can be made. Those of a pair without a new table are withdrawn, and `joint` if all are."""
+    missing = [pair for pair in per_pair if pair.new_table not in work.tables]
+    work.withdraw(result.name for pair in missing for result in per_pair[pair])
+    if len(missing) == len(per_pair):
+        work.withdraw([joint.name])
         raise Skip("there is no data of the new system")
     work.warn(f"{pair.name} is skipped: {pair.new_table} is missing" for pair in missing)
-    return work.tables.comparable()
+    return [result for pair, results in per_pair.items() if pair not in missing for result in results]

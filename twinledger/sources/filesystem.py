@@ -42,6 +42,12 @@ class Folder:
         filesystem, path = self._resolve("")
         filesystem.mkdirs(path)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give something in the folder a name that is not taken yet."""
+        filesystem, path = self._resolve(name)
+        if self.exists(new_name) or not filesystem.rename(path, self._resolve(new_name)[1]):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.location}")
+
     def uri(self) -> str:
         """The folder's full address, which means the same on every machine."""
         filesystem, path = self._resolve("")

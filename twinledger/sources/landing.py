@@ -8,24 +8,42 @@ Files are read in splits, in parallel, however large they are.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.functions.sql import literal, named
+from twinledger.operators.checksums import can_stream, stored_file_checksums
 from twinledger.operators.frames import literal_table, union_all
 from twinledger.operators.skew import attach
 from twinledger.sources.filesystem import Folder, escape_glob
 
 _SPLIT = ["file_id", "split_start"]
 _MAX_BROADCAST_SPLITS = 1_000_000
+_IS_HIDDEN = "(left(file_name, 1) IN ('_', '.'))"
 _BYTE_ORDER_MARK = "X'EFBBBF'"
 
 
 def land_folders(
-    spark: SparkSession, folders: Mapping[str, str], delivery: str, save: Callable[[str, DataFrame], DataFrame]
+    spark: SparkSession,
+    folders: Mapping[str, str],
+    delivery: str,
+    save: Callable[[str, DataFrame], DataFrame],
+    checksums: bool = False,
 ) -> None:
-    """Save {side: folder} as one delivery: the tables `delivery_files`, `landed_bytes` and `landed_splits`."""
-    listing = _list_files(spark, folders)
+    """Save {side: folder} as one delivery: the tables `delivery_files`, `landed_bytes` and `landed_splits`.
+
+    Spark reads no file whose name starts with '_' or '.', so those are recorded in `hidden_files` instead.
+    With `checksums`, CSV files that tasks can open themselves are hashed into `landed_checksums`.
+    """
+    everything = _list_files(spark, folders)
+    warning = "concat('skipped ', side, '/', file_name, ': its name marks it as hidden')"
+    hidden = named(delivery=literal(delivery), side="side", file_name="file_name", size_bytes="size", warning=warning)
+    save("hidden_files", everything.where(_IS_HIDDEN).select(*hidden))
+    listing = everything.where(f"NOT {_IS_HIDDEN}")
+    if checksums and all(can_stream(Folder(spark, folder).uri()) for folder in folders.values()):
+        save("landed_checksums", stored_file_checksums(listing.where("endswith(file_name, '.csv')")))
+
     lines = union_all(_read_lines(spark, side, folder) for side, folder in folders.items())
     identified = attach(lines, listing.select("side", "uri_name", "file_id"), ["side", "uri_name"])
     landed = save("landed_bytes", identified.select(*_SPLIT, "position", "byte_count", "raw_line"))
@@ -60,10 +78,12 @@ def _list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
         folder = Folder(spark, location)
         if not folder.exists():
             raise FileNotFoundError(f"the {side} system's folder does not exist: {location}")
+        uri = folder.uri()
         for entry in folder.entries():
-            if entry.is_file and not entry.name.startswith((".", "_")):
-                rows.append((len(rows) + 1, side, entry.name, entry.uri_name, entry.size))
-    return literal_table(spark, "file_id bigint, side string, file_name string, uri_name string, size bigint", rows)
+            if entry.is_file:
+                rows.append((len(rows) + 1, side, entry.name, entry.uri_name, f"{uri}/{quote(entry.name)}", entry.size))
+    columns = "file_id bigint, side string, file_name string, uri_name string, uri string, size bigint"
+    return literal_table(spark, columns, rows)
 
 
 def _read_lines(spark: SparkSession, side: str, folder: str) -> DataFrame:

@@ -8,14 +8,16 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from twinledger.functions.sql import quote
 from twinledger.session import concurrently
 from twinledger.sources.filesystem import Folder, escape_glob
 
-_COMPLETE = "_COMPLETE"
+_COMPLETE, _WITHDRAWN = "_COMPLETE", "_WITHDRAWN"
 _FOLDER_LOCK = threading.Lock()
 _VERSION = re.compile(r"v\d{6}")
 
@@ -49,7 +51,7 @@ class Store:
         self.root = Folder(spark, location or scratch_location(spark))
 
     def has(self, name: str) -> bool:
-        """Whether some version has been written completely."""
+        """Whether some version has been written completely, and not withdrawn since."""
         return self._current(name) is not None
 
     def folder(self, name: str) -> Folder:
@@ -65,6 +67,17 @@ class Store:
             table.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(version.location)
         return self._load(version, file_format, table.schema)
 
+    def withdraw(self, name: str) -> None:
+        """Put an earlier table out of force without a successor, so that no one takes it for a current result."""
+        if self.has(name):
+            self.write_texts(name, {_WITHDRAWN: ""})
+
+    def publish(self, name: str, database: str) -> None:
+        """Point the catalog's view `<database>.<name>` at a Parquet table's current version: an address that stays."""
+        path = quote(escape_glob(unquote(self.folder(name).uri())))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {quote(database)}.{quote(name)} AS SELECT * FROM parquet.{path}")
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several independent tables side by side."""
         return dict(zip(tables, concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)))
@@ -88,7 +101,8 @@ class Store:
 
     def _current(self, name: str) -> Folder | None:
         newest_first = (self.root / name / version for version in reversed(self._versions(name)))
-        return next((version for version in newest_first if version.exists(_COMPLETE)), None)
+        newest = next((version for version in newest_first if version.exists(_COMPLETE)), None)
+        return None if newest is None or newest.exists(_WITHDRAWN) else newest
 
     @contextmanager
     def _next_version(self, name: str) -> Iterator[Folder]:

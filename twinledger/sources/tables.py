@@ -16,6 +16,8 @@ from twinledger.sources.store import MissingTableError, Store
 
 # A CSV table has a header and gets its types inferred, which is what lets a comparison see them drift.
 _READ_OPTIONS = {"parquet": {}, "csv": {"header": True, "inferSchema": True, "escape": '"', "mode": "FAILFAST"}}
+# A streamed table says where each row came from, which is nothing to compare.
+_STREAM_COLUMNS = {"batch_id", "file_id", "line_id"}
 
 
 class Tables:
@@ -88,7 +90,7 @@ class Tables:
         """The two tables of a pair, ready to be matched and compared."""
         if pair not in self._pairings:
             sides = concurrently(self.spark, self.__getitem__, [pair.old_table, pair.new_table])
-            self._pairings.setdefault(pair, Pairing(*sides, pair.keys))
+            self._pairings.setdefault(pair, Pairing(*sides, pair.keys, layout.OLD_SCHEMAS.get(pair.old_table, ())))
         return self._pairings[pair]
 
     def _format_of(self, name: str) -> str | None:
@@ -103,9 +105,13 @@ class Tables:
             raise MissingTableError(f"table '{name}' is missing{place}")
         path = escape_glob(f"{self._folder.location}/{name}.{file_format}")
         table = self.spark.read.load(path, file_format, **_READ_OPTIONS[file_format])
+        if name not in layout.SYSTEM_TABLES:
+            return table
+        if _STREAM_COLUMNS.issubset(table.columns):
+            table = table.drop(*_STREAM_COLUMNS)
         # Tables that another tool loaded usually keep the upper-case names of the files' headers.
         renames = {column: column.lower() for column in table.columns if not column.islower()}
-        return table.withColumnsRenamed(renames) if renames and name in layout.SYSTEM_TABLES else table
+        return table.withColumnsRenamed(renames) if renames else table
 
 
 @dataclass(frozen=True)

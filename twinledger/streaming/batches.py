@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from twinledger.functions.sql import named
 from twinledger.operators.frames import literal_table, sum_by, union_all
 from twinledger.sources.filesystem import escape_glob
 from twinledger.sources.store import Store
@@ -15,6 +17,8 @@ from twinledger.sources.store import Store
 Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 MAX_FILES_PER_BATCH = 1_000
+BATCHES_PER_SNAPSHOT = 20
+_PARTITION = "batch_id="
 
 
 def stream_table(
@@ -45,53 +49,77 @@ def start_stream(
 
 
 class BatchTable:
-    """A table made of one stored part per micro-batch. A batch that is replayed replaces its own part."""
+    """The ordinary Parquet table `<name>.parquet`, partitioned by `batch_id`, which any Spark job can read.
+
+    A partition is written under a hidden name and then renamed, so it appears whole and once. That needs
+    storage with atomic renames, as Spark's own stream checkpoints do.
+    """
 
     def __init__(self, store: Store, name: str):
-        self._store = store
-        self._name = name
+        self._folder = store.root / f"{name}.parquet"
 
     def put(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows and return them as read back."""
-        return self._store.write(self._part(batch_id), rows)
+        """Store a batch's rows, unless it is being replayed and they are there, and return them as read back."""
+        if self._folder.exists(f"{_PARTITION}{batch_id}"):
+            # Spark saves a batch's state only while its rows are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            draft = f"_draft-{uuid.uuid4().hex}"
+            rows.write.parquet((self._folder / draft).location, compression="zstd")
+            self._folder.rename(draft, f"{_PARTITION}{batch_id}")
+        return self.read([batch_id], rows.schema.toDDL())
+
+    def read(self, batch_ids: Iterable[int], columns: str) -> DataFrame:
+        """The rows of some batches, without a look at any other. There are none before batch 0."""
+        parts = [escape_glob((self._folder / f"{_PARTITION}{number}").location) for number in batch_ids if number >= 0]
+        spark = self._folder.spark
+        return spark.read.load(parts, "parquet", columns) if parts else literal_table(spark, columns, [])
+
+    def last_batch(self) -> int:
+        """The id of the last stored batch, or -1."""
+        parts = (name for name in self._folder.names() if name.startswith(_PARTITION))
+        return max((int(name.removeprefix(_PARTITION)) for name in parts), default=-1)
+
 
-    def read(self, columns: str | None = None, before: int | None = None) -> DataFrame:
-        """The rows of all complete parts, or of those before a batch. With `columns` declared, there may be none."""
-        return self._read([part for part in self._parts(before) if self._store.has(part)], columns)
+class RunningTotals:
+    """Sums per group that are stored anew with each batch, as the totals before it plus its own."""
 
-    def read_latest(self, columns: str, before: int | None = None) -> DataFrame:
-        """The rows of the last complete part, or of the last one before a batch."""
-        latest = next((part for part in reversed(self._parts(before)) if self._store.has(part)), None)
-        return self._read([latest] if latest else [], columns)
+    def __init__(self, store: Store, name: str, groups: str, measures: str):
+        """`groups` and `measures` declare the columns, as in 'day date' and 'messages bigint'."""
+        self._snapshots = BatchTable(store, name)
+        self._columns = f"{groups}, {measures}"
+        self._groups, self._measures = (StructType.fromDDL(columns).names for columns in (groups, measures))
 
-    def _part(self, batch_id: int) -> str:
-        return f"{self._name}/batch-{batch_id:010d}"
+    def add(self, batch_id: int, increments: DataFrame) -> None:
+        """Store the totals after a batch; a measure that the increments lack counts as 0."""
+        before = self._snapshots.read([batch_id - 1], self._columns)
+        self._snapshots.put(batch_id, sum_by(union_all([before, increments]), self._groups, self._measures))
 
-    def _parts(self, before: int | None) -> list[str]:
-        parts = (f"{self._name}/{entry}" for entry in (self._store.root / self._name).names())
-        return [part for part in parts if before is None or part < self._part(before)]
+    def read(self) -> DataFrame:
+        return self._snapshots.read([self._snapshots.last_batch()], self._columns)
 
-    def _read(self, parts: Sequence[str], columns: str | None) -> DataFrame:
-        spark = self._store.spark
-        if columns and not parts:
-            return literal_table(spark, columns, [])
-        return spark.read.load([escape_glob(self._store.folder(part).location) for part in parts], "parquet", columns)
 
+class LatestRows:
+    """The latest row per key, where there are too many keys to store them all anew with each batch.
 
-class RunningTotals:
-    """Integer sums per group that are stored anew with each batch, as the totals before it plus its own."""
+    A batch stores only its updates. Every `BATCHES_PER_SNAPSHOT` batches they are folded into a snapshot, so a
+    reader needs one snapshot and a bounded number of updates, however long the stream has run.
+    """
 
-    def __init__(self, store: Store, name: str, groups: str, measures: Sequence[str]):
-        """`groups` declares the grouping columns, as in 'day date'."""
-        self._snapshots = BatchTable(store, name)
-        self._columns = ", ".join([groups, *(f"{measure} bigint" for measure in measures)])
-        self._measures = measures
+    def __init__(self, store: Store, name: str, keys: str, values: str):
+        self._updates, self._snapshots = BatchTable(store, f"{name}_updates"), BatchTable(store, f"{name}_snapshots")
+        self._columns = f"{keys}, {values}, updated_in bigint"
+        self._keys, self._values = (StructType.fromDDL(columns).names for columns in (keys, values))
 
-    def add(self, batch_id: int, increments: DataFrame) -> None:
-        """Store the totals after a batch; a measure that the increments lack counts as 0."""
-        before = self._snapshots.read_latest(self._columns, before=batch_id)
-        groups = [name for name in before.columns if name not in self._measures]
-        self._snapshots.put(batch_id, sum_by(union_all([before, increments]), groups, self._measures))
+    def update(self, batch_id: int, rows: DataFrame) -> None:
+        self._updates.put(batch_id, rows.selectExpr("*", f"{batch_id}L AS updated_in"))
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+            self._snapshots.put(batch_id, self._fold(batch_id - BATCHES_PER_SNAPSHOT, batch_id))
 
     def read(self) -> DataFrame:
-        return self._snapshots.read_latest(self._columns)
+        return self._fold(self._snapshots.last_batch(), self._updates.last_batch()).drop("updated_in")
+
+    def _fold(self, snapshot: int, last_update: int) -> DataFrame:
+        later = self._updates.read(range(snapshot + 1, last_update + 1), self._columns)
+        latest = {name: f"max_by({name}, updated_in)" for name in [*self._values, "updated_in"]}
+        return self._snapshots.read([snapshot], self._columns).union(later).groupBy(*self._keys).agg(*named(**latest))

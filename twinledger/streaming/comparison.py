@@ -12,7 +12,7 @@ from twinledger.functions.sql import named, one_if
 from twinledger.operators.skew import lookup, narrowed_to
 from twinledger.sources.store import Store, materialize
 from twinledger.sources.tables import Tables
-from twinledger.streaming.batches import UNTIL_CAUGHT_UP, BatchTable, RunningTotals, Trigger, start_stream, stream_table
+from twinledger.streaming.batches import UNTIL_CAUGHT_UP, RunningTotals, Trigger, start_stream, stream_table
 
 # All that the comparison needs of a claim.
 _PAYMENT_KEY = ("string(clm_id) AS clm_id", f"{PAYMENTS_DIGEST} AS payments")
@@ -60,8 +60,8 @@ def start_resend_watch(
 ) -> StreamingQuery:
     """Keep `daily_counts` current for a stream of corrections.
 
-    A message may come again at any time and any number of times. Copies within a batch are combined
-    before they are shuffled, and the ids of earlier batches are looked up in the stored messages.
+    A message may come again at any time and any number of times. A streaming aggregate combines its copies
+    before the shuffle and remembers it in Spark's state store, so no batch reads what earlier ones stored.
     """
     old_payments = _old_payments(old_claims)
     counts = named(
@@ -73,26 +73,27 @@ def start_resend_watch(
     )
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = BatchTable(store, "resend_messages")
-        seen = narrowed_to(stored.read("resend_id bigint", before=batch_id), batch.select("resend_id"))
-        first_seen = stored.put(batch_id, batch.distinct().join(seen.hint("merge"), "resend_id", "left_anti"))
+        first_seen = materialize(batch.where("is_new"))
         daily_counts(store).add(batch_id, _judge_payments(first_seen, old_payments).select("sent_day", *counts))
 
     narrow = messages.selectExpr(
         "resend_id", *_PAYMENT_KEY, "date(sent_at) AS sent_day", "resend_kind = 'void' AS is_void"
     )
-    return start_stream(narrow, store, "resend_watch", count_batch, trigger)
+    # In a stream the current time is that of the batch, and it is the same again when the batch is replayed.
+    stamped = narrow.selectExpr("*", "current_timestamp() AS batch_time")
+    arrivals = stamped.groupBy(*narrow.columns).agg(*named(is_new="min(batch_time) = max(batch_time)"))
+    return start_stream(arrivals, store, "resend_watch", count_batch, trigger, output_mode="update")
 
 
 def monthly_counts(store: Store) -> RunningTotals:
     """The stored counts of compared claims per month of service."""
-    counts = ["new_claims", "phantom", "payment_changed", "fabricated"]
+    counts = "new_claims bigint, phantom bigint, payment_changed bigint, fabricated bigint"
     return RunningTotals(store, "monthly_counts", "service_month bigint", counts)
 
 
 def daily_counts(store: Store) -> RunningTotals:
     """The stored counts of corrections per day on which they were sent."""
-    counts = ["messages", "voided", "unknown_claims", "payments_right", "payments_wrong"]
+    counts = "messages bigint, voided bigint, unknown_claims bigint, payments_right bigint, payments_wrong bigint"
     return RunningTotals(store, "daily_counts", "sent_day date", counts)
 
 

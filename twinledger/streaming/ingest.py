@@ -7,11 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinledger import layout
 from twinledger.functions.claims import PAID_CENTS
-from twinledger.functions.numbers import dollars
-from twinledger.functions.sql import literal, named
+from twinledger.functions.numbers import dollars, has_cents
+from twinledger.functions.sql import added, literal, named
 from twinledger.jobs.ingest import CLAIM_FEED, load_feeds
 from twinledger.operators.frames import union_all
-from twinledger.session import concurrently
 from twinledger.sources.store import Store
 from twinledger.sources.tables import Tables
 from twinledger.streaming.batches import UNTIL_CAUGHT_UP, BatchTable, RunningTotals, Trigger, start_stream, stream_table
@@ -22,20 +21,27 @@ def stream_claim_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     store = Store(spark, output_dir)
     lines = stream_table(spark, data_dir, "delivery_lines", layout.DELIVERY_LINE_SCHEMA)
     start_claim_ingest(lines, Tables(spark, data_dir)["delivery_files"], store).awaitTermination()
-    return file_totals(store).read().selectExpr("* EXCEPT (paid_cents)", f"{dollars('paid_cents')} AS total_payment")
+    total = f"{dollars('paid_cents')} + huge_payments AS total_payment"
+    return file_totals(store).read().selectExpr("* EXCEPT (paid_cents, huge_payments)", total)
 
 
 def start_claim_ingest(
     lines: DataFrame, files: DataFrame, store: Store, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Append accepted rows to each side's claim table and rejected lines to 'quarantine', and keep `file_totals`."""
+    """Append accepted rows to each side's claim table and rejected lines to 'quarantine', and keep `file_totals`.
+
+    The store's folder is then a folder of tables like any other, which the batch jobs can take as their source.
+    """
+    huge = added(f"if(NOT {has_cents(payment)}, {payment}, 0D)" for payment in layout.PAYMENTS)
+    measures = named(accepted_lines="1", paid_cents=PAID_CENTS, huge_payments=huge)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        loaded = load_feeds(files, batch, [CLAIM_FEED], carried=["file_id", "line_id"])
-        parts = concurrently(store.spark, lambda name: BatchTable(store, name).put(batch_id, loaded[name]), loaded)
-        stored = dict(zip(loaded, parts))
+        def append(name: str, rows: DataFrame) -> DataFrame:
+            return BatchTable(store, name).put(batch_id, rows)
+
+        stored = load_feeds(files, batch, [CLAIM_FEED], append, carried=["file_id", "line_id"])
         accepted = [
-            stored[name].select("file_id", *named(side=literal(side), accepted_lines="1", paid_cents=PAID_CENTS))
+            stored[name].select("file_id", *named(side=literal(side)), *measures)
             for side, name in CLAIM_FEED.tables.items()
         ]
         rejected = stored["quarantine"].selectExpr("file_id", "side", "1 AS rejected_lines")
@@ -45,6 +51,6 @@ def start_claim_ingest(
 
 
 def file_totals(store: Store) -> RunningTotals:
-    """The stored counts of lines, and the sum of payments, per file."""
-    measures = ["accepted_lines", "rejected_lines", "paid_cents"]
+    """The stored counts of lines and sums of payments per file. Payments too large for cents are summed apart."""
+    measures = "accepted_lines bigint, rejected_lines bigint, paid_cents bigint, huge_payments double"
     return RunningTotals(store, "file_totals", "file_id bigint, side string", measures)

@@ -7,15 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinledger import layout
 from twinledger.functions.numbers import cents, dollars
-from twinledger.functions.sql import named
 from twinledger.jobs.reconciliation import BENEFICIARY_YEAR, TOLERANCE_CENTS, by_beneficiary_year, line_totals
 from twinledger.operators.skew import lookup
 from twinledger.sources.store import Store
 from twinledger.sources.tables import Tables
-from twinledger.streaming.batches import UNTIL_CAUGHT_UP, BatchTable, Trigger, start_stream, stream_table
-
-_UPDATES = "line_total_updates"
-_UPDATE_COLUMNS = "desynpuf_id string, data_year bigint, qualifying_lines bigint, medreimb bigint, batch_id bigint"
+from twinledger.streaming.batches import UNTIL_CAUGHT_UP, LatestRows, Trigger, start_stream, stream_table
 
 
 def stream_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,16 +26,16 @@ def start_line_totals(claims: DataFrame, store: Store, trigger: Trigger = UNTIL_
     """Keep the totals per beneficiary-year in Spark's state store; each batch stores only those it changed."""
 
     def store_updates(updates: DataFrame, batch_id: int) -> None:
-        BatchTable(store, _UPDATES).put(batch_id, updates.selectExpr("*", f"{batch_id}L AS batch_id"))
+        stored_line_totals(store).update(batch_id, updates)
 
     totals = line_totals(claims).select(*BENEFICIARY_YEAR, "qualifying_lines", "medreimb")
     return start_stream(totals, store, "line_totals", store_updates, trigger, output_mode="update")
 
 
-def current_line_totals(store: Store) -> DataFrame:
-    """The latest stored total of every beneficiary-year."""
-    latest = named(qualifying_lines="max_by(qualifying_lines, batch_id)", medreimb="max_by(medreimb, batch_id)")
-    return BatchTable(store, _UPDATES).read(_UPDATE_COLUMNS).groupBy(*BENEFICIARY_YEAR).agg(*latest)
+def stored_line_totals(store: Store) -> LatestRows:
+    """The stored total of every beneficiary-year."""
+    keys, totals = "desynpuf_id string, data_year bigint", "qualifying_lines bigint, medreimb bigint"
+    return LatestRows(store, "line_total", keys, totals)
 
 
 def unreconciled(summaries: DataFrame, store: Store) -> DataFrame:
@@ -47,7 +43,7 @@ def unreconciled(summaries: DataFrame, store: Store) -> DataFrame:
     reported = by_beneficiary_year(summaries).selectExpr(*BENEFICIARY_YEAR, "summary_year", "medreimb_car AS reported")
     gap = f"({cents('reported')} - medreimb)"
     return (
-        lookup(reported, current_line_totals(store), BENEFICIARY_YEAR)
+        lookup(reported, stored_line_totals(store).read(), BENEFICIARY_YEAR)
         .where(f"abs({gap}) > {TOLERANCE_CENTS}")
         .selectExpr(
             "desynpuf_id",
