@@ -1,7 +1,9 @@
 """Every job that SQL can state returns what its brute-force SQL does: on realistic, awkward and empty tables."""
 
 import importlib
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +11,7 @@ from tests.comparing import assert_matches_sql, connect
 from twinledger.catalog import all_jobs
 
 JOBS = all_jobs()
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
 # Their results are estimates, samples, models, hashes or wording, and have tests of their own.
 JOBS_WITHOUT_SQL = {
     "answer_data_question",
@@ -41,6 +44,7 @@ def comparisons(request, spark):
 
     def compare(job: str, folder: str) -> None:
         result = JOBS[job](spark, folders[folder])
+        assert result.dtypes == [tuple(column.split()) for column in RESULT_COLUMNS[job].split(",")]
         assert_matches_sql(result.drop(WORDING[job]) if job in WORDING else result, databases[folder], sql_of(job))
 
     pool = ThreadPoolExecutor(5)
