@@ -1,5 +1,7 @@
 """The longest-match automaton against plain greedy matching and against the tokenizers library."""
 
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -63,3 +65,12 @@ def test_the_encoder_gives_the_ids_of_whole_texts_even_while_its_memo_overflows(
     for texts in ([text or "" for _, text in ODD_ROWS[:-1]], [prose(1, 300)], [""], [prose(2, 90), prose(1, 300)]):
         ids, bounds = encoder.encode(pa.array(texts))
         assert [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])] == library_ids(texts, name)
+
+
+def test_no_mix_of_case_marks_and_punctuation_changes_the_ids():
+    rng = random.Random(0)
+    bits = [*"AJIsSté'.,<|>_1 \n\u030c\u0301\u0338\u00a0İΣ中\u1100\u1161", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(9))) for _ in range(20_000)]
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        ids, bounds = Encoder(file.read()).encode(pa.array(texts))
+    assert [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])] == library_ids(texts)

@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from twinledger.llm.words import WordMemo, Words
+from twinledger.llm.tasks import bounds_of
+from twinledger.llm.words import WordMemo, Words, cut_bytes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Columns named `ids` are binary: one little-endian unsigned 32-bit integer per token.
 ID_TYPE = np.dtype("<u4")
 
 _ID_LISTS = pa.list_(pa.uint32())
+# The letters of Latin-1, which no Unicode normalization or change of case turns into anything but letters.
+_LETTERS = "".join(filter(str.isalpha, string.ascii_letters + "".join(map(chr, range(0xC0, 0x100)))))
+_STEM = re.compile(f"^[{_LETTERS}]+$")
 _SPACING_PROBE = " It's 12 34\tof ,, .. the\n\nÉté \r\n  end\x0b-\x0c- "
 
 
@@ -37,8 +44,9 @@ def broadcast_encoder(spark: SparkSession, path: str | None = None) -> Broadcast
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never padded or truncated.
 
-    A tokenizer that drops white space encodes a word alike wherever it stands, so only words not met
-    before go through it. Any other tokenizer gets whole texts, which is several times slower.
+    Some tokenizers drop white space, fold case, and hand their model each run of letters as one word. For
+    those, "The" and "the," are the same stem wherever they stand, and only what was not met before is
+    tokenized. Any other tokenizer gets whole texts, which is several times slower.
     """
 
     def __init__(self, definition: str):
@@ -46,10 +54,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and their bounds per text."""
-        if self._drops_white_space:
+        if self._works_by_stems:
             words = Words(texts)
-            return words.spell_out(self._memo(words.distinct))
-        lists = pa.concat_arrays([pa.array(self._ids([text.as_py()]), _ID_LISTS) for text in texts])
+            return words.spell_out(self._word_ids(words.distinct))
+        lists = pa.concat_arrays([pa.array([self._text_ids(text.as_py())], _ID_LISTS) for text in texts])
         return lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
 
     def encode_ended(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +65,34 @@ class Encoder:
         ids, bounds = self.encode(texts)
         return np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False), bounds + np.arange(len(bounds))
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """Look a word up in two parts: its stem in lower case and the punctuation after it, or itself and nothing."""
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        has_stem = pc.match_substring_regex(stems, _STEM.pattern)
+        sizes = pc.binary_length(words).to_numpy()
+        first_sizes = np.where(has_stem, pc.binary_length(stems), sizes)
+        folded = pc.if_else(has_stem, pc.ascii_lower(words), words)
+        part_bounds = bounds_of(np.column_stack([first_sizes, sizes - first_sizes]).ravel())
+        parts = cut_bytes(folded.buffers()[2], part_bounds, pa.string()).dictionary_encode()
+        ids = self._memo(parts.dictionary).take(parts.indices)
+        return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2].copy(), ids.values)
+
+    def _part_ids(self, parts: list[str]) -> list[list[int]]:
+        """A stem goes straight to the model, which takes a quarter of the time of the tokenizer's whole pipeline."""
+        tokenize, spelling = self._tokenizer.model.tokenize, self._model_spelling
+        return [
+            [token.id for token in tokenize(part.translate(spelling))] if _STEM.match(part) else self._text_ids(part)
+            for part in parts
+        ]
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _model_words(self, *texts: str) -> list[str]:
+        """What the tokenizer hands its model for some texts."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalized = map(normalizer.normalize_str, texts) if normalizer else texts
+        return [word for text in normalized for word, _ in splitter.pre_tokenize_str(text)]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -70,11 +104,22 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        whole, *by_word = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        return whole == sum(by_word, []) and all(token.content.split() == [token.content] for token in added)
+    def _model_spelling(self) -> dict[int, str]:
+        return {ord(letter): "".join(self._model_words(letter)) for letter in _LETTERS}
+
+    @cached_property
+    def _works_by_stems(self) -> bool:
+        """Probe the tokenizer for each thing that this takes. Added tokens are matched before any of them."""
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if self._tokenizer.pre_tokenizer is None or any(re.fullmatch(r"(?s)\w*\W*|.*\s.*", token) for token in added):
+            return False
+        stem = _LETTERS.translate(self._model_spelling)
+        return (
+            self._model_words(_SPACING_PROBE) == self._model_words(*_SPACING_PROBE.split())
+            and self._model_words(string.ascii_uppercase) == self._model_words(string.ascii_lowercase)
+            and all(self._model_words(_LETTERS + end) == [stem, *self._model_words(end)] for end in string.punctuation)
+        )
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._ids, _ID_LISTS)
+        return WordMemo(self._part_ids, _ID_LISTS)
