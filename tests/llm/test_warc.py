@@ -48,9 +48,9 @@ def test_the_round_trip_matches_its_sql(spark, tmp_path, kind):
 
 def test_payloads_come_back_and_revisits_name_their_response(spark, tmp_path):
     folder = tmp_path / "crawl [é 100%]"
-    pages = with_clashing_columns(spark.createDataFrame(pages_table(PAGES))).selectExpr("*", "1 AS digest").coalesce(1)
-    files = write_archives(pages, str(folder), min_revisit_bytes=6, archive_bytes=1000)
-    assert files.count() > 2
+    pages = with_clashing_columns(spark.createDataFrame(pages_table(PAGES))).selectExpr("*", "1 AS digest")
+    files = write_archives(pages.repartition(3), str(folder), min_revisit_bytes=6)
+    assert rows_of(files, "file", "n_bytes") == sorted((file.name, file.stat().st_size) for file in folder.iterdir())
     records = read_archives(spark, str(folder)).collect()
     assert len({record.record_id for record in records}) == len(PAGES)
     responses = [(r.page_id, bytes(r.payload).decode()) for r in records if r.record_type == "response"]

@@ -68,8 +68,8 @@ def shared_blocks(documents: DataFrame, rules: OverlapRules = OverlapRules()) ->
 def _rewrite(documents: DataFrame, rules: OverlapRules) -> DataFrame:
     removed = "array_distinct(flatten(collect_list(sequence(first_line, last_line))))"
     removals = _aligned_blocks(documents, rules).groupBy("key").agg(*named(removed=removed))
-    # Hashing the small side spares the texts a sort. This is the only time that they are shuffled.
-    rows = keyed_rows(documents).join(removals.hint("shuffle_hash"), "key", "left").select("row", "row.text", "removed")
+    # This is the only time that the texts are shuffled.
+    rows = lookup(keyed_rows(documents), removals, ["key"], "left").select("row", "row.text", "removed")
     split = rows.select("*", *named(lines=f"if(removed IS NULL, NULL, split({TEXT}, '\\n'))"))
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])"
     return split.select("row", "removed", *named(text=f"if(removed IS NULL, text, array_join({remaining}, '\\n'))"))

@@ -65,7 +65,9 @@ def write_token_files(
             yield {column: [value] for column, value in {"part": part, "file": name, **sizes}.items()}
             first_token += len(ids)
 
-    in_order = keyed_texts(documents).repartitionByRange(shuffle_width(documents), "key").sortWithinPartitions("key")
+    # Where a row came from parts the copies of a much-repeated row, whose order among themselves makes no difference.
+    rows = keyed_texts(documents).selectExpr("*", "spark_partition_id() AS origin")
+    in_order = rows.repartitionByRange(shuffle_width(rows), "key", "origin").sortWithinPartitions("key")
     files = with_part_starts(materialize(map_partitions(in_order, write, f"part int, {_MANIFEST}")), "n_tokens")
     manifest = files.withColumn("first_token", files.part_start + files.first_token).drop("part", "part_start")
     manifest.hint("rebalance").write.parquet(f"{location}/manifest")

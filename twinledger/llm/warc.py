@@ -24,9 +24,6 @@ from twinledger.operators.skew import attach
 from twinledger.sources.filesystem import escape_glob
 from twinledger.sources.store import materialize
 
-# One task reads an archive from front to back, so this bounds the longest task.
-ARCHIVE_BYTES = 128 << 20
-
 _NO_URL = "about:blank"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _RECORD_COLUMNS = (
@@ -36,11 +33,7 @@ _RECORD_COLUMNS = (
 
 
 def write_archives(
-    pages: DataFrame,
-    location: str,
-    min_revisit_bytes: int = 0,
-    captured_at: datetime | None = None,
-    archive_bytes: int = ARCHIVE_BYTES,
+    pages: DataFrame, location: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None
 ) -> DataFrame:
     """Write one record per row of `page_id`, `url` and `html`; return each `file` with `n_records` and `n_bytes`.
 
@@ -50,6 +43,7 @@ def write_archives(
     in a url are percent-encoded. Other columns are ignored. The folder must be new or empty.
 
     Digests are counted before the shuffle, and pages move only if too many digests repeat to broadcast them.
+    Each partition becomes one archive, so a repeated task writes the same records to the same name.
     """
     folder_uri = create_empty_folder(pages.sparkSession, location)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -57,14 +51,11 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         part = TaskContext.get().partitionId()
         members = (_member(page, date, folder_uri, f"{part}/{place}") for place, page in enumerate(_rows(batches)))
-        # Each round opens a file, and its inner loop draws on the same iterator until the file is full.
-        for number, first in enumerate(members):
-            name, n_records, n_bytes = f"part-{part:07d}-{number:05d}.warc.gz", 0, 0
+        if first := next(members, None):
+            name, n_records, n_bytes = f"part-{part:07d}.warc.gz", 0, 0
             with published_file(folder_uri, name) as file:
                 for member in chain([first], members):
                     n_records, n_bytes = n_records + 1, n_bytes + file.write(member)
-                    if n_bytes >= archive_bytes:
-                        break
             yield {"file": [name], "n_records": [n_records], "n_bytes": [n_bytes]}
 
     columns = "file string, n_records bigint, n_bytes bigint"
