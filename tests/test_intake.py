@@ -95,6 +95,8 @@ def test_landing_keeps_every_byte_and_line_number(spark, settings, tmp_path, has
 
     expected = sorted((name, len(content), hashlib.sha256(content).hexdigest()) for name, content in contents.items())
     assert rows_of(intake.file_inventory(spark, tables), "file_name", "size_bytes", "sha256") == expected
+    counted_on_landing = landing.landed_line_counts(store.read("landed_splits"))
+    assert rows_of(counted_on_landing.where("lines > 0")) == rows_of(intake.line_counts(tables))
     long_lines = lines.join(tables["delivery_files"], "file_id").where("file_name = 'long.csv'")
     assert rows_of(long_lines, "line_id", "raw_line") == [(number, b"%d" % number) for number in range(2, 5_000)]
 

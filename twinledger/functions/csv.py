@@ -22,10 +22,14 @@ def is_utf8(raw: str) -> str:
     return f"is_valid_utf8(string({raw}))"
 
 
+def unchecked_text(raw: str) -> str:
+    """A line's bytes as text without a trailing carriage return, whether or not they are valid UTF-8."""
+    return f"string(if(endswith({raw}, X'0D'), substring({raw}, 1, length({raw}) - 1), {raw}))"
+
+
 def line_text(raw: str) -> str:
-    """A line's bytes as text without a trailing carriage return; null unless they are valid UTF-8."""
-    stripped = f"if(endswith({raw}, X'0D'), substring({raw}, 1, length({raw}) - 1), {raw})"
-    return f"if({is_utf8(raw)}, string({stripped}), NULL)"
+    """Like `unchecked_text`, but null unless the bytes are valid UTF-8."""
+    return f"if({is_utf8(raw)}, {unchecked_text(raw)}, NULL)"
 
 
 def has_quote(text: str) -> str:

@@ -13,6 +13,7 @@ from twinledger.functions.numbers import rounded_ratio
 from twinledger.functions.sql import array_of, case_of, first_match, literal, named, one_if, sum_of
 from twinledger.operators.checksums import file_checksums
 from twinledger.operators.frames import sum_by, top_rows, union_all
+from twinledger.sources.landing import landed_line_counts
 from twinledger.sources.store import Store
 from twinledger.sources.tables import Source, Tables, open_tables, reusable
 
@@ -146,6 +147,8 @@ def check_manifest(tables: Tables, manifest: DataFrame) -> DataFrame:
 @reusable("line_counts")
 def line_counts(tables: Tables) -> DataFrame:
     """Per file that has any: its `lines`, and the `bad` ones that are not UTF-8. One pass serves both gates."""
+    if "landed_splits" in tables:
+        return landed_line_counts(tables["landed_splits"])
     return sum_by(tables["delivery_lines"], ["file_id"], {"lines": "1", "bad": one_if(f"NOT {is_utf8('raw_line')}")})
 
 

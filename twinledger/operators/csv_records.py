@@ -7,13 +7,14 @@ parser; the others are split field by field.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from twinledger.functions.csv import has_quote, has_unclosed_quote, line_text, split_fields
+from twinledger.functions.csv import has_quote, has_unclosed_quote, line_text, split_fields, unchecked_text
 from twinledger.functions.sql import array_of, first_match, fits, literal, quote
 from twinledger.operators.skew import MAX_BROADCAST_KEYS, attach
 
@@ -41,13 +42,20 @@ _FIELD_FORMS = {
     "bigint": ["", _digits_up_to(2**63 - 1), f"-{_digits_up_to(2**63)}"],
     "double": [r"0\.00", "", rf"-?{_digits_up_to(_LARGEST_FINITE)}(?:\.\d\d?)?"],
 }
+# Per type: a form that surely fits and that nearly every field has, and what an unused field holds.
+_COMMON_FORMS = {
+    "string": (r"[ !#-+\--~]*+", ""),
+    "int": (r"(?:-?\d{1,9})?", ""),
+    "bigint": (r"(?:-?\d{1,18})?", ""),
+    "double": (r"(?:-?\d{1,18}(?:\.\d\d?)?)?", r"0\.00"),
+}
 # The parser would also drop a leading byte-order mark and end a line at U+FFFF.
 _IS_PLAIN = rf"(positions IS NULL AND NOT ({has_quote('text')} OR text LIKE '\uFEFF%' OR text LIKE '%\uFFFF%'))"
 
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """Judged lines; `accepted` and `rejected` together hold each of them once."""
+    """Lines with their files' layouts; `accepted` and `rejected` together hold each of them once."""
 
     lines: DataFrame
     schema: StructType
@@ -58,9 +66,10 @@ class ParsedLines:
         Given the stored `file_id` and `line_id` of all `rejected` lines, no line is judged a second time.
         """
         if rejected is None:
-            sound = self.lines.where("is_accepted")
+            sound = _decoded(self.lines).where(_is_sound(self.schema))
         else:
-            sound = attach(self.lines, rejected.select(_LINE), _LINE, "left_anti", MAX_BROADCAST_KEYS)
+            others = attach(self.lines, rejected.select(_LINE), _LINE, "left_anti", MAX_BROADCAST_KEYS)
+            sound = others.selectExpr("*", f"{unchecked_text('raw_line')} AS text")
         from_plain = f"from_csv(text, {literal(self.schema.toDDL())}, map('mode', 'FAILFAST'))"
         values = (
             f"CAST(if(fields[{at}] = '', NULL, fields[{at}]) AS {field.dataType.simpleString()}) AS {quote(field.name)}"
@@ -78,7 +87,8 @@ class ParsedLines:
             "field_count": f"size({split_fields('text')}) <> field_count",
         }
         reason = first_match(faults, otherwise="bad_number")
-        return self.lines.where("NOT is_accepted").selectExpr(*carried, f"{reason} AS reason", "raw_line")
+        doubtful = _decoded(self.lines.where(f"NOT {_is_common(self.schema)}"))
+        return doubtful.where(f"NOT {_is_sound(self.schema)}").selectExpr(*carried, f"{reason} AS reason", "raw_line")
 
 
 def parse_lines(lines: DataFrame, files: DataFrame, schema: StructType) -> ParsedLines:
@@ -96,10 +106,28 @@ def parse_lines(lines: DataFrame, files: DataFrame, schema: StructType) -> Parse
     # Lines tend to be stored file by file, so a range of ids lets the scan skip most of the other files.
     first, last = files.selectExpr("min(file_id)", "max(file_id)").first()
     lines = lines.where(f"file_id BETWEEN {literal(first)} AND {literal(last)}")
-    placed = attach(lines, layouts, ["file_id"], max_broadcast_rows=_MAX_BROADCAST_LAYOUTS)
-    # The generator keeps Spark from copying the decoding into every place where the filter reads `text`.
-    decoded = placed.selectExpr("*", f"explode(array({line_text('raw_line')})) AS text")
-    return ParsedLines(decoded.selectExpr("*", f"{_is_sound(schema)} AS is_accepted"), schema)
+    return ParsedLines(attach(lines, layouts, ["file_id"], max_broadcast_rows=_MAX_BROADCAST_LAYOUTS), schema)
+
+
+def _decoded(lines: DataFrame) -> DataFrame:
+    # The generator keeps Spark from copying the decoding into every place where a filter reads `text`.
+    return lines.selectExpr("*", f"explode(array({line_text('raw_line')})) AS text")
+
+
+def _is_common(schema: StructType) -> str:
+    """A cheap test that clears nearly all sound lines and no other: plain ASCII with short numbers.
+
+    Numbered columns of one name tend to be unused from some number on, and those match as a single literal.
+    """
+    pattern = ""
+    runs = groupby((field.name.rstrip(string.digits), field.dataType.simpleString()) for field in schema)
+    for (_, kind), run in runs:
+        (form, unused), rest = _COMMON_FORMS[kind], ""
+        for remaining, _ in enumerate(run, 1):
+            rest = f"(?>{f'{unused},' * remaining}|{form},{rest})"
+        pattern += rest
+    ended = f"concat({unchecked_text('raw_line')}, ',')"
+    return f"coalesce(positions IS NULL AND {fits(ended, pattern)}, false)"
 
 
 def _with_fields(expression: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.functions.sql import literal, named
 from twinledger.operators.checksums import can_stream, stored_file_checksums
-from twinledger.operators.frames import literal_table, union_all
+from twinledger.operators.frames import literal_table, sum_by, union_all
 from twinledger.operators.skew import attach
 from twinledger.sources.filesystem import Folder, escape_glob
 
@@ -46,10 +46,11 @@ def land_folders(
 
     lines = union_all(_read_lines(spark, side, folder) for side, folder in folders.items())
     identified = attach(lines, listing.select("side", "uri_name", "file_id"), ["side", "uri_name"])
-    landed = save("landed_bytes", identified.select(*_SPLIT, "position", "byte_count", "raw_line"))
+    landed = save("landed_bytes", identified.select(*_SPLIT, "position", "byte_count", "is_bad", "raw_line"))
 
     splits = landed.groupBy(*_SPLIT).agg(
-        *named(first_position="min(position)", line_count="count(*)", split_bytes="sum(byte_count)")
+        *named(first_position="min(position)", line_count="count(*)", split_bytes="sum(byte_count)"),
+        *named(bad_lines="count_if(is_bad)", first_is_bad="min_by(is_bad, position)"),
     )
     lines_before = "sum(line_count) OVER (PARTITION BY file_id ORDER BY split_start) - line_count"
     splits = save("landed_splits", splits.select("*", *named(lines_before=lines_before)))
@@ -72,6 +73,12 @@ def delivery_lines(landed_bytes: DataFrame, landed_splits: DataFrame) -> DataFra
     return _numbered_lines(landed_bytes, landed_splits).where("line_id > 1")
 
 
+def landed_line_counts(landed_splits: DataFrame) -> DataFrame:
+    """Per file, the `lines` after its header and the `bad` ones among them, as they were counted on landing."""
+    counts = {"lines": "line_count - int(split_start = 0)", "bad": "bad_lines - int(split_start = 0 AND first_is_bad)"}
+    return sum_by(landed_splits, ["file_id"], counts)
+
+
 def _list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     rows = []
     for side, location in folders.items():
@@ -94,6 +101,7 @@ def _read_lines(spark: SparkSession, side: str, folder: str) -> DataFrame:
             split_start="_metadata.file_block_start",
             position="monotonically_increasing_id()",
             byte_count="octet_length(value) + 1",
+            is_bad="NOT is_valid_utf8(value)",
             raw_line="binary(value)",
         )
     )
