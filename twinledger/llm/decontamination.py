@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -114,11 +113,12 @@ class _Seeder:
 
     def __init__(self, bitmap: np.ndarray | None = None):
         self._bitmap = bitmap
+        self._memo = WordMemo(pa.list_(pa.uint32()))
 
     def seeds(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, Columns]]:
         """Per mask: the text of each seed, and the seeds' columns."""
         words = Words(texts)
-        hashes, bounds = words.spell_out(self._word_hashes(words.distinct))
+        hashes, bounds = words.spell_out(self._memo.look_up(words.distinct, lambda new: list(map(_hash_parts, new))))
         values = scramble(hashes)
         factors = scramble(np.arange(len(MASKS) * WINDOW)).reshape(len(MASKS), WINDOW) | 1
         for mask, mask_factors in zip(MASKS, factors):
@@ -148,10 +148,6 @@ class _Seeder:
         addresses = (seeds >> 64 - address_bits).view(np.int64)
         return np.flatnonzero(self._bitmap[addresses >> 3] >> (addresses.astype(np.uint8) & 7) & 1)
 
-    @cached_property
-    def _word_hashes(self) -> WordMemo:
-        return WordMemo(lambda words: list(map(_hash_parts, words)), pa.list_(pa.uint32()))
-
 
 def _hash_parts(word: str) -> list[int]:
     """A hash, never `_NO_WORD`, of each run of letters and digits in a stretch without white space."""

@@ -8,7 +8,6 @@ import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -43,6 +42,7 @@ class EntityTagger:
 
     def __init__(self, examples: Sequence[Example], word_classes: Mapping[str, str]):
         self._word_classes = word_classes
+        self._memo = WordMemo(pa.list_(pa.int32(), _FEATURES_PER_WORD + 1))
         self.kinds = [None, *sorted({span.kind for _, spans in examples for span in spans})]
         seen = Counter(name for text, _ in examples for name in set().union(*map(self._features, set(text.split()))))
         frequent = sorted(name for name, count in seen.items() if count >= MIN_EXAMPLES_PER_FEATURE)
@@ -59,7 +59,8 @@ class EntityTagger:
     def find(self, texts: pa.Array) -> list[list[Span]]:
         """For each text, its runs of words with one entity label, without the punctuation around them."""
         words = Words(texts)
-        described = self._memo(words.distinct).values.to_numpy().reshape(-1, _FEATURES_PER_WORD + 1)
+        remembered = self._memo.look_up(words.distinct, self._describe)
+        described = remembered.values.to_numpy().reshape(-1, _FEATURES_PER_WORD + 1)
         found = [[] for _ in range(len(texts))]
         for first, stop in runs_within(words.counts + REACH, _WORDS_PER_RUN):
             tokens, places = _lay_out(words, described, first, stop)
@@ -110,10 +111,6 @@ class EntityTagger:
         ending = word[-1] if word[-1] in _PUNCTUATION else ""
         return f"word {lower}", f"shape {shape} {ending}", f"class {self._word_classes.get(lower)} {case}"
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._describe, pa.list_(pa.int32(), _FEATURES_PER_WORD + 1))
-
 
 def _core(word: str) -> str:
     return word.strip(_PUNCTUATION).removesuffix("'s").removesuffix("’s")

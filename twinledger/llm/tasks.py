@@ -20,7 +20,7 @@ from twinledger.sources.filesystem import Folder
 from twinledger.sources.store import scratch_location
 
 # Arrays derived from a slice take some twenty times its size.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 
 Columns = Mapping[str, object]
 
@@ -39,6 +39,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in compute(batches):
             yield pa.RecordBatch.from_pydict(result, arrow_schema)
+        # The worker outlives the task, and may be idle while the executor starts others.
+        pa.default_memory_pool().release_unused()
 
     return table.mapInArrow(run, schema)
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterable
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,7 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str] | None = None)
 
     def count(rows: pa.RecordBatch) -> Columns:
         words = Words(rows["text"])
-        pieces_per_word = automaton.value.memo(words.distinct).to_numpy()[words.codes]
+        pieces_per_word = automaton.value.count_all(words.distinct)[words.codes]
         unknown = words.total(pieces_per_word == 0)
         return {
             "doc_id": rows["doc_id"],
@@ -76,6 +75,7 @@ class LongestMatchAutomaton:
     """
 
     def __init__(self, vocabulary: Iterable[str]):
+        self._memo = WordMemo(pa.int32())
         self._edges: list[dict[str, int]] = [{}, {}]
         piece_ends = {self._insert(piece) for piece in vocabulary if piece}
         self._failures = [_STUCK] * len(self._edges)
@@ -104,10 +104,9 @@ class LongestMatchAutomaton:
             state = self._failures[state]
         return total if state == _INSIDE else 0
 
-    @cached_property
-    def memo(self) -> WordMemo:
-        """`count` for arrays of distinct words."""
-        return WordMemo(lambda words: np.fromiter(map(self.count, words), np.int32), pa.int32())
+    def count_all(self, distinct: pa.Array) -> np.ndarray:
+        """`count` for an array of distinct words, remembering the results."""
+        return self._memo.look_up(distinct, lambda words: np.fromiter(map(self.count, words), np.int32)).to_numpy()
 
     def _fail_over(self, state: int, character: str) -> tuple[int, int]:
         """Follow failure links until the character has an edge: the state behind it, and the pieces popped."""

@@ -51,6 +51,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
+        self._memo = WordMemo(_ID_LISTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and their bounds per text."""
@@ -74,7 +75,7 @@ class Encoder:
         folded = pc.if_else(has_stem, pc.ascii_lower(words), words)
         part_bounds = bounds_of(np.column_stack([first_sizes, sizes - first_sizes]).ravel())
         parts = cut_bytes(folded.buffers()[2], part_bounds, pa.string()).dictionary_encode()
-        ids = self._memo(parts.dictionary).take(parts.indices)
+        ids = self._memo.look_up(parts.dictionary, self._part_ids).take(parts.indices)
         return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2].copy(), ids.values)
 
     def _part_ids(self, parts: list[str]) -> list[list[int]]:
@@ -119,7 +120,3 @@ class Encoder:
             and self._model_words(string.ascii_uppercase) == self._model_words(string.ascii_lowercase)
             and all(self._model_words(_LETTERS + end) == [stem, *self._model_words(end)] for end in string.punctuation)
         )
-
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._part_ids, _ID_LISTS)

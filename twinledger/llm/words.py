@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from twinledger.llm.tasks import bounds_of
 
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 32 << 20
 _WORDS_PER_CALL = 8192
 
 
@@ -76,18 +76,18 @@ class Words:
 
 
 class WordMemo:
-    """A function of words that remembers its results, in at most about `MEMO_BYTES`.
+    """The remembered results of one function of words, in at most about `MEMO_BYTES`.
 
     Most words of a text have been met before, so slow per-word work is done for a small share of them.
+    The memo does not hold on to the function: a cycle with its owner would keep both in memory after a job.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], result_type: pa.DataType):
-        self._compute = compute
+    def __init__(self, result_type: pa.DataType):
         self._words = pa.array([], pa.string())
         self._results = pa.array([], result_type)
 
-    def __call__(self, distinct: pa.Array) -> pa.Array:
-        """The result for each of some distinct words."""
+    def look_up(self, distinct: pa.Array, compute: Callable[[list[str]], Sequence]) -> pa.Array:
+        """The result for each of some distinct words; `compute` gets those that are not remembered."""
         if self._words.nbytes + self._results.nbytes > MEMO_BYTES:
             # The words met first are the frequent ones.
             half = len(self._words) // 2
@@ -98,12 +98,12 @@ class WordMemo:
         places[asked_at[known]] = known
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
-        self._learn(distinct.take(unknown))
+        self._learn(distinct.take(unknown), compute)
         return self._results.take(places)
 
-    def _learn(self, words: pa.Array) -> None:
+    def _learn(self, words: pa.Array, compute: Callable[[list[str]], Sequence]) -> None:
         calls = (words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))
-        results = [pa.array(self._compute(some), self._results.type) for some in calls]
+        results = [pa.array(compute(some), self._results.type) for some in calls]
         self._results = pa.concat_arrays([self._results, *results])
         self._words = pa.concat_arrays([self._words, words])
 
