@@ -43,6 +43,7 @@ def find_secrets(documents: DataFrame, formats: Sequence[Format] | None = None)
     16 or more credential characters outside those is scored by the formats, by default those inferred from
     `starter_credentials`. Spans are ordered by start and then kind. Null and blank texts have none. Given the
     formats, a row's result depends on its text alone.
+    Other columns are ignored, and an empty table gives no rows.
     """
     formats = infer_formats(starter_credentials(documents)) if formats is None else formats
     shared = documents.sparkSession.sparkContext.broadcast(formats)

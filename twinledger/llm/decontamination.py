@@ -44,6 +44,8 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
     """Per row: `doc_id`, `contaminated`, and `n_items`, the number of benchmark items that it overlaps.
 
     Null and blank texts overlap nothing, on either side, and an empty benchmark leaves every row clean.
+    Rows with null or repeated ids are each judged by their own text.
+    Other columns are ignored, and an empty table gives no rows.
     """
     found = materialize(_overlaps(documents, benchmark).groupBy("key").count())
     rows = attach(documents.select(*named(key=KEY, doc_id="bigint(doc_id)")), found, ["key"], "left")

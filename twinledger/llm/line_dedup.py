@@ -38,6 +38,7 @@ def deduplicate_lines(documents: DataFrame, rules: OverlapRules = OverlapRules()
     """The same rows and columns, with the `shared_blocks` cut out of `text`.
 
     A text that loses nothing is left as it is, null included. A full copy of an earlier text becomes empty.
+    A row without an id is later than all others. Extra columns may have any names, and the table may be empty.
     """
     return _rewrite(documents, rules).select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 

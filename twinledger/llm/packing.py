@@ -34,6 +34,7 @@ def cut_into_pieces(
     Per piece: `doc_id`, `piece` (from 0), `start` (the document's tokens before it), `length`, and `ids` as
     little-endian unsigned 32-bit integers. A null or blank text is one piece that holds only the end id.
     Every row gets its pieces, also where its id is null or repeated.
+    Other columns are ignored, and an empty table gives no rows.
     """
     encoder = broadcast_encoder(documents.sparkSession, tokenizer_path)
 

@@ -72,6 +72,7 @@ def find_personal_data(documents: DataFrame, tagger: EntityTagger | None = None)
     default a `starter_tagger`, adds its spans unless they lie inside one of those. Spans are ordered by kind,
     the patterns' first, and then by start. Null and blank texts have none. Given the tagger, a row's result
     depends on its text alone.
+    Other columns are ignored, and an empty table gives no rows.
     """
     tagger = tagger or starter_tagger(documents)
     kinds = [*PATTERN_KINDS, *tagger.kinds]

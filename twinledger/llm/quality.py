@@ -47,6 +47,7 @@ def quality_signals(documents: DataFrame, rules: QualityRules = QualityRules())
 
     A null or blank text has zero of everything and fails as too short. Rows are judged alone, so ids and
     repeats don't matter. Windows are compared by 64-bit hashes, lines exactly.
+    Other columns are ignored, and an empty table gives no rows.
     """
     shares = ["line_coverage", *(f"coverage_{n}gram" for n in sorted(rules.max_ngram_coverage))]
     columns = [

@@ -42,6 +42,7 @@ def near_duplicate_groups(
     A-Z in lower case. A text with fewer words is one shingle. Null and blank texts have fingerprint 0 and
     link like any other. Fingerprints link at `max_distance` or fewer differing bits, and no link is missed.
     Equal ids alone link nothing, and `component_id` is null only if every id in the group is.
+    Other columns are ignored, and an empty table gives no rows.
     """
     members = _group_members(documents, shingle_words, max_distance)
     smallest = members.groupBy("component").agg(*named(component_id="min(doc_id)"))

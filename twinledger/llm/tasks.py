@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -87,7 +88,7 @@ def ship_library(spark: SparkSession) -> None:
             with zipfile.ZipFile(archive, "w") as files:
                 for source in package.rglob("*.py"):
                     files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-            folder = Folder(spark, scratch_location(spark))
-            folder.write_bytes("twinledger-tasks.zip", archive.getvalue())
-            context.addPyFile(f"{folder.uri()}/twinledger-tasks.zip")
+            folder, name = Folder(spark, scratch_location(spark)), f"{package.name}-{uuid.uuid4().hex}.zip"
+            folder.write_bytes(name, archive.getvalue())
+            context.addPyFile(f"{folder.uri()}/{name}")
         _CONTEXTS_WITH_LIBRARY.add(context)

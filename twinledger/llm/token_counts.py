@@ -29,6 +29,7 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str] | None = None)
     vocabulary, in which "##" marks a piece that continues a word. A word that cannot be cut to its end is
     unknown and counts as one token. Words of any length take linear time. Null and blank texts count 0.
     Rows are counted alone, so ids and repeats don't matter.
+    Other columns are ignored, and an empty table gives no rows.
     """
     pieces = load_vocabulary() if vocabulary is None else vocabulary
     automaton = documents.sparkSession.sparkContext.broadcast(LongestMatchAutomaton(pieces))

@@ -47,7 +47,7 @@ def write_token_files(
 
     The folder must be new or empty. A file is closed once it has `tokens_per_file`, which bounds a task's
     memory, and no document is split between files. A null or blank text is just the end id. Null ids come
-    last, and repeated rows are each written.
+    last, and repeated rows are each written. Other columns are ignored. An empty table gives just a manifest.
     """
     spark = documents.sparkSession
     folder_uri = create_empty_folder(spark, location)

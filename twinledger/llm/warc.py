@@ -41,6 +41,7 @@ def write_archives(
     and the others are revisits that refer to it. Rows that tie for that id are all responses, and null ids
     come last. A null html is an empty payload, a null url is about:blank, and blanks and control characters
     in a url are percent-encoded. Other columns are ignored. The folder must be new or empty.
+    An empty table leaves the folder empty.
 
     Digests are counted before the shuffle, and pages move only if too many digests repeat to broadcast them.
     Each partition becomes one archive, so a repeated task writes the same records to the same name.
