@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import product
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -140,10 +141,16 @@ def _rejected(parsed: Mapping[str, ParsedLines]) -> DataFrame:
 
 def _ingest(tables: Tables, feed: Feed, store: Store) -> DataFrame:
     files, lines = tables["delivery_files"], tables["delivery_lines"]
-    stored = load_feeds(files, lines, [feed], store.write, carried=["line_id"], quarantine=f"{feed.kind}_quarantine")
-    skipped_name = f"skipped_{feed.kind}_files"
-    skipped = store.write(skipped_name, skipped_files(files, [feed]))
-    for warning in [*lacking_feeds(files, [feed]), *notices(store, skipped_name, skipped)]:
+
+    def load() -> dict[str, DataFrame]:
+        return load_feeds(files, lines, [feed], store.write, carried=["line_id"], quarantine=f"{feed.kind}_quarantine")
+
+    def account_for_files() -> list[str]:
+        name = f"skipped_{feed.kind}_files"
+        return [*lacking_feeds(files, [feed]), *notices(store, name, store.write(name, skipped_files(files, [feed])))]
+
+    stored, warnings = concurrently(tables.spark, call, [load, account_for_files])
+    for warning in warnings:
         logger.warning(warning)
     columns = [f"CAST({column.name} AS {column.dataType.simpleString()})" for column in feed.schemas["new"]]
     return union_all(
