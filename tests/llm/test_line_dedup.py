@@ -5,8 +5,9 @@ from hypothesis import strategies as st
 
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_ROWS, documents_of, given_rows, in_order, prose, with_clashing_columns
+from twinledger.llm import line_dedup
 from twinledger.llm.line_dedup import OverlapRules, deduplicate_lines, line_dedup_report, shared_blocks
-from twinledger.llm.patience import align, common_blocks
+from twinledger.llm.patience import IndexedSequence, align, common_blocks
 
 
 def text_of(letters: str, words_per_line: int = 10) -> str:
@@ -29,6 +30,21 @@ def test_unique_items_anchor_the_alignment_rather_than_frequent_ones():
     assert list(common_blocks("ABxCDE", "ABCDyE")) == [range(0, 2), range(3, 5), range(5, 6)]
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.text("abcdUVW", max_size=30), st.text("abcdXYZ", max_size=30))
+def test_aligning_only_what_is_shared_gives_the_blocks_of_the_whole_sequences(left, right):
+    assert IndexedSequence(left).aligned_blocks(IndexedSequence(right)) == list(common_blocks(left, right))
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.text("abcdUV", max_size=25), st.text("abcdXY", max_size=25))
+def test_moved_blocks_occur_in_the_other_sequence_and_cover_every_shared_place(left, right):
+    own, other = IndexedSequence(left), IndexedSequence(right)
+    blocks = own.moved_blocks(other, own.shared_places(other))
+    assert all(left[block.start : block.stop] in right for block in blocks)
+    assert [place for block in blocks for place in block] == [at for at, item in enumerate(left) if item in right]
+
+
 def test_aligned_blocks_go_from_the_later_document_only(spark):
     lines = {5: "xB CyD", 2: "ABCD", 9: "ABCD", 11: "zxw", 1: "qq"}
     documents = documents_of(spark, [(doc_id, text_of(letters)) for doc_id, letters in lines.items()])
@@ -53,6 +69,28 @@ def test_moved_and_doubled_passages_and_other_line_ends_are_found(spark):
     assert (untouched, text.split(), n_lines, n_chars) == (0, text_of("xyz", 60).split(), 4, len(later) - len(text))
 
 
+def test_a_passage_goes_even_if_the_alignment_prefers_short_lines_that_cross_it(spark):
+    passage, own = prose("passage", 60), f"Home\n{prose(2, 9)}\nMenu"
+    rows = [(1, f"Home\n{prose(1, 9)}\nMenu\n{passage}"), (2, f"{passage}\n{own}")]
+    assert rows_of(deduplicate_lines(documents_of(spark, rows))) == [rows[0], (2, own)]
+
+
+def test_long_documents_may_be_stitched_from_many_quoted_by_many_or_reversed(spark):
+    stitched, quoted = ([prose((name, number), 12) for number in range(12_000)] for name in ("stitched", "quoted"))
+    originals = [*enumerate(stitched), (20_000, "\n".join(quoted))]
+    copies = [(20_001, "\n".join(stitched)), (20_002, "\n".join(reversed(quoted))), *enumerate(quoted, 30_000)]
+    result = deduplicate_lines(documents_of(spark, [*originals, *copies]))
+    assert rows_of(result) == [*originals, *((doc_id, "") for doc_id, _ in copies)]
+
+
+def test_partners_that_are_spread_over_rooms_and_batches_all_meet_their_host(spark, settings, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LINES_PER_ROOM", 10)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = [(number, text_of("AB" if number % 3 else "CDE")) for number in range(90)]
+    expected = [*rows[:2], *((number, "") for number in range(2, 90))]
+    assert rows_of(deduplicate_lines(documents_of(spark, rows))) == expected
+
+
 def test_odd_rows_and_other_columns_are_left_as_they_are(spark):
     copy_without_id = (None, prose("same id", 40))
     documents = with_clashing_columns(documents_of(spark, [*ODD_ROWS, copy_without_id]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.sql import named
 from twinledger.llm.corpus import KEY_TYPE, TEXT, keyed_rows, keyed_texts
-from twinledger.llm.patience import common_blocks
+from twinledger.llm.patience import IndexedSequence
 from twinledger.llm.tasks import Columns, map_partitions
-from twinledger.operators.skew import lookup
+from twinledger.operators.skew import attach, lookup
 from twinledger.sources.store import materialize
 
-_BLOCK_FIELDS = "doc_id bigint, earlier_id bigint, first_line int, last_line int"
+# A document with many partners meets them in several rooms, each with about this many of their lines.
+LINES_PER_ROOM = 20_000
+
+_BLOCK_TYPES = {"key": KEY_TYPE, "doc_id": "bigint", "earlier_id": "bigint", "first_line": "int", "last_line": "int"}
 
 
 @dataclass(frozen=True)
@@ -26,7 +30,8 @@ class OverlapRules:
     A line is rare if it occurs at most `max_rare_count` times in the corpus. Sharing a frequent line, such
     as a footer, does not show that two documents are related, unless it lies in a run of shared lines of
     `min_passage_chars`: so a passage is found however many documents have it. Aligned blocks of fewer than
-    `min_block_chars` are taken for chance and stay.
+    `min_block_chars` are taken for chance and stay. An alignment keeps the order of lines; if it leaves
+    shared lines of `min_passage_chars` in all, the blocks among those were moved, and go as well.
     """
 
     max_rare_count: int = 100
@@ -34,6 +39,14 @@ class OverlapRules:
     min_block_chars: int = 50
 
 
+class _Outline(NamedTuple):
+    key: dict
+    doc_id: int | None
+    numbers: list[int]
+    sizes: list[int]
+    lines: IndexedSequence
+
+
 def deduplicate_lines(documents: DataFrame, rules: OverlapRules = OverlapRules()) -> DataFrame:
     """The same rows and columns, with the `shared_blocks` cut out of `text`.
 
@@ -61,7 +74,8 @@ def shared_blocks(documents: DataFrame, rules: OverlapRules = OverlapRules()) ->
     Lines are compared by a 64-bit hash, without the white space around them; blank lines are passed over.
     A line pairs a document only with the line's first holder. So pairs never outnumber lines, however large
     a group of copies is, and every line survives somewhere. Repeats within one document are no reason to
-    delete, and neither are other rows with the same id and text.
+    delete, and neither are other rows with the same id and text. Aligning a pair costs the lines of its
+    shorter document and their occurrences in the longer one, so a long document may have very many partners.
     """
     return _aligned_blocks(documents, rules).drop("key")
 
@@ -78,36 +92,45 @@ def _rewrite(documents: DataFrame, rules: OverlapRules) -> DataFrame:
 
 def _aligned_blocks(documents: DataFrame, rules: OverlapRules) -> DataFrame:
     outlines = materialize(_outlines(documents))
-    pairs = materialize(_overlapping_pairs(outlines, rules))
-    earlier = outlines.selectExpr("key AS earlier", "doc_id AS earlier_id", "hashes AS earlier_hashes")
-    both = lookup(pairs.join(outlines.hint("merge"), "key"), earlier, ["earlier"], skew_of=pairs)
+    seats = _seats(materialize(_overlapping_pairs(outlines, rules)))
+    seated = lookup(seats, outlines, ["key"]).select("*", *named(is_guest="key <> host", is_later="key > host"))
+    in_order = seated.repartition("host", "room").sortWithinPartitions("host", "room", "is_guest")
 
-    def align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def align_rooms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        host = None
         for batch in batches:
-            rows, first_lines, last_lines = [], [], []
-            for row, lists in enumerate(zip(*batch.select(["numbers", "sizes", "hashes", "earlier_hashes"]).columns)):
-                numbers, *outline = (values.values.to_numpy().tolist() for values in lists)
-                for block in _blocks_to_delete(*outline, rules):
-                    rows.append(row)
-                    first_lines.append(numbers[block[0]])
-                    last_lines.append(numbers[block[-1]])
-            pair = {name: batch[name].take(pa.array(rows, pa.int32())) for name in ("key", "doc_id", "earlier_id")}
-            yield pair | {"first_line": first_lines, "last_line": last_lines}
-
-    return map_partitions(both.drop("earlier"), align_pairs, f"key {KEY_TYPE}, {_BLOCK_FIELDS}")
+            blocks = []
+            roles = zip(batch["is_guest"].to_pylist(), batch["is_later"].to_pylist())
+            for outline, (is_guest, is_later) in zip(_read_outlines(batch), roles):
+                if not is_guest:
+                    host = outline
+                    continue
+                later, earlier = (outline, host) if is_later else (host, outline)
+                blocks += [
+                    (later.key, later.doc_id, earlier.doc_id, later.numbers[block[0]], later.numbers[block[-1]])
+                    for block in _blocks_to_delete(later, earlier, rules)
+                ]
+            if blocks:
+                yield dict(zip(_BLOCK_TYPES, zip(*blocks)))
+
+    rows = in_order.drop("host", "room").withColumn("key", F.col("key").dropFields("n_lines"))
+    return map_partitions(rows, align_rooms, ", ".join(map(" ".join, _BLOCK_TYPES.items())))
 
 
 def _outlines(documents: DataFrame) -> DataFrame:
-    """Each document once, as the `numbers`, `sizes` and `hashes` of its lines that are not blank."""
+    """Each document once, as the `numbers`, `sizes` and `hashes` of its lines that are not blank.
+
+    Its `key` gains the last field `n_lines`, which changes no order and tells the longer of a pair without a join.
+    """
     trimmed = "transform(split(text, '\\n'), line -> btrim(line, ' \\t\\r'))"
     described = f"transform({trimmed}, (line, number) -> struct(number, length(line) AS size, xxhash64(line) AS hash))"
     lines = keyed_texts(documents).select("key", "doc_id", *named(lines=f"filter({described}, line -> line.size > 0)"))
-    once = lines.dropDuplicates(["key"])
+    once = lines.dropDuplicates(["key"]).withColumn("key", F.col("key").withField("n_lines", F.size("lines")))
     return once.select("key", "doc_id", *named(numbers="lines.number", sizes="lines.size", hashes="lines.hash"))
 
 
 def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
-    """The `key` of a document and that of an `earlier` one that is worth aligning it with."""
+    """The keys of two documents that are worth aligning: the `host`, which has no fewer lines, and its `guest`."""
     lines = outlines.selectExpr("key", "posexplode(arrays_zip(hashes, sizes)) AS (place, line)")
     lines = lines.selectExpr("key", "place", "line.hashes AS hash", "line.sizes AS size")
     shared = lines.groupBy("hash").agg(*named(earlier="min(key)", occurrences="count(*)")).where("occurrences > 1")
@@ -115,18 +138,38 @@ def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
     runs = seen_before.select("*", *named(run="place - row_number() OVER (PARTITION BY key ORDER BY place)"))
     sized = runs.select("*", *named(run_chars="sum(size) OVER (PARTITION BY key, run)"))
     needed = f"if(occurrences <= {rules.max_rare_count}, {rules.min_block_chars}, {rules.min_passage_chars})"
-    return sized.where(f"run_chars >= {needed}").select("key", "earlier").distinct()
-
-
-def _blocks_to_delete(sizes: list[int], hashes: list, earlier: list[int], rules: OverlapRules) -> Iterator[range]:
-    """One alignment keeps the order of lines, so the rest is aligned again while it could hold a moved passage."""
-    in_earlier = set(earlier)
-    while True:
-        aligned = common_blocks(hashes, earlier)
-        blocks = [block for block in aligned if sum(sizes[block.start : block.stop]) >= rules.min_block_chars]
-        for block in blocks:
-            hashes[block.start : block.stop] = [None] * len(block)
-            yield block
-        still_shared = sum(size for size, line in zip(sizes, hashes) if line in in_earlier)
-        if not blocks or still_shared < rules.min_passage_chars:
-            return
+    pairs = sized.where(f"run_chars >= {needed}").select("key", "earlier").distinct()
+    is_longer = "key.n_lines > earlier.n_lines"
+    return pairs.select(*named(host=f"if({is_longer}, key, earlier)", guest=f"if({is_longer}, earlier, key)"))
+
+
+def _seats(pairs: DataFrame) -> DataFrame:
+    """Whose outline (`key`) goes to which `room` of which `host`: a guest's to one room, the host's own to each.
+
+    A host gets another room only when its guests bring at least as many lines as it has itself, so all its
+    copies but the first weigh no more than they do.
+    """
+    needed = f"ceil(sum(guest.n_lines) / greatest(max(host.n_lines), {LINES_PER_ROOM}))"
+    hosts = materialize(pairs.groupBy("host").agg(*named(rooms=needed)))
+    guests = attach(pairs, hosts.where("rooms > 1"), ["host"], "left")
+    return hosts.selectExpr("host", "explode(sequence(0, rooms - 1)) AS room", "host AS key").union(
+        guests.selectExpr("host", "pmod(xxhash64(guest), coalesce(rooms, 1))", "guest")
+    )
+
+
+def _read_outlines(batch: pa.RecordBatch) -> Iterator[_Outline]:
+    lists = zip(*batch.select(["numbers", "sizes", "hashes"]).columns)
+    for key, doc_id, of_lines in zip(batch["key"].to_pylist(), batch["doc_id"].to_pylist(), lists):
+        numbers, sizes, hashes = (values.values.to_numpy().tolist() for values in of_lines)
+        yield _Outline(key, doc_id, numbers, sizes, IndexedSequence(hashes))
+
+
+def _blocks_to_delete(later: _Outline, earlier: _Outline, rules: OverlapRules) -> list[range]:
+    def long_enough(blocks: list[range]) -> list[range]:
+        return [block for block in blocks if sum(later.sizes[block.start : block.stop]) >= rules.min_block_chars]
+
+    aligned = long_enough(later.lines.aligned_blocks(earlier.lines))
+    left_over = later.lines.shared_places(earlier.lines).difference(*aligned)
+    if sum(later.sizes[place] for place in left_over) < rules.min_passage_chars:
+        return aligned
+    return aligned + long_enough(later.lines.moved_blocks(earlier.lines, left_over))

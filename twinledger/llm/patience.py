@@ -4,12 +4,49 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
 Match = tuple[int, int]
 
 
+class IndexedSequence:
+    """A sequence with the places of each item, so that a comparison costs only as much as the two sides share."""
+
+    def __init__(self, items: Sequence[Hashable]):
+        self._items = items
+        self._places: dict[Hashable, list[int]] = {}
+        for place, item in enumerate(items):
+            self._places.setdefault(item, []).append(place)
+
+    def shared_places(self, other: IndexedSequence) -> set[int]:
+        """Where this sequence has an item that the other has too."""
+        return {place for item in self._places.keys() & other._places.keys() for place in self._places[item]}
+
+    def aligned_blocks(self, other: IndexedSequence) -> list[range]:
+        """The `common_blocks` of this sequence and the other."""
+        (places, items), (_, other_items) = self._excerpt(other), other._excerpt(self)
+        return [range(places[block[0]], places[block[-1]] + 1) for block in common_blocks(items, other_items)]
+
+    def moved_blocks(self, other: IndexedSequence, places: Iterable[int]) -> list[range]:
+        """Cut some `shared_places` into stretches that the other sequence has where it first has their first item."""
+        blocks, shift = [], 0
+        for place in sorted(places):
+            item, there = self._items[place], place + shift
+            if blocks and blocks[-1].stop == place and there < len(other._items) and other._items[there] == item:
+                blocks[-1] = range(blocks[-1].start, place + 1)
+            else:
+                blocks.append(range(place, place + 1))
+                shift = other._places[item][0] - place
+        return blocks
+
+    def _excerpt(self, other: IndexedSequence) -> tuple[list[int], list[Hashable]]:
+        """The places and items that decide an alignment: the shared ones, and their neighbours to stand for gaps."""
+        near = {place + step for place in self.shared_places(other) for step in (-1, 0, 1)}
+        places = sorted(near - {-1, len(self._items)})
+        return places, [self._items[place] for place in places]
+
+
 def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> Iterator[range]:
     """The stretches of `left` that align, item by item, with a stretch of `right`."""
     matches = enumerate(align(left, right))
