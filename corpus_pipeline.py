@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to token ids that are packed into training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables.
 All but the last return the columns that they were given. Null texts, null or repeated ids, extra columns and
@@ -38,8 +38,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of 2,048 tokens."""
-    return packing.packing_layout(docs)
+    """Tokenize the documents, and return each piece's token ids with its place in a sequence of 2,048 tokens."""
+    return packing.pack_documents(docs)
 
 
 STAGES = [

@@ -1,14 +1,15 @@
 """Every corpus query, and the pipeline, from tables in a folder: their columns, odd tables and planted cases."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.comparing import rows_of
-from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, prose
+from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, library_ids, prose
 from twinledger import Store
-from twinledger.llm import queries
+from twinledger.llm import packing, queries
 from twinledger.session import concurrently
 
 LAYOUT = "piece:int,start:bigint,length:bigint,ids_crc32:bigint,sequence_id:bigint,offset:bigint"
@@ -68,7 +69,7 @@ def test_each_stage_removes_its_planted_case_and_clean_documents_stay(spark, tmp
     ]
     output = str(tmp_path / "out")
     layout = corpus_pipeline.run(spark, write_corpus(tmp_path, [*ODD_ROWS, *rows]), output)
-    assert layout.schema.simpleString() == f"struct<doc_id:bigint,{LAYOUT}>"
+    assert layout.schema.simpleString() == f"struct<doc_id:bigint,{LAYOUT},ids:binary>"
 
     stages = [Store(spark, output).read(name) for name, _ in corpus_pipeline.STAGES]
     assert all(stage.columns == ["doc_id", "text", "n_chars", *CLASHING_NAMES] for stage in stages[:-1])
@@ -77,7 +78,12 @@ def test_each_stage_removes_its_planted_case_and_clean_documents_stay(spark, tmp
     assert kept == [clean | {24, 25}, clean | {24, 25}, clean | {25}, clean, clean]
     assert rows_of(stages[3].where("doc_id = 21"), "text", "n_chars") == [(prose(21, 40), len(prose(21, 40)))]
 
+    ((sequence_id, offset, length),) = rows_of(layout.where("doc_id = 21"), "sequence_id", "offset", "length")
+    sequences = dict(rows_of(packing.assemble_sequences(layout), "sequence_id", "ids"))
+    sequence = np.frombuffer(sequences[sequence_id], "<u4")
+    assert sequence[offset : offset + length].tolist() == [*library_ids([prose(21, 40)])[0], packing.END_ID]
+
 
 def test_the_pipeline_ends_well_when_nothing_is_kept(spark, tmp_path):
     layout = corpus_pipeline.run(spark, write_corpus(tmp_path, [(1, "too short")]))
-    assert (layout.count(), layout.schema.simpleString()) == (0, f"struct<doc_id:bigint,{LAYOUT}>")
+    assert (layout.count(), layout.schema.simpleString()) == (0, f"struct<doc_id:bigint,{LAYOUT},ids:binary>")

@@ -23,6 +23,7 @@ from twinledger.sources.store import materialize
 SEQUENCE_LENGTH = 2048
 END_ID = 0
 
+_PLACE = ("sequence_id", "offset")
 _SLOT_COLUMNS = "length bigint, first_rank bigint, end_rank bigint, per_sequence int, first_sequence bigint, at bigint"
 
 
@@ -59,27 +60,35 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     """Give each row with a `length` a `sequence_id` and an `offset`, so that sequences are few and have no gaps.
 
     The packing is one for the whole table. It is planned from the number of pieces of each length, at most
-    `capacity` figures, and says which ranks of a length go where. The pieces are then ranked by a range
-    shuffle, which spreads a frequent length, or a repeated row, over as many tasks as it needs.
+    `capacity` figures, and says which ranks of a length go where. A ticket of three numbers per piece is then
+    ranked by a range shuffle, which spreads a frequent length, or a repeated row, over as many tasks as it
+    needs. The pieces themselves are stored once and shuffled once, to meet their places.
 
     All columns are handed on, except any named `sequence_id` or `offset`, which are replaced.
     A length that is null or not within 1 to `capacity` is a ValueError.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    valid_length = f"if(length BETWEEN 1 AND {capacity}, bigint(length), NULL)"
-    histogram = dict(pieces.groupBy(F.expr(valid_length)).count().collect())
+    given = pieces.drop(*_PLACE)
+    order = {
+        "length": f"if(length BETWEEN 1 AND {capacity}, bigint(length), NULL)",
+        "content": f"xxhash64({', '.join(hashable_columns(given))})",
+        "stored_at": "monotonically_increasing_id()",
+    }
+    stored = materialize(given.select(*named(row="struct(*)", **order)))
+    tickets = materialize(stored.select(*order))
+    histogram = dict(tickets.groupBy("length").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length within 1 to {capacity}")
 
     slots = F.broadcast(literal_table(pieces.sparkSession, _SLOT_COLUMNS, _slots(histogram, capacity)))
-    placed = _ranked_by_length(pieces).join(slots, "length").where("rank >= first_rank AND rank < end_rank")
-    return placed.select(
-        "row.*",
+    in_slots = _ranked(tickets).join(slots, "length").where("rank >= first_rank AND rank < end_rank")
+    places = in_slots.select(
+        "stored_at",
         *named(
             sequence_id="first_sequence + (rank - first_rank) div per_sequence",
             offset="at + (rank - first_rank) % per_sequence * length",
         ),
     )
+    return stored.select("row", "stored_at").join(places.hint("merge"), "stored_at").select("row.*", *_PLACE)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -90,26 +99,29 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", *named(ids=joined, doc_ids="pieces.doc_id", offsets="pieces.offset"))
 
 
+def pack_documents(
+    documents: DataFrame, capacity: int = SEQUENCE_LENGTH, end_id: int = END_ID, tokenizer_path: str | None = None
+) -> DataFrame:
+    """The pieces of `cut_into_pieces`, each with its place in a sequence, its `ids` and their checksum `ids_crc32`."""
+    placed = pack_pieces(cut_into_pieces(documents, capacity, end_id, tokenizer_path), capacity)
+    return placed.select("doc_id", "piece", "start", "length", *named(ids_crc32="crc32(ids)"), *_PLACE, "ids")
+
+
 def packing_layout(
     documents: DataFrame, capacity: int = SEQUENCE_LENGTH, end_id: int = END_ID, tokenizer_path: str | None = None
 ) -> DataFrame:
-    """The packed pieces of all documents with `ids_crc32` in place of `ids`, so that no token is shuffled."""
+    """Like `pack_documents` without `ids`, to size a training run: no token is stored or shuffled."""
     pieces = cut_into_pieces(documents, capacity, end_id, tokenizer_path)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
-def _ranked_by_length(pieces: DataFrame) -> DataFrame:
-    """Number stored pieces from 0, shortest first. Only among equal rows does their stored place decide."""
-    order = {
-        "length": "bigint(length)",
-        "content": f"xxhash64({', '.join(hashable_columns(pieces))})",
-        "stored_at": "monotonically_increasing_id()",
-    }
-    in_order = pieces.select(*named(row="struct(*)", **order)).repartitionByRange(*order).sortWithinPartitions(*order)
+def _ranked(tickets: DataFrame) -> DataFrame:
+    """Add the `rank`, from 0, of each row in the order of all its columns."""
+    in_order = tickets.repartitionByRange(*tickets.columns).sortWithinPartitions(*tickets.columns)
     # The low 33 bits of a monotonically increasing id count the rows of a partition.
     places = named(part="spark_partition_id()", place=f"monotonically_increasing_id() & {2**33 - 1}")
-    numbered = with_part_starts(materialize(in_order.select("row", "length", *places)), "1")
-    return numbered.select("row", "length", *named(rank="part_start + place"))
+    numbered = with_part_starts(materialize(in_order.select("*", *places)), "1")
+    return numbered.select(*tickets.columns, *named(rank="part_start + place"))
 
 
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
