@@ -18,7 +18,7 @@ from twinledger.operators.skew import attach, lookup
 from twinledger.sources.store import materialize
 
 # A document with many partners meets them in several rooms, each with about this many of their lines.
-LINES_PER_ROOM = 20_000
+LINES_PER_ROOM = 2_000
 
 _BLOCK_TYPES = {"key": KEY_TYPE, "doc_id": "bigint", "earlier_id": "bigint", "first_line": "int", "last_line": "int"}
 
