@@ -3,8 +3,11 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_ROWS, documents_of, given_rows, in_order, prose, with_clashing_columns
+from twinledger.llm import decontamination
 from twinledger.llm.decontamination import (
     MASKS,
     MIN_EQUAL_WORDS,
@@ -19,12 +22,14 @@ def benchmark_of(spark, rows: list[tuple]):
     return documents_of(spark, rows, id_name="item_id")
 
 
-def overlaps(document: list[str], item: list[str]) -> bool:
+def overlapping_words(document: list[str], item: list[str]) -> set[int]:
+    found = set()
     for shift in range(-len(item), len(document)):
         equal = [0 <= shift + at < len(document) and document[shift + at] == word for at, word in enumerate(item)]
-        if any(sum(equal[at : at + WINDOW]) >= min(MIN_EQUAL_WORDS, len(item)) for at in range(len(item))):
-            return len(item) >= 7
-    return False
+        for at in range(len(item)):
+            if sum(equal[at : at + WINDOW]) >= min(MIN_EQUAL_WORDS, len(item)) >= 7:
+                found |= {shift + place for place, same in enumerate(equal[at : at + WINDOW], at) if same}
+    return found
 
 
 def test_some_mask_avoids_any_two_substitutions_in_a_window():
@@ -37,20 +42,39 @@ def test_some_mask_avoids_any_two_substitutions_in_a_window():
         assert any(places.isdisjoint(substituted) for places in placed)
 
 
-def test_overlaps_equal_those_of_brute_force(spark):
+@pytest.mark.parametrize("max_items_per_seed", [decontamination.MAX_ITEMS_PER_SEED, 1, 0])
+def test_overlaps_equal_those_of_brute_force_whichever_seeds_are_lengthened(spark, monkeypatch, max_items_per_seed):
+    monkeypatch.setattr(decontamination, "MAX_ITEMS_PER_SEED", max_items_per_seed)
     rng = random.Random(0)
     items = [prose(f"item {length}", length).split() for length in (5, 7, 9, 11, 12, 13, 16, 30)] + [["la"] * 20]
+    items += [items[6][:9] + items[7][-9:], items[7][4:12]]
     documents = []
     for number in range(400):
         item, rate = rng.choice(items), rng.choice([0, 0.1, 0.2, 0.3])
         quoted = [word if rng.random() > rate else "other" for word in item[rng.choice([0, 0, 2]) :]]
         documents.append([*prose(number, rng.choice([0, 9])).split(), *quoted, *prose(-number, number % 2 * 9).split()])
-    expected = [(d, i) for d, words in enumerate(documents) for i, item in enumerate(items) if overlaps(words, item)]
+    expected = [
+        (doc_id, item_id, min(places), max(places))
+        for doc_id, words in enumerate(documents)
+        for item_id, item in enumerate(items)
+        if (places := overlapping_words(words, item))
+    ]
     assert 100 < len(expected) < 300
 
     document_rows, item_rows = (list(enumerate(map(" ".join, texts))) for texts in (documents, items))
-    found = benchmark_overlaps(documents_of(spark, document_rows), benchmark_of(spark, item_rows))
-    assert rows_of(found, "doc_id", "item_id") == expected
+    tables = documents_of(spark, document_rows), benchmark_of(spark, item_rows)
+    assert rows_of(benchmark_overlaps(*tables)) == expected
+    first = {doc_id: item_id for doc_id, item_id, *_ in reversed(expected)}
+    assert rows_of(contamination_report(*tables)) == [(at, at in first, first.get(at)) for at in range(len(documents))]
+
+
+def test_a_template_that_all_items_and_documents_share_neither_flags_nor_hides_anything(spark):
+    # Pairing each document with each item on the template's seeds would make 450 million hits.
+    template, count = prose("template", 8), 15_000
+    items = [(number, f"{template} q{number} r{number} s{number} t{number}") for number in range(count)]
+    rows = [(number, text if number % 3 else f"{template} {prose(number, 5)}") for number, text in items]
+    report = contamination_report(documents_of(spark, rows), benchmark_of(spark, items))
+    assert rows_of(report) == [(at, True, at) if at % 3 else (at, False, None) for at in range(count)]
 
 
 def test_case_punctuation_and_line_breaks_hide_nothing_and_texts_do_not_run_together(spark):
@@ -73,7 +97,7 @@ def test_odd_rows_on_both_sides(spark):
     items = [(None, prose("repeated row", 20)), (1, None), (2, ""), (3, prose(1499, 30)), (3, prose(1499, 30))]
     documents, benchmark = map(with_clashing_columns, (documents_of(spark, ODD_ROWS), benchmark_of(spark, items)))
     leaks = [ODD_ROWS[6], ODD_ROWS[-1]]
-    expected = [(row[0], row in leaks, int(row in leaks)) for row in ODD_ROWS]
+    expected = [(row[0], row in leaks, 3 if row == leaks[1] else None) for row in ODD_ROWS]
     assert rows_of(contamination_report(documents, benchmark)) == in_order(expected)
     kept = drop_contaminated(documents, benchmark)
     assert kept.dtypes == documents.dtypes

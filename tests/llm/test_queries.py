@@ -23,7 +23,7 @@ COLUMNS = {
         "n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,base_sha256:string,spans:string"
     ),
     queries.secret_spans: "n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
-    queries.benchmark_contamination: "contaminated:boolean,n_items:bigint",
+    queries.benchmark_contamination: "contaminated:boolean,first_item_id:bigint",
     queries.quality_verdicts: (
         "n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,"
         "base_failed:boolean,kept:boolean"

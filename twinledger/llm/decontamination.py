@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain, combinations, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from twinledger.functions.sql import any_of, bit_mask, named
+from twinledger.functions.sql import array_of, bit_mask, named
 from twinledger.llm.corpus import KEY, KEY_TYPE, TEXT, keyed_rows, keyed_texts
 from twinledger.llm.tasks import Columns, map_partitions, text_slices
 from twinledger.llm.words import WordMemo, Words, scramble
+from twinledger.operators.frames import literal_table
 from twinledger.operators.skew import attach
 from twinledger.sources.store import materialize
 
@@ -28,59 +31,107 @@ MIN_EQUAL_WORDS = 11
 # A seed hashes the words under the ones of a mask. Wherever two words of a window are replaced, one of
 # these masks fits into the window with both under its zeros or beyond its ends, so no overlap is missed.
 MASKS = ("1111111", "1110010111", "10101110011")
+# A seed that more items share, as they do a question's template, gives way to longer ones; no overlap is lost.
+MAX_ITEMS_PER_SEED = 32
 
+_STEPS = [[step for step, mark in enumerate(mask) if mark == "1"] for mask in MASKS]
 # A seed's context is every word of every window that can hold the seed.
 _WORDS_BEFORE = WINDOW - min(map(len, MASKS))
 _CONTEXT = _WORDS_BEFORE + WINDOW
 _NO_WORD = 0
 _WORD = re.compile(r"[^\W_]+")
-_SEED_COLUMNS = "seed bigint, first_word bigint, last_word bigint, n_words bigint, context array<int>"
+_SEED_COLUMNS = "seed bigint, mask int, n_words bigint, context_start bigint, context array<int>"
+_ITEM_SEED = ("seed", "mask", "context", "needed")
 _SEEDS_PER_BATCH = 1 << 16
 _FILTER_BITS_PER_SEED = 1024
 _MAX_FILTER_ADDRESS_BITS = 28
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Per row: `doc_id`, `contaminated`, and `n_items`, the number of benchmark items that it overlaps.
+    """Per row: `doc_id`, `contaminated`, and `first_item_id`, the smallest id of an item that it overlaps.
 
     Null and blank texts overlap nothing, on either side, and an empty benchmark leaves every row clean.
-    Rows with null or repeated ids are each judged by their own text.
+    Rows with null or repeated ids are each judged by their own text. An item without an id contaminates too.
     Other columns are ignored, and an empty table gives no rows.
+    The work per document does not grow with the number of items that share a passage or a template.
     """
-    found = materialize(_overlaps(documents, benchmark).groupBy("key").count())
+    hits = _verified_hits(documents, benchmark, _first_items)
+    found = materialize(hits.groupBy("key").agg(*named(hits="count(*)", first_item_id="min(item_id)")))
     rows = attach(documents.select(*named(key=KEY, doc_id="bigint(doc_id)")), found, ["key"], "left")
-    return rows.select("doc_id", *named(contaminated="count IS NOT NULL", n_items="coalesce(count, 0)"))
+    return rows.select("doc_id", *named(contaminated="hits IS NOT NULL"), "first_item_id")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows that overlap no benchmark item, unchanged."""
-    found = materialize(_overlaps(documents, benchmark).select("key").distinct())
+    """The rows that `contamination_report` finds clean, unchanged."""
+    found = materialize(_verified_hits(documents, benchmark, _first_items).select("key").distinct())
     return attach(keyed_rows(documents), found, ["key"], "left_anti").select("row.*")
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Each `doc_id` and `item_id` that overlap, with the `first_word` and `last_word` (from 0) of verified seeds.
+    """Each `doc_id` and `item_id` that overlap, with the document's `first_word` and `last_word` (from 0) that do.
 
     The benchmark has an integer `item_id` and a `text`; rows with equal or null ids count as one item.
+    This is for audits: unlike the report, it grows with the product of documents and items that share a passage.
     """
-    return _overlaps(documents, benchmark).drop("key")
+    lowest, highest = "bit_count((agreeing & -agreeing) - 1)", "length(bin(agreeing)) - 1"
+    extent = named(first_word=f"min(context_start + {lowest})", last_word=f"max(context_start + {highest})")
+    hits = _verified_hits(documents, benchmark, lambda item_seeds: item_seeds.distinct())
+    return hits.groupBy("key", "doc_id", "item_id").agg(*extent).drop("key")
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Join the seeds of both sides and verify each hit on the words around it. No text is shuffled."""
-    items = benchmark.select(*named(item_id="bigint(item_id)", text=TEXT))
-    item_columns = named(item_context="context", needed=f"least(n_words, {MIN_EQUAL_WORDS})")
-    item_seeds = _seeds(items, "item_id bigint", _Seeder())
-    item_seeds = materialize(item_seeds.select("seed", "item_id", *item_columns).distinct())
-    seeder = _Seeder(_seed_filter(item_seeds))
+def _verified_hits(documents: DataFrame, benchmark: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Join the seeds of both sides and verify each hit on the words around it. No text is shuffled.
+
+    `merge` combines the benchmark's seeds that are alike. The bits of `agreeing` are the overlapping context words.
+    """
+    items = _seeds(benchmark.select(*named(item_id="bigint(item_id)", text=TEXT)), "item_id bigint", _Seeder())
+    items = items.select("*", *named(needed=f"least(n_words, {MIN_EQUAL_WORDS})"))
+    items = materialize(merge(items.select(*_ITEM_SEED, "item_id")))
+    seeder = _Seeder(_seed_filter(items))
     candidates = materialize(_seeds(keyed_texts(documents), f"key {KEY_TYPE}, doc_id bigint", seeder))
 
+    crowded = materialize(items.groupBy("seed").count().where(f"count > {MAX_ITEMS_PER_SEED}").select("seed"))
+    if not crowded.isEmpty():
+        items = materialize(merge(_lengthen(items, crowded, "bit_count(shape) = needed")))
+        candidates = _lengthen(candidates, crowded)
+
+    hits = attach(candidates, items.withColumnRenamed("context", "item_context").drop("mask"), ["seed"])
     equal = bit_mask(f"context[{i}] = item_context[{i}] AND context[{i}] <> {_NO_WORD}" for i in range(_CONTEXT))
-    windows = ((2**WINDOW - 1) << start for start in range(_WORDS_BEFORE + 1))
-    hits = attach(candidates, item_seeds, ["seed"]).select("*", *named(equal=f"explode(array({equal}))"))
-    verified = hits.where(any_of(f"bit_count(equal & {window}) >= needed" for window in windows))
-    extent = named(first_word="min(first_word)", last_word="max(last_word)")
-    return verified.groupBy("key", "doc_id", "item_id").agg(*extent)
+    windows = (f"equal & {(2**WINDOW - 1) << start}" for start in range(_WORDS_BEFORE + 1))
+    agreeing = " | ".join(f"if(bit_count({window}) >= needed, {window}, 0)" for window in windows)
+    # The generator keeps Spark from copying the comparison into every window.
+    compared = hits.select("*", *named(equal=f"explode(array({equal}))"))
+    return compared.select("*", *named(agreeing=agreeing)).where("agreeing <> 0")
+
+
+def _first_items(item_seeds: DataFrame) -> DataFrame:
+    """One row, with the smallest id, for all the items that a hit on the seed could not tell apart."""
+    return item_seeds.groupBy(*_ITEM_SEED).agg(*named(item_id="min(item_id)"))
+
+
+def _lengthen(seeds: DataFrame, crowded: DataFrame, wanted: str = "true") -> DataFrame:
+    """Replace each crowded seed by longer ones: one per `wanted` shape of its mask that lies within the text.
+
+    A long seed hashes all the words that an overlap needs, and its context has no others. So each of its hits
+    is an overlap, and the items that share it are alike.
+    """
+    shapes = F.broadcast(literal_table(seeds.sparkSession, "mask int, shape int", _overlap_shapes()))
+    beyond_text = bit_mask(f"context[{i}] = {_NO_WORD}" for i in range(_CONTEXT))
+    in_shape = array_of(f"context[{i}] * getbit(shape, {i})" for i in range(_CONTEXT))
+    short = attach(seeds, crowded, ["seed"], "left_semi").select("*", *named(beyond_text=beyond_text))
+    shaped = short.join(shapes, "mask").where(f"(shape & beyond_text) = 0 AND {wanted}")
+    longer = shaped.withColumn("context", F.expr(in_shape)).withColumn("seed", F.xxhash64("seed", "context"))
+    return attach(seeds, crowded, ["seed"], "left_anti").unionByName(longer.select(seeds.columns))
+
+
+def _overlap_shapes() -> Iterator[tuple[int, int]]:
+    """Each least set of equal words that is an overlap: the first mask that fits it, and its bits in that context."""
+    short_items = (range(length) for length in range(MASKS[0].count("1"), MIN_EQUAL_WORDS))
+    windows = ((0, *others) for others in combinations(range(1, WINDOW), MIN_EQUAL_WORDS - 1))
+    for places in chain(short_items, windows):
+        placements = product(range(len(MASKS)), places)
+        mask, start = next((mask, at) for mask, at in placements if all(at + step in places for step in _STEPS[mask]))
+        yield mask, sum(1 << _WORDS_BEFORE + place - start for place in places)
 
 
 def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
@@ -123,10 +174,10 @@ class _Seeder:
         hashes, bounds = words.spell_out(self._memo.look_up(words.distinct, lambda new: list(map(_hash_parts, new))))
         values = scramble(hashes)
         factors = scramble(np.arange(len(MASKS) * WINDOW)).reshape(len(MASKS), WINDOW) | 1
-        for mask, mask_factors in zip(MASKS, factors):
+        for number, mask in enumerate(MASKS):
             seeds = np.zeros(max(len(values) - len(mask) + 1, 0), np.uint64)
-            for step in (step for step, mark in enumerate(mask) if mark == "1"):
-                seeds += values[step : step + len(seeds)] * mask_factors[step]
+            for step in _STEPS[number]:
+                seeds += values[step : step + len(seeds)] * factors[number, step]
             starts = self._passing(seeds)
             text = np.searchsorted(bounds, starts, "right") - 1
             is_whole = starts + len(mask) <= bounds[text + 1]
@@ -136,9 +187,9 @@ class _Seeder:
                 low, high = bounds[some_text], bounds[some_text + 1]
                 columns = {
                     "seed": seeds[some].view(np.int64),
-                    "first_word": some - low,
-                    "last_word": some - low + len(mask) - 1,
+                    "mask": np.full(len(some), number, np.int32),
                     "n_words": high - low,
+                    "context_start": some - low - _WORDS_BEFORE,
                     "context": _contexts(hashes, some, low, high),
                 }
                 yield some_text, columns
