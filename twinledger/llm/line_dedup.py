@@ -17,7 +17,8 @@ from twinledger.llm.tasks import Columns, map_partitions
 from twinledger.operators.skew import attach, lookup
 from twinledger.sources.store import materialize
 
-# A document with many partners meets them in several rooms, each with about this many of their lines.
+# A document with many partners meets them in several rooms, each with up to about so many of them or their lines.
+GUESTS_PER_ROOM = 32
 LINES_PER_ROOM = 2_000
 
 _BLOCK_TYPES = {"key": KEY_TYPE, "doc_id": "bigint", "earlier_id": "bigint", "first_line": "int", "last_line": "int"}
@@ -149,7 +150,8 @@ def _seats(pairs: DataFrame) -> DataFrame:
     A host gets another room only when its guests bring at least as many lines as it has itself, so all its
     copies but the first weigh no more than they do.
     """
-    needed = f"ceil(sum(guest.n_lines) / greatest(max(host.n_lines), {LINES_PER_ROOM}))"
+    wanted = f"greatest(count(*) / {GUESTS_PER_ROOM}, sum(guest.n_lines) / {LINES_PER_ROOM})"
+    needed = f"ceil(least({wanted}, sum(guest.n_lines) / max(host.n_lines)))"
     hosts = materialize(pairs.groupBy("host").agg(*named(rooms=needed)))
     guests = attach(pairs, hosts.where("rooms > 1"), ["host"], "left")
     return hosts.selectExpr("host", "explode(sequence(0, rooms - 1)) AS room", "host AS key").union(
