@@ -1,5 +1,6 @@
 """Patience diff, and which blocks of lines are deleted from which document."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -53,15 +54,27 @@ def test_aligned_blocks_go_from_the_later_document_only(spark):
     assert rows_of(shared_blocks(documents)) == [(5, 2, 1, 3), (5, 2, 5, 5), (9, 2, 0, 3), (11, 5, 1, 1)]
 
 
-def test_a_passage_goes_however_many_share_it_but_a_footer_alone_relates_no_documents(spark):
+def test_a_passage_or_a_long_footer_goes_however_many_share_it_but_a_short_line_stays(spark):
     passage, footer = text_of("PASGEOFMNYL", words_per_line=5), text_of("f")
     own = [f"{prose(number, 12)}\nYes.\n{prose(~number, 12)}" for number in range(500)]
     with_footer = [(number, f"{own[number]}\n{footer}") for number in range(300, 500)]
     rows = [*((number, f"{passage}\n{own[number]}") for number in range(300)), *with_footer]
-    expected = [rows[0], *enumerate(own[1:300], 1), *with_footer]
+    expected = [rows[0], *enumerate(own[1:300], 1), with_footer[0], *enumerate(own[301:], 301)]
     assert rows_of(deduplicate_lines(documents_of(spark, rows))) == expected
 
 
+@pytest.mark.parametrize("copies", [100, 101, 5_000])
+def test_later_copies_of_a_short_text_become_empty_however_many_there_are(spark, copies):
+    text = prose("short text", 30)[:119] + "."
+    report = line_dedup_report(documents_of(spark, [(number, text) for number in range(copies)]))
+    assert rows_of(report) == [(0, text, 0, 0), *((number, "", 1, 120) for number in range(1, copies))]
+
+
+def test_a_moved_block_need_be_no_longer_than_an_aligned_one(spark):
+    rows = [(1, text_of("ABC")), (2, text_of("CxAB"))]
+    assert rows_of(deduplicate_lines(documents_of(spark, rows))) == [rows[0], (2, text_of("x"))]
+
+
 def test_moved_and_doubled_passages_and_other_line_ends_are_found(spark):
     later = text_of("CxByAzA", 60).replace("\n", " \r\n")
     report = line_dedup_report(documents_of(spark, [(1, text_of("ABC", 60)), (2, later)]))
@@ -106,5 +119,5 @@ def test_in_a_realistic_corpus_long_lines_survive_exactly_where_they_first_stood
     for doc_id, text in rows:
         lines, kept = set(text.split("\n")), set(remaining[doc_id].split("\n"))
         assert lines - seen <= kept
-        assert not {line for line in kept & seen if len(line) >= OverlapRules().min_passage_chars}
+        assert not {line for line in kept & seen if len(line) >= OverlapRules().min_block_chars}
         seen |= lines

@@ -28,15 +28,11 @@ _BLOCK_TYPES = {"key": KEY_TYPE, "doc_id": "bigint", "earlier_id": "bigint", "fi
 class OverlapRules:
     """When two documents are aligned, and what is then deleted.
 
-    A line is rare if it occurs at most `max_rare_count` times in the corpus. Sharing a frequent line, such
-    as a footer, does not show that two documents are related, unless it lies in a run of shared lines of
-    `min_passage_chars`: so a passage is found however many documents have it. Aligned blocks of fewer than
-    `min_block_chars` are taken for chance and stay. An alignment keeps the order of lines; if it leaves
-    shared lines of `min_passage_chars` in all, the blocks among those were moved, and go as well.
+    Shared blocks of fewer than `min_block_chars` are taken for chance and stay. Longer ones go, however many
+    documents have them. An alignment keeps the order of lines; the blocks among the shared lines that it
+    leaves were moved, and go as well.
     """
 
-    max_rare_count: int = 100
-    min_passage_chars: int = 200
     min_block_chars: int = 50
 
 
@@ -138,8 +134,7 @@ def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
     seen_before = lookup(lines, shared, ["hash"]).where("earlier < key")
     runs = seen_before.select("*", *named(run="place - row_number() OVER (PARTITION BY key ORDER BY place)"))
     sized = runs.select("*", *named(run_chars="sum(size) OVER (PARTITION BY key, run)"))
-    needed = f"if(occurrences <= {rules.max_rare_count}, {rules.min_block_chars}, {rules.min_passage_chars})"
-    pairs = sized.where(f"run_chars >= {needed}").select("key", "earlier").distinct()
+    pairs = sized.where(f"run_chars >= {rules.min_block_chars}").select("key", "earlier").distinct()
     is_longer = "key.n_lines > earlier.n_lines"
     return pairs.select(*named(host=f"if({is_longer}, key, earlier)", guest=f"if({is_longer}, earlier, key)"))
 
@@ -172,6 +167,4 @@ def _blocks_to_delete(later: _Outline, earlier: _Outline, rules: OverlapRules) -
 
     aligned = long_enough(later.lines.aligned_blocks(earlier.lines))
     left_over = later.lines.shared_places(earlier.lines).difference(*aligned)
-    if sum(later.sizes[place] for place in left_over) < rules.min_passage_chars:
-        return aligned
     return aligned + long_enough(later.lines.moved_blocks(earlier.lines, left_over))
