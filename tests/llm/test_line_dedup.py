@@ -1,5 +1,8 @@
 """Patience diff, and which blocks of lines are deleted from which document."""
 
+import random
+from itertools import combinations
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -75,6 +78,30 @@ def test_a_moved_block_need_be_no_longer_than_an_aligned_one(spark):
     assert rows_of(deduplicate_lines(documents_of(spark, rows))) == [rows[0], (2, text_of("x"))]
 
 
+@pytest.mark.parametrize("sizes", [(40, 47), (60, 10), (10, 60), (1,) * 50], ids=lambda sizes: str(sizes[0]))
+def test_a_copied_block_goes_though_its_lines_first_stood_in_different_documents(spark, sizes):
+    lines = [chr(ord("A") + number) * size for number, size in enumerate(sizes)]
+    block = "\n".join(lines)
+    originals = [*enumerate(lines), (100, f"{prose(100, 12)}\n{block}")]
+    documents = documents_of(spark, [*originals, (101, f"{block}\n{prose(101, 12)}")])
+    assert (101, 100, 0, len(lines) - 1) in rows_of(shared_blocks(documents))
+    assert rows_of(deduplicate_lines(documents))[-1] == (101, prose(101, 12))
+
+
+def test_exactly_the_long_enough_stretches_of_earlier_documents_go(spark):
+    rng = random.Random(1)
+    pool = [letter * size for letter, size in zip("abcdefghij", (1, 3, 8, 12, 20, 24, 25, 30, 49, 50))]
+    texts = [rng.choices(pool, k=rng.randint(0, 14)) for _ in range(300)]
+    seen, expected = set(), []
+    for lines in texts:
+        stretches = {range(i, j): tuple(lines[i:j]) for i, j in combinations(range(len(lines) + 1), 2)}
+        gone = {place for places, stretch in stretches.items() if stretch in seen for place in places}
+        expected.append("\n".join(line for place, line in enumerate(lines) if place not in gone))
+        seen |= {stretch for stretch in stretches.values() if len("".join(stretch)) >= OverlapRules().min_block_chars}
+    documents = documents_of(spark, list(enumerate(map("\n".join, texts))))
+    assert rows_of(deduplicate_lines(documents)) == list(enumerate(expected))
+
+
 def test_moved_and_doubled_passages_and_other_line_ends_are_found(spark):
     later = text_of("CxByAzA", 60).replace("\n", " \r\n")
     report = line_dedup_report(documents_of(spark, [(1, text_of("ABC", 60)), (2, later)]))

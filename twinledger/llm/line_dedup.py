@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from twinledger.functions.sql import named
 from twinledger.llm.corpus import KEY_TYPE, TEXT, keyed_rows, keyed_texts
 from twinledger.llm.patience import IndexedSequence
-from twinledger.llm.tasks import Columns, map_partitions
+from twinledger.llm.tasks import Columns, bounds_of, map_partitions
 from twinledger.operators.skew import attach, lookup
 from twinledger.sources.store import materialize
 
@@ -22,6 +23,7 @@ GUESTS_PER_ROOM = 32
 LINES_PER_ROOM = 2_000
 
 _BLOCK_TYPES = {"key": KEY_TYPE, "doc_id": "bigint", "earlier_id": "bigint", "first_line": "int", "last_line": "int"}
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -69,9 +71,10 @@ def shared_blocks(documents: DataFrame, rules: OverlapRules = OverlapRules()) ->
     """The lines `first_line` to `last_line`, counted from 0, of `doc_id` that align with lines of `earlier_id`.
 
     Lines are compared by a 64-bit hash, without the white space around them; blank lines are passed over.
-    A line pairs a document only with the line's first holder. So pairs never outnumber lines, however large
-    a group of copies is, and every line survives somewhere. Repeats within one document are no reason to
-    delete, and neither are other rows with the same id and text. Aligning a pair costs the lines of its
+    Together the blocks, which may overlap, cover every stretch of `min_block_chars` that an earlier document has.
+    Each shortest such stretch pairs a document with its first holder. So there are at most two pairs per line,
+    however large a group of copies is, and every line survives somewhere. Repeats within one document are no
+    reason to delete, and neither are other rows with the same id and text. Aligning a pair costs the lines of its
     shorter document and their occurrences in the longer one, so a long document may have very many partners.
     """
     return _aligned_blocks(documents, rules).drop("key")
@@ -97,15 +100,15 @@ def _aligned_blocks(documents: DataFrame, rules: OverlapRules) -> DataFrame:
         host = None
         for batch in batches:
             blocks = []
-            roles = zip(batch["is_guest"].to_pylist(), batch["is_later"].to_pylist())
-            for outline, (is_guest, is_later) in zip(_read_outlines(batch), roles):
+            roles = zip(*(batch[name].to_pylist() for name in ("is_guest", "is_later", "windows")))
+            for outline, (is_guest, is_later, windows) in zip(_read_outlines(batch), roles):
                 if not is_guest:
                     host = outline
                     continue
                 later, earlier = (outline, host) if is_later else (host, outline)
                 blocks += [
                     (later.key, later.doc_id, earlier.doc_id, later.numbers[block[0]], later.numbers[block[-1]])
-                    for block in _blocks_to_delete(later, earlier, rules)
+                    for block in _blocks_to_delete(later, earlier, windows, rules)
                 ]
             if blocks:
                 yield dict(zip(_BLOCK_TYPES, zip(*blocks)))
@@ -126,17 +129,49 @@ def _outlines(documents: DataFrame) -> DataFrame:
     return once.select("key", "doc_id", *named(numbers="lines.number", sizes="lines.size", hashes="lines.hash"))
 
 
+def _windows(outlines: pa.RecordBatch, min_chars: int) -> Columns:
+    """The shortest stretches of lines that reach `min_chars`, from each line onwards and from each line backwards.
+
+    A block of that size is the union of the windows inside it; its last lines may lie only in a backward one.
+    """
+    sizes, hashes = (outlines[name].flatten().to_numpy() for name in ("sizes", "hashes"))
+    bounds, places = bounds_of(sizes), np.arange(len(sizes))
+    ahead = np.searchsorted(bounds, bounds[:-1] + min_chars)
+    behind = np.searchsorted(bounds, bounds[1:] - min_chars, "right") - 1
+    only_backward = (behind >= 0) & (ahead[behind] <= places)
+    starts, stops = np.append(places, behind[only_backward]), np.append(ahead, places[only_backward] + 1)
+
+    # The batch's documents lie end to end, and a window that runs over the end of one belongs to none.
+    edges = bounds_of(outlines["sizes"].value_lengths().to_numpy())
+    rows = np.searchsorted(edges, starts, "right") - 1
+    within = stops <= edges[rows + 1]
+    rows, starts, stops = rows[within], starts[within], stops[within]
+
+    digests, lengths = np.zeros(len(rows), np.uint64), stops - starts
+    for step in range(lengths.max(initial=0)):
+        longer = np.flatnonzero(lengths > step)
+        digests[longer] = digests[longer] * _HASH_BASE + hashes[starts[longer] + step].view(np.uint64)
+    keys, first = outlines["key"].take(rows), edges[rows]
+    return {"key": keys, "hash": digests.view(np.int64), "start": starts - first, "stop": stops - first}
+
+
 def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
-    """The keys of two documents that are worth aligning: the `host`, which has no fewer lines, and its `guest`."""
-    lines = outlines.selectExpr("key", "posexplode(arrays_zip(hashes, sizes)) AS (place, line)")
-    lines = lines.selectExpr("key", "place", "line.hashes AS hash", "line.sizes AS size")
-    shared = lines.groupBy("hash").agg(*named(earlier="min(key)", occurrences="count(*)")).where("occurrences > 1")
-    seen_before = lookup(lines, shared, ["hash"]).where("earlier < key")
-    runs = seen_before.select("*", *named(run="place - row_number() OVER (PARTITION BY key ORDER BY place)"))
-    sized = runs.select("*", *named(run_chars="sum(size) OVER (PARTITION BY key, run)"))
-    pairs = sized.where(f"run_chars >= {rules.min_block_chars}").select("key", "earlier").distinct()
+    """The keys of two documents that are worth aligning: the `host`, which has no fewer lines, and its `guest`.
+
+    `windows` has the start and stop, in the later document, of each window of several lines that paired them.
+    """
+    windows = map_partitions(
+        outlines.select("key", "sizes", "hashes"),
+        lambda batches: (_windows(batch, max(rules.min_block_chars, 1)) for batch in batches),
+        f"key {dict(outlines.dtypes)['key']}, hash bigint, start int, stop int",
+    )
+    shared = windows.groupBy("hash").agg(*named(earlier="min(key)", occurrences="count(*)")).where("occurrences > 1")
+    seen_before = lookup(windows, shared, ["hash"]).where("earlier < key")
+    of_several_lines = "collect_list(if(stop - start > 1, array(start, stop), NULL))"
+    pairs = seen_before.groupBy("key", "earlier").agg(*named(windows=of_several_lines))
     is_longer = "key.n_lines > earlier.n_lines"
-    return pairs.select(*named(host=f"if({is_longer}, key, earlier)", guest=f"if({is_longer}, earlier, key)"))
+    roles = named(host=f"if({is_longer}, key, earlier)", guest=f"if({is_longer}, earlier, key)")
+    return pairs.select(*roles, "windows")
 
 
 def _seats(pairs: DataFrame) -> DataFrame:
@@ -149,8 +184,8 @@ def _seats(pairs: DataFrame) -> DataFrame:
     needed = f"ceil(least({wanted}, sum(guest.n_lines) / max(host.n_lines)))"
     hosts = materialize(pairs.groupBy("host").agg(*named(rooms=needed)))
     guests = attach(pairs, hosts.where("rooms > 1"), ["host"], "left")
-    return hosts.selectExpr("host", "explode(sequence(0, rooms - 1)) AS room", "host AS key").union(
-        guests.selectExpr("host", "pmod(xxhash64(guest), coalesce(rooms, 1))", "guest")
+    return hosts.selectExpr("host", "explode(sequence(0, rooms - 1)) AS room", "host AS key", "NULL AS windows").union(
+        guests.selectExpr("host", "pmod(xxhash64(guest), coalesce(rooms, 1))", "guest", "windows")
     )
 
 
@@ -161,10 +196,13 @@ def _read_outlines(batch: pa.RecordBatch) -> Iterator[_Outline]:
         yield _Outline(key, doc_id, numbers, sizes, IndexedSequence(hashes))
 
 
-def _blocks_to_delete(later: _Outline, earlier: _Outline, rules: OverlapRules) -> list[range]:
+def _blocks_to_delete(later: _Outline, earlier: _Outline, windows: list[list[int]], rules: OverlapRules) -> list[range]:
     def long_enough(blocks: list[range]) -> list[range]:
         return [block for block in blocks if sum(later.sizes[block.start : block.stop]) >= rules.min_block_chars]
 
     aligned = long_enough(later.lines.aligned_blocks(earlier.lines))
     left_over = later.lines.shared_places(earlier.lines).difference(*aligned)
-    return aligned + long_enough(later.lines.moved_blocks(earlier.lines, left_over))
+    blocks = aligned + long_enough(later.lines.moved_blocks(earlier.lines, left_over))
+    # Where lines repeat, an alignment can tear a shared window into pieces that are each too short.
+    covered = set().union(*blocks)
+    return blocks + [range(*window) for window in windows if not covered.issuperset(range(*window))]
