@@ -23,7 +23,7 @@ from pyspark.sql.types import DataType, IntegralType, NumericType, StructField
 from twinledger.functions.numbers import cents
 from twinledger.functions.sql import all_of, any_null, any_of, differs, named, one_of, quote
 from twinledger.operators.frames import sum_by, top_rows, union_all, with_fields
-from twinledger.operators.skew import bucket_of, bucket_sizes, tiled_join
+from twinledger.operators.skew import bucket_of, bucket_sizes, shuffle_width, tiled_join
 from twinledger.sources.store import materialize
 
 # The keys of a bucket are crowded if it exceeds the usual size by this many rows plus this many standard deviations.
@@ -96,6 +96,7 @@ class Pairing:
         # Derived pairings share this, so the keys are counted once for all of them.
         self._is_crowded = cache(partial(_crowded_condition, self._presence, self.keys))
         self._lock = threading.Lock()
+        self._join_width: int | None = None
 
     @property
     def key_counts(self) -> DataFrame:
@@ -121,11 +122,22 @@ class Pairing:
         """The pairs whose old and new row each meet a condition."""
         return self._with_sides(self.old.where(old_rows), self.new.where(new_rows))
 
+    def spread(self, rows_per_task: int) -> Pairing:
+        """The same pairs, with the ordinary ones joined in so many tasks that each sorts about this many rows at most.
+
+        The rows of both tables are counted at once.
+        """
+        other = copy.copy(self)
+        other._join_width = max(shuffle_width(self.old), math.ceil(self._presence.count() / rows_per_task))
+        return other
+
     def ordinary_pairs(self, old_columns: Iterable[str], new_columns: Iterable[str]) -> DataFrame:
         """One row per pair under a key that is not crowded: the keys and the `old_` and `new_` columns."""
         old_side, new_side = self._sides(old_columns, new_columns)
         if self.has_crowded_keys:
             old_side, new_side = (side.where(f"NOT {self._is_crowded()}") for side in (old_side, new_side))
+        if width := self._join_width:
+            old_side, new_side = (side.repartition(width, *self.key_columns) for side in (old_side, new_side))
         # Compressed, pruned Parquet looks far smaller than it is; the hint rules out broadcasting a whole table.
         return old_side.join(new_side.hint("merge"), self.keys)
 
